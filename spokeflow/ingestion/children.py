@@ -1,0 +1,21 @@
+"""Child tables, which give each element of a nested list a row, for tools that cannot read lists."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokeflow.sinks.store import Table
+
+BIKE_TYPES = Table("station_status_bike_types", day_of="ingested_at")
+RENTAL_METHODS = Table("station_information_rental_methods")
+
+
+def bike_types(status: DataFrame) -> DataFrame:
+    """One row per element of each status row's list of bike types."""
+    elements = F.posexplode("num_bikes_available_types").alias("list_index", "element")
+    listed = status.select("station_id", "ingested_at", elements)
+    return listed.select("station_id", "ingested_at", "list_index", "element.mechanical", "element.ebike")
+
+
+def rental_methods(stations: DataFrame) -> DataFrame:
+    """One row per element of each station's list of rental methods."""
+    return stations.select("station_id", F.posexplode("rental_methods").alias("list_index", "rental_method"))
