@@ -14,14 +14,14 @@ from spokeflow.operators.rows import keep_first
 
 def outage_episodes(status: DataFrame) -> DataFrame:
     """The unbroken periods in which a station was `empty` or `full`."""
-    key, counts = ["station_id", "ingested_at"], ["num_bikes_available", "num_docks_available"]
-    readings = keep_first(status.select(*key, *counts).dropna(), key, counts)
+    counts = ["num_bikes_available", "num_docks_available"]
+    readings = status.select("station_id", "ingested_at", *counts).dropna()
     state = (
         F.when(F.col("num_bikes_available") <= 0, "empty")
         .when(F.col("num_docks_available") <= 0, "full")
         .otherwise("normal")
     )
-    spells = station_timeline(status).spells(readings.select(*key, state.alias("state")), "state")
+    spells = station_timeline(status).keeping_first_by(*counts).spells(readings.withColumn("state", state), "state")
     return spells.where("state != 'normal'").select(
         "station_id", "started_at", "state", "ended_at", F.col("length").alias("readings")
     )
@@ -57,7 +57,8 @@ def time_weighted(status: DataFrame, longest_hold: int = 2 * clock.HOUR) -> Data
         start.alias("start"),
         F.least(F.unix_micros("ingested_at"), start + longest_hold).alias("end"),
     )
-    first_day, last_day = (clock.period_number(F.timestamp_micros(us), clock.DAY) for us in ("start", F.col("end") - 1))
+    first_day = clock.period_number(F.timestamp_micros("start"), clock.DAY)
+    last_day = clock.period_number(F.timestamp_micros(F.col("end") - 1), clock.DAY)
     day_start = F.col("day") * clock.DAY
     held = F.least("end", day_start + clock.DAY) - F.greatest("start", day_start)
     pieces = holds.withColumn("day", F.explode(F.sequence(first_day, last_day))).withColumn("held", held)
@@ -86,16 +87,19 @@ def occupancy_by_weekday_hour(status: DataFrame, stations: DataFrame, hours: Dat
 
 
 def typical_counts(status: DataFrame) -> DataFrame:
-    """A station's low, median and high count, on weekdays and at weekends, to within 0.1% of their rank."""
-    quantiles = F.percentile_approx("num_bikes_available", [0.1, 0.5, 0.9], accuracy=1_000)
-    weekend = clock.is_weekend(clock.local_clock("ingested_at")).alias("est_weekend")
-    return (
-        counted(status)
-        .groupBy("station_id", weekend)
-        .agg(
-            F.count("*").alias("snapshots"),
-            *(quantiles[index].alias(name) for index, name in enumerate(("p10", "p50", "p90"))),
-        )
+    """A station's low, median and high count, on weekdays and at weekends.
+
+    Counts take few distinct values, so their histogram is as small as a sketch would be, and exact.
+    """
+    group, bikes = ["station_id", "est_weekend"], F.col("num_bikes_available")
+    dated = counted(status).withColumn("est_weekend", clock.is_weekend(clock.local_clock("ingested_at")))
+    ascending = Window.partitionBy(*group).orderBy(bikes)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    histogram = dated.groupBy(*group, bikes).count()
+    ranked = histogram.withColumn("percent", 100 * F.sum("count").over(ascending) / F.sum("count").over(whole))
+    return ranked.groupBy(*group).agg(
+        F.sum("count").alias("snapshots"),
+        *(F.min(F.when(F.col("percent") >= percent, bikes)).alias(f"p{percent}") for percent in (10, 50, 90)),
     )
 
 

@@ -8,7 +8,7 @@ from spokeflow.functions.aggregates import total
 from spokeflow.models.forecasts import first_forecasts, with_forecast
 from spokeflow.models.readings import hourly_levels
 from spokeflow.operators.rows import side_by_side
-from spokeflow.sinks.store import Table
+from spokeflow.sinks.table import Table
 
 DAILY_SKETCHES = Table("daily_sketches")
 

@@ -25,8 +25,8 @@ def forecast_as_known(status: DataFrame, weather: DataFrame) -> DataFrame:
         "temperature_2m",
         "precipitation",
     )
-    newest = keep_first(in_time, ["time", "known_from"], [F.desc("forecast_at")])
-    intervals = Timeline.measure(in_time, "time", "known_from").with_next_time(newest, "known_until")
+    timeline = Timeline.measure(in_time, "time", "known_from").keeping_first_by(F.desc("forecast_at"))
+    intervals = timeline.with_next_time(in_time, "known_until")
     rows = status.select("station_id", "ingested_at", "num_bikes_available")
     joined = join_intervals(
         rows.withColumn("time", clock.utc_hour("ingested_at")),
@@ -36,14 +36,14 @@ def forecast_as_known(status: DataFrame, weather: DataFrame) -> DataFrame:
         start="known_from",
         end="known_until",
         how="left",
-        slice_width=clock.MINUTE,
     )
     return joined.select(*rows.columns, "forecast_at", "temperature_2m", "precipitation")
 
 
 def revisions(weather: DataFrame) -> DataFrame:
     """Per hour, how often its forecast was captured and changed, and how far the temperature ranged."""
-    linked = Timeline.measure(weather, "time", "ingested_at").with_previous(_captures(weather), WEATHER_MEASURES)
+    timeline = Timeline.measure(weather, "time", "ingested_at").keeping_first_by(*WEATHER_MEASURES)
+    linked = timeline.with_previous(weather, WEATHER_MEASURES)
     return linked.groupBy("time").agg(
         F.count("*").alias("captures"),
         F.count_if(F.col("previous") != F.struct(*WEATHER_MEASURES)).alias("revisions"),
@@ -58,14 +58,11 @@ def drift_by_lead(weather: DataFrame) -> DataFrame:
     """The mean error of forecasts by days of lead, against the provider's last word after the hour."""
     hindsight = keep_first(weather.where(F.col("ingested_at") >= F.col("time")), ["time"], [F.desc("ingested_at")])
     finals = hindsight.select("time", *(F.col(name).alias(f"final_{name}") for name in WEATHER_MEASURES))
-    compared = lookup(_captures(weather).where(F.col("ingested_at") < F.col("time")), finals, "time", "inner")
+    ahead = weather.where(F.col("ingested_at") < F.col("time")).dropDuplicates(["time", "ingested_at"])
+    compared = lookup(ahead, finals, "time", "inner")
     lead_days = F.call_function("div", clock.elapsed("ingested_at", "time"), F.lit(clock.DAY)).cast("int")
     errors = (
         F.avg(F.abs(F.col(name) - F.col(f"final_{name}"))).alias(f"{name.split('_')[0]}_mae")
         for name in WEATHER_MEASURES
     )
     return compared.groupBy(lead_days.alias("lead_days")).agg(F.count("*").alias("forecasts"), *errors)
-
-
-def _captures(weather: DataFrame) -> DataFrame:
-    return weather.select("time", "ingested_at", *WEATHER_MEASURES).dropDuplicates(["time", "ingested_at"])

@@ -16,42 +16,42 @@ from spokeflow.analysis import (
 from spokeflow.models.marts import WEATHER_USAGE_MART, weather_usage
 from spokeflow.models.star import hour_dimension, station_dimension
 from spokeflow.sinks.store import Snapshot
-from spokeflow.sources.catalog import read_table, read_tables
+from spokeflow.sources.catalog import Source, read_table, read_tables
 from spokeflow.warehouse import Warehouse
 
 
-def weather_usage_correlation(spark: SparkSession, source: str) -> DataFrame:
+def weather_usage_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """The network-wide correlation of available bikes with forecast temperature and rain."""
     mart = weather_usage(*read_tables(spark, source, "station_status", "weather"))
     return weather_effects.network_correlation(mart)
 
 
-def station_weather_correlation(spark: SparkSession, source: str) -> DataFrame:
+def station_weather_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """The correlation of each station's level with forecast temperature and rain."""
     return weather_effects.station_correlations(*read_tables(spark, source, "station_status", "weather"))
 
 
-def rain_effect_on_turnover(spark: SparkSession, source: str) -> DataFrame:
+def rain_effect_on_turnover(spark: SparkSession, source: Source) -> DataFrame:
     """Bike movement in wet and dry hours, by local hour and kind of day."""
     return weather_effects.turnover_by_sky(*read_tables(spark, source, "station_status", "weather"))
 
 
-def bikes_by_local_hour(spark: SparkSession, source: str) -> DataFrame:
+def bikes_by_local_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Available bikes over the local hours of the day."""
     return dashboard.bikes_per_local_hour(read_table(spark, source, "station_status"))
 
 
-def volume_indicators(spark: SparkSession, source: str) -> DataFrame:
+def volume_indicators(spark: SparkSession, source: Source) -> DataFrame:
     """Runs collected, stations followed, and the depth of the history."""
     return dashboard.volume(read_table(spark, source, "station_status"))
 
 
-def availability_vs_temperature(spark: SparkSession, source: str) -> DataFrame:
+def availability_vs_temperature(spark: SparkSession, source: Source) -> DataFrame:
     """The hourly series of availability, smoothed and raw, beside the temperature."""
     return dashboard.availability_series(*read_tables(spark, source, "station_status", "weather"))
 
 
-def approx_station_counts(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def approx_station_counts(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Store daily sketches, and estimate from them the stations and runs per day, week and overall."""
     sketches = dashboard.daily_sketches(read_table(spark, source, "station_status"))
     stored = Warehouse(spark, destination).models.replace(dashboard.DAILY_SKETCHES, sketches)
@@ -59,7 +59,7 @@ def approx_station_counts(spark: SparkSession, source: str, destination: str | N
 
 
 def usage_last_week(
-    spark: SparkSession, source: str, destination: str | None = None, last_day: date | None = None, days: int = 7
+    spark: SparkSession, source: Source, destination: str | None = None, last_day: date | None = None, days: int = 7
 ) -> DataFrame:
     """Usage in the `days` days up to `last_day` (default: the latest), read from the stored mart."""
     models = _with_stored_mart(spark, source, destination)
@@ -69,7 +69,7 @@ def usage_last_week(
 
 def station_day_lookup(
     spark: SparkSession,
-    source: str,
+    source: Source,
     destination: str | None = None,
     station_id: int | None = None,
     day: date = date(2026, 11, 18),
@@ -80,78 +80,78 @@ def station_day_lookup(
     return mart_reads.station_day(_with_stored_mart(spark, source, destination), station_id, day)
 
 
-def forecast_known_at_snapshot(spark: SparkSession, source: str) -> DataFrame:
+def forecast_known_at_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Each snapshot with the newest forecast that riders could have seen by then."""
     return forecast_history.forecast_as_known(*read_tables(spark, source, "station_status", "weather"))
 
 
-def forecast_revisions(spark: SparkSession, source: str) -> DataFrame:
+def forecast_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """How the forecast for each hour changed from capture to capture."""
     return forecast_history.revisions(read_table(spark, source, "weather"))
 
 
-def forecast_drift_by_lead(spark: SparkSession, source: str) -> DataFrame:
+def forecast_drift_by_lead(spark: SparkSession, source: Source) -> DataFrame:
     """How far forecasts lie from the provider's last word, by days of lead."""
     return forecast_history.drift_by_lead(read_table(spark, source, "weather"))
 
 
-def station_daily_flows(spark: SparkSession, source: str) -> DataFrame:
+def station_daily_flows(spark: SparkSession, source: Source) -> DataFrame:
     """Each station's estimated arrivals and departures per day."""
     return flows.daily_flows(read_table(spark, source, "station_status"))
 
 
-def busiest_stations_per_day(spark: SparkSession, source: str) -> DataFrame:
+def busiest_stations_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """The ten stations with the most movement on each day."""
     return flows.busiest_stations(*read_tables(spark, source, "station_status", "station_information"))
 
 
-def likely_rebalancing(spark: SparkSession, source: str) -> DataFrame:
+def likely_rebalancing(spark: SparkSession, source: Source) -> DataFrame:
     """Jumps in a station's count that suggest a van's visit."""
     return flows.rebalancing_visits(*read_tables(spark, source, "station_status", "station_information"))
 
 
-def empty_and_full_episodes(spark: SparkSession, source: str) -> DataFrame:
+def empty_and_full_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """The periods in which a station had no bike to take, or no dock to return one to."""
     return availability.outage_episodes(read_table(spark, source, "station_status"))
 
 
-def station_hourly_grid(spark: SparkSession, source: str) -> DataFrame:
+def station_hourly_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Each station's counts as an hourly series without gaps."""
     return availability.hourly_grid(read_table(spark, source, "station_status"))
 
 
-def time_weighted_availability(spark: SparkSession, source: str) -> DataFrame:
+def time_weighted_availability(spark: SparkSession, source: Source) -> DataFrame:
     """Each station's daily availability, weighted by time and not by the number of reports."""
     return availability.time_weighted(read_table(spark, source, "station_status"))
 
 
-def star_occupancy_by_weekday_hour(spark: SparkSession, source: str) -> DataFrame:
+def star_occupancy_by_weekday_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Dock occupancy by weekday and hour, through both dimensions of the star schema."""
     status, versions = read_tables(spark, source, "station_status", "station_versions")
     return availability.occupancy_by_weekday_hour(status, station_dimension(versions), hour_dimension(spark))
 
 
-def approx_availability_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_availability_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each station's typical low, median and high count, on weekdays and at weekends."""
     return availability.typical_counts(read_table(spark, source, "station_status"))
 
 
-def bike_type_mix(spark: SparkSession, source: str) -> DataFrame:
+def bike_type_mix(spark: SparkSession, source: Source) -> DataFrame:
     """The daily split of available bikes into mechanical and electric."""
     return availability.fleet_mix(read_table(spark, source, "station_status"))
 
 
-def nearest_station_with_bikes(spark: SparkSession, source: str) -> DataFrame:
+def nearest_station_with_bikes(spark: SparkSession, source: Source) -> DataFrame:
     """For every snapshot of an empty station, the nearest station that had bikes then."""
     return neighbourhoods.nearest_stocked(*read_tables(spark, source, "station_status", "station_information"))
 
 
-def walkable_station_groups(spark: SparkSession, source: str) -> DataFrame:
+def walkable_station_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of stations that short walks connect."""
     return neighbourhoods.walkable_groups(read_table(spark, source, "station_information"))
 
 
-def _with_stored_mart(spark: SparkSession, source: str, destination: str | None) -> Snapshot:
+def _with_stored_mart(spark: SparkSession, source: Source, destination: str | None) -> Snapshot:
     """The destination's models, with the weather and usage mart built from `source` if it was missing."""
     with Warehouse(spark, destination).models.change() as change:
         if not change.has(WEATHER_USAGE_MART):

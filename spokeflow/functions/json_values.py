@@ -4,22 +4,28 @@ Leaves are parsed as VARIANT, which remembers how a value was written. The `as_*
 spellings that feeds are known to use and give null for anything else; none of them raises.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of document"
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NAME_OR_STRING = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
+_UP_TO_NEXT_DIGITS = rf'\G((?:[^"\d]++|"{_STRING_CONTENT}")*+)\d{{1,18}}+(?!\d)'
 
 
-def parse(text: Column | str, schema: str) -> Column:
+def parse(text: Column | str, schema: StructType | str) -> Column:
     """Parse standard JSON with a declared schema; parts of another shape become null."""
     return F.from_json(text, schema, _STRICT)
 
 
 def parse_fields(text: Column | str, *names: str) -> Column:
     """The named fields of a JSON object, each as a VARIANT."""
-    return parse(text, ", ".join(f"{name} variant" for name in names))
+    return parse(text, StructType([StructField(name, VariantType()) for name in names]))
 
 
 def is_json(text: Column | str) -> Column:
@@ -32,17 +38,27 @@ def is_json(text: Column | str) -> Column:
     return F.slice(elements, 2, 2).eqNullSafe(F.array(F.lit(_END_MARK)))
 
 
-def object_fields(text: Column) -> Column:
-    """Every field of a JSON object as a struct of its `name`, JSON `type` and `text`.
+def parse_document(text: Column | str, fields: str) -> Column:
+    """The declared `fields` of a JSON object, or null if the text is anything more or less, in one pass."""
+    elements = parse(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>")
+    return _with_value(elements, lambda pair: F.when((F.array_size(pair) == 2) & F.get(pair, 1).isNull(), pair[0]))
+
+
+def outline(text: Column | str) -> Column:
+    """JSON with its names and types kept but its values blanked: `{"a": 12.5, "b": "x"}` is `{"a": 0.0, "b": ""}`.
+
+    Records have few distinct outlines, so their structure can be examined after they have been counted.
+    """
+    return F.regexp_replace(F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3"), _UP_TO_NEXT_DIGITS, r"$1\0")
+
+
+def outline_fields(text: Column) -> Column:
+    """Every field of an object's outline as a struct of its `name`, its JSON `type` and its own outline, `text`.
 
     A repeated name counts by its last value. Text that is not an object gives null.
     """
-    entries = F.map_entries(parse(text, "map<string, string>"))
-    # Read as text, 7 and "7" look alike. In a copy with all strings emptied they do not.
-    outlines = F.map_values(parse(F.regexp_replace(text, _STRING_LITERAL, '""'), "map<string, string>"))
-    fields = F.zip_with(entries, outlines, _typed_field)
-    # Passing the array through a lambda evaluates it once, however often the body mentions it.
-    return F.transform(F.array(fields), _last_of_each_name)[0]
+    fields = F.transform(F.map_entries(parse(text, "map<string, string>")), _typed_field)
+    return _with_value(fields, _last_of_each_name)
 
 
 def as_integer(value: Column, data_type: str = "int") -> Column:
@@ -75,20 +91,26 @@ def as_list(value: Column) -> Column:
 
 def member(value: Column, name: str) -> Column:
     """One field of a JSON object, as a VARIANT."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+    return F.try_element_at(value.try_cast("map<string, variant>"), F.lit(name))
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a lambda evaluates it once, however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _typed_field(entry: Column, outline: Column) -> Column:
+def _typed_field(entry: Column) -> Column:
+    text = entry["value"]
     json_type = (
-        F.when(outline.isNull(), "null")
-        .when(outline == "", "string")
-        .when(outline.isin("true", "false"), "boolean")
-        .when(outline.startswith("["), "array")
-        .when(outline.startswith("{"), "object")
-        .when(outline.rlike(r"^-?\d+$"), "integer")
+        F.when(text.isNull(), "null")
+        .when(text == "", "string")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.startswith("["), "array")
+        .when(text.startswith("{"), "object")
+        .when(text.rlike(r"^-?\d+$"), "integer")
         .otherwise("float")
     )
-    return F.struct(entry["key"].alias("name"), json_type.alias("type"), entry["value"].alias("text"))
+    return F.struct(entry["key"].alias("name"), json_type.alias("type"), text.alias("text"))
 
 
 def _last_of_each_name(fields: Column) -> Column:

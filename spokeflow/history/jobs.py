@@ -11,7 +11,8 @@ from spokeflow.operators.joins import matching, not_matching
 from spokeflow.operators.rows import no_rows, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Change, Snapshot, Store, Table
+from spokeflow.sinks.store import Change, Snapshot, Store
+from spokeflow.sinks.table import Table
 from spokeflow.sources.schemas import SCHEMAS
 from spokeflow.warehouse import STATION_VERSIONS
 
@@ -68,12 +69,12 @@ def repair(store: Store, loads: DataFrame, late: DataFrame) -> DataFrame:
     the earliest late load and played forward again; the versions of other stations pass through.
     """
     with store.change() as change:
-        history = stored_history(change)
-        old = new = matching(history, late, ["station_id"])
+        history, concerned = stored_history(change), late.select("station_id").distinct()
+        old = new = matching(history, concerned, ["station_id"])
         if since := first_capture(late):
-            replayed = matching(loads.where(F.col("captured_at") >= instant(since)), late, ["station_id"])
+            replayed = matching(loads.where(F.col("captured_at") >= instant(since)), concerned, ["station_id"])
             new = materialize(versions.apply_loads(versions.rewind(old, since), replayed, versions.TRACKED))
-        repaired = union_all([not_matching(history, late, ["station_id"]), new])
+        repaired = union_all([not_matching(history, concerned, ["station_id"]), new])
         run_together(
             store.spark,
             lambda: change.replace(STATION_VERSIONS, repaired),

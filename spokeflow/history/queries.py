@@ -7,33 +7,33 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import HOUR, elapsed, utc
 from spokeflow.history import jobs, reports, versions
-from spokeflow.sources.catalog import FolderCatalog, read_table, read_tables
+from spokeflow.sources.catalog import Source, as_catalog, read_table, read_tables
 from spokeflow.warehouse import STATION_VERSIONS, Warehouse
 
 SNAPSHOT_TIME = utc("2027-01-03T00:00")
 
 
 def snapshot_station_history(
-    spark: SparkSession, source: str, destination: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: Source, destination: str | None = None, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Merge the current station list into the history at `run_time`; return the whole history."""
     warehouse = Warehouse(spark, destination)
-    warehouse.adopt(FolderCatalog(spark, source), "station_versions")
+    warehouse.adopt(as_catalog(spark, source), "station_versions")
     jobs.take_snapshot(warehouse.history, read_table(spark, source, "station_information"), run_time)
     return warehouse.history.read(STATION_VERSIONS).drop("merged_here")
 
 
-def catch_up_station_history(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def catch_up_station_history(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Apply the backlog of archived loads to the history; return it with the added versions marked."""
     warehouse = Warehouse(spark, destination)
-    warehouse.adopt(FolderCatalog(spark, source), "station_versions")
+    warehouse.adopt(as_catalog(spark, source), "station_versions")
     jobs.catch_up(warehouse.history, read_table(spark, source, "station_loads"))
     is_new = F.col("merged_here").isNotNull().alias("is_new")
     history = warehouse.history.read(STATION_VERSIONS)
     return history.select("station_id", *versions.TRACKED, "valid_from", "valid_to", is_new)
 
 
-def replay_station_history(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def replay_station_history(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Rebuild the history from the archived loads alone."""
     store = Warehouse(spark, destination).history
     jobs.replay(store, read_table(spark, source, "station_loads"))
@@ -41,7 +41,7 @@ def replay_station_history(spark: SparkSession, source: str, destination: str |
 
 
 def repair_history_late_loads(
-    spark: SparkSession, source: str, destination: str | None = None, late_after_hours: int = 24
+    spark: SparkSession, source: Source, destination: str | None = None, late_after_hours: int = 24
 ) -> DataFrame:
     """Correct a history built from the punctual loads for those that came late; return the corrections."""
     store = Warehouse(spark, destination).history
@@ -52,18 +52,18 @@ def repair_history_late_loads(
     return jobs.repair(store, loads, loads.where(is_late))
 
 
-def station_list_diff(spark: SparkSession, source: str) -> DataFrame:
+def station_list_diff(spark: SparkSession, source: Source) -> DataFrame:
     """How each station of the current list differs from its open version."""
     return reports.pending_changes(*read_tables(spark, source, "station_information", "station_versions"))
 
 
-def station_change_log(spark: SparkSession, source: str) -> DataFrame:
+def station_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """Every rename and change of capacity in the history."""
     return reports.change_log(read_table(spark, source, "station_versions"))
 
 
 def network_capacity_by_day(
-    spark: SparkSession, source: str, first_day: date = date(2026, 10, 19), last_day: date = date(2027, 1, 2)
+    spark: SparkSession, source: Source, first_day: date = date(2026, 10, 19), last_day: date = date(2027, 1, 2)
 ) -> DataFrame:
     """The size of the network at the start of each day."""
     return reports.capacity_by_day(read_table(spark, source, "station_versions"), first_day, last_day)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spokeflow.operators.rows import union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Store, Table
+from spokeflow.sinks.store import Store
+from spokeflow.sinks.table import Table
 from spokeflow.sources.discovery import inspect_discovery
 from spokeflow.sources.documents import unusable, without_parsed_bodies
 from spokeflow.sources.station_feeds import inspect_stations

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.sinks.store import Table
+from spokeflow.sinks.table import Table
 
-BIKE_TYPES = Table("station_status_bike_types", day_of="ingested_at")
+BIKE_TYPES = Table("station_status_bike_types", day_of="ingested_at", arrives_in_order=True)
 RENTAL_METHODS = Table("station_information_rental_methods")
 
 

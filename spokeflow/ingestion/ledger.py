@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Change, Snapshot, Table
+from spokeflow.sinks.store import Change, Snapshot
+from spokeflow.sinks.table import Table
 from spokeflow.sources.documents import OK, unusable, without_parsed_bodies
 
 LEDGER = Table("document_ledger", day_of="scheduled_at")

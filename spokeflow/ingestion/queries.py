@@ -13,7 +13,7 @@ from spokeflow.ingestion.weather import ingest_weather
 from spokeflow.operators.rows import side_by_side, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.store import Change, Store
-from spokeflow.sources.catalog import FolderCatalog, read_table, read_tables
+from spokeflow.sources.catalog import Source, as_catalog, read_table, read_tables
 from spokeflow.sources.discovery import feed_urls, inspect_discovery
 from spokeflow.sources.landing import LandingZone
 from spokeflow.sources.schemas import STATUS_VALUES, WEATHER_MEASURES
@@ -24,24 +24,24 @@ FIRST_LOAD_UNTIL = utc("2027-01-03T12:00")
 
 
 def ingest_station_feeds(
-    spark: SparkSession, source: str, destination: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, destination: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Land and ingest the station documents; return the status rows that are then stored."""
     store = Warehouse(spark, destination).stations
-    zone = LandingZone.from_archive(FolderCatalog(spark, source), "discovery_docs", "station_docs")
+    zone = LandingZone.from_archive(as_catalog(spark, source), "discovery_docs", "station_docs")
     ingest_stations(store, zone.read("discovery_docs"), zone.read("station_docs"), run_time)
     return store.read(STATION_STATUS).select("source_id", "attempt_id", "station_id", *STATUS_VALUES, "ingested_at")
 
 
-def ingest_weather_feed(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def ingest_weather_feed(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Land and ingest the weather documents; return the forecasts that are then stored."""
     store = Warehouse(spark, destination).weather
-    zone = LandingZone.from_archive(FolderCatalog(spark, source), "weather_docs")
+    zone = LandingZone.from_archive(as_catalog(spark, source), "weather_docs")
     ingest_weather(store, zone.read("weather_docs"))
     return store.read(WEATHER).select("doc_id", "hour_index", "time", *WEATHER_MEASURES, "ingested_at")
 
 
-def refresh_station_list(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def refresh_station_list(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Replace the station list from each source's latest usable document."""
     store = Warehouse(spark, destination).stations
     station_list.refresh_list(store, read_table(spark, source, "station_docs"))
@@ -49,7 +49,7 @@ def refresh_station_list(spark: SparkSession, source: str, destination: str | No
 
 
 def resume_interrupted_ingestion(
-    spark: SparkSession, source: str, destination: str | None = None, stopped_at: datetime = FIRST_LOAD_UNTIL
+    spark: SparkSession, source: Source, destination: str | None = None, stopped_at: datetime = FIRST_LOAD_UNTIL
 ) -> DataFrame:
     """Load what was planned before `stopped_at`, start over with all documents, and count what is stored.
 
@@ -66,30 +66,30 @@ def resume_interrupted_ingestion(
     return per_hour.agg(F.count_distinct("doc_id").alias("documents"), F.count("*").alias("stored_rows"))
 
 
-def ingestion_control_totals(spark: SparkSession, source: str) -> DataFrame:
+def ingestion_control_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The control totals of both ingestions, in one row."""
     stations, status, weather = read_tables(spark, source, "station_information", "station_status", "weather")
     return side_by_side(totals.station_totals(stations, status), totals.weather_totals(weather))
 
 
-def discover_feed_urls(spark: SparkSession, source: str) -> DataFrame:
+def discover_feed_urls(spark: SparkSession, source: Source) -> DataFrame:
     """The address of each feed, as each attempt's discovery document gave it."""
     return feed_urls(inspect_discovery(read_table(spark, source, "discovery_docs")))
 
 
-def audit_feed_documents(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def audit_feed_documents(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """A verdict on every landed document; the unusable ones are quarantined."""
     documents = read_tables(spark, source, "discovery_docs", "station_docs", "weather_docs")
     return audit.audit_documents(Warehouse(spark, destination).quality, *documents)
 
 
-def infer_feed_schema(spark: SparkSession, source: str) -> DataFrame:
+def infer_feed_schema(spark: SparkSession, source: Source) -> DataFrame:
     """The fields and JSON types that the station feeds really deliver."""
     return drift.field_inventory(read_table(spark, source, "station_docs"))
 
 
 def append_with_new_fields(
-    spark: SparkSession, source: str, destination: str | None = None, second_load_from: datetime = FIRST_LOAD_UNTIL
+    spark: SparkSession, source: Source, destination: str | None = None, second_load_from: datetime = FIRST_LOAD_UNTIL
 ) -> DataFrame:
     """Append all feed records, in two loads, to a table that grows with their fields; return the table."""
     store = Warehouse(spark, destination).store("raw_records")
@@ -98,35 +98,35 @@ def append_with_new_fields(
     for selection in (is_early, ~is_early):
         with store.change() as change:
             drift.append_records(change, documents.where(selection))
-    return store.read(drift.FEED_RECORDS).withColumn("other_fields", F.to_json("other_fields"))
+    return store.read(drift.FEED_RECORDS)
 
 
-def bike_type_child_rows(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def bike_type_child_rows(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Rebuild the child table of bike types from the status history."""
     rows = children.bike_types(read_table(spark, source, "station_status"))
     return Warehouse(spark, destination).stations.replace(children.BIKE_TYPES, rows)
 
 
-def rental_method_child_rows(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def rental_method_child_rows(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Store the station list together with its child table of rental methods; return the latter."""
     with Warehouse(spark, destination).stations.change() as change:
         station_list.store_station_list(change, read_table(spark, source, "station_information"))
     return change.read(children.RENTAL_METHODS)
 
 
-def reload_scheduled_slots(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def reload_scheduled_slots(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Load the first tries, let the retries replace their slots, and return the table."""
     store = _load_tries(Warehouse(spark, destination), source, slots.replace_slots)
     return store.read(slots.SLOT_STATUS).select(*slots.SLOT, "station_id", *slots.READING)
 
 
-def merge_status_by_slot(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def merge_status_by_slot(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Load the first tries, upsert the retries station by station, and return the table."""
     store = _load_tries(Warehouse(spark, destination), source, slots.merge_readings)
     return store.read(slots.MERGED_STATUS).select("station_id", "scheduled_at", *slots.READING)
 
 
-def _load_both_feeds(warehouse: Warehouse, source: str, selection: Column) -> None:
+def _load_both_feeds(warehouse: Warehouse, source: Source, selection: Column) -> None:
     station_docs, weather_docs = read_tables(warehouse.spark, source, "station_docs", "weather_docs")
 
     def load_status() -> None:
@@ -136,7 +136,7 @@ def _load_both_feeds(warehouse: Warehouse, source: str, selection: Column) -> No
     run_together(warehouse.spark, load_status, lambda: ingest_weather(warehouse.weather, weather_docs.where(selection)))
 
 
-def _load_tries(warehouse: Warehouse, source: str, load: Callable[[Change, DataFrame], None]) -> Store:
+def _load_tries(warehouse: Warehouse, source: Source, load: Callable[[Change, DataFrame], None]) -> Store:
     store = warehouse.store("slots")
     for documents in slots.first_tries_and_retries(read_table(warehouse.spark, source, "station_docs")):
         with store.change() as change:

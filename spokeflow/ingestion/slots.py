@@ -14,11 +14,12 @@ from spokeflow.operators.rows import keep_first, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.merge import stored_alongside, superseding, upsert
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Change, Snapshot, Table
+from spokeflow.sinks.store import Change, Snapshot
+from spokeflow.sinks.table import Table
 from spokeflow.sources.documents import usable
 from spokeflow.sources.station_feeds import STATUS_FEED, inspect_stations, of_feed, status_rows
 
-SLOT_STATUS = Table("slot_status", day_of="scheduled_at")
+SLOT_STATUS = Table("slot_status", day_of="scheduled_at", arrives_in_order=True)
 SLOT_DOCUMENTS = Table("slot_documents", day_of="scheduled_at")
 MERGED_STATUS = Table("merged_status", day_of="scheduled_at")
 UNIDENTIFIED_RECORDS = Table("unidentified_records", day_of="scheduled_at")

@@ -7,7 +7,8 @@ from spokeflow.ingestion.children import RENTAL_METHODS, rental_methods
 from spokeflow.operators.rows import keep_first, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Change, Store, Table
+from spokeflow.sinks.store import Change, Store
+from spokeflow.sinks.table import Table
 from spokeflow.sources.documents import usable
 from spokeflow.sources.station_feeds import INFORMATION_FEED, information_rows, inspect_stations, of_feed
 from spokeflow.warehouse import STATION_INFORMATION

@@ -6,6 +6,7 @@ whole or not at all, so that status never arrives without the list that describe
 
 import logging
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from spokeflow.functions.clock import instant
 from spokeflow.ingestion import ledger
 from spokeflow.ingestion.children import BIKE_TYPES, bike_types
 from spokeflow.ingestion.station_list import update_list
-from spokeflow.ingestion.totals import describe, station_totals
+from spokeflow.ingestion.totals import as_report, station_totals
 from spokeflow.operators.rows import union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.merge import upsert
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Change, Snapshot, Store, Table
+from spokeflow.sinks.store import Change, Snapshot, Store
+from spokeflow.sinks.table import Table
 from spokeflow.sources.discovery import feed_urls, inspect_discovery
 from spokeflow.sources.documents import OK, usable
 from spokeflow.sources.station_feeds import INFORMATION_FEED, STATUS_FEED, inspect_stations, of_feed, status_rows
@@ -33,32 +35,23 @@ _FEEDS = (INFORMATION_FEED, STATUS_FEED)
 _ADDRESS = ["attempt_id", "feed", "url"]
 
 
-def ingest_stations(store: Store, discovery_docs: DataFrame, station_docs: DataFrame, run_time: datetime) -> None:
-    """Load the attempts that have new documents: append their status and renew their sources' lists.
+def ingest_stations(
+    store: Store, discovery_docs: DataFrame, station_docs: DataFrame, run_time: datetime
+) -> dict[str, Any]:
+    """Load the attempts that have new documents, and return the control totals.
 
-    An attempt that fails is recorded with its reason, and is judged again if another of its documents
-    arrives. `run_time` becomes the `loaded_at` of the rows.
+    Their status is appended, with `run_time` as its `loaded_at`, and their sources' lists are renewed. An
+    attempt that fails is recorded with its reason, and is judged again if another of its documents arrives.
     """
     with store.change() as change:
-        discovery_docs, station_docs = _attempts_with_news(change, discovery_docs, station_docs)
-        discovery, feeds = run_together(
-            store.spark,
-            lambda: materialize(inspect_discovery(discovery_docs).drop("body")),
-            lambda: materialize(inspect_stations(station_docs).drop("body")),
-        )
-        attempts = materialize(judge_attempts(discovery, feeds))
-        loading = ledger.not_in_ledger(change, loading_documents(attempts, feeds), "station_docs", as_loaded=True)
-        entries = _ledger_entries(change, discovery, feeds, loading)
-        failed = attempts.where("reason is not null").select("attempt_id", "source_id", "scheduled_at", "reason")
-        run_together(
-            store.spark,
-            lambda: append_status(change, loading, run_time),
-            lambda: update_list(change, loading),
-            lambda: upsert(change, FAILED_ATTEMPTS, failed, ["attempt_id", "scheduled_at"], replacing=attempts),
-            lambda: change.append(ledger.LEDGER, entries),
-        )
-    totals = station_totals(change.read(STATION_INFORMATION), change.read(STATION_STATUS))
-    logger.info("stations ingested: %s", describe(totals))
+        if not change.has(FAILED_ATTEMPTS):
+            _load_attempts(change, discovery_docs, station_docs, run_time)
+        elif not (news := _attempts_with_news(change, discovery_docs, station_docs)).isEmpty():
+            theirs = (documents.join(news, "attempt_id", "left_semi") for documents in (discovery_docs, station_docs))
+            _load_attempts(change, *theirs, run_time)
+    report = as_report(station_totals(change.read(STATION_INFORMATION), change.read(STATION_STATUS)))
+    logger.info("stations ingested: %s", report)
+    return report
 
 
 def load_status_documents(change: Change, station_docs: DataFrame, run_time: datetime) -> None:
@@ -74,11 +67,16 @@ def load_status_documents(change: Change, station_docs: DataFrame, run_time: dat
 
 def append_status(change: Change, inspected: DataFrame, run_time: datetime) -> None:
     """Append the records of status documents to the raw history and its child table."""
-    rows = materialize(status_rows(inspected).withColumn("loaded_at", instant(run_time)))
-    run_together(
-        change.spark,
-        lambda: change.append(STATION_STATUS, rows),
-        lambda: change.append(BIKE_TYPES, bike_types(rows)),
+    change.append(STATION_STATUS, status_rows(inspected).withColumn("loaded_at", instant(run_time)))
+    change.append(BIKE_TYPES, bike_types(change.read_written(STATION_STATUS)))
+
+
+def inspect_attempts(discovery_docs: DataFrame, station_docs: DataFrame) -> list[DataFrame]:
+    """Both kinds of document, inspected once for all that is done with them afterwards."""
+    return run_together(
+        station_docs.sparkSession,
+        lambda: materialize(inspect_discovery(discovery_docs).drop("body")),
+        lambda: materialize(inspect_stations(station_docs).drop("body")),
     )
 
 
@@ -116,18 +114,28 @@ def loading_documents(attempts: DataFrame, feeds: DataFrame) -> DataFrame:
     return usable(feeds).join(sound, _ADDRESS, "left_semi")
 
 
-def _attempts_with_news(
-    snapshot: Snapshot, discovery_docs: DataFrame, station_docs: DataFrame
-) -> list[DataFrame]:
-    """All documents of the attempts that have one the ledger does not know."""
-    if not snapshot.has(ledger.LEDGER):
-        return [discovery_docs, station_docs]
+def _load_attempts(change: Change, discovery_docs: DataFrame, station_docs: DataFrame, run_time: datetime) -> None:
+    discovery, feeds = inspect_attempts(discovery_docs, station_docs)
+    attempts = materialize(judge_attempts(discovery, feeds))
+    loading = ledger.not_in_ledger(change, loading_documents(attempts, feeds), "station_docs", as_loaded=True)
+    entries = _ledger_entries(change, discovery, feeds, loading)
+    failed = attempts.where("reason is not null").select("attempt_id", "source_id", "scheduled_at", "reason")
+    run_together(
+        change.spark,
+        lambda: append_status(change, loading, run_time),
+        lambda: update_list(change, loading),
+        lambda: upsert(change, FAILED_ATTEMPTS, failed, ["attempt_id", "scheduled_at"], replacing=attempts),
+        lambda: change.append(ledger.LEDGER, entries),
+    )
+
+
+def _attempts_with_news(snapshot: Snapshot, discovery_docs: DataFrame, station_docs: DataFrame) -> DataFrame:
+    """The attempts that have a document the ledger does not know."""
     unseen = [
         ledger.not_in_ledger(snapshot, _with_doc_id(discovery_docs), "discovery_docs"),
         ledger.not_in_ledger(snapshot, station_docs, "station_docs"),
     ]
-    attempts = materialize(union_all(documents.select("attempt_id") for documents in unseen).distinct())
-    return [documents.join(attempts, "attempt_id", "left_semi") for documents in (discovery_docs, station_docs)]
+    return materialize(union_all(documents.select("attempt_id") for documents in unseen).distinct())
 
 
 def _ledger_entries(snapshot: Snapshot, discovery: DataFrame, feeds: DataFrame, loading: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Control totals, by which an operator sees at a glance that an ingestion did something sensible."""
 
+import json
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,14 +11,12 @@ from spokeflow.operators.rows import side_by_side
 
 def station_totals(stations: DataFrame, status: DataFrame) -> DataFrame:
     """One row: the size of the list and of the history, and the bikes counted in the latest run."""
-    last_run = status.agg(F.max("ingested_at")).scalar()
-    bikes = F.when(F.col("ingested_at") == last_run, F.col("num_bikes_available"))
-    history = status.withColumn("bikes", bikes).agg(
-        F.count("*").alias("status_rows"),
-        F.max("ingested_at").alias("last_run"),
-        F.sum("bikes").alias("bikes_last_run"),
+    latest_rows = status.where(F.col("ingested_at") == status.agg(F.max("ingested_at")).scalar())
+    return side_by_side(
+        stations.agg(F.count("*").alias("known_stations")),
+        status.agg(F.count("*").alias("status_rows"), F.max("ingested_at").alias("last_run")),
+        latest_rows.agg(F.sum("num_bikes_available").alias("bikes_last_run")),
     )
-    return side_by_side(stations.agg(F.count("*").alias("known_stations")), history)
 
 
 def weather_totals(weather: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def weather_totals(weather: DataFrame) -> DataFrame:
     )
 
 
-def describe(totals: DataFrame) -> str:
-    """A row of totals as one line for the log, with times in UTC."""
+def as_report(totals: DataFrame) -> dict[str, Any]:
+    """A row of totals as plain values, with times as UTC text."""
     options = {"timeZone": "UTC", "ignoreNullFields": "false"}
-    return totals.select(F.to_json(F.struct("*"), options)).first()[0]
+    return json.loads(totals.select(F.to_json(F.struct("*"), options)).first()[0])

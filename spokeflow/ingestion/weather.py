@@ -1,11 +1,12 @@
 """Weather ingestion. Every fetch is appended, so that the successive forecasts of an hour all survive."""
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from spokeflow.ingestion.ledger import load_once
-from spokeflow.ingestion.totals import describe, weather_totals
+from spokeflow.ingestion.totals import as_report, weather_totals
 from spokeflow.sinks.store import Store
 from spokeflow.sources.weather_feed import forecast_rows, inspect_weather
 from spokeflow.warehouse import WEATHER
@@ -13,8 +14,8 @@ from spokeflow.warehouse import WEATHER
 logger = logging.getLogger(__name__)
 
 
-def ingest_weather(store: Store, weather_docs: DataFrame) -> None:
-    """Append the forecasts of the documents not seen before, and quarantine the unusable ones."""
+def ingest_weather(store: Store, weather_docs: DataFrame) -> dict[str, Any]:
+    """Append the forecasts of new documents, quarantine the unusable ones, and return the control totals."""
     with store.change() as change:
         load_once(
             change,
@@ -23,4 +24,6 @@ def ingest_weather(store: Store, weather_docs: DataFrame) -> None:
             inspect_weather,
             lambda inspected: change.append(WEATHER, forecast_rows(inspected)),
         )
-    logger.info("weather ingested: %s", describe(weather_totals(change.read(WEATHER))))
+    report = as_report(weather_totals(change.read(WEATHER)))
+    logger.info("weather ingested: %s", report)
+    return report

@@ -22,7 +22,8 @@ from spokeflow.functions import clock
 from spokeflow.models.readings import hourly_levels
 from spokeflow.operators.joins import lookup
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Change, Snapshot, Store, Table
+from spokeflow.sinks.store import Change, Snapshot, Store
+from spokeflow.sinks.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -132,7 +133,8 @@ def backtest_empty_stations(store: Store, status: DataFrame, weather: DataFrame,
     with store.change() as change:
         training, scored = _train_and_score(change, EMPTY_IN_THREE_HOURS, status, weather, split)
         probability = (1 / (1 + F.exp(-F.col("score")))).alias("probability")
-        change.replace(PREDICTIONS, scored.select("station_id", "snapshot_hour", is_empty.alias("is_empty"), probability))
+        outcome = is_empty.alias("is_empty")
+        change.replace(PREDICTIONS, scored.select("station_id", "snapshot_hour", outcome, probability))
         predictions = change.read(PREDICTIONS)
         labelled = predictions.withColumn("label", F.col("is_empty").cast("double"))
         usual_share = F.lit(training.agg(F.avg(is_empty.cast("double"))).first()[0])

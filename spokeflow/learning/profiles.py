@@ -12,7 +12,8 @@ from spokeflow.models.readings import hourly_levels
 from spokeflow.operators.rows import report_rows
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Store, Table
+from spokeflow.sinks.store import Store
+from spokeflow.sinks.table import Table
 
 MEAN_PROFILES = Table("mean_profiles")
 

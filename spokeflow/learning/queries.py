@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.functions.clock import utc
 from spokeflow.learning import prediction, profiles, regression
-from spokeflow.sources.catalog import read_table, read_tables
+from spokeflow.sources.catalog import Source, read_table, read_tables
 from spokeflow.warehouse import Warehouse
 
 TRAINED_UNTIL = utc("2026-12-20T00:00")
 
 
-def station_weather_regression(spark: SparkSession, source: str) -> DataFrame:
+def station_weather_regression(spark: SparkSession, source: Source) -> DataFrame:
     """One linear model per station of its level on temperature and rain."""
     return regression.station_fits(*read_tables(spark, source, "station_status", "weather"))
 
 
-def weather_effect_net_of_routine(spark: SparkSession, source: str) -> DataFrame:
+def weather_effect_net_of_routine(spark: SparkSession, source: Source) -> DataFrame:
     """The weather's effect on levels, once each station's usual level and the weekly rhythm are removed."""
     return regression.effects_net_of_routine(*read_tables(spark, source, "station_status", "weather"))
 
 
 def predict_next_hour_bikes(
-    spark: SparkSession, source: str, destination: str | None = None, trained_until: datetime = TRAINED_UNTIL
+    spark: SparkSession, source: Source, destination: str | None = None, trained_until: datetime = TRAINED_UNTIL
 ) -> DataFrame:
     """Train and store the next-hour model; return its predictions for the hours it has not seen."""
     store = Warehouse(spark, destination).store("next_hour_model")
@@ -32,7 +32,7 @@ def predict_next_hour_bikes(
 
 
 def predict_empty_stations(
-    spark: SparkSession, source: str, destination: str | None = None, trained_until: datetime = TRAINED_UNTIL
+    spark: SparkSession, source: Source, destination: str | None = None, trained_until: datetime = TRAINED_UNTIL
 ) -> DataFrame:
     """Train and store the empty-station model; return its probabilities for the hours it has not seen."""
     store = Warehouse(spark, destination).store("empty_station_model")
@@ -40,7 +40,7 @@ def predict_empty_stations(
     return prediction.backtest_empty_stations(store, status, weather, trained_until)
 
 
-def cluster_station_profiles(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def cluster_station_profiles(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Sort the stations into four types by their daily curve, and store each type's mean curve."""
     store = Warehouse(spark, destination).store("station_types")
     return profiles.station_types(store, read_table(spark, source, "station_status"))

@@ -1,32 +1,35 @@
 """Compaction of the many small files that hourly appends leave in each day."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from spokeflow.maintenance.verification import VerificationError, rows_per_day
 from spokeflow.session import run_together
-from spokeflow.sinks.store import Store, Table
+from spokeflow.sinks.store import Store
+from spokeflow.sinks.table import Table
+from spokeflow.warehouse import BY_STATION
 
 logger = logging.getLogger(__name__)
 
 
-def compact(store: Store, table: Table) -> list[date]:
-    """Rewrite, in the table's own layout, each finished day that came in several appends; return them.
+def compact(store: Store, table: Table, cluster_by: tuple[str, ...] = BY_STATION) -> list[date]:
+    """Rewrite each finished day into few, clustered files, unless it is in that state; return those days.
 
     The latest day still takes appends and is left alone. The new files only take the place of the old
     ones if every day has as many rows as before.
     """
     with store.change() as change:
-        days = [day for day in change.days(table)[:-1] if len(change.folders(table, [day])) > 1]
+        days = [day for day in change.days(table)[:-1] if not change.is_compact(table, day)]
         if not days:
             return days
         scattered = change.read(table, days)
         expected, _ = run_together(
             store.spark,
-            lambda: rows_per_day(scattered, table.day_of),
-            lambda: change.replace_days(table, scattered, days),
+            lambda: rows_per_day(scattered, table),
+            lambda: change.replace_days(replace(table, cluster_by=cluster_by), scattered, days),
         )
-        if rows_per_day(change.read(table, days), table.day_of) != expected:
+        if rows_per_day(change.read(table, days), table) != expected:
             raise VerificationError(f"compacting {table.name} changed the number of rows")
     logger.info("%d days of %s compacted", len(days), table.name)
     return days

@@ -1,5 +1,6 @@
 """Cleaning the status history after runs were appended twice."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,8 @@ from spokeflow.maintenance.verification import VerificationError
 from spokeflow.operators.rows import count_copies, keep_first, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Store, Table
+from spokeflow.sinks.store import Store
+from spokeflow.sinks.table import Table
 from spokeflow.sources.schemas import STATUS_VALUES
 from spokeflow.warehouse import STATION_STATUS
 
@@ -19,6 +21,9 @@ REMOVED_ROWS = Table("station_status_removed")
 
 KEY = ["station_id", "ingested_at"]
 
+# Joining on the key can scatter the rows of a day over all tasks.
+_REGATHERED_STATUS = replace(STATION_STATUS, arrives_in_order=False)
+
 
 def repair_history(store: Store) -> list[date]:
     """Rewrite the stored days that have repeated keys or unidentified rows, and return those days."""
@@ -49,7 +54,7 @@ def store_repaired(store: Store, status: DataFrame) -> None:
     with store.change() as change:
         run_together(
             store.spark,
-            lambda: change.replace_days(STATION_STATUS, cleaned, days),
+            lambda: change.replace_days(_REGATHERED_STATUS, cleaned, days),
             lambda: change.append(REMOVED_ROWS, removed),
         )
         written = change.read(STATION_STATUS, days)

@@ -4,7 +4,6 @@ Maintenance works on stored tables. Where the destination does not have the tabl
 from the source as it stood at the given moment.
 """
 
-from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -22,7 +21,7 @@ from spokeflow.models.marts import WEATHER_USAGE_MART, weather_usage
 from spokeflow.operators.rows import report_rows
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sources.catalog import FolderCatalog, read_table, read_tables
+from spokeflow.sources.catalog import Source, as_catalog, read_table, read_tables
 from spokeflow.sources.schemas import STATUS_VALUES
 from spokeflow.warehouse import STATION_STATUS, Warehouse
 
@@ -30,10 +29,8 @@ TARGET_COPIED_AT = utc("2026-12-01T00:00")
 VARIATION_BUILT_AT = utc("2026-12-27T00:00")
 MART_BUILT_AT = utc("2026-10-31T00:00")
 
-_STATUS_AS_APPENDED = replace(STATION_STATUS, cluster_by=())
 
-
-def repair_double_loads(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def repair_double_loads(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Store the status history with one row per station and run; return it with each key's former copies."""
     store = Warehouse(spark, destination).stations
     if store.snapshot().has(STATION_STATUS):
@@ -49,14 +46,14 @@ def repair_double_loads(spark: SparkSession, source: str, destination: str | Non
 
 def expire_raw_status(
     spark: SparkSession,
-    source: str,
+    source: Source,
     destination: str | None = None,
     run_day: date | None = None,
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Apply the retention period to the raw status; return each day's stored rows before and after."""
     warehouse = Warehouse(spark, destination)
-    warehouse.adopt(FolderCatalog(spark, source), "station_status")
+    warehouse.adopt(as_catalog(spark, source), "station_status")
 
     def stored_rows(name: str) -> DataFrame:
         return warehouse.read("station_status").groupBy("ingested_day").agg(F.count("*").alias(name))
@@ -68,14 +65,14 @@ def expire_raw_status(
 
 
 def backfill_second_destination(
-    spark: SparkSession, source: str, destination: str | None = None, copied_at: datetime = TARGET_COPIED_AT
+    spark: SparkSession, source: Source, destination: str | None = None, copied_at: datetime = TARGET_COPIED_AT
 ) -> DataFrame:
     """Complete a destination that holds the status loaded before `copied_at`; return its figures per day."""
     target, status = Warehouse(spark, destination).stations, read_table(spark, source, "station_status")
     with target.change() as change:
         if not change.has(STATION_STATUS):
-            change.replace(_STATUS_AS_APPENDED, status.where(F.col("loaded_at") < instant(copied_at)))
-    added = backfill(target, _STATUS_AS_APPENDED, status)
+            change.replace(STATION_STATUS, status.where(F.col("loaded_at") < instant(copied_at)))
+    added = backfill(target, STATION_STATUS, status)
     per_day = target.read(STATION_STATUS).groupBy("ingested_day")
     after = per_day.agg(F.count("*").alias("rows_after"), F.sum("num_bikes_available").alias("bikes_after"))
     additions = report_rows(spark, list(added.items()), "ingested_day date, rows_added bigint")
@@ -85,7 +82,7 @@ def backfill_second_destination(
 
 
 def compact_status_days(
-    spark: SparkSession, source: str, destination: str | None = None, appends_per_day: int = 4
+    spark: SparkSession, source: Source, destination: str | None = None, appends_per_day: int = 4
 ) -> DataFrame:
     """Compact the finished days of the raw status; return each day's figures as stored afterwards."""
     store, status = Warehouse(spark, destination).stations, read_table(spark, source, "station_status")
@@ -93,7 +90,7 @@ def compact_status_days(
         if not change.has(STATION_STATUS):
             part_of_day = F.floor(hour_of_day("loaded_at") * appends_per_day / 24)
             arrivals = (status.where(part_of_day == part) for part in range(appends_per_day))
-            run_together(spark, *(partial(change.append, _STATUS_AS_APPENDED, rows) for rows in arrivals))
+            run_together(spark, *(partial(change.append, STATION_STATUS, rows) for rows in arrivals))
     compact(store, STATION_STATUS)
     snapshot = store.snapshot()
     latest_day = max(snapshot.days(STATION_STATUS), default=date.min)
@@ -109,7 +106,7 @@ def compact_status_days(
 
 
 def incremental_variation_refresh(
-    spark: SparkSession, source: str, destination: str | None = None, built_at: datetime = VARIATION_BUILT_AT
+    spark: SparkSession, source: Source, destination: str | None = None, built_at: datetime = VARIATION_BUILT_AT
 ) -> DataFrame:
     """Update the variation table with the status loaded since `built_at`; return what changed."""
     store, status = Warehouse(spark, destination).store("variation"), read_table(spark, source, "station_status")
@@ -122,7 +119,7 @@ def incremental_variation_refresh(
 
 
 def backfill_missing_weather(
-    spark: SparkSession, source: str, destination: str | None = None, built_at: datetime = MART_BUILT_AT
+    spark: SparkSession, source: Source, destination: str | None = None, built_at: datetime = MART_BUILT_AT
 ) -> DataFrame:
     """Fill the weather gaps of a mart built at `built_at`; return the rows that had none."""
     store = Warehouse(spark, destination).models

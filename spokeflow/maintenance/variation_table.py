@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from spokeflow.functions.clock import instant, midnight, on_days, shifted
 from spokeflow.models.readings import counted
 from spokeflow.models.variation import station_timeline
-from spokeflow.operators.rows import keep_first, union_all
+from spokeflow.operators.rows import union_all
+from spokeflow.operators.timeline import Timeline
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Change, Table
+from spokeflow.sinks.store import Change
+from spokeflow.sinks.table import Table
 
 VARIATION = Table("reading_variation", day_of="ingested_at")
 LATEST_READINGS = Table("latest_readings")
@@ -34,7 +36,7 @@ def refresh_variation(change: Change, status: DataFrame) -> DataFrame:
     """
     offered = counted(status).select(*_KEY, *_PRECEDENCE)
     if not change.has(VARIATION):
-        change.replace(VARIATION, _with_variation(keep_first(offered, _KEY, _PRECEDENCE), offered))
+        change.replace(VARIATION, _with_variation(offered, station_timeline(offered).keeping_first_by(*_PRECEDENCE)))
         built = change.read(VARIATION)
         change.replace(LATEST_READINGS, _latest(built))
         return _changes(built.withColumn("old", F.when(F.lit(False), F.struct(*_VALUES))))
@@ -58,10 +60,8 @@ def _recompute(stored: DataFrame, offered: DataFrame, older: DataFrame, since: d
     start = instant(midnight(since))
     opening = _counts_before(stored, older).withColumn("ingested_at", shifted(start, -1))
     rows = union_all([stored.select(*_KEY, *_PRECEDENCE, F.struct(*_VALUES).alias("old")), offered, opening])
-    merged = rows.groupBy(*_KEY).agg(F.min(F.struct(*_PRECEDENCE)).alias("winner"), F.max("old").alias("old"))
-    return _with_variation(merged.select(*_KEY, "winner.*", "old"), union_all([stored, offered])).where(
-        F.col("ingested_at") >= start
-    )
+    timeline = station_timeline(union_all([stored, offered])).keeping_first_by(*_PRECEDENCE, F.isnull("old"))
+    return _with_variation(rows, timeline).where(F.col("ingested_at") >= start)
 
 
 def _counts_before(stored: DataFrame, older: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def _counts_before(stored: DataFrame, older: DataFrame) -> DataFrame:
     return remembered.dropna().unionByName(older.drop("ingested_at"))
 
 
-def _with_variation(readings: DataFrame, unmerged: DataFrame) -> DataFrame:
-    linked = station_timeline(unmerged).with_previous(readings, ["num_bikes_available"])
+def _with_variation(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    linked = timeline.with_previous(rows, ["num_bikes_available"])
     before = F.col("previous.num_bikes_available")
     derived = {"bikes_snapshot_precedent": before, "variation": F.col("num_bikes_available") - before}
     return linked.withColumns(derived).drop("previous")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
 from spokeflow.functions.clock import utc_date
+from spokeflow.sinks.table import Table
 
 
 class VerificationError(RuntimeError):
@@ -21,9 +22,9 @@ class Fingerprint(NamedTuple):
     checksum: int
 
 
-def rows_per_day(rows: DataFrame, day_of: str) -> dict[date, int]:
-    """The number of rows of each UTC day."""
-    return dict(rows.groupBy(utc_date(day_of)).count().collect())
+def rows_per_day(stored: DataFrame, table: Table) -> dict[date, int]:
+    """The number of rows in each day of a stored table, which the Parquet footers tell."""
+    return dict(stored.groupBy(table.day_column).count().collect())
 
 
 def fingerprints(rows: DataFrame, day_of: str) -> dict[date, Fingerprint]:

@@ -7,52 +7,52 @@ from spokeflow.models import marts, star
 from spokeflow.models.forecasts import first_forecasts
 from spokeflow.models.staging import create_staging_view
 from spokeflow.models.variation import snapshot_variation
-from spokeflow.sources.catalog import FolderCatalog, read_table, read_tables
+from spokeflow.sources.catalog import Source, as_catalog, read_table, read_tables
 from spokeflow.warehouse import Warehouse
 
 
-def stg_station_status(spark: SparkSession, source: str) -> DataFrame:
+def stg_station_status(spark: SparkSession, source: Source) -> DataFrame:
     """Status rows with their UTC hour, through a view that follows the raw table."""
-    return create_staging_view(FolderCatalog(spark, source), "stg_station_status")
+    return create_staging_view(as_catalog(spark, source), "stg_station_status")
 
 
-def station_variation(spark: SparkSession, source: str) -> DataFrame:
+def station_variation(spark: SparkSession, source: Source) -> DataFrame:
     """Each snapshot's change in bikes since the one before, ordered by station and time."""
     variation = snapshot_variation(read_table(spark, source, "station_status"))
     return variation.orderBy("station_id", "snapshot_hour", "ingested_at", F.spark_partition_id())
 
 
-def weather_first_forecast(spark: SparkSession, source: str) -> DataFrame:
+def weather_first_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """The earliest forecast captured for each hour."""
     return first_forecasts(read_table(spark, source, "weather"))
 
 
-def weather_usage_mart(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def weather_usage_mart(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Rebuild the mart of snapshots with their weather, stored by day and clustered by station."""
     mart = marts.weather_usage(*read_tables(spark, source, "station_status", "weather"))
     return Warehouse(spark, destination).models.replace(marts.WEATHER_USAGE_MART, mart).drop("forecast_at")
 
 
-def station_availability(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def station_availability(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Rebuild the mart of mean and peak availability per station and hour."""
     mart = marts.hourly_availability(read_table(spark, source, "station_status"))
     return Warehouse(spark, destination).models.replace(marts.STATION_AVAILABILITY, mart)
 
 
-def usage_by_run(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def usage_by_run(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Rebuild the dashboard table, which has one row per ingestion run."""
     summary = marts.run_summary(*read_tables(spark, source, "station_status", "weather"))
     return Warehouse(spark, destination).models.replace(marts.USAGE_BY_RUN, summary)
 
 
-def dim_station(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def dim_station(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Rebuild the station dimension from the history."""
     dimension = star.station_dimension(read_table(spark, source, "station_versions"))
     return Warehouse(spark, destination).models.replace(star.DIM_STATION, dimension)
 
 
 def extend_hour_dimension(
-    spark: SparkSession, source: str, destination: str | None = None, hours: star.HourRange = star.DEFAULT_HOURS
+    spark: SparkSession, source: Source, destination: str | None = None, hours: star.HourRange = star.DEFAULT_HOURS
 ) -> DataFrame:
     """Rebuild the hour dimension over `hours`, widened to cover every status row."""
     widened = hours.widened_for(read_table(spark, source, "station_status"))
@@ -60,11 +60,10 @@ def extend_hour_dimension(
 
 
 def fct_station_snapshot(
-    spark: SparkSession, source: str, destination: str | None = None, hours: star.HourRange = star.DEFAULT_HOURS
+    spark: SparkSession, source: Source, destination: str | None = None, hours: star.HourRange = star.DEFAULT_HOURS
 ) -> DataFrame:
     """Rebuild the fact table, stored by day and clustered by station."""
     status, versions = read_tables(spark, source, "station_status", "station_versions")
-    facts = star.snapshot_facts(
-        snapshot_variation(status), star.station_dimension(versions), star.hour_dimension(spark, hours), status
-    )
+    dimensions = star.station_dimension(versions), star.hour_dimension(spark, hours)
+    facts = star.snapshot_facts(snapshot_variation(status), *dimensions)
     return Warehouse(spark, destination).models.replace(star.FCT_STATION_SNAPSHOT, facts)

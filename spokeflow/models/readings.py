@@ -27,7 +27,9 @@ def readings(status: DataFrame) -> DataFrame:
 
 def reading_changes(status: DataFrame) -> DataFrame:
     """Readings with `previous_at`, `previous_bikes` and `variation`, all null on a station's first."""
-    linked = station_timeline(status).with_previous(readings(status), ["ingested_at", "num_bikes_available"])
+    rows = counted(status).select("station_id", "ingested_at", "num_bikes_available")
+    timeline = station_timeline(status).keeping_first_by("num_bikes_available")
+    linked = timeline.with_previous(rows, ["ingested_at", "num_bikes_available"])
     before = F.col("previous.num_bikes_available")
     return linked.withColumns(
         {

@@ -1,4 +1,8 @@
-"""Series of hours, and the stretches they form. Hours are numbered from the epoch in the column `hour`."""
+"""Operators on one row per hour, with hours numbered from the epoch in the column `hour`.
+
+Their windows are not partitioned. That is safe here and only here: a year has 8,760 hours, whatever the
+volume of the data that was aggregated into them.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,26 +10,36 @@ from pyspark.sql import functions as F
 from spokeflow.functions.clock import hour_start
 
 
-def every_hour(hours: DataFrame) -> DataFrame:
-    """Every hour from the first in `hours` to the last; no rows if it is empty."""
-    span = hours.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    return span.select(F.explode(F.sequence("first", "last")).alias("hour"))
+def running_total(value: Column | str) -> Column:
+    """The sum over this hour and all before it."""
+    return F.sum(value).over(Window.orderBy("hour"))
+
+
+def with_hours_to_next(hours: DataFrame) -> DataFrame:
+    """Add `hours_to_next`: how far away the next row is, or 1 on the last."""
+    distance = F.lead("hour").over(Window.orderBy("hour")) - F.col("hour")
+    return hours.withColumn("hours_to_next", F.coalesce(distance, F.lit(1)))
+
+
+def without_gaps(counts: DataFrame) -> DataFrame:
+    """Hourly counts with rows of zeros for the hours that are missing between the first and the last."""
+    offsets = F.explode(F.sequence(F.lit(0), F.col("hours_to_next") - 1))
+    filled = with_hours_to_next(counts).withColumn("_offset", offsets)
+    is_own = F.col("_offset") == 0
+    figures = (F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in counts.drop("hour").columns)
+    return filled.select((F.col("hour") + F.col("_offset")).alias("hour"), *figures)
+
+
+def stretch_columns(first: Column, last: Column) -> list[Column]:
+    """How a stretch of consecutive hours is reported."""
+    return [
+        hour_start(first).alias("first_hour"),
+        hour_start(last).alias("last_hour"),
+        (last - first + 1).alias("n_hours"),
+    ]
 
 
 def stretches(hours: DataFrame, *totals: Column) -> DataFrame:
-    """Group distinct hours into stretches without a break, with any `totals` over each.
-
-    The ordering is global, which is safe here: there are 8,760 hours in a year whatever the data volume.
-    """
-    stretch = F.col("hour") - F.row_number().over(Window.orderBy("hour"))
-    return (
-        hours.withColumn("_stretch", stretch)
-        .groupBy("_stretch")
-        .agg(
-            hour_start(F.min("hour")).alias("first_hour"),
-            hour_start(F.max("hour")).alias("last_hour"),
-            F.count("*").alias("n_hours"),
-            *totals,
-        )
-        .drop("_stretch")
-    )
+    """Group hours into stretches without a break, with any `totals` over each."""
+    numbered = hours.withColumn("_stretch", F.col("hour") - F.row_number().over(Window.orderBy("hour")))
+    return numbered.groupBy("_stretch").agg(*stretch_columns(F.min("hour"), F.max("hour")), *totals).drop("_stretch")

@@ -1,8 +1,8 @@
 """Joins of a large table with a smaller one whose size is measured, never assumed.
 
 Spark's estimates do not survive aggregates and generators, so the smaller side is measured first. It is
-broadcast if it fits the session's threshold. Beyond that, the join is shuffled on a key that is widened,
-by a salt or by time, so that a hot key does not land in one task.
+broadcast if it fits the session's threshold. Beyond that, the join is shuffled on the key and a salt, so
+that a hot key does not land in one task.
 """
 
 from collections.abc import Sequence
@@ -15,83 +15,104 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from spokeflow import settings
 from spokeflow.functions.aggregates import total
-from spokeflow.functions.clock import DAY, period_number
+from spokeflow.sinks.scratch import materialize
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _WORD_BYTES = 8
 
 # Up to this many intervals per key, testing each of them against a row is cheaper than slicing time.
 _FEW_INTERVALS = 64
-# The share of rows at either end of time that is lumped into the first and the last slice.
-_OUTLIER_SHARE = 0.001
+_INTERVALS_PER_SLICE = 4
 
 
 def lookup(rows: DataFrame, side: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Equi-join with a side that is much smaller, such as one row per station or per hour."""
-    spark = rows.sparkSession
-    if side.agg(total(_row_bytes(side))).first()[0] <= settings.broadcast_bytes(spark):
-        return rows.join(F.broadcast(side), key, how)
-    salts = settings.join_salts(spark)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    replicated = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(replicated.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return _join(rows, side, _measure(side), [key], how)
 
 
-def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`; null matches null."""
-    return _filter_by_key(rows, others, key, "left_semi")
+def matching(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `keys`, which should list each just once; null matches null."""
+    return _filter_by_key(rows, keys, key, "left_semi")
 
 
-def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `others`; null matches null."""
-    return _filter_by_key(rows, others, key, "left_anti")
+def not_matching(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `keys`, which should list each just once; null matches null."""
+    return _filter_by_key(rows, keys, key, "left_anti")
 
 
 def join_intervals(
-    rows: DataFrame,
-    intervals: DataFrame,
-    *,
-    key: str,
-    at: str,
-    start: str,
-    end: str,
-    how: str,
-    slice_width: int = DAY,
-    times: DataFrame | None = None,
+    rows: DataFrame, intervals: DataFrame, *, key: str, at: str, start: str, end: str, how: str
 ) -> DataFrame:
     """Join each row with every interval of its key for which `start <= at < end`; a null end is open.
 
-    A few small intervals per key are broadcast. Otherwise each interval is listed under the time slices
-    it touches and the join is on key and slice, so a row is only tested against the intervals near it.
-    `times` may name a cheaper frame with the same `at` values as `rows`, to find their span in.
+    Testing every interval of a key against every row of it is quadratic for a key that has many of both.
+    Such a key's time is cut into equal slices, the more the more intervals it has. An interval is listed
+    under each slice it touches, and a row is only tested against those of its own slice.
     """
-    per_key = intervals.groupBy(key).agg(F.count("*").alias("n"), F.sum(_row_bytes(intervals)).alias("size"))
-    most, size = per_key.agg(F.coalesce(F.max("n"), F.lit(0)), total("size")).first()
-    side = intervals.withColumnRenamed(key, "_key")
     contains = (F.col(start) <= F.col(at)) & (F.col(end).isNull() | (F.col(at) < F.col(end)))
-    condition = (F.col(key) == F.col("_key")) & contains
-    if most <= _FEW_INTERVALS and size <= settings.broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(side), condition, how).drop("_key")
+    per_key = intervals.groupBy(key).agg(F.count("*").alias("n"), F.sum(_row_bytes(intervals)).alias("size"))
+    most, size = per_key.agg(F.zeroifnull(F.max("n")), total("size")).first()
+    if most <= _FEW_INTERVALS:
+        return _join(rows, intervals, size, [key], how, contains)
+
+    grids = materialize(_slice_grids(intervals, key, start, end))
+    grid_size, grid_columns = _measure(grids), grids.drop(key).columns
 
-    span = F.percentile_approx(period_number(at, slice_width), [_OUTLIER_SHARE, 1 - _OUTLIER_SHARE])
-    first, last = (rows if times is None else times).agg(span).first()[0] or (0, 0)
+    def with_slice(frame: DataFrame, slices: Column) -> DataFrame:
+        return _join(frame, grids, grid_size, [key], "left").withColumn("_slice", slices).drop(*grid_columns)
 
-    def slice_of(column: str) -> Column:
-        return F.greatest(F.lit(first), F.least(period_number(column, slice_width), F.lit(last)))
+    listed = materialize(with_slice(intervals, F.explode(F.sequence(_slice_of(start), _slice_of(end)))))
+    joined = _join(with_slice(rows, _slice_of(at)), listed, _measure(listed), [key, "_slice"], how, contains)
+    return joined.drop("_slice")
+
+
+def _slice_grids(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """How to slice the time of each key with many intervals.
+
+    The slices reach from the earliest end to the latest start, so a first interval that begins in the
+    distant past does not stretch them.
+    """
+    last_slice, origin = F.floor(F.count_distinct(start) / _INTERVALS_PER_SLICE), F.min(F.unix_micros(end))
+    width = F.greatest(F.try_divide(F.max(F.unix_micros(start)) - origin, last_slice), F.lit(1.0))
+    grids = intervals.groupBy(key).agg(origin.alias("_origin"), width.alias("_width"), last_slice.alias("_last_slice"))
+    return grids.where(F.col("_last_slice") >= _FEW_INTERVALS // _INTERVALS_PER_SLICE).dropna()
 
-    listed = side.withColumn("_listed_in", F.explode(F.sequence(slice_of(start), slice_of(end))))
-    joined = rows.join(listed.hint("merge"), condition & (slice_of(at) == F.col("_listed_in")), how)
-    return joined.drop("_key", "_listed_in")
 
+def _slice_of(column: str) -> Column:
+    """Times outside the grid go to its first or last slice, and null to the last. Without a grid it is 0."""
+    position = F.floor((F.unix_micros(column) - F.col("_origin")) / F.col("_width"))
+    return F.greatest(F.least(position, "_last_slice"), F.lit(0))
 
-def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key)).distinct()
+
+def _join(
+    rows: DataFrame, side: DataFrame, side_bytes: int, key: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
+    spark = rows.sparkSession
+    other = {name: f"_other_{name}" for name in key}
+    side = side.withColumnsRenamed(other)
+    condition = reduce(and_, [*(F.col(name) == F.col(other[name]) for name in key), *conditions])
+    if side_bytes <= settings.broadcast_bytes(spark):
+        return rows.join(F.broadcast(side), condition, how).drop(*other.values())
+    # Hashing the input partition too spreads copies of a row, and gives the same salt when a task is repeated.
+    salts = settings.join_salts(spark)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts)))
+    replicated = side.withColumn("_other_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    joined = salted.join(replicated.hint("merge"), condition & (F.col("_salt") == F.col("_other_salt")), how)
+    return joined.drop(*other.values(), "_salt", "_other_salt")
+
+
+def _filter_by_key(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    others = keys.select(*(F.col(name).alias(f"_other_{name}") for name in key))
     same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key))
-    return rows.join(keys, same, how)
+    return rows.join(others, same, how)
+
+
+def _measure(side: DataFrame) -> int:
+    return side.agg(total(_row_bytes(side))).first()[0]
 
 
 def _row_bytes(rows: DataFrame) -> Column:
     """About what a row takes in a hash table: a word per field, two of overhead, and its variable parts."""
     variable = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
-    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable)
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in variable)
     return reduce(add, lengths, F.lit(_WORD_BYTES * (len(rows.columns) + 2)).cast("bigint"))

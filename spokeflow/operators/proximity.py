@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow import settings
@@ -42,12 +42,12 @@ def nearest_within(
     """
     side = 2 * (radius_m + _SLACK_M)
     visits = _cells_within_reach(_with_coordinates(seekers), side)
-    candidates = _with_coordinates(targets)
-    if _crowded_cells(_in_cells(_with_coordinates(sites), side), []).isEmpty():
-        pairs = _pair_up(visits, _in_cells(candidates, side), same)
+    sites_per_cell = _in_cells(_with_coordinates(sites), side).groupBy(*_CELL).count()
+    if sites_per_cell.where(F.col("count") > settings.crowded_cell_points(sites.sparkSession)).isEmpty():
+        pairs = _pair_up(visits, _in_cells(_with_coordinates(targets), side), same)
     else:
-        one_per_position = keep_first(candidates, [*same, "lat", "lon"], ["target_id"])
-        pairs = _pair_up_by_splitting(visits, materialize(one_per_position), seekers.columns, same, side)
+        one_per_position = materialize(keep_first(targets, [*same, "lat", "lon"], ["target_id"]))
+        pairs = _pair_up_by_splitting(visits, _with_coordinates(one_per_position), seekers.columns, same, side)
     chord = _length([F.col(axis) - F.col(f"target.{axis}") for axis in _AXES])
     distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("target.lat"), F.col("target.lon"))
     details = [f"target.{name}" for name in targets.columns if name not in ("lat", "lon", *same)]
@@ -98,19 +98,21 @@ def _pair_up_by_splitting(
     the boxes that begin beyond the nearest such corner.
     """
     key, reach, pairs = [*same, *_CELL], side / 2, []
-    while side > _SLACK_M:
+    few_points = settings.crowded_cell_points(targets.sparkSession) // 8 + 1
+    assured = F.least(F.min(_distance_to_far_corner()).over(Window.partitionBy(*seeker)) + _SLACK_M, F.lit(reach))
+    while True:
         placed = _in_cells(targets, side)
-        crowded = materialize(_crowded_cells(placed, same))
-        if crowded.isEmpty():
-            break
-        pairs.append(_pair_up(visits, placed.join(crowded, key, "left_anti"), same))
-        targets = materialize(placed.join(crowded, key, "left_semi").select(*targets.columns))
-        boxes = visits.join(crowded, key).where(_distance_to_box() <= reach)
-        assured = boxes.groupBy(*seeker).agg(F.min(_distance_to_far_corner()).alias("assured"))
-        promising = boxes.join(assured, list(seeker)).where(_distance_to_box() <= F.col("assured") + _SLACK_M)
-        visits = materialize(_eight_cells(promising.select(*visits.columns), [F.col(name) * 2 for name in _CELL]))
-        side /= 2
-    return union_all([*pairs, _pair_up(visits, _in_cells(targets, side), same)])
+        is_crowded = (F.count("*") > few_points) & F.lit(side > _SLACK_M)
+        cells = materialize(placed.groupBy(*key).agg(is_crowded.alias("crowded"), *_box()))
+        boxes = visits.join(cells, key).withColumn("promising", _distance_to_box() <= assured)
+        promising = materialize(boxes.where("promising").select(*visits.columns, "crowded"))
+        sparse = placed.join(cells.where("crowded"), key, "left_anti")
+        pairs.append(_pair_up(promising.where("not crowded").drop("crowded"), sparse, same))
+        unfinished = promising.where("crowded").drop("crowded")
+        if unfinished.isEmpty():
+            return union_all(pairs)
+        targets = materialize(placed.join(cells.where("crowded"), key, "left_semi").select(*targets.columns))
+        visits, side = _eight_cells(unfinished, [F.col(name) * 2 for name in _CELL]), side / 2
 
 
 def _with_coordinates(points: DataFrame) -> DataFrame:
@@ -131,11 +133,6 @@ def _eight_cells(rows: DataFrame, lowest: Sequence[Column]) -> DataFrame:
     return rows.withColumn("_corner", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumns(cells).drop("_corner")
 
 
-def _crowded_cells(placed: DataFrame, same: Sequence[str]) -> DataFrame:
-    cells = placed.groupBy(*same, *_CELL).agg(F.count("*").alias("points"), *_box())
-    return cells.where(F.col("points") > settings.crowded_cell_points(placed.sparkSession))
-
-
 def _box() -> list[Column]:
     return [end(axis).alias(f"{name}_{axis}") for axis in _AXES for name, end in (("low", F.min), ("high", F.max))]
 

@@ -1,13 +1,13 @@
 """Window operators over each key's rows in time order, safe when one key holds much of the data.
 
 A plain window sends all rows of a key to one task. `Timeline.measure` finds the keys for which that is
-too much and cuts their history into slices of about equal size. Ordinary keys take the plain window, in
-one shuffle. Hot keys are processed slice by slice, and only the one or two rows at the edges of each
-slice meet in a second window. The result is the same whichever way a key goes.
+too much and cuts their history into slices of about equal size. Ordinary keys take the plain window. Hot
+keys are processed slice by slice, and only the one or two rows at the edges of each slice meet in a
+second window. Either way a row is shuffled once, and the result is the same.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import inf, isqrt
 from typing import Self
 
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow import settings
-from spokeflow.operators.rows import count_copies, expand_copies
+from spokeflow.operators.rows import count_copies, expand_copies, keep_first
 
-# A key that is not among the 2,000 largest holds less than 0.05% of the rows.
+# A key that is not among the 2,000 largest holds less than 0.05% of the rows, and takes the plain window.
 _MOST_HOT_KEYS = 2_000
 _MOST_SLICES = 10_000
 
@@ -29,13 +29,20 @@ _Step = Callable[[DataFrame], DataFrame]
 class Timeline:
     """How rows are grouped (`key`) and ordered (`at`, never null), and where hot histories are cut.
 
-    Hot keys are remembered by their hash, which treats every key type and the null key alike.
+    Attributes:
+        hot_hashes: The hot keys, by their hash, which treats every key type and the null key alike.
+        cuts: The times, in microseconds, at which one slice of the hot keys ends and the next begins.
+        flooded: A single instant holds more than a slice. No cut can divide it, so there rows are folded
+            before the shuffle.
+        winner_by: If set, of a key's rows at one instant only the first in this order takes part.
     """
 
     key: str
     at: str
     hot_hashes: tuple[int, ...] = ()
     cuts: tuple[float, ...] = ()
+    flooded: bool = False
+    winner_by: tuple[Column | str, ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, at: str) -> Self:
@@ -50,11 +57,16 @@ class Timeline:
         if not hot:
             return cls(key, at)
         hashes = tuple(row.key_hash for row in hot)
-        slices = min(_MOST_SLICES, isqrt(sum(row.size for row in hot)) // 4 + 2)
-        shares = [step / slices for step in range(1, slices)]
+        slices = min(_MOST_SLICES, isqrt(sum(row.size for row in hot)) // 4 + 4)
+        shares = F.expr(f"array({', '.join(f'{step / slices}D' for step in range(1, slices))})")
         quantiles = F.percentile_approx(F.unix_micros(at), shares, accuracy=4 * slices)
         cuts = rows.where(F.xxhash64(key).isin(*hashes)).agg(quantiles).first()[0]
-        return cls(key, at, hashes, tuple(sorted({float(cut) for cut in cuts})))
+        distinct_cuts = tuple(sorted({float(cut) for cut in cuts}))
+        return cls(key, at, hashes, distinct_cuts, flooded=len(distinct_cuts) < len(cuts))
+
+    def keeping_first_by(self, *order: Column | str) -> Self:
+        """This timeline, but reducing each instant of a key to one row, within the window's own shuffle."""
+        return replace(self, winner_by=order)
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
         """Add `previous`: a struct of `columns` from the key's row before, null on its first row.
@@ -68,7 +80,7 @@ class Timeline:
             return part.withColumn("previous", F.lag(value).over(Window.partitionBy(self.key).orderBy(*order)))
 
         def sliced(part: DataFrame) -> DataFrame:
-            if not ties:
+            if not (ties and self.flooded):
                 return self._lag_across_slices(part, "previous", value, order)
             copies = expand_copies(self._lag_across_slices(count_copies(part), "previous", value, order))
             previous = F.when(F.col("is_repeat"), value).otherwise(F.col("previous"))
@@ -96,7 +108,7 @@ class Timeline:
             return part.withColumn(name, earlier_max(column, [self.key], [self.at, *ties]))
 
         def sliced(part: DataFrame) -> DataFrame:
-            group = [self.key, "_slice"]
+            group = self._slice_key
             peaks = part.groupBy(*group).agg(F.max(column).alias("_peak"))
             carried = peaks.select(*group, earlier_max("_peak", [self.key], ["_slice"]).alias(name))
             reached = F.greatest(name, earlier_max(column, group, [self.at, *ties]))
@@ -109,43 +121,55 @@ class Timeline:
     def spells(self, rows: DataFrame, state: str) -> DataFrame:
         """One row per unbroken sequence of a key's rows with the same non-null `state`.
 
-        A spell has `started_at`, its `length` in rows, and `ended_at`: the time of the row that broke
-        it, null while it lasts. A key must have one row per instant.
+        A spell has `started_at` and `last_at`, the times of its first and last row; its `length` in rows;
+        and `ended_at`, the time of the row that broke it, null while it lasts. A key must have one row
+        per instant.
         """
-        columns = [self.key, state, "started_at", "ended_at", "length"]
+        columns = [self.key, state, "started_at", "last_at", "ended_at", "length"]
 
         def plain(part: DataFrame) -> DataFrame:
             return self._spells_within(part, state, [self.key]).select(*columns)
 
         def sliced(part: DataFrame) -> DataFrame:
-            pieces = self._spells_within(part, state, [self.key, "_slice"])
+            pieces = self._spells_within(part, state, self._slice_key)
             at_edge = F.col("_opens_group") | F.col("ended_at").isNull()
             joined = self._join_spells(pieces.where(at_edge), state)
             return pieces.where(~at_edge).select(*columns).unionByName(joined.select(*columns))
 
         return self._by_key_size(rows, plain, sliced)
 
+    @property
+    def _slice_key(self) -> list[str]:
+        return ["_slice", self.key]
+
     def _by_key_size(self, rows: DataFrame, plain: _Step, sliced: _Step) -> DataFrame:
         """Apply `plain` to the ordinary keys, and `sliced` to the hot ones with `_slice` added."""
         if not self.hot_hashes:
-            return plain(rows)
+            return plain(self._winners(rows, [self.key]))
         is_hot = F.xxhash64(self.key).isin(*self.hot_hashes)
-        hot = rows.where(is_hot).withColumn("_micros", F.unix_micros(self.at))
+        hot = rows.where(is_hot)
+        if self.flooded and self.winner_by:
+            hot = keep_first(hot, [self.key, self.at], self.winner_by)
         slicer = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol="_micros", outputCol="_slice")
-        from_hot = sliced(slicer.transform(hot).drop("_micros")).drop("_slice")
-        return plain(rows.where(~is_hot)).unionByName(from_hot)
+        in_slices = slicer.transform(hot.withColumn("_micros", F.unix_micros(self.at))).drop("_micros")
+        from_hot = sliced(self._winners(in_slices, self._slice_key)).drop("_slice")
+        return plain(self._winners(rows.where(~is_hot), [self.key])).unionByName(from_hot)
+
+    def _winners(self, rows: DataFrame, group: list[str]) -> DataFrame:
+        if not self.winner_by:
+            return rows
+        before = F.lag(self.at).over(Window.partitionBy(*group).orderBy(self.at, *self.winner_by))
+        return rows.withColumn("_lost", before.eqNullSafe(F.col(self.at))).where("not _lost").drop("_lost")
 
-    def _lag_across_slices(
-        self, rows: DataFrame, name: str, value: Column, order: Sequence[Column | str]
-    ) -> DataFrame:
+    def _lag_across_slices(self, rows: DataFrame, name: str, value: Column, order: Sequence[Column | str]) -> DataFrame:
         """Lag a non-null value within each slice, then give each slice's first row what precedes it."""
-        in_slice = Window.partitionBy(self.key, "_slice").orderBy(*order)
+        in_slice = Window.partitionBy(*self._slice_key).orderBy(*order)
         lagged = rows.withColumns(
             {name: F.lag(value).over(in_slice), "_is_last": F.lead(self.at).over(in_slice).isNull()}
         ).withColumn("_is_first", F.col(name).isNull())
-        edges = lagged.where("_is_first or _is_last")
-        across = edges.withColumn(name, F.lag(value).over(Window.partitionBy(self.key).orderBy(*order)))
-        return lagged.where("not _is_first").unionByName(across.where("_is_first")).drop("_is_first", "_is_last")
+        across = Window.partitionBy(self.key).orderBy(*order, F.desc("_is_first"))
+        firsts = lagged.where("_is_first or _is_last").withColumn(name, F.lag(value).over(across)).where("_is_first")
+        return lagged.where("not _is_first").unionByName(firsts).drop("_is_first", "_is_last")
 
     def _spells_within(self, rows: DataFrame, state: str, group: list[str]) -> DataFrame:
         """The spells of each group on its own; `_opens_group` marks the first."""
@@ -158,13 +182,14 @@ class Timeline:
                 "_next_at": F.lead(self.at).over(window),
             }
         )
-        own = F.struct("_position", "_next_at")
+        own = F.struct("_position", self.at, "_next_at")
         last_row = F.when(F.col("_ends"), own).otherwise(F.lead(own).over(window))
         starts = marked.where("_starts or _ends").withColumn("_last", last_row).where("_starts")
         return starts.select(
             self.key,
             state,
             F.col(self.at).alias("started_at"),
+            F.col("_last")[self.at].alias("last_at"),
             F.col("_last._next_at").alias("ended_at"),
             (F.col("_last._position") - F.col("_position") + 1).alias("length"),
             (F.col("_position") == 1).alias("_opens_group"),
@@ -179,6 +204,7 @@ class Timeline:
         numbered = linked.withColumn("_spell", F.count_if("_is_new").over(window))
         return numbered.groupBy(self.key, "_spell", state).agg(
             F.min("started_at").alias("started_at"),
+            F.max("last_at").alias("last_at"),
             F.max_by("ended_at", "started_at").alias("ended_at"),
             F.sum("length").alias("length"),
         )

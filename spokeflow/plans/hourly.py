@@ -16,6 +16,7 @@ from spokeflow.plans.build import build_all, model_graph
 from spokeflow.plans.lease import exclusive_run
 from spokeflow.quality.data_tests import SuiteResult, run_tests
 from spokeflow.session import run_together
+from spokeflow.sinks.scratch import temporary_scratch
 from spokeflow.sources.landing import LandingZone
 from spokeflow.warehouse import Warehouse
 
@@ -26,6 +27,8 @@ _Result = TypeVar("_Result")
 
 @dataclass(frozen=True)
 class RunPolicy:
+    """How often and when a failed step is tried again, and after how long a run counts as dead."""
+
     retries: int = 2
     retry_delay: timedelta = timedelta(minutes=5)
     abandoned_after: timedelta = timedelta(hours=6)
@@ -56,7 +59,7 @@ def run_hourly(
     def snapshot() -> None:
         take_snapshot(warehouse.history, warehouse.read("station_information"), run_time)
 
-    with exclusive_run(warehouse.runs, policy.abandoned_after) as record:
+    with exclusive_run(warehouse.runs, policy.abandoned_after) as record, temporary_scratch(warehouse.spark):
         record |= {"run_time": run_time.isoformat(), "outcome": "failed", "steps": {}}
         step = partial(_run_step, policy, record["steps"])
         run_together(

@@ -10,32 +10,32 @@ from spokeflow.plans.build import build_all, model_graph
 from spokeflow.plans.hourly import RunPolicy, run_hourly
 from spokeflow.quality.data_tests import run_tests
 from spokeflow.session import run_together
-from spokeflow.sources.catalog import FolderCatalog
+from spokeflow.sources.catalog import Source, as_catalog
 from spokeflow.sources.landing import LandingZone
 from spokeflow.warehouse import Warehouse
 
 
-def build_models(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def build_models(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Rebuild all ten models and report their sizes."""
     store = Warehouse(spark, destination).models
-    return build_all(store, model_graph(FolderCatalog(spark, source))).sizes(spark)
+    return build_all(store, model_graph(as_catalog(spark, source))).sizes(spark)
 
 
-def run_data_tests(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def run_data_tests(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Rebuild the models, run the eighteen data tests on them, and report each test."""
     warehouse = Warehouse(spark, destination)
-    build = build_all(warehouse.models, model_graph(FolderCatalog(spark, source)))
+    build = build_all(warehouse.models, model_graph(as_catalog(spark, source)))
     return run_tests(warehouse.quality, build.built).report(spark)
 
 
 def hourly_run(
-    spark: SparkSession, source: str, destination: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, destination: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Do one scheduled run on the archived documents and return the refreshed dashboard figures.
 
     A new destination first adopts the status, weather and station history collected so far.
     """
-    archive, warehouse = FolderCatalog(spark, source), Warehouse(spark, destination)
+    archive, warehouse = as_catalog(spark, source), Warehouse(spark, destination)
     zone, _ = run_together(
         spark,
         lambda: LandingZone.from_archive(archive, "discovery_docs", "station_docs", "weather_docs"),

@@ -21,6 +21,8 @@ TESTS_PASSED = "data_tests_passed"
 
 @dataclass(frozen=True)
 class DataTest:
+    """An assertion about one column of one model; `count_failures` receives all models by name."""
+
     model: str
     column: str
     kind: str
@@ -34,6 +36,8 @@ class DataTest:
 
 @dataclass(frozen=True)
 class SuiteResult:
+    """The tests of one run and their outcomes, in the same order."""
+
     tests: Sequence[DataTest]
     outcomes: Sequence[Outcome]
 
@@ -113,12 +117,24 @@ DATA_TESTS = (
 
 
 def run_tests(store: Store, models: Models, tests: Sequence[DataTest] = DATA_TESTS) -> SuiteResult:
-    """Run all tests, whatever each finds, and record their outcomes and the verdict on the run."""
-    counts = run_together(store.spark, *(partial(test.count_failures, models) for test in tests))
-    outcomes = [Outcome(test.name, test.severity, count) for test, count in zip(tests, counts, strict=True)]
-    result = SuiteResult(tests, outcomes)
+    """Run all tests, whatever each finds, and record their outcomes and the verdict on the run.
+
+    If a test cannot be run at all, that is recorded as an error too, and raised once the others are done.
+    """
+    errors: list[Exception] = []
+
+    def run(test: DataTest) -> Outcome:
+        try:
+            return Outcome(test.name, test.severity, test.count_failures(models))
+        except Exception as error:
+            errors.append(error)
+            return Outcome(test.name, Severity.ERROR, failures=None)
+
+    result = SuiteResult(tests, run_together(store.spark, *(partial(run, test) for test in tests)))
     with store.change() as change:
-        for outcome in outcomes:
+        for outcome in result.outcomes:
             record(change, outcome)
         change.notes[TESTS_PASSED] = result.passed
+    if errors:
+        raise ExceptionGroup("some data tests could not be run", errors)
     return result

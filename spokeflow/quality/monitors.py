@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
 from spokeflow.functions.aggregates import total
-from spokeflow.operators.hours import every_hour, stretches
+from spokeflow.operators.hours import running_total, stretch_columns, stretches, with_hours_to_next, without_gaps
 from spokeflow.operators.rows import union_all
 
 # The look-backs that the forecast request has used, in days; the last is the most the provider allows.
@@ -16,32 +16,36 @@ LOOK_BACKS = (0, 4, 92)
 
 def missed_hours(status: DataFrame) -> DataFrame:
     """The stretches of hours in which nothing was ingested."""
-    served = _rows_per_hour(status)
-    return stretches(every_hour(served).join(served, "hour", "left_anti"))
+    before_pause = with_hours_to_next(_rows_per_hour(status)).where("hours_to_next > 1")
+    return before_pause.select(stretch_columns(F.col("hour") + 1, F.col("hour") + F.col("hours_to_next") - 1))
 
 
 def completeness_by_hour(status: DataFrame) -> DataFrame:
-    """Per hour, the stations heard from against those expected: all between their first and last report."""
+    """Per hour, the stations heard from against those expected: all between their first and last report.
+
+    Each station counts in at its first hour and out at its last, so no station is listed hour by hour.
+    """
     identified = status.where(F.col("station_id").isNotNull())
     reports = identified.select("station_id", clock.hour_number("ingested_at").alias("hour"))
-    lifetimes = reports.groupBy("station_id").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    cohorts = lifetimes.groupBy("first", "last").agg(F.count("*").alias("expected"))
-    expected = cohorts.select(F.explode(F.sequence("first", "last")).alias("hour"), "expected")
-    seen = reports.distinct().select("hour", F.lit(1).alias("seen"))
-    counts = union_all([every_hour(reports), expected, seen]).groupBy("hour")
-    return counts.agg(total("expected").alias("expected"), total("seen").alias("seen")).select(
-        clock.hour_start(F.col("hour")).alias("snapshot_hour"),
-        "expected",
-        "seen",
-        F.try_divide("seen", "expected").alias("completeness"),
+    lifetimes = reports.groupBy("station_id").agg(F.array(F.min("hour"), F.max("hour")).alias("ends"))
+    ends = lifetimes.select(F.posexplode("ends").alias("is_last", "hour"))
+    hourly = union_all([reports.distinct(), ends]).groupBy("hour")
+    counts = hourly.agg(
+        F.count("station_id").alias("seen"),
+        F.count_if(F.col("is_last") == 0).alias("starting"),
+        F.count_if(F.col("is_last") == 1).alias("ending"),
+    )
+    expected = running_total(F.col("starting") - F.col("ending")) + F.col("ending")
+    series = without_gaps(counts).select(
+        clock.hour_start(F.col("hour")).alias("snapshot_hour"), expected.alias("expected"), "seen"
     )
+    return series.withColumn("completeness", F.try_divide("seen", "expected"))
 
 
 def weather_gaps(status: DataFrame, weather: DataFrame, look_back: int = max(LOOK_BACKS)) -> DataFrame:
     """Stretches without a temperature, the snapshots they affect, and the days left to fetch them."""
-    served = _rows_per_hour(status)
     known = weather.where(F.col("temperature_2m").isNotNull()).select(clock.hour_number("time").alias("hour"))
-    holes = every_hour(served).join(known.distinct(), "hour", "left_anti").join(served, "hour", "left")
+    holes = without_gaps(_rows_per_hour(status)).join(known.distinct(), "hour", "left_anti")
     today = status.agg(clock.utc_date(F.max("ingested_at"))).scalar()
     days_left = look_back - F.datediff(today, clock.utc_date("first_hour"))
     return stretches(holes, total("snapshots").alias("snapshots")).withColumn("days_left", days_left)

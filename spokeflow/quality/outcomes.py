@@ -6,7 +6,8 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from spokeflow.sinks.store import Change, Store, Table
+from spokeflow.sinks.store import Change, Store
+from spokeflow.sinks.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -24,13 +25,15 @@ class Severity(StrEnum):
 
 @dataclass(frozen=True)
 class Outcome:
+    """`failures` is None for a test that could not be run."""
+
     name: str
     severity: str
-    failures: int
+    failures: int | None
 
     @property
     def status(self) -> str:
-        return str(self.severity) if self.failures else PASS
+        return PASS if self.failures == 0 else str(self.severity)
 
     @property
     def fails_run(self) -> bool:
@@ -40,7 +43,7 @@ class Outcome:
 def record(change: Change, outcome: Outcome) -> None:
     """Log an outcome and keep it in the store, in place of the last one of that name."""
     level = {PASS: logging.INFO, Severity.WARN: logging.WARNING, Severity.ERROR: logging.ERROR}[outcome.status]
-    logger.log(level, "%s: %s (%d failures)", outcome.name, outcome.status, outcome.failures)
+    logger.log(level, "%s: %s (%s failures)", outcome.name, outcome.status, outcome.failures)
     change.notes.setdefault(_OUTCOMES, {})[outcome.name] = asdict(outcome)
 
 

@@ -8,77 +8,77 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.quality import checks, monitors
 from spokeflow.quality.outcomes import Severity, record_violations
-from spokeflow.sources.catalog import read_table, read_tables
+from spokeflow.sources.catalog import Source, read_table, read_tables
 from spokeflow.warehouse import Warehouse
 
 
-def check_capacity(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def check_capacity(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Warn about counts that are negative or above the station's current capacity."""
     found = checks.capacity_violations(*read_tables(spark, source, "station_information", "station_status"))
     return _record("check_capacity", Severity.WARN, found, destination)
 
 
-def check_capacity_as_of(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def check_capacity_as_of(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Warn about counts that are negative or above the capacity that the station had then."""
     found = checks.capacity_violations_as_of(*read_tables(spark, source, "station_status", "station_versions"))
     return _record("check_capacity_as_of", Severity.WARN, found, destination)
 
 
-def check_one_open_version(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def check_one_open_version(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Fail on stations with more than one current version."""
     found = checks.several_open_versions(read_table(spark, source, "station_versions"))
     return _record("check_one_open_version", Severity.ERROR, found, destination)
 
 
-def check_duplicate_snapshots(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def check_duplicate_snapshots(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Fail on stations that are stored more than once in a run."""
     found = checks.duplicate_snapshots(read_table(spark, source, "station_status"))
     return _record("check_duplicate_snapshots", Severity.ERROR, found, destination)
 
 
-def check_orphan_stations(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def check_orphan_stations(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Fail on stations that report status but are not in the current list."""
     tables = read_tables(spark, source, "station_status", "station_information", "station_versions")
     return _record("check_orphan_stations", Severity.ERROR, checks.orphan_stations(*tables), destination)
 
 
-def check_fact_keys(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def check_fact_keys(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Fail on snapshots that would enter the fact table with a null key."""
     found = checks.missing_fact_keys(*read_tables(spark, source, "station_status", "station_versions"))
     return _record("check_fact_keys", Severity.ERROR, found, destination)
 
 
-def check_version_intervals(spark: SparkSession, source: str) -> DataFrame:
+def check_version_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """The gaps and overlaps in the station history."""
     return checks.broken_intervals(read_table(spark, source, "station_versions"))
 
 
-def find_double_loaded_runs(spark: SparkSession, source: str) -> DataFrame:
+def find_double_loaded_runs(spark: SparkSession, source: Source) -> DataFrame:
     """The runs that were appended more than once, wholly or in part."""
     return checks.double_loaded_runs(read_table(spark, source, "station_status"))
 
 
-def missed_hourly_runs(spark: SparkSession, source: str) -> DataFrame:
+def missed_hourly_runs(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which the hourly ingestion did not run."""
     return monitors.missed_hours(read_table(spark, source, "station_status"))
 
 
-def hourly_completeness(spark: SparkSession, source: str) -> DataFrame:
+def hourly_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """The share of the expected stations that each hour delivered."""
     return monitors.completeness_by_hour(read_table(spark, source, "station_status"))
 
 
-def weather_history_gaps(spark: SparkSession, source: str) -> DataFrame:
+def weather_history_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The holes in the weather history, and how long the provider can still fill them."""
     return monitors.weather_gaps(*read_tables(spark, source, "station_status", "weather"))
 
 
-def weather_coverage(spark: SparkSession, source: str) -> DataFrame:
+def weather_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The share of snapshots that find weather, for each look-back that has been used."""
     return monitors.coverage_by_look_back(*read_tables(spark, source, "station_status", "weather"))
 
 
-def approx_load_delays(spark: SparkSession, source: str) -> DataFrame:
+def approx_load_delays(spark: SparkSession, source: Source) -> DataFrame:
     """Daily percentiles of the time that status rows took to be stored."""
     return monitors.load_delays(read_table(spark, source, "station_status"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.spokeflow.hotKeyRows"
 JOIN_SALTS = "spark.spokeflow.joinSalts"
 CROWDED_CELL_POINTS = "spark.spokeflow.crowdedCellPoints"
+DELIVERY_ROWS = "spark.spokeflow.deliveryRows"
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
@@ -27,6 +28,11 @@ def crowded_cell_points(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_CELL_POINTS, "128"))
 
 
+def delivery_rows(spark: SparkSession) -> int:
+    """About how many rows of an archive a replay hands to a streaming job at a time."""
+    return int(spark.conf.get(DELIVERY_ROWS, "500000000"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative when broadcasting is switched off."""
     setting = spark.conf.get(BROADCAST_THRESHOLD).strip().lower()

@@ -30,6 +30,10 @@ class Folder:
         finally:
             stream.close()
 
+    def create(self, name: str) -> None:
+        """Make sure that a subfolder exists."""
+        self._file_system.mkdirs(self._resolve(name))
+
     def create_once(self, name: str, file_name: str, text: str) -> bool:
         """Make the subfolder `name` appear with one complete file in it; false if it exists already.
 
@@ -45,12 +49,16 @@ class Folder:
         finally:
             stream.close()
         try:
-            renamed = self._file_system.rename(self._resolve(draft), self._resolve(name))
-        except Py4JJavaError:
+            self.rename(draft, name)
+        except (OSError, Py4JJavaError):
             if not self.exists(name):
                 raise
             return False
-        return renamed and self.read_text(f"{name}/{file_name}") == text
+        return self.read_text(f"{name}/{file_name}") == text
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._file_system.rename(self._resolve(name), self._resolve(new_name)):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
     def remove(self, name: str) -> None:
         self._file_system.delete(self._resolve(name), True)

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.clock import on_days
 from spokeflow.operators.joins import matching, not_matching
 from spokeflow.operators.rows import keep_first
-from spokeflow.sinks.store import Change, Snapshot, Table
+from spokeflow.sinks.store import Change, Snapshot
+from spokeflow.sinks.table import Table
 
 
 def stored_alongside(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
@@ -40,6 +42,8 @@ def upsert(
         change.append(table, rows)
         return
     keys = (rows if replacing is None else replacing).select(*key)
-    days = table.days_in(matching(stored_alongside(change, table, keys), keys, key))
-    surviving = not_matching(change.read_like(table, rows, days), keys, key)
+    shared = set(table.days_in(keys)).intersection(change.days(table))
+    stored_keys = change.read_like(table, keys, shared)
+    days = table.days_in(matching(stored_keys, keys.where(on_days(table.day_of, shared)), key))
+    surviving = not_matching(change.read_like(table, rows, days), keys.where(on_days(table.day_of, days)), key)
     change.replace_days(table, surviving.unionByName(rows), days)

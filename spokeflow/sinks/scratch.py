@@ -1,16 +1,25 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.sinks.files import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_handed_out: ContextVar[list[str]] = ContextVar("scratch folders of the enclosing block")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that nothing has used yet."""
-    return f"{_shared_folder(spark).rstrip('/')}/spokeflow-{label}-{uuid4().hex}"
+    name = f"spokeflow-{label}-{uuid4().hex}"
+    _handed_out.get([]).append(name)
+    return f"{_shared_folder(spark).rstrip('/')}/{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,6 +34,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. No frame over them may outlive it."""
+    names: list[str] = []
+    token = _handed_out.set(names)
+    try:
+        yield
+    finally:
+        _handed_out.reset(token)
+        for name in names:
+            Folder(spark, _shared_folder(spark)).remove(name)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

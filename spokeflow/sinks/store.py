@@ -12,24 +12,23 @@ nothing, and days that a job does not rewrite keep their files.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 from datetime import date
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spokeflow.functions.clock import utc_date
 from spokeflow.operators.rows import no_rows
 from spokeflow.sinks.files import Folder
+from spokeflow.sinks.table import Table
 
 _LISTING_FILE = "listing.json"
 _EMPTY_LISTING = json.dumps({"tables": {}, "notes": {}})
+_CLUSTERED_WRITE, _PLAIN_WRITE = "write=clustered-", "write=plain-"
 
 
 class MissingTableError(LookupError):
@@ -40,43 +39,6 @@ class ConcurrentChangeError(RuntimeError):
     """Another job published a change first. Nothing of this one is visible; it can be run again."""
 
 
-@dataclass(frozen=True)
-class Table:
-    """The name and physical layout of a stored table.
-
-    `day_of` is the timestamp column whose UTC date partitions the table. `cluster_by` orders the rows of
-    a day across its files, so that Parquet statistics let readers skip most of them. `generated` columns
-    follow from the others; they are computed after the rows are laid out, to keep them out of the shuffle.
-    """
-
-    name: str
-    day_of: str | None = None
-    cluster_by: tuple[str, ...] = ()
-    generated: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
-
-    @property
-    def day_column(self) -> str:
-        """`ingested_day` for a table partitioned on `ingested_at`, and so on."""
-        return f"{self.day_of.rsplit('_', 1)[0]}_day"
-
-    def days_in(self, rows: DataFrame) -> list[date]:
-        """The partitions that these rows belong to."""
-        return sorted(row[0] for row in rows.select(utc_date(self.day_of)).distinct().collect())
-
-    def lay_out(self, rows: DataFrame) -> DataFrame:
-        """The rows divided and ordered as they go into files."""
-        if self.day_of:
-            order = [self.day_column, *self.cluster_by]
-            rows = rows.withColumn(self.day_column, utc_date(self.day_of))
-            if self.cluster_by:
-                # The input partition breaks ties, so that a flood of equal rows is not one range.
-                rows = rows.repartitionByRange(*order, F.spark_partition_id())
-            else:
-                rows = rows.hint("rebalance", self.day_column)
-            rows = rows.sortWithinPartitions(*order)
-        return rows.withColumns({name: make() for name, make in self.generated.items()})
-
-
 class Snapshot:
     """The tables and notes of a store as one listing has them."""
 
@@ -99,20 +61,27 @@ class Snapshot:
         """The days that have rows, known without reading any."""
         return sorted({_day_of(name) for name in self.folders(table)})
 
+    def is_compact(self, table: Table, day: date) -> bool:
+        """Whether the whole day was written at once, and clustered."""
+        folders = self.folders(table, [day])
+        return len(folders) == 1 and _CLUSTERED_WRITE in folders[0]
+
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table. With `days`, the files of other days are not even listed."""
         if not self.has(table):
             raise MissingTableError(f"{self._folder.path} has no table {table.name}")
-        schema = self._schema(table)
-        paths = [f"{self._folder.path}/{name}" for name in self.folders(table, days)]
-        if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self._folder.path}/{table.name}")
-        return reader.parquet(*paths).select(*schema.names)
+        return self._read_folders(table, self.folders(table, days))
 
     def read_like(self, table: Table, like: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """The columns of `like` from the table, which counts as empty until it is first written."""
-        return self.read(table, days).select(*like.columns) if self.has(table) else like.limit(0)
+        return self.read(table, days).select(*like.columns) if self.has(table) else no_rows(self.spark, like.schema)
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        schema = self._schema(table)
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self._folder.path}/{table.name}")
+        return reader.parquet(*(f"{self._folder.path}/{name}" for name in folders)).select(*schema.names)
 
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self._tables[table.name]["schema"]) if self.has(table) else StructType()
@@ -121,9 +90,9 @@ class Snapshot:
 class Change(Snapshot):
     """A store as it will be once published. Its writes may run in several threads."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, listing: str, written: set[str]):
+    def __init__(self, spark: SparkSession, folder: Folder, listing: str):
         super().__init__(spark, folder, listing)
-        self._written = written
+        self.written: set[str] = set()
         self._lock = Lock()
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -149,6 +118,10 @@ class Change(Snapshot):
         if self.has(table):
             self._tables[table.name]["folders"] = self._folders_except(table, days)
 
+    def read_written(self, table: Table) -> DataFrame:
+        """Only the rows that this change has written to the table."""
+        return self._read_folders(table, [name for name in self.folders(table) if name in self.written])
+
     def listing(self) -> str:
         return json.dumps({"tables": self._tables, "notes": self.notes})
 
@@ -157,13 +130,11 @@ class Change(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[StructType, list[str]]:
         """Write to a fresh folder; return the schema and the folders that now have these rows."""
-        laid_out = table.lay_out(rows)
-        name = f"{table.name}/write=w{uuid4().hex}"
-        writer = laid_out.write.partitionBy(table.day_column) if table.day_of else laid_out.write
-        writer.parquet(f"{self._folder.path}/{name}")
+        name = f"{table.name}/{_CLUSTERED_WRITE if table.cluster_by else _PLAIN_WRITE}{uuid4().hex}"
+        schema = table.write(rows, f"{self._folder.path}/{name}")
         added = _day_folders(self._folder, name) if table.day_of else [name]
-        self._written.update(added)
-        return laid_out.schema.toNullable(), added
+        self.written.update(added)
+        return schema, added
 
 
 class Store:
@@ -187,11 +158,12 @@ class Store:
         """Publish everything done in the block when it ends, and nothing if it raises."""
         number = self._latest_number()
         before = self._listing(number)
-        change = Change(self.spark, self._folder, before, self._written)
+        change = Change(self.spark, self._folder, before)
         yield change
         after = change.listing()
         if after != before and not self._folder.create_once(_listing_folder(number + 1), _LISTING_FILE, after):
             raise ConcurrentChangeError(f"another job changed {self.path} in the meantime")
+        self._written |= change.written
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in full and return the stored rows, with the columns they came with."""

@@ -1,6 +1,7 @@
 """Catalogs tell the jobs where the source tables are, so that the jobs only know them by name."""
 
 from dataclasses import dataclass
+from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,10 @@ class Catalog(Protocol):
         """What a SQL view writes after FROM to read the table."""
 
 
+# Wherever a query takes a source, a plain path stands for a `FolderCatalog`.
+Source = Catalog | str | PathLike
+
+
 @dataclass(frozen=True)
 class FolderCatalog:
     """Tables kept as `<folder>/<name>.parquet`, each a file or a folder of files."""
@@ -49,11 +54,16 @@ class DatabaseCatalog:
         return f"{self.database}.{name}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One source table from a folder of Parquet tables."""
-    return FolderCatalog(spark, folder).read(name)
+def as_catalog(spark: SparkSession, source: Source) -> Catalog:
+    """The catalog that a source is, or names."""
+    return FolderCatalog(spark, str(source)) if isinstance(source, str | PathLike) else source
+
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One table of a source."""
+    return as_catalog(spark, source).read(name)
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several source tables from a folder of Parquet tables."""
-    return [read_table(spark, folder, name) for name in names]
+def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+    """Several tables of a source."""
+    return [read_table(spark, source, name) for name in names]

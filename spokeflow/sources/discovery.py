@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.json_values import as_text, parse, parse_fields
+from spokeflow.functions.json_values import as_text, is_json, parse, parse_fields
 from spokeflow.operators.rows import keep_first, with_columns_once
 from spokeflow.sources.documents import inspect, usable
 
@@ -20,7 +20,8 @@ def inspect_discovery(documents: DataFrame) -> DataFrame:
     content = F.when(
         F.array_size(direct) > 0, F.struct(F.lit(None).cast("string").alias("language"), direct.alias("feeds"))
     ).otherwise(F.struct(first_entry["key"].alias("language"), translated.alias("feeds")))
-    return inspect(documents, "attempt_id", content, lambda parsed: F.array_size(parsed["feeds"]))
+    validated = F.when(is_json("body"), content)
+    return inspect(documents, "attempt_id", validated, lambda parsed: F.array_size(parsed["feeds"]))
 
 
 def feed_urls(inspected: DataFrame) -> DataFrame:

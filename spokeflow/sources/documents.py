@@ -16,23 +16,22 @@ def inspect(
 ) -> DataFrame:
     """Each document once, with `deliveries`, `verdict`, the parsed `content` and its number of `records`.
 
-    `content` extracts what the feed should hold from `body`; `count_records` gives null when that has
-    the wrong shape. Repeated deliveries are folded before anything is parsed.
+    `content` extracts what the feed should hold from `body`, and is null unless that is valid JSON.
+    `count_records` gives null when the content has the wrong shape. Repeated deliveries are folded before
+    anything is parsed, and only a body that yields nothing is read a second time, to find out why.
     """
     others = [F.first(name).alias(name) for name in documents.columns if name != id_column]
     distinct = documents.groupBy(id_column).agg(*others, F.count("*").alias("deliveries"))
-    status = F.col("http_status")
-    checked = with_columns_once(distinct, _readable=status.between(200, 299) & is_json("body"))
-    parsed = with_columns_once(checked, content=F.when(F.col("_readable"), content))
-    records = count_records(F.col("content"))
+    succeeded = F.col("http_status").between(200, 299)
+    parsed = with_columns_once(distinct, content=F.when(succeeded, content))
     verdict = (
-        F.when(status.isNull(), "no_response")
-        .when(~status.between(200, 299), "http_error")
-        .when(~F.col("_readable"), "not_json")
-        .when(records.isNull(), "wrong_shape")
-        .otherwise(OK)
+        F.when(F.col("records").isNotNull(), OK)
+        .when(succeeded.isNull(), "no_response")
+        .when(~succeeded, "http_error")
+        .when(is_json("body"), "wrong_shape")
+        .otherwise("not_json")
     )
-    return parsed.withColumns({"verdict": verdict, "records": records}).drop("_readable")
+    return parsed.withColumn("records", count_records(F.col("content"))).withColumn("verdict", verdict)
 
 
 def usable(inspected: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ Rows that are already typed land as Parquet.
 """
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.operators.rows import no_rows
 from spokeflow.session import run_together
 from spokeflow.sinks.files import Folder
 from spokeflow.sinks.scratch import scratch_folder
@@ -20,15 +21,20 @@ from spokeflow.sources.catalog import Catalog
 from spokeflow.sources.schemas import SCHEMAS
 
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_READ_OPTIONS = {"timeZone": "UTC", "mode": "FAILFAST"}
+_READ_OPTIONS = {"timeZone": "UTC", "mode": "FAILFAST", "recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
 class LandingZone:
-    """`<folder>/<kind>/`, where a kind is the name of a source table such as `station_docs`."""
+    """Files at any depth under `<folder>/<kind>/`, where a kind is a source table such as `station_docs`.
+
+    With `since`, batch reads skip the files that landed earlier, so that a run's cost does not grow with
+    the age of the zone. Loads are safe to repeat, so it should lie generously before the last good run.
+    """
 
     spark: SparkSession
     folder: str
+    since: datetime | None = None
 
     @classmethod
     def from_archive(cls, archive: Catalog, *kinds: str) -> Self:
@@ -37,18 +43,27 @@ class LandingZone:
         run_together(archive.spark, *(partial(zone.land, kind, archive.read(kind)) for kind in kinds))
         return zone
 
-    def land(self, kind: str, rows: DataFrame) -> None:
-        rows.write.save(f"{self.folder}/{kind}", _format(kind), "append", **_WRITE_OPTIONS)
+    def land(self, kind: str, rows: DataFrame, delivery: str | None = None) -> None:
+        """Make rows appear in the zone all at once. A named `delivery` that is there already is left alone."""
+        zone, draft = Folder(self.spark, self.folder), f"_draft-{uuid4().hex}"
+        name = f"{kind}/{delivery or uuid4().hex}"
+        if not zone.exists(name):
+            rows.write.save(f"{self._path(kind)}/{draft}", _format(kind), **_WRITE_OPTIONS)
+            zone.rename(f"{kind}/{draft}", name)
 
     def read(self, kind: str) -> DataFrame:
-        """Everything of a kind that has landed so far."""
-        if not Folder(self.spark, self.folder).exists(kind):
-            return no_rows(self.spark, SCHEMAS[kind])
-        return self.spark.read.load(f"{self.folder}/{kind}", _format(kind), SCHEMAS[kind], **_READ_OPTIONS)
+        """What has landed of a kind."""
+        recent = {"modifiedAfter": f"{self.since.astimezone(UTC):%Y-%m-%dT%H:%M:%S}"} if self.since else {}
+        return self.spark.read.load(self._path(kind), _format(kind), SCHEMAS[kind], **_READ_OPTIONS, **recent)
 
     def stream(self, kind: str) -> DataFrame:
         """A kind as a stream of newly landed files."""
-        return self.spark.readStream.load(f"{self.folder}/{kind}", _format(kind), SCHEMAS[kind], **_READ_OPTIONS)
+        return self.spark.readStream.load(self._path(kind), _format(kind), SCHEMAS[kind], **_READ_OPTIONS)
+
+    def _path(self, kind: str) -> str:
+        """The kind's folder, made if need be, because a job may start before anything has landed."""
+        Folder(self.spark, self.folder).create(kind)
+        return f"{self.folder}/{kind}"
 
 
 def _format(kind: str) -> str:

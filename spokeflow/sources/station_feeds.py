@@ -10,7 +10,7 @@ from spokeflow.functions.json_values import (
     as_number,
     as_text,
     member,
-    parse,
+    parse_document,
     parse_fields,
 )
 from spokeflow.operators.rows import with_columns_once
@@ -31,7 +31,7 @@ def inspect_stations(documents: DataFrame) -> DataFrame:
 
     `content` is `data.stations` with every record still as text, so a faulty record spoils only itself.
     """
-    stations = parse("body", "data struct<stations: array<string>>")["data"]["stations"]
+    stations = parse_document("body", "data: struct<stations: array<string>>")["data"]["stations"]
     return inspect(documents, "doc_id", stations, F.array_size)
 
 

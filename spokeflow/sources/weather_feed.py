@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.json_values import as_number, parse
+from spokeflow.functions.json_values import as_number, parse_document
 from spokeflow.sources.documents import inspect, usable
 from spokeflow.sources.schemas import WEATHER_MEASURES
 
 _ARRAYS = ("time", *WEATHER_MEASURES)
-_BODY = f"hourly struct<time: array<string>, {', '.join(f'{name}: array<variant>' for name in WEATHER_MEASURES)}>"
+_BODY = f"hourly: struct<time: array<string>, {', '.join(f'{name}: array<variant>' for name in WEATHER_MEASURES)}>"
 
 # The provider writes UTC times to the minute and without an offset, as in 2027-01-03T14:00.
 _TIME_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d\z"
@@ -16,7 +16,7 @@ _TIME_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 
 def inspect_weather(documents: DataFrame) -> DataFrame:
     """Inspect weather documents; `records` is the length of the shortest of their four arrays."""
-    return inspect(documents, "doc_id", parse("body", _BODY)["hourly"], _complete_hours)
+    return inspect(documents, "doc_id", parse_document("body", _BODY)["hourly"], _complete_hours)
 
 
 def forecast_rows(inspected: DataFrame) -> DataFrame:

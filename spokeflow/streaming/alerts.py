@@ -10,7 +10,8 @@ from spokeflow.operators.joins import lookup, matching
 from spokeflow.quality.checks import outside_capacity
 from spokeflow.sinks.merge import stored_alongside, upsert
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Change, Table
+from spokeflow.sinks.store import Change
+from spokeflow.sinks.table import Table
 from spokeflow.streaming.job import StreamJob
 from spokeflow.streaming.lateness import punctual
 
@@ -43,7 +44,7 @@ def capacity_alerts(status: DataFrame, stations: DataFrame) -> StreamJob:
         if count := raised.count():
             logger.warning("bike counts outside capacity in %d station hours", count)
 
-    return StreamJob("capacity_alerts", punctual(status).select("station_id", "ingested_at", "num_bikes_available"), apply)
+    return StreamJob(punctual(status).select("station_id", "ingested_at", "num_bikes_available"), apply)
 
 
 def silent_stations(status: DataFrame, silent_after: int = 6 * clock.HOUR) -> StreamJob:
@@ -65,7 +66,7 @@ def silent_stations(status: DataFrame, silent_after: int = 6 * clock.HOUR) -> St
         change.replace(SILENCES, _silences(change.read(REPORTING_PERIODS), silent_after))
 
     reports = punctual(status).where(F.col("station_id").isNotNull()).select("station_id", "ingested_at")
-    return StreamJob("silent_stations", reports, apply)
+    return StreamJob(reports, apply)
 
 
 def _merge_alerts(alerts: DataFrame) -> DataFrame:

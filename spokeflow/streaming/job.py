@@ -1,11 +1,13 @@
 """Connecting a stream to a store so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokeflow.sinks.scratch import temporary_scratch
 from spokeflow.sinks.store import Change, Store
 
 LAST_BATCH = "last_batch"
@@ -13,33 +15,33 @@ LAST_BATCH = "last_batch"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of `rows`, and how to `apply` one batch of them to the tables of a store."""
+    """A stream of `rows`, and how to `apply` one batch of them to the tables of a store.
+
+    `stateful` says that `rows` come out of an operator that keeps state, such as a windowed aggregate.
+    """
 
-    name: str
     rows: DataFrame
     apply: Callable[[Change, DataFrame], None]
+    stateful: bool = False
     output_mode: str = "append"
 
     def start(self, store: Store, **trigger: bool | str) -> StreamingQuery:
-        """Start or resume the job. Its checkpoint lies inside the store, so the two cannot be separated.
+        """Start or resume the job on a store of its own, which also holds its checkpoint.
 
         After a stop Spark delivers the unfinished batch again. The batch's number is published together
         with its effects, so one that had already got through is recognised.
         """
 
         def commit(batch: DataFrame, number: int) -> None:
-            with store.change() as change:
-                applied = change.notes.setdefault(LAST_BATCH, {})
-                if number > applied.get(self.name, -1):
+            computed = _computed_once(batch) if self.stateful else nullcontext()
+            with computed, temporary_scratch(store.spark), store.change() as change:
+                if number > change.notes.get(LAST_BATCH, -1):
                     self.apply(change, batch)
-                    applied[self.name] = number
-                else:
-                    # Stateful operators only save their state when the batch is read to its end.
-                    batch.write.format("noop").mode("append").save()
+                    change.notes[LAST_BATCH] = number
 
         return (
             self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{store.path}/_checkpoints/{self.name}")
+            .option("checkpointLocation", f"{store.path}/_checkpoint")
             .trigger(**trigger)
             .foreachBatch(commit)
             .start()
@@ -48,3 +50,13 @@ class StreamJob:
     def drain(self, store: Store) -> None:
         """Process everything that has arrived, then stop."""
         self.start(store, availableNow=True).awaitTermination()
+
+
+@contextmanager
+def _computed_once(batch: DataFrame) -> Iterator[None]:
+    """State is saved when a batch is read to its end. That must happen, and should not happen twice."""
+    try:
+        batch.persist().count()
+        yield
+    finally:
+        batch.unpersist()

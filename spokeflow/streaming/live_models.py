@@ -12,14 +12,14 @@ from spokeflow.models.marts import SERVICE_STATE, availability_figures
 from spokeflow.operators.rows import keep_first, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.merge import upsert
-from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Change, Table
+from spokeflow.sinks.store import Change
+from spokeflow.sinks.table import Table
 from spokeflow.sources.schemas import STATUS_VALUES, WEATHER_MEASURES
 from spokeflow.streaming.job import StreamJob
 from spokeflow.streaming.lateness import LATE_AFTER_HOURS, is_late, punctual, report_late_rows, watermarked
 
 HOURLY_AVAILABILITY = Table("hourly_availability", day_of="snapshot_hour")
-WEATHER_USAGE = Table("weather_usage", day_of="ingested_at")
+WEATHER_USAGE = Table("weather_usage", day_of="ingested_at", arrives_in_order=True)
 FIRST_FORECASTS = Table("first_forecasts")
 FORECAST_STATE = Table("forecast_state")
 STATION_STATE = Table("station_state")
@@ -36,16 +36,15 @@ def hourly_availability(status: DataFrame) -> StreamJob:
     updates = figures.withColumn("snapshot_hour", F.col("snapshot_hour.start"))
 
     def apply(change: Change, batch: DataFrame) -> None:
-        rows = materialize(batch)
-        changed = rows.where("is_late is null").drop("is_late")
+        changed = batch.where("is_late is null").drop("is_late")
         run_together(
             change.spark,
             lambda: upsert(change, HOURLY_AVAILABILITY, changed, [*SERVICE_STATE, "snapshot_hour"]),
-            lambda: report_late_rows(change, rows.where("is_late")),
+            lambda: report_late_rows(change, batch.where("is_late")),
         )
 
     rows = union_all([updates, late.select(F.lit(True).alias("is_late"))])
-    return StreamJob("hourly_availability", rows, apply, output_mode="update")
+    return StreamJob(rows, apply, stateful=True, output_mode="update")
 
 
 def station_variation(status: DataFrame) -> StreamJob:
@@ -62,10 +61,10 @@ def station_variation(status: DataFrame) -> StreamJob:
             lambda: report_late_rows(change, batch.where(is_late())),
         )
 
-    return StreamJob("station_variation", status, apply)
+    return StreamJob(status, apply)
 
 
-def weather_enrichment(status: DataFrame, weather: DataFrame) -> StreamJob:
+def weather_usage(status: DataFrame, weather: DataFrame) -> StreamJob:
     """The weather and usage mart from two streams, either of which may run ahead.
 
     An outer stream-to-stream join would hold a row without weather back for a day. Here it is stored at
@@ -85,7 +84,7 @@ def weather_enrichment(status: DataFrame, weather: DataFrame) -> StreamJob:
         change.replace_days(WEATHER_USAGE, _with_timely_forecast(snapshots, forecasts), days)
 
     rows = union_all([punctual(status).select(*_SNAPSHOT), weather.select(forecast_row)])
-    return StreamJob("weather_enrichment", rows, apply)
+    return StreamJob(rows, apply)
 
 
 def forecast_state(weather: DataFrame) -> StreamJob:
@@ -101,7 +100,7 @@ def forecast_state(weather: DataFrame) -> StreamJob:
         merged = change.read_like(FORECAST_STATE, fetched).unionByName(fetched).groupBy("time").agg(*extremes)
         change.replace(FORECAST_STATE, merged.select("time", "first.*", "last.*"))
 
-    return StreamJob("forecast_state", weather, apply)
+    return StreamJob(weather, apply)
 
 
 def station_state(status: DataFrame, stations: DataFrame) -> StreamJob:
@@ -115,7 +114,7 @@ def station_state(status: DataFrame, stations: DataFrame) -> StreamJob:
         change.replace(STATION_STATE, newest.join(details, "station_id", "left"))
 
     identified = status.where(F.col("station_id").isNotNull())
-    return StreamJob("station_state", identified.select("station_id", "ingested_at", *STATUS_VALUES), apply)
+    return StreamJob(identified.select("station_id", "ingested_at", *STATUS_VALUES), apply)
 
 
 def _with_timely_forecast(snapshots: DataFrame, forecasts: DataFrame) -> DataFrame:

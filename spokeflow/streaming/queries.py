@@ -1,94 +1,111 @@
-"""The streaming jobs, each fed a folder of source tables in order of arrival. They return the final table.
+"""The streaming jobs, each fed the tables of a source in order of arrival. They return the final table.
 
-The job is stopped and resumed between deliveries. The number of deliveries does not affect the result.
+The job is stopped after every delivery and resumes from its checkpoint. The number of deliveries does not
+affect the result.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.history.versions import TRACKED, VERSION_KEY
 from spokeflow.ingestion.slots import slot_summary
 from spokeflow.maintenance.variation_table import VARIATION
 from spokeflow.sinks.store import Snapshot
-from spokeflow.sources.catalog import FolderCatalog, read_table
+from spokeflow.sources.catalog import Source, as_catalog
 from spokeflow.sources.schemas import STATUS_VALUES
-from spokeflow.streaming import alerts, live_models, raw_tables
-from spokeflow.streaming.job import StreamJob
+from spokeflow.streaming import alerts, live_models, live_tables, raw_tables
 from spokeflow.streaming.replay import replay
 from spokeflow.warehouse import STATION_STATUS, STATION_VERSIONS, Warehouse
 
 DELIVERIES = 2
 
 
-def stream_land_station_status(spark: SparkSession, source: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_land_station_status(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The raw status rows that the streamed documents turn into."""
-    tables = _replay(spark, source, deliveries, raw_tables.land_status, "station_docs")
-    return tables.read(STATION_STATUS).select("doc_id", "record_index", "station_id", *STATUS_VALUES, "ingested_at")
+    status = _replay(spark, source, destination, deliveries, live_tables.RAW_STATUS).read(STATION_STATUS)
+    return status.select("doc_id", "record_index", "station_id", *STATUS_VALUES, "ingested_at")
 
 
-def stream_replace_slots(spark: SparkSession, source: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_replace_slots(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """What each slot holds once every streamed document has replaced its predecessors."""
-    return slot_summary(_replay(spark, source, deliveries, raw_tables.slot_replacement, "station_docs"))
+    return slot_summary(_replay(spark, source, destination, deliveries, live_tables.SLOT_STATUS))
 
 
-def stream_drop_double_loads(spark: SparkSession, source: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_drop_double_loads(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The punctual status rows without the copies that concurrent runs appended."""
-    tables = _replay(spark, source, deliveries, raw_tables.distinct_status, "station_status")
+    tables = _replay(spark, source, destination, deliveries, live_tables.DISTINCT_STATUS)
     return tables.read(raw_tables.DISTINCT_STATUS).select(*raw_tables.DISTINCT_COLUMNS)
 
 
-def stream_station_history(spark: SparkSession, source: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_station_history(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The station history that the streamed loads tell, although some of them are out of order."""
-    tables = _replay(spark, source, deliveries, raw_tables.station_history, "station_loads")
+    tables = _replay(spark, source, destination, deliveries, live_tables.STATION_HISTORY)
     return tables.read(STATION_VERSIONS).select(*VERSION_KEY, *TRACKED, "valid_to")
 
 
-def stream_hourly_availability(spark: SparkSession, source: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_hourly_availability(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The hourly availability mart as the status stream leaves it."""
-    tables = _replay(spark, source, deliveries, live_models.hourly_availability, "station_status")
+    tables = _replay(spark, source, destination, deliveries, live_tables.HOURLY_AVAILABILITY)
     return tables.read(live_models.HOURLY_AVAILABILITY).drop("snapshot_day")
 
 
-def stream_station_variation(spark: SparkSession, source: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_station_variation(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Each punctual reading with its change since the one before, by event time."""
-    tables = _replay(spark, source, deliveries, live_models.station_variation, "station_status")
+    tables = _replay(spark, source, destination, deliveries, live_tables.STATION_VARIATION)
     return tables.read(VARIATION).drop("loaded_at", "ingested_day")
 
 
-def stream_weather_enrichment(spark: SparkSession, source: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_weather_enrichment(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The weather and usage mart as the status and forecast streams leave it."""
-    tables = _replay(spark, source, deliveries, live_models.weather_enrichment, "station_status", "weather")
+    tables = _replay(spark, source, destination, deliveries, live_tables.WEATHER_USAGE)
     return tables.read(live_models.WEATHER_USAGE).drop("ingested_day")
 
 
-def stream_forecast_state(spark: SparkSession, source: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_forecast_state(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The first and the newest forecast of every hour."""
-    tables = _replay(spark, source, deliveries, live_models.forecast_state, "weather")
-    return tables.read(live_models.FORECAST_STATE)
+    return _replay(spark, source, destination, deliveries, live_tables.FORECAST_STATE).read(live_models.FORECAST_STATE)
 
 
-def stream_latest_station_state(spark: SparkSession, source: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_latest_station_state(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The newest state of every station, with its name and capacity."""
-    job = partial(live_models.station_state, stations=read_table(spark, source, "station_information"))
-    return _replay(spark, source, deliveries, job, "station_status").read(live_models.STATION_STATE)
+    return _replay(spark, source, destination, deliveries, live_tables.STATION_STATE).read(live_models.STATION_STATE)
 
 
-def stream_capacity_alerts(spark: SparkSession, source: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_capacity_alerts(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The alerts raised for counts outside a station's capacity."""
-    job = partial(alerts.capacity_alerts, stations=read_table(spark, source, "station_information"))
-    return _replay(spark, source, deliveries, job, "station_status").read(alerts.CAPACITY_ALERTS).drop("snapshot_day")
+    tables = _replay(spark, source, destination, deliveries, live_tables.CAPACITY_ALERTS)
+    return tables.read(alerts.CAPACITY_ALERTS).drop("snapshot_day")
 
 
-def stream_silent_stations(spark: SparkSession, source: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_silent_stations(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """When stations stopped reporting, and when they came back."""
-    return _replay(spark, source, deliveries, alerts.silent_stations, "station_status").read(alerts.SILENCES)
+    return _replay(spark, source, destination, deliveries, live_tables.SILENT_STATIONS).read(alerts.SILENCES)
 
 
 def _replay(
-    spark: SparkSession, source: str, deliveries: int, make_job: Callable[..., StreamJob], *kinds: str
+    spark: SparkSession, source: Source, destination: str | None, deliveries: int, table: live_tables.LiveTable
 ) -> Snapshot:
-    store = Warehouse(spark).store("live")
-    replay(FolderCatalog(spark, source), store, make_job, *kinds, deliveries=deliveries)
+    store = table.store_in(Warehouse(spark, destination))
+    replay(as_catalog(spark, source), store, table, deliveries)
     return store.snapshot()

@@ -12,8 +12,8 @@ from spokeflow.ingestion.slots import replace_slots
 from spokeflow.ingestion.stations import load_status_documents
 from spokeflow.operators.rows import union_all
 from spokeflow.session import run_together
-from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Change, Table
+from spokeflow.sinks.store import Change
+from spokeflow.sinks.table import Table
 from spokeflow.sources.schemas import STATUS_VALUES
 from spokeflow.streaming.job import StreamJob
 from spokeflow.streaming.lateness import watermarked
@@ -21,25 +21,23 @@ from spokeflow.warehouse import STATION_VERSIONS
 
 DISTINCT_STATUS = Table("distinct_status", day_of="ingested_at")
 LATE_STATUS = Table("late_status")
-STATION_LOADS = Table("station_loads", day_of="captured_at")
+STATION_LOADS = Table("station_loads", day_of="captured_at", arrives_in_order=True)
 
 DISTINCT_COLUMNS = ["station_id", "ingested_at", *STATUS_VALUES]
 
 
-def land_status(station_docs: DataFrame) -> StreamJob:
+def raw_status(station_docs: DataFrame) -> StreamJob:
     """Turn status documents into raw rows.
 
     A document can be delivered again after any delay, so repeats are recognised by the stored ledger and
     not by stream state, which would have to be kept for ever.
     """
-    return StreamJob(
-        "land_status", station_docs, lambda change, batch: load_status_documents(change, batch, datetime.now(UTC))
-    )
+    return StreamJob(station_docs, lambda change, batch: load_status_documents(change, batch, datetime.now(UTC)))
 
 
-def slot_replacement(station_docs: DataFrame) -> StreamJob:
+def slot_status(station_docs: DataFrame) -> StreamJob:
     """Let each status document replace its slot, unless a later one has filled it."""
-    return StreamJob("slot_replacement", station_docs, replace_slots)
+    return StreamJob(station_docs, replace_slots)
 
 
 def distinct_status(status: DataFrame) -> StreamJob:
@@ -48,14 +46,13 @@ def distinct_status(status: DataFrame) -> StreamJob:
     firsts = on_time.select(*DISTINCT_COLUMNS).dropDuplicates()
 
     def apply(change: Change, batch: DataFrame) -> None:
-        rows = materialize(batch)
         run_together(
             change.spark,
-            lambda: change.append(DISTINCT_STATUS, rows.where("late_row is null").drop("late_row")),
-            lambda: change.append(LATE_STATUS, rows.where("late_row is not null").select("late_row.*")),
+            lambda: change.append(DISTINCT_STATUS, batch.where("late_row is null").drop("late_row")),
+            lambda: change.append(LATE_STATUS, batch.where("late_row is not null").select("late_row.*")),
         )
 
-    return StreamJob("distinct_status", union_all([firsts, late.select(F.struct("*").alias("late_row"))]), apply)
+    return StreamJob(union_all([firsts, late.select(F.struct("*").alias("late_row"))]), apply, stateful=True)
 
 
 def station_history(loads: DataFrame) -> StreamJob:
@@ -80,4 +77,4 @@ def station_history(loads: DataFrame) -> StreamJob:
             lambda: change.replace(REJECTED_STATIONS, rejected_before.unionByName(rejected)),
         )
 
-    return StreamJob("station_history", loads, apply)
+    return StreamJob(loads, apply)

@@ -1,46 +1,56 @@
-"""Feeding archived tables through a streaming job, to fill a new live table with the history so far."""
+"""Feeding archived tables through a streaming job, to build its table from the history so far."""
 
-from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow import settings
+from spokeflow.operators.rows import union_all
 from spokeflow.session import run_together
-from spokeflow.sinks.scratch import scratch_folder
 from spokeflow.sinks.store import Store
 from spokeflow.sources.catalog import Catalog
 from spokeflow.sources.landing import LandingZone
-from spokeflow.streaming.job import LAST_BATCH, StreamJob
+from spokeflow.streaming.live_tables import LiveTable
 
 # The column that tells when each kind of row arrived.
-_ARRIVAL = {
+ARRIVAL = {
     "station_status": "loaded_at",
     "station_loads": "loaded_at",
     "station_docs": "fetched_at",
     "weather": "ingested_at",
 }
 
+_BOUNDS = "replay_bounds"
 
-def replay(archive: Catalog, store: Store, make_job: Callable[..., StreamJob], *kinds: str, deliveries: int) -> None:
-    """Land the tables in order of arrival, in so many deliveries, and let the job drain each.
 
-    `make_job` gets one stream per kind. It is started afresh for every delivery and resumes from its
-    checkpoint, exactly as when it runs on a schedule.
+def replay(archive: Catalog, store: Store, table: LiveTable, fewest_deliveries: int) -> None:
+    """Deliver the archive in order of arrival, one period at a time, and let the job drain each.
+
+    An archive's files need not be in that order, and taken as one batch they would all be in the job's
+    state at once. The periods are recorded first and each is landed once, so a replay that was stopped
+    carries on where it was, and repeating a finished one changes nothing.
     """
-    if LAST_BATCH in store.snapshot().notes:
-        raise ValueError(f"{store.path} has been streamed to already; a replay would deliver rows twice")
-    zone = LandingZone(store.spark, scratch_folder(store.spark, "replay"))
-    parts = {kind: split_by_time(archive.read(kind), _ARRIVAL[kind], deliveries) for kind in kinds}
-    for delivery in range(deliveries):
-        run_together(store.spark, *(partial(zone.land, kind, parts[kind][delivery]) for kind in kinds))
-        make_job(*map(zone.stream, kinds)).drain(store)
-
-
-def split_by_time(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """All rows, in consecutive periods of equal length."""
-    micros = F.unix_micros(column)
-    first, last = rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
-    bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * part // parts)) for part in range(parts + 1)]
-    return [rows.where((F.col(column) >= start) & (F.col(column) < stop)) for start, stop in pairwise(bounds)]
+    archived = {kind: archive.read(kind).drop(*table.ignores) for kind in table.streams}
+    with store.change() as change:
+        if _BOUNDS not in change.notes:
+            change.notes[_BOUNDS] = _period_bounds(archived, fewest_deliveries)
+    zone = LandingZone(store.spark, f"{store.path}/_deliveries")
+
+    def deliver(kind: str, start: int, stop: int) -> None:
+        first, last = (F.timestamp_micros(F.lit(micros)) for micros in (start, stop - 1))
+        zone.land(kind, archived[kind].where(F.col(ARRIVAL[kind]).between(first, last)), f"from_{start}_to_{stop}")
+
+    for period in pairwise(change.notes[_BOUNDS]):
+        run_together(store.spark, *(partial(deliver, kind, *period) for kind in archived))
+        table.job(zone, archive).drain(store)
+
+
+def _period_bounds(archived: dict[str, DataFrame], fewest: int) -> list[int]:
+    """Microseconds that cut the time in which the rows arrived into periods of equal length."""
+    arrivals = union_all(rows.select(F.unix_micros(ARRIVAL[kind]).alias("at")) for kind, rows in archived.items())
+    first, last, count = arrivals.agg(F.zeroifnull(F.min("at")), F.zeroifnull(F.max("at")), F.count("*")).first()
+    periods = max(fewest, ceil(count / settings.delivery_rows(arrivals.sparkSession)))
+    return [first + (last + 1 - first) * number // periods for number in range(periods + 1)]

@@ -5,16 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.session import run_together
+from spokeflow.sinks.files import Folder
 from spokeflow.sinks.scratch import scratch_folder
-from spokeflow.sinks.store import Store, Table
+from spokeflow.sinks.store import MissingTableError, Store
+from spokeflow.sinks.table import Table
 from spokeflow.sources.catalog import Catalog
 
-BY_STATION = ("station_id", "ingested_at")
+BY_STATION = ("station_id",)
 
-STATION_STATUS = Table("station_status", day_of="ingested_at", cluster_by=BY_STATION)
+STATION_STATUS = Table("station_status", day_of="ingested_at", arrives_in_order=True)
 STATION_INFORMATION = Table("station_information")
 STATION_VERSIONS = Table("station_versions")
-WEATHER = Table("weather", day_of="ingested_at")
+WEATHER = Table("weather", day_of="ingested_at", arrives_in_order=True)
 
 
 class Warehouse:
@@ -64,6 +66,11 @@ class Warehouse:
         """Which scheduled run is active, and how the last one went."""
         return self.store("runs")
 
+    def unused_folders(self) -> list[str]:
+        """The data folders, in all stores of the destination, that no table uses any longer."""
+        names = Folder(self.spark, self.path).names_in("")
+        return [folder for name in names for folder in self.store(name).unused_folders()]
+
     def read(self, name: str) -> DataFrame:
         store, table = self._source(name)
         return store.read(table)
@@ -90,4 +97,7 @@ class Warehouse:
             (self.history, STATION_VERSIONS),
             (self.weather, WEATHER),
         ]
-        return {table.name: (store, table) for store, table in homes}[name]
+        for store, table in homes:
+            if table.name == name:
+                return store, table
+        raise MissingTableError(f"a destination does not keep the source table {name}")
