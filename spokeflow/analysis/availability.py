@@ -69,6 +69,26 @@ def time_weighted(status: DataFrame, longest_hold: int = 2 * clock.HOUR) -> Data
     )
 
 
+def uptime(status: DataFrame) -> DataFrame:
+    """Each station's hours per local day, by the worst service state it reported in them.
+
+    `uptime` is the share in service of the hours whose state is known.
+    """
+    state = (
+        F.when(~F.bool_and("is_installed"), "not_installed")
+        .when(~F.bool_and("is_renting"), "not_renting")
+        .when(F.bool_or(F.col("is_installed") & F.col("is_renting")), "in_service")
+    )
+    identified = status.where(F.col("station_id").isNotNull())
+    hours = identified.groupBy("station_id", clock.utc_hour("ingested_at").alias("hour")).agg(state.alias("state"))
+    spent = {name: F.count_if(F.col("state") == name) for name in ("in_service", "not_renting", "not_installed")}
+    return hours.groupBy("station_id", clock.local_date("hour").alias("local_date")).agg(
+        F.count("*").alias("hours_reported"),
+        *(count.alias(f"hours_{name}") for name, count in spent.items()),
+        F.try_divide(spent["in_service"], F.count("state")).alias("uptime"),
+    )
+
+
 def occupancy_by_weekday_hour(status: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
     """The share of docks taken, by weekday and hour, against the capacity valid at each snapshot.
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.clock import local_date
 from spokeflow.functions.geo import is_position
-from spokeflow.models.readings import readings
+from spokeflow.models.readings import hourly_levels, readings
 from spokeflow.operators.joins import lookup
 from spokeflow.operators.proximity import linked_groups, nearest_within
 from spokeflow.operators.rows import keep_first
@@ -37,3 +38,21 @@ def walkable_groups(stations: DataFrame, walk_m: float = 400) -> DataFrame:
     members = linked_groups(station_positions(stations), "station_id", walk_m)
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_id").select("station_id", "group_id", "group_size")
+
+
+def availability_by_group(status: DataFrame, stations: DataFrame, walk_m: float = 400) -> DataFrame:
+    """Per walkable group and local day, its mean bikes, and the hours in which any or all of it was empty.
+
+    One empty station is a short walk; only when all that reported are empty do riders go without.
+    """
+    members = linked_groups(station_positions(stations), "station_id", walk_m).select("station_id", "group_id")
+    levels = lookup(hourly_levels(status), members, "station_id", "inner")
+    hours = levels.groupBy("group_id", "snapshot_hour").agg(
+        F.sum("level").alias("bikes"), F.min("level").alias("lowest"), F.max("level").alias("highest")
+    )
+    return hours.groupBy("group_id", local_date("snapshot_hour").alias("local_date")).agg(
+        F.count("*").alias("hours_reported"),
+        F.avg("bikes").alias("mean_bikes"),
+        F.count_if(F.col("lowest") < 1).alias("hours_any_empty"),
+        F.count_if(F.col("highest") < 1).alias("hours_all_empty"),
+    )

@@ -1,4 +1,4 @@
-"""The reports, run on a folder of source tables."""
+"""The reports, run on the tables of a source."""
 
 from datetime import date, timedelta
 
@@ -125,6 +125,11 @@ def time_weighted_availability(spark: SparkSession, source: Source) -> DataFrame
     return availability.time_weighted(read_table(spark, source, "station_status"))
 
 
+def station_uptime(spark: SparkSession, source: Source) -> DataFrame:
+    """Each station's hours in and out of service per day."""
+    return availability.uptime(read_table(spark, source, "station_status"))
+
+
 def star_occupancy_by_weekday_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Dock occupancy by weekday and hour, through both dimensions of the star schema."""
     status, versions = read_tables(spark, source, "station_status", "station_versions")
@@ -151,6 +156,11 @@ def walkable_station_groups(spark: SparkSession, source: Source) -> DataFrame:
     return neighbourhoods.walkable_groups(read_table(spark, source, "station_information"))
 
 
+def neighbourhood_availability(spark: SparkSession, source: Source) -> DataFrame:
+    """Each walkable group's bikes per day, and the hours in which a short walk would not have found one."""
+    return neighbourhoods.availability_by_group(*read_tables(spark, source, "station_status", "station_information"))
+
+
 def _with_stored_mart(spark: SparkSession, source: Source, destination: str | None) -> Snapshot:
     """The destination's models, with the weather and usage mart built from `source` if it was missing."""
     with Warehouse(spark, destination).models.change() as change:

@@ -1,4 +1,4 @@
-"""The history jobs and reports, run on a folder of source tables."""
+"""The history jobs and reports, run on the tables of a source."""
 
 from datetime import date, datetime
 

@@ -1,4 +1,4 @@
-"""The ingestion jobs, run on the documents archived in a folder of source tables."""
+"""The ingestion jobs, run on the documents archived in a source."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import instant, utc
-from spokeflow.ingestion import audit, children, drift, slots, station_list, totals
+from spokeflow.ingestion import audit, children, drift, reliability, slots, station_list, totals
 from spokeflow.ingestion.stations import ingest_stations, load_status_documents
 from spokeflow.ingestion.weather import ingest_weather
 from spokeflow.operators.rows import side_by_side, union_all
@@ -83,6 +83,11 @@ def audit_feed_documents(spark: SparkSession, source: Source, destination: str |
     return audit.audit_documents(Warehouse(spark, destination).quality, *documents)
 
 
+def source_reliability(spark: SparkSession, source: Source) -> DataFrame:
+    """Each source's attempts and failures, and the planned hours that were lost to them."""
+    return reliability.source_scorecard(*read_tables(spark, source, "discovery_docs", "station_docs"))
+
+
 def infer_feed_schema(spark: SparkSession, source: Source) -> DataFrame:
     """The fields and JSON types that the station feeds really deliver."""
     return drift.field_inventory(read_table(spark, source, "station_docs"))

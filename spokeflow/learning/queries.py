@@ -1,4 +1,4 @@
-"""The fitted models, trained on a folder of source tables."""
+"""The fitted models, trained on the tables of a source."""
 
 from datetime import datetime
 

@@ -1,4 +1,4 @@
-"""The maintenance jobs, run on a folder of source tables.
+"""The maintenance jobs, run on the tables of a source.
 
 Maintenance works on stored tables. Where the destination does not have the table yet, it is first stored
 from the source as it stood at the given moment.

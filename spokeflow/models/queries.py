@@ -1,4 +1,4 @@
-"""Each model on its own, built from a folder of source tables. Stored models are returned as stored."""
+"""Each model on its own, built from the tables of a source. Stored models are returned as stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,16 @@ def stg_station_status(spark: SparkSession, source: Source) -> DataFrame:
     return create_staging_view(as_catalog(spark, source), "stg_station_status")
 
 
+def stg_station_information(spark: SparkSession, source: Source) -> DataFrame:
+    """The id, name and capacity of each listed station, through a view that follows the raw table."""
+    return create_staging_view(as_catalog(spark, source), "stg_station_information")
+
+
+def stg_weather(spark: SparkSession, source: Source) -> DataFrame:
+    """Every captured forecast, through a view that follows the raw table."""
+    return create_staging_view(as_catalog(spark, source), "stg_weather")
+
+
 def station_variation(spark: SparkSession, source: Source) -> DataFrame:
     """Each snapshot's change in bikes since the one before, ordered by station and time."""
     variation = snapshot_variation(read_table(spark, source, "station_status"))

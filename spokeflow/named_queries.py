@@ -12,7 +12,7 @@ _PACKAGES = ("ingestion", "models", "plans", "history", "quality", "maintenance"
 
 
 def named_queries() -> dict[str, Query]:
-    """Every query by name. Each takes a session and a folder of source tables, then its own parameters."""
+    """Every query by name. Each takes a session and a source of tables, then its own parameters."""
     modules = [import_module(f"spokeflow.{package}.queries") for package in _PACKAGES]
     return {
         name: function

@@ -1,4 +1,4 @@
-"""The jobs of several steps, run on a folder of source tables."""
+"""The jobs of several steps, run on the tables of a source."""
 
 from datetime import datetime, timedelta
 

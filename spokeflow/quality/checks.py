@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.clock import HOUR, elapsed
 from spokeflow.models.star import DEFAULT_HOURS, HourRange, join_valid_versions, station_dimension
+from spokeflow.models.variation import station_timeline
 from spokeflow.operators.joins import lookup
 from spokeflow.operators.rows import count_copies
 from spokeflow.operators.timeline import Timeline
@@ -98,6 +100,26 @@ def double_loaded_runs(status: DataFrame) -> DataFrame:
     )
 
 
+def frozen_counts(status: DataFrame, hours: int = 24, fewest_readings: int = 12) -> DataFrame:
+    """Periods in which a station kept reporting the very same counts, as a stuck terminal does.
+
+    Such a station looks healthy to every completeness monitor. `moved_at` is null while it is still frozen.
+    """
+    counts = ["num_bikes_available", "num_docks_available"]
+    complete = status.dropna(subset=["station_id", *counts])
+    rows = complete.select("station_id", "ingested_at", F.struct(*counts).alias("counts"))
+    spells = station_timeline(status).keeping_first_by("counts").spells(rows, "counts")
+    is_long = (elapsed("started_at", "last_at") >= hours * HOUR) & (F.col("length") >= fewest_readings)
+    return spells.where(is_long).select(
+        "station_id",
+        F.col("started_at").alias("frozen_from"),
+        F.col("last_at").alias("frozen_until"),
+        F.col("ended_at").alias("moved_at"),
+        "counts.*",
+        F.col("length").alias("readings"),
+    )
+
+
 def orphan_stations(status: DataFrame, stations: DataFrame, versions: DataFrame) -> DataFrame:
     """Stations that report but are not listed. `in_history` tells retired ones from unknown ones."""
     reporting = (

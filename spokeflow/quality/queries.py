@@ -1,4 +1,4 @@
-"""The checks and monitors, run on a folder of source tables.
+"""The checks and monitors, run on the tables of a source.
 
 A check stores the rows it finds and records its outcome in the destination. It returns the rows even when
 they mean failure; acting on the recorded outcome is up to the caller.
@@ -58,6 +58,11 @@ def find_double_loaded_runs(spark: SparkSession, source: Source) -> DataFrame:
     return checks.double_loaded_runs(read_table(spark, source, "station_status"))
 
 
+def frozen_stations(spark: SparkSession, source: Source, hours: int = 24) -> DataFrame:
+    """The periods of at least `hours` in which a station reported the same counts over and over."""
+    return checks.frozen_counts(read_table(spark, source, "station_status"), hours)
+
+
 def missed_hourly_runs(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which the hourly ingestion did not run."""
     return monitors.missed_hours(read_table(spark, source, "station_status"))

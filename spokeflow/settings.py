@@ -1,9 +1,13 @@
-"""Tuning settings, read from the Spark session. They choose plans and never change a result."""
+"""Settings, read from the Spark session, so that each environment is one properties file."""
 
 import re
 
 from pyspark.sql import SparkSession
 
+DESTINATION = "spark.spokeflow.destination"
+LANDING = "spark.spokeflow.landing"
+
+# The others choose plans and never change a result.
 HOT_KEY_ROWS = "spark.spokeflow.hotKeyRows"
 JOIN_SALTS = "spark.spokeflow.joinSalts"
 CROWDED_CELL_POINTS = "spark.spokeflow.crowdedCellPoints"
