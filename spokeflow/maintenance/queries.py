@@ -93,7 +93,7 @@ def compact_status_days(
             run_together(spark, *(partial(change.append, STATION_STATUS, rows) for rows in arrivals))
     compact(store, STATION_STATUS)
     snapshot = store.snapshot()
-    latest_day = max(snapshot.days(STATION_STATUS), default=date.min)
+    latest_day = max(snapshot.days(STATION_STATUS), default=None)
     return (
         snapshot.read(STATION_STATUS)
         .groupBy("ingested_day", (F.col("ingested_day") < latest_day).alias("compacted"))

@@ -133,6 +133,8 @@ class Change(Snapshot):
         name = f"{table.name}/{_CLUSTERED_WRITE if table.cluster_by else _PLAIN_WRITE}{uuid4().hex}"
         schema = table.write(rows, f"{self._folder.path}/{name}")
         added = _day_folders(self._folder, name) if table.day_of else [name]
+        if not added:
+            self._folder.remove(name)
         self.written.update(added)
         return schema, added
 
@@ -174,8 +176,10 @@ class Store:
     def remove_own_leftovers(self, table: Table) -> None:
         """Delete the table's folders that this very object wrote and that are no longer published."""
         own = {name for name in self._written if name.startswith(f"{table.name}/")}
-        for name in own - set(self.snapshot().folders(table)):
-            self._folder.remove(name)
+        published = own.intersection(self.snapshot().folders(table))
+        writes_in_use = set(map(_write_of, published))
+        for name in own - published:
+            self._folder.remove(name if _write_of(name) in writes_in_use else _write_of(name))
             self._written.remove(name)
 
     def unused_folders(self) -> list[str]:
@@ -212,6 +216,10 @@ def _day_folders(root: Folder, write: str) -> list[str]:
     return [f"{write}/{name}" for name in root.names_in(write) if "_day=" in name]
 
 
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
+
+
 def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.rsplit("=", 1)[1])
 

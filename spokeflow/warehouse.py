@@ -82,13 +82,14 @@ class Warehouse:
 
     def adopt(self, archive: Catalog, *names: str) -> None:
         """Start from source tables that were collected elsewhere. Tables already here are left alone."""
-        run_together(self.spark, *(partial(self._adopt, archive, name) for name in names))
+        homes = [self._source(name) for name in names]
 
-    def _adopt(self, archive: Catalog, name: str) -> None:
-        store, table = self._source(name)
-        with store.change() as change:
-            if not change.has(table):
-                change.replace(table, archive.read(name))
+        def fill(store: Store) -> None:
+            with store.change() as change:
+                for table in (table for home, table in homes if home is store and not change.has(table)):
+                    change.replace(table, archive.read(table.name))
+
+        run_together(self.spark, *(partial(fill, store) for store in dict(homes)))
 
     def _source(self, name: str) -> tuple[Store, Table]:
         homes = [
