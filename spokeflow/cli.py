@@ -97,12 +97,14 @@ def _add_function(
     description = inspect.getdoc(function)
     parser = add_parser(name, help=description.splitlines()[0], description=description)
     for parameter in _own_parameters(function, given):
-        converter = _CONVERTERS[next(iter(get_args(parameter.annotation)), parameter.annotation)]
-        if parameter.default is parameter.empty:
-            parser.add_argument(parameter.name, type=converter)
+        kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+        option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        if default is parameter.empty:
+            parser.add_argument(parameter.name, type=_CONVERTERS[kind])
+        elif kind is bool:
+            parser.add_argument(option, action="store_true")
         else:
-            option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-            parser.add_argument(option, type=converter, default=default, help=default and f"default: {default}")
+            parser.add_argument(option, type=_CONVERTERS[kind], default=default, help=default and f"default: {default}")
     parser.set_defaults(function=function)
     return parser
 

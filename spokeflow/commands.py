@@ -35,11 +35,15 @@ def run(
     run_time: datetime | None = None,
     retries: int = 2,
     retry_delay_seconds: int = 300,
+    incremental: bool = False,
 ) -> None:
-    """Do the hourly run: ingest both feeds, snapshot the stations, rebuild the models, and test them."""
+    """Do the hourly run: ingest both feeds, snapshot the stations, rebuild the models, and test them.
+
+    An incremental run only rebuilds and tests the days that new data affects.
+    """
     run_time, zone = run_time or datetime.now(UTC), _landing_zone(warehouse, landing, landed_since)
     policy = RunPolicy(retries, timedelta(seconds=retry_delay_seconds))
-    _conclude(run_hourly(warehouse, zone, run_time, policy, DEFAULT_HOURS.including(run_time)))
+    _conclude(run_hourly(warehouse, zone, run_time, policy, DEFAULT_HOURS.including(run_time), incremental))
 
 
 def ingest_stations(

@@ -32,6 +32,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
+def day_number(day: date) -> int:
+    """Days from the epoch."""
+    return (day - EPOCH.date()).days
+
+
 def to_micros(moment: datetime) -> int:
     """Microseconds from the epoch to a zone-aware moment."""
     return (moment - EPOCH) // timedelta(microseconds=1)
@@ -89,7 +94,7 @@ def on_days(column: str, days: Collection[date]) -> Column:
     if not days:
         return F.lit(False)
     start, stop = instant(midnight(min(days))), instant(midnight(max(days) + timedelta(days=1)))
-    listed = period_number(column, DAY).isin(sorted((day - EPOCH.date()).days for day in days))
+    listed = period_number(column, DAY).isin(sorted(map(day_number, days)))
     return (F.col(column) >= start) & (F.col(column) < stop) & listed
 
 

@@ -57,7 +57,7 @@ def capacity_by_day(history: DataFrame, first_day: date, last_day: date) -> Data
 
     Each version lists the midnights it spans, which avoids testing every version against every day.
     """
-    first, last = ((day - clock.EPOCH.date()).days for day in (first_day, last_day))
+    first, last = clock.day_number(first_day), clock.day_number(last_day)
 
     def last_midnight_before(column: str) -> Column:
         return clock.period_number(clock.shifted(column, -1), clock.DAY)

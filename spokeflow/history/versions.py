@@ -29,14 +29,14 @@ def rejected_rows(loads: DataFrame, compared: Sequence[str] = STATION_ATTRIBUTES
 
     A station is left out of a load if its rows there disagree in one of the `compared` columns.
     """
-    rows = loads.select(*_LOAD_KEY, *STATION_ATTRIBUTES)
+    rows = loads.select(*_LOAD_KEY, *STATION_ATTRIBUTES).distinct()
     conflicts = _one_row_per_load(loads, compared).where("_conflict")
     return union_all(
         [
             rows.where(F.col("station_id").isNull()).withColumn("reason", F.lit("no_station_id")),
             matching(rows, conflicts, _LOAD_KEY).withColumn("reason", F.lit("conflicting_rows")),
         ]
-    ).distinct()
+    )
 
 
 def versions_of(loads: DataFrame, compared: Sequence[str] = STATION_ATTRIBUTES) -> DataFrame:

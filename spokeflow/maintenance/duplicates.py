@@ -1,5 +1,6 @@
 """Cleaning the status history after runs were appended twice."""
 
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.ingestion.children import BIKE_TYPES, bike_types
 from spokeflow.maintenance.verification import VerificationError
+from spokeflow.operators.joins import fits_broadcast
 from spokeflow.operators.rows import count_copies, keep_first, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
@@ -21,26 +23,29 @@ REMOVED_ROWS = Table("station_status_removed")
 
 KEY = ["station_id", "ingested_at"]
 
-# Joining on the key can scatter the rows of a day over all tasks.
-_REGATHERED_STATUS = replace(STATION_STATUS, arrives_in_order=False)
-
 
 def repair_history(store: Store) -> list[date]:
     """Rewrite the stored days that have repeated keys or unidentified rows, and return those days."""
     keys = count_copies(store.read(STATION_STATUS).select(*KEY))
     days = STATION_STATUS.days_in(keys.where("copies > 1 or station_id is null"))
     if days:
-        store_repaired(store, store.read(STATION_STATUS, days).drop(STATION_STATUS.day_column))
+        store_repaired(store, store.read(STATION_STATUS, days).drop(STATION_STATUS.day_column), days)
     return days
 
 
-def store_repaired(store: Store, status: DataFrame) -> None:
-    """Store whole days of status with one row per station and run, and quarantine all other rows.
+def store_repaired(store: Store, status: DataFrame, days: Collection[date] = ()) -> None:
+    """Store status, in place of the given days, with one row per station and run; quarantine the others.
 
     The row that arrived first is kept. Nothing is published unless the written rows prove unique.
     """
     identified = status.where(F.col("station_id").isNotNull())
     repeated = materialize(_repeated_keys(identified))
+    layout = STATION_STATUS
+    if fits_broadcast(repeated):
+        repeated = F.broadcast(repeated)
+    else:
+        # Adaptive execution splits the hot keys of a shuffled join, but it scatters each day over all tasks.
+        layout = replace(STATION_STATUS, arrives_in_order=False)
     rivals = materialize(count_copies(identified.join(repeated, KEY, "left_semi")))
     order = dict.fromkeys(["loaded_at", *STATUS_VALUES, *status.columns])
     winners = keep_first(rivals.drop("copies"), KEY, [F.asc_nulls_last(name) for name in order])
@@ -50,14 +55,13 @@ def store_repaired(store: Store, status: DataFrame) -> None:
     )
     removed = balance.groupBy(*status.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
 
-    days = STATION_STATUS.days_in(status)
     with store.change() as change:
         run_together(
             store.spark,
-            lambda: change.replace_days(_REGATHERED_STATUS, cleaned, days),
+            lambda: change.replace_days(layout, cleaned, days),
             lambda: change.append(REMOVED_ROWS, removed),
         )
-        written = change.read(STATION_STATUS, days)
+        written = change.read_written(STATION_STATUS)
         if not _repeated_keys(written).isEmpty():
             raise VerificationError("the repaired history still has a station twice in a run")
         if change.has(BIKE_TYPES):

@@ -1,13 +1,21 @@
 """The forecast that stands for an hour's weather."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import utc_hour
 from spokeflow.operators.joins import lookup
-from spokeflow.operators.rows import keep_first
+from spokeflow.operators.rows import days_of, keep_first
+from spokeflow.sinks.store import Change
+from spokeflow.sinks.table import Table
 from spokeflow.sources.schemas import WEATHER_MEASURES
 
+FIRST_FORECASTS = Table("first_forecasts")
+
+_COLUMNS = ("time", *WEATHER_MEASURES, "ingested_at")
+
 
 def first_forecasts(weather: DataFrame) -> DataFrame:
     """Per hour, the forecast captured earliest, taken whole even where its measures are null.
@@ -15,11 +23,19 @@ def first_forecasts(weather: DataFrame) -> DataFrame:
     The first forecast is the closest to what riders saw when they made their plans, and later fetches
     never change it, so marts built on it are stable.
     """
-    timed = weather.where(F.col("time").isNotNull()).select("time", *WEATHER_MEASURES, "ingested_at")
+    timed = weather.where(F.col("time").isNotNull()).select(*_COLUMNS)
     ties = map(F.asc_nulls_last, ("temperature_2m", "precipitation", "windspeed_10m"))
     return keep_first(timed, ["time"], ["ingested_at", *ties])
 
 
+def merge_first_forecasts(change: Change, fetched: DataFrame) -> list[date]:
+    """Work further fetches into the stored first forecasts, and return the days in which one has changed."""
+    offered = fetched.select(*_COLUMNS)
+    known = change.read_like(FIRST_FORECASTS, offered)
+    change.replace(FIRST_FORECASTS, first_forecasts(known.unionByName(offered)))
+    return days_of(change.read(FIRST_FORECASTS).subtract(known), "time")
+
+
 def with_forecast(rows: DataFrame, forecasts: DataFrame, at: str = "ingested_at") -> DataFrame:
     """Add the measures, and `forecast_at`, of the one forecast for the hour of `at`; null without one."""
     hourly = forecasts.select(

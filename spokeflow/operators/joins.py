@@ -30,6 +30,11 @@ def lookup(rows: DataFrame, side: DataFrame, key: str, how: str = "left") -> Dat
     return _join(rows, side, _measure(side), [key], how)
 
 
+def fits_broadcast(side: DataFrame) -> bool:
+    """Whether a frame's measured size is within the session's broadcast threshold."""
+    return _measure(side) <= settings.broadcast_bytes(side.sparkSession)
+
+
 def matching(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keys`, which should list each just once; null matches null."""
     return _filter_by_key(rows, keys, key, "left_semi")

@@ -1,12 +1,16 @@
 """Choosing, counting and repeating rows."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokeflow import settings
+from spokeflow.functions.clock import utc_date
+
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -28,16 +32,24 @@ def count_copies(rows: DataFrame) -> DataFrame:
 def expand_copies(rows: DataFrame) -> DataFrame:
     """Undo `count_copies`; `is_repeat` is false on the first copy of a row and true on the others.
 
-    Large counts are cut into chunks and shuffled first, so that no task writes out a whole flood of copies.
+    Large counts are cut into chunks and spread over a fixed number of tasks first, so that none of them
+    writes out a whole flood of copies.
     """
     columns = [name for name in rows.columns if name != "copies"]
-    chunk_starts = F.sequence(F.lit(1), F.col("copies"), F.lit(_COPIES_PER_CHUNK))
-    chunks = rows.withColumn("_start", F.explode(chunk_starts)).repartition(*columns, "_start")
+    is_flood = F.col("copies") > _COPIES_PER_CHUNK
+    chunk_start = F.explode(F.sequence(F.lit(1), F.col("copies"), F.lit(_COPIES_PER_CHUNK)))
+    floods, others = (rows.where(which).withColumn("_start", chunk_start) for which in (is_flood, ~is_flood))
+    chunks = others.unionByName(floods.repartition(settings.shuffle_partitions(rows.sparkSession), *columns, "_start"))
     numbers = F.sequence("_start", F.least("copies", F.col("_start") + (_COPIES_PER_CHUNK - 1)))
     numbered = chunks.withColumn("_number", F.explode(numbers))
     return numbered.select(*columns, (F.col("_number") > 1).alias("is_repeat"))
 
 
+def days_of(rows: DataFrame, timestamp: Column | str) -> list[date]:
+    """The UTC days on which the timestamps fall. The calendar bounds their number, not the data."""
+    return sorted(row[0] for row in rows.select(utc_date(timestamp)).distinct().collect())
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

@@ -21,6 +21,7 @@ from spokeflow.operators.rows import count_copies, expand_copies, keep_first
 # A key that is not among the 2,000 largest holds less than 0.05% of the rows, and takes the plain window.
 _MOST_HOT_KEYS = 2_000
 _MOST_SLICES = 10_000
+_FEWEST_ROWS_PER_TASK = 10_000
 
 _Step = Callable[[DataFrame], DataFrame]
 
@@ -32,6 +33,8 @@ class Timeline:
     Attributes:
         hot_hashes: The hot keys, by their hash, which treats every key type and the null key alike.
         cuts: The times, in microseconds, at which one slice of the hot keys ends and the next begins.
+        tasks: Over how many tasks the slices are spread. Left to itself, adaptive execution would merge
+            them again, because the rows of one key compress to very few bytes.
         flooded: A single instant holds more than a slice. No cut can divide it, so there rows are folded
             before the shuffle.
         winner_by: If set, of a key's rows at one instant only the first in this order takes part.
@@ -41,6 +44,7 @@ class Timeline:
     at: str
     hot_hashes: tuple[int, ...] = ()
     cuts: tuple[float, ...] = ()
+    tasks: int = 1
     flooded: bool = False
     winner_by: tuple[Column | str, ...] = ()
 
@@ -51,18 +55,19 @@ class Timeline:
         The plan holds for any frame with these columns, so measure the raw table and not a costly
         derivative of it.
         """
+        spark = rows.sparkSession
         sizes = rows.groupBy(F.xxhash64(key).alias("key_hash")).agg(F.count("*").alias("size"))
-        large = sizes.where(F.col("size") > settings.hot_key_rows(rows.sparkSession))
-        hot = large.orderBy(F.desc("size")).limit(_MOST_HOT_KEYS).collect()
+        hot = sizes.where(F.col("size") > settings.hot_key_rows(spark)).orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
         if not hot:
             return cls(key, at)
-        hashes = tuple(row.key_hash for row in hot)
-        slices = min(_MOST_SLICES, isqrt(sum(row.size for row in hot)) // 4 + 4)
+        hashes, hot_rows = tuple(row.key_hash for row in hot), sum(row.size for row in hot)
+        slices = min(_MOST_SLICES, isqrt(hot_rows) // 4 + 4)
+        tasks = min(slices, settings.shuffle_partitions(spark), hot_rows // _FEWEST_ROWS_PER_TASK + 1)
         shares = F.expr(f"array({', '.join(f'{step / slices}D' for step in range(1, slices))})")
         quantiles = F.percentile_approx(F.unix_micros(at), shares, accuracy=4 * slices)
         cuts = rows.where(F.xxhash64(key).isin(*hashes)).agg(quantiles).first()[0]
         distinct_cuts = tuple(sorted({float(cut) for cut in cuts}))
-        return cls(key, at, hashes, distinct_cuts, flooded=len(distinct_cuts) < len(cuts))
+        return cls(key, at, hashes, distinct_cuts, tasks, flooded=len(distinct_cuts) < len(cuts))
 
     def keeping_first_by(self, *order: Column | str) -> Self:
         """This timeline, but reducing each instant of a key to one row, within the window's own shuffle."""
@@ -75,18 +80,19 @@ class Timeline:
         those columns (nulls first) and may be repeated any number of times.
         """
         value, order = F.struct(*columns), [self.at, *ties]
+        fold_copies = bool(ties) and self.flooded
 
         def plain(part: DataFrame) -> DataFrame:
             return part.withColumn("previous", F.lag(value).over(Window.partitionBy(self.key).orderBy(*order)))
 
         def sliced(part: DataFrame) -> DataFrame:
-            if not (ties and self.flooded):
-                return self._lag_across_slices(part, "previous", value, order)
-            copies = expand_copies(self._lag_across_slices(count_copies(part), "previous", value, order))
+            lagged = self._lag_across_slices(part, "previous", value, order)
+            if not fold_copies:
+                return lagged
             previous = F.when(F.col("is_repeat"), value).otherwise(F.col("previous"))
-            return copies.withColumn("previous", previous).drop("is_repeat")
+            return expand_copies(lagged).withColumn("previous", previous).drop("is_repeat")
 
-        return self._by_key_size(rows, plain, sliced)
+        return self._by_key_size(rows, plain, sliced, fold_copies)
 
     def with_next_time(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the time of the key's next row, null on its last. A key must have one row per instant."""
@@ -112,11 +118,11 @@ class Timeline:
             peaks = part.groupBy(*group).agg(F.max(column).alias("_peak"))
             carried = peaks.select(*group, earlier_max("_peak", [self.key], ["_slice"]).alias(name))
             reached = F.greatest(name, earlier_max(column, group, [self.at, *ties]))
-            copies = expand_copies(count_copies(part).join(carried, group).withColumn(name, reached))
+            copies = expand_copies(part.join(carried, group).withColumn(name, reached))
             own = F.when(F.col("is_repeat"), F.col(column))
             return copies.withColumn(name, F.greatest(name, own)).drop("is_repeat")
 
-        return self._by_key_size(rows, plain, sliced)
+        return self._by_key_size(rows, plain, sliced, fold_copies=True)
 
     def spells(self, rows: DataFrame, state: str) -> DataFrame:
         """One row per unbroken sequence of a key's rows with the same non-null `state`.
@@ -142,18 +148,23 @@ class Timeline:
     def _slice_key(self) -> list[str]:
         return ["_slice", self.key]
 
-    def _by_key_size(self, rows: DataFrame, plain: _Step, sliced: _Step) -> DataFrame:
-        """Apply `plain` to the ordinary keys, and `sliced` to the hot ones with `_slice` added."""
+    def _by_key_size(self, rows: DataFrame, plain: _Step, sliced: _Step, fold_copies: bool = False) -> DataFrame:
+        """Apply `plain` to the ordinary keys, and `sliced` to the hot ones with `_slice` added.
+
+        With `fold_copies`, `sliced` receives each distinct row once, with its number of `copies`.
+        """
         if not self.hot_hashes:
             return plain(self._winners(rows, [self.key]))
         is_hot = F.xxhash64(self.key).isin(*self.hot_hashes)
         hot = rows.where(is_hot)
         if self.flooded and self.winner_by:
             hot = keep_first(hot, [self.key, self.at], self.winner_by)
+        if fold_copies:
+            hot = count_copies(hot)
         slicer = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol="_micros", outputCol="_slice")
         in_slices = slicer.transform(hot.withColumn("_micros", F.unix_micros(self.at))).drop("_micros")
-        from_hot = sliced(self._winners(in_slices, self._slice_key)).drop("_slice")
-        return plain(self._winners(rows.where(~is_hot), [self.key])).unionByName(from_hot)
+        from_hot = sliced(self._winners(in_slices.repartition(self.tasks, *self._slice_key), self._slice_key))
+        return plain(self._winners(rows.where(~is_hot), [self.key])).unionByName(from_hot.drop("_slice"))
 
     def _winners(self, rows: DataFrame, group: list[str]) -> DataFrame:
         if not self.winner_by:

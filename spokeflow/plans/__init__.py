@@ -1 +1 @@
-"""Jobs made of several steps: the model build and the hourly run."""
+"""Jobs made of several steps: building or refreshing the models, and the hourly run."""

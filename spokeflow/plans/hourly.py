@@ -14,7 +14,8 @@ from spokeflow.ingestion.weather import ingest_weather
 from spokeflow.models.star import DEFAULT_HOURS, HourRange
 from spokeflow.plans.build import build_all, model_graph
 from spokeflow.plans.lease import exclusive_run
-from spokeflow.quality.data_tests import SuiteResult, run_tests
+from spokeflow.plans.refresh import refresh_models, refreshed_models
+from spokeflow.quality.data_tests import Models, SuiteResult, run_tests
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import temporary_scratch
 from spokeflow.sources.landing import LandingZone
@@ -43,11 +44,13 @@ def run_hourly(
     run_time: datetime,
     policy: RunPolicy = DEFAULT_POLICY,
     hours: HourRange = DEFAULT_HOURS,
+    incremental: bool = False,
 ) -> SuiteResult:
     """Do one run and return what the data tests found.
 
     Every step can be repeated without effect, so a retry, or a restart after a stop, simply starts over.
     A step that keeps raising ends the run. Failing tests do not raise: by then the tables are written.
+    With `incremental`, only the days of the models that new data affects are rebuilt and tested.
     """
 
     def stations() -> None:
@@ -59,6 +62,11 @@ def run_hourly(
     def snapshot() -> None:
         take_snapshot(warehouse.history, warehouse.read("station_information"), run_time)
 
+    def models() -> Models:
+        if incremental:
+            return refreshed_models(warehouse, refresh_models(warehouse, hours))
+        return build_all(warehouse.models, model_graph(warehouse, hours)).built
+
     with exclusive_run(warehouse.runs, policy.abandoned_after) as record, temporary_scratch(warehouse.spark):
         record |= {"run_time": run_time.isoformat(), "outcome": "failed", "steps": {}}
         step = partial(_run_step, policy, record["steps"])
@@ -66,8 +74,8 @@ def run_hourly(
             warehouse.spark, lambda: step("ingest_stations", stations), lambda: step("ingest_weather", weather)
         )
         step("snapshot", snapshot)
-        build = step("build_models", lambda: build_all(warehouse.models, model_graph(warehouse, hours)))
-        result = step("data_tests", lambda: run_tests(warehouse.quality, build.built))
+        built = step("build_models", models)
+        result = step("data_tests", lambda: run_tests(warehouse.quality, built))
         record["outcome"] = "passed" if result.passed else "tests_failed"
     return result
 

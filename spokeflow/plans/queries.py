@@ -1,18 +1,27 @@
 """The jobs of several steps, run on the tables of a source."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokeflow.functions.clock import instant, utc
 from spokeflow.ingestion.queries import RUN_TIME
+from spokeflow.maintenance.replication import backfill
 from spokeflow.models.marts import USAGE_BY_RUN
+from spokeflow.operators.rows import union_all
 from spokeflow.plans.build import build_all, model_graph
 from spokeflow.plans.hourly import RunPolicy, run_hourly
+from spokeflow.plans.refresh import DAILY_MODELS, refresh_models
 from spokeflow.quality.data_tests import run_tests
 from spokeflow.session import run_together
+from spokeflow.sinks.table import Table
 from spokeflow.sources.catalog import Source, as_catalog
 from spokeflow.sources.landing import LandingZone
-from spokeflow.warehouse import Warehouse
+from spokeflow.warehouse import STATION_STATUS, WEATHER, Warehouse
+
+MODELS_BUILT_AT = utc("2026-12-27T00:00")
 
 
 def build_models(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
@@ -28,6 +37,31 @@ def run_data_tests(spark: SparkSession, source: Source, destination: str | None
     return run_tests(warehouse.quality, build.built).report(spark)
 
 
+def refresh_changed_model_days(
+    spark: SparkSession, source: Source, destination: str | None = None, built_at: datetime = MODELS_BUILT_AT
+) -> DataFrame:
+    """Refresh the models with what the source has gained; return each day's rows and whether it was rebuilt.
+
+    A new destination is first given the raw tables and models as they stood at `built_at`.
+    """
+    archive, warehouse = as_catalog(spark, source), Warehouse(spark, destination)
+    raw = ((warehouse.stations, STATION_STATUS, "loaded_at"), (warehouse.weather, WEATHER, "ingested_at"))
+    if not warehouse.stations.snapshot().has(STATION_STATUS):
+        for store, table, arrival in raw:
+            store.replace(table, archive.read(table.name).where(F.col(arrival) < instant(built_at)))
+        warehouse.adopt(archive, "station_versions")
+        refresh_models(warehouse)
+    run_together(spark, *(partial(backfill, store, table, archive.read(table.name)) for store, table, _ in raw))
+    rebuilt = refresh_models(warehouse)
+
+    def sizes(table: Table) -> DataFrame:
+        day = F.col(table.day_column)
+        key = [F.lit(table.name).alias("model"), day.alias("day"), day.isin(rebuilt[table.name]).alias("rebuilt")]
+        return warehouse.models.read(table).groupBy(*key).agg(F.count("*").alias("row_count"))
+
+    return union_all(map(sizes, DAILY_MODELS))
+
+
 def hourly_run(
     spark: SparkSession, source: Source, destination: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -37,6 +37,11 @@ def delivery_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(DELIVERY_ROWS, "500000000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative when broadcasting is switched off."""
     setting = spark.conf.get(BROADCAST_THRESHOLD).strip().lower()

@@ -113,6 +113,11 @@ class Change(Snapshot):
                 "folders": self._folders_except(table, days) + added,
             }
 
+    def drop(self, *tables: Table) -> None:
+        """Take whole tables out of the store, if it has them."""
+        for table in tables:
+            self._tables.pop(table.name, None)
+
     def drop_days(self, table: Table, days: Collection[date]) -> None:
         """Take the given days out of the table, if there is such a table."""
         if self.has(table):

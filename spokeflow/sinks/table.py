@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeflow.functions.clock import utc_date
+from spokeflow.operators.rows import days_of
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class Table:
 
     def days_in(self, rows: DataFrame) -> list[date]:
         """The partitions that these rows belong to."""
-        return sorted(row[0] for row in rows.select(utc_date(self.day_of)).distinct().collect())
+        return days_of(rows, self.day_of)
 
     def write(self, rows: DataFrame, path: str) -> StructType:
         """Write the rows to a new folder in this layout, and return the schema they have there."""

@@ -17,13 +17,12 @@ LAST_BATCH = "last_batch"
 class StreamJob:
     """A stream of `rows`, and how to `apply` one batch of them to the tables of a store.
 
-    `stateful` says that `rows` come out of an operator that keeps state, such as a windowed aggregate.
+    `stateful` says that `rows` come out of an aggregation; a batch then holds the groups that it changed.
     """
 
     rows: DataFrame
     apply: Callable[[Change, DataFrame], None]
     stateful: bool = False
-    output_mode: str = "append"
 
     def start(self, store: Store, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the job on a store of its own, which also holds its checkpoint.
@@ -40,7 +39,7 @@ class StreamJob:
                     change.notes[LAST_BATCH] = number
 
         return (
-            self.rows.writeStream.outputMode(self.output_mode)
+            self.rows.writeStream.outputMode("update" if self.stateful else "append")
             .option("checkpointLocation", f"{store.path}/_checkpoint")
             .trigger(**trigger)
             .foreachBatch(commit)

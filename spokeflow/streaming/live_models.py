@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import HOUR, elapsed
 from spokeflow.maintenance.variation_table import refresh_variation
-from spokeflow.models.forecasts import first_forecasts, with_forecast
+from spokeflow.models.forecasts import FIRST_FORECASTS, merge_first_forecasts, with_forecast
 from spokeflow.models.marts import SERVICE_STATE, availability_figures
 from spokeflow.operators.rows import keep_first, union_all
 from spokeflow.session import run_together
@@ -20,7 +20,6 @@ from spokeflow.streaming.lateness import LATE_AFTER_HOURS, is_late, punctual, re
 
 HOURLY_AVAILABILITY = Table("hourly_availability", day_of="snapshot_hour")
 WEATHER_USAGE = Table("weather_usage", day_of="ingested_at", arrives_in_order=True)
-FIRST_FORECASTS = Table("first_forecasts")
 FORECAST_STATE = Table("forecast_state")
 STATION_STATE = Table("station_state")
 
@@ -44,7 +43,7 @@ def hourly_availability(status: DataFrame) -> StreamJob:
         )
 
     rows = union_all([updates, late.select(F.lit(True).alias("is_late"))])
-    return StreamJob(rows, apply, stateful=True, output_mode="update")
+    return StreamJob(rows, apply, stateful=True)
 
 
 def station_variation(status: DataFrame) -> StreamJob:
@@ -73,12 +72,9 @@ def weather_usage(status: DataFrame, weather: DataFrame) -> StreamJob:
     forecast_row = F.struct("time", *WEATHER_MEASURES, "ingested_at").alias("forecast")
 
     def apply(change: Change, batch: DataFrame) -> None:
-        fetched = batch.where("forecast is not null").select("forecast.*")
-        known = change.read_like(FIRST_FORECASTS, fetched)
-        change.replace(FIRST_FORECASTS, first_forecasts(known.unionByName(fetched)))
+        forecast_days = merge_first_forecasts(change, batch.where("forecast is not null").select("forecast.*"))
         forecasts = change.read(FIRST_FORECASTS)
-        news = forecasts.join(known, ["time", "ingested_at"], "left_anti")
-        days = _days_with_new_weather(change, news, forecasts)
+        days = _outdated_days(change, forecast_days, forecasts)
         arrived = batch.where("forecast is null").select(*_SNAPSHOT)
         snapshots = change.read_like(WEATHER_USAGE, arrived, days).unionByName(arrived)
         change.replace_days(WEATHER_USAGE, _with_timely_forecast(snapshots, forecasts), days)
@@ -124,10 +120,10 @@ def _with_timely_forecast(snapshots: DataFrame, forecasts: DataFrame) -> DataFra
     return with_forecast(snapshots, forecasts).select(*snapshots.columns, *values)
 
 
-def _days_with_new_weather(change: Change, news: DataFrame, forecasts: DataFrame) -> list[date]:
-    """The stored days in which some row's forecast is no longer the one it should have."""
-    if not change.has(WEATHER_USAGE):
+def _outdated_days(change: Change, days: list[date], forecasts: DataFrame) -> list[date]:
+    """Those of the given days in which some stored row's forecast is no longer the one it should have."""
+    if not change.folders(WEATHER_USAGE, days):
         return []
-    concerned = change.read(WEATHER_USAGE, WEATHER_USAGE.days_in(news.select(F.col("time").alias("ingested_at"))))
+    concerned = change.read(WEATHER_USAGE, days)
     checked = _with_timely_forecast(concerned.select("ingested_at", F.col("forecast_at").alias("stored")), forecasts)
     return WEATHER_USAGE.days_in(checked.where(~F.col("stored").eqNullSafe(F.col("forecast_at"))))

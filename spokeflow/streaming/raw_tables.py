@@ -41,9 +41,14 @@ def slot_status(station_docs: DataFrame) -> StreamJob:
 
 
 def distinct_status(status: DataFrame) -> StreamJob:
-    """Pass each punctual status row once, and set late rows aside. State covers about one day of rows."""
+    """Pass each punctual status row once, and set late rows aside. State covers about one day of rows.
+
+    On a stream, `dropDuplicates` shuffles every copy of a row to the same task, whereas an aggregation
+    folds them first. A row is new if all its sightings bear the time of one and the same micro-batch.
+    """
     on_time, late = watermarked(status)
-    firsts = on_time.select(*DISTINCT_COLUMNS).dropDuplicates()
+    sightings = on_time.withColumn("batch_time", F.current_timestamp()).groupBy(*DISTINCT_COLUMNS)
+    firsts = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
 
     def apply(change: Change, batch: DataFrame) -> None:
         run_together(
@@ -52,7 +57,8 @@ def distinct_status(status: DataFrame) -> StreamJob:
             lambda: change.append(LATE_STATUS, batch.where("late_row is not null").select("late_row.*")),
         )
 
-    return StreamJob(union_all([firsts, late.select(F.struct("*").alias("late_row"))]), apply, stateful=True)
+    rows = union_all([firsts, late.select(F.struct("*").alias("late_row"))])
+    return StreamJob(rows, apply, stateful=True)
 
 
 def station_history(loads: DataFrame) -> StreamJob:

@@ -33,8 +33,9 @@ def run(spark, warehouse, tmp_path, capsys):
         yield run
 
 
-def test_a_clean_hourly_run_succeeds_despite_a_warning(run, warehouse):
-    printed = run("run --run-time 2027-01-03T11:00")
+@pytest.mark.parametrize("mode", ["", "--incremental"])
+def test_a_clean_hourly_run_succeeds_despite_a_warning(run, warehouse, mode):
+    printed = run(f"run --run-time 2027-01-03T11:00 {mode}")
     assert [line.split()[0] for line in printed.splitlines()] == ["pass"] * 17 + ["warn"]
     assert rows_of(warehouse.models.read(FCT_STATION_SNAPSHOT), "station_snapshot_id") == [
         ("1_2027-01-03 10:00:00.000000",)
