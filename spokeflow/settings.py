@@ -1,6 +1,8 @@
 """Settings, read from the Spark session, so that each environment is one properties file."""
 
 import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,7 @@ HOT_KEY_ROWS = "spark.spokeflow.hotKeyRows"
 JOIN_SALTS = "spark.spokeflow.joinSalts"
 CROWDED_CELL_POINTS = "spark.spokeflow.crowdedCellPoints"
 DELIVERY_ROWS = "spark.spokeflow.deliveryRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
@@ -39,7 +42,7 @@ def delivery_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -47,3 +50,19 @@ def broadcast_bytes(spark: SparkSession) -> int:
     setting = spark.conf.get(BROADCAST_THRESHOLD).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** _BYTE_UNITS.index(unit)
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give some settings other values for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -22,13 +22,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from the written copy.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and continue from the written copy, in their own session or the one given.
 
     This cuts the lineage of loops, spares frames with several readers from being recomputed, and gives
     the planner their true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,17 +1,21 @@
 """Connecting a stream to a store so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeflow.sinks.scratch import temporary_scratch
+from spokeflow import settings
+from spokeflow.sinks.scratch import materialize, temporary_scratch
 from spokeflow.sinks.store import Change, Store
 
 LAST_BATCH = "last_batch"
 
+# A query copies the session's settings as it starts, so jobs take turns in lending it theirs.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -24,38 +28,37 @@ class StreamJob:
     apply: Callable[[Change, DataFrame], None]
     stateful: bool = False
 
-    def start(self, store: Store, **trigger: bool | str) -> StreamingQuery:
+    def start(self, store: Store, state_partitions: int | None = None, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the job on a store of its own, which also holds its checkpoint.
 
         After a stop Spark delivers the unfinished batch again. The batch's number is published together
-        with its effects, so one that had already got through is recognised.
+        with its effects, so one that had already got through is recognised. `state_partitions` only
+        counts on the first start, and defaults to the session's shuffle partitions.
         """
 
         def commit(batch: DataFrame, number: int) -> None:
-            computed = _computed_once(batch) if self.stateful else nullcontext()
-            with computed, temporary_scratch(store.spark), store.change() as change:
+            with temporary_scratch(store.spark), store.change() as change:
+                if self.stateful:
+                    # State is saved when the batch is read to its end, which must happen exactly once. The
+                    # copy is read in the store's session, because the stream's has no adaptive execution.
+                    batch = materialize(batch, store.spark)
                 if number > change.notes.get(LAST_BATCH, -1):
                     self.apply(change, batch)
                     change.notes[LAST_BATCH] = number
 
-        return (
-            self.rows.writeStream.outputMode("update" if self.stateful else "append")
-            .option("checkpointLocation", f"{store.path}/_checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(commit)
-            .start()
-        )
+        # Updates never wait for the watermark, so a batch without input would have nothing to deliver.
+        own_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.stateful and state_partitions:
+            own_settings[settings.SHUFFLE_PARTITIONS] = str(state_partitions)
+        with _starting, settings.overridden(store.spark, own_settings):
+            return (
+                self.rows.writeStream.outputMode("update" if self.stateful else "append")
+                .option("checkpointLocation", f"{store.path}/_checkpoint")
+                .trigger(**trigger)
+                .foreachBatch(commit)
+                .start()
+            )
 
-    def drain(self, store: Store) -> None:
+    def drain(self, store: Store, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(store, availableNow=True).awaitTermination()
-
-
-@contextmanager
-def _computed_once(batch: DataFrame) -> Iterator[None]:
-    """State is saved when a batch is read to its end. That must happen, and should not happen twice."""
-    try:
-        batch.persist().count()
-        yield
-    finally:
-        batch.unpersist()
+        self.start(store, state_partitions, availableNow=True).awaitTermination()

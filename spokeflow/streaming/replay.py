@@ -3,6 +3,7 @@
 from functools import partial
 from itertools import pairwise
 from math import ceil
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,15 @@ from spokeflow.sources.landing import LandingZone
 from spokeflow.streaming.live_tables import LiveTable
 
 # The column that tells when each kind of row arrived.
-ARRIVAL = {
+_ARRIVAL = {
     "station_status": "loaded_at",
     "station_loads": "loaded_at",
     "station_docs": "fetched_at",
     "weather": "ingested_at",
 }
 
-_BOUNDS = "replay_bounds"
+_PLAN = "replay"
+_ROWS_PER_STATE_PARTITION = 1_000_000
 
 
 def replay(archive: Catalog, store: Store, table: LiveTable, fewest_deliveries: int) -> None:
@@ -35,22 +37,30 @@ def replay(archive: Catalog, store: Store, table: LiveTable, fewest_deliveries:
     """
     archived = {kind: archive.read(kind).drop(*table.ignores) for kind in table.streams}
     with store.change() as change:
-        if _BOUNDS not in change.notes:
-            change.notes[_BOUNDS] = _period_bounds(archived, fewest_deliveries)
-    zone = LandingZone(store.spark, f"{store.path}/_deliveries")
+        if _PLAN not in change.notes:
+            change.notes[_PLAN] = _plan(archived, fewest_deliveries)
+    plan, zone = change.notes[_PLAN], LandingZone(store.spark, f"{store.path}/_deliveries")
 
     def deliver(kind: str, start: int, stop: int) -> None:
         first, last = (F.timestamp_micros(F.lit(micros)) for micros in (start, stop - 1))
-        zone.land(kind, archived[kind].where(F.col(ARRIVAL[kind]).between(first, last)), f"from_{start}_to_{stop}")
+        zone.land(kind, archived[kind].where(F.col(_ARRIVAL[kind]).between(first, last)), f"from_{start}_to_{stop}")
 
-    for period in pairwise(change.notes[_BOUNDS]):
+    for period in pairwise(plan["bounds"]):
         run_together(store.spark, *(partial(deliver, kind, *period) for kind in archived))
-        table.job(zone, archive).drain(store)
+        table.job(zone, archive).drain(store, plan["state_partitions"])
 
 
-def _period_bounds(archived: dict[str, DataFrame], fewest: int) -> list[int]:
-    """Microseconds that cut the time in which the rows arrived into periods of equal length."""
-    arrivals = union_all(rows.select(F.unix_micros(ARRIVAL[kind]).alias("at")) for kind, rows in archived.items())
+def _plan(archived: dict[str, DataFrame], fewest_deliveries: int) -> dict[str, Any]:
+    """Cut the time in which the rows arrived into periods of equal length, and size the state for one.
+
+    Every state partition writes a file in every batch, so there are no more than cores or rows call for.
+    """
+    arrivals = union_all(rows.select(F.unix_micros(_ARRIVAL[kind]).alias("at")) for kind, rows in archived.items())
     first, last, count = arrivals.agg(F.zeroifnull(F.min("at")), F.zeroifnull(F.max("at")), F.count("*")).first()
-    periods = max(fewest, ceil(count / settings.delivery_rows(arrivals.sparkSession)))
-    return [first + (last + 1 - first) * number // periods for number in range(periods + 1)]
+    spark = arrivals.sparkSession
+    periods = max(fewest_deliveries, ceil(count / settings.delivery_rows(spark)))
+    useful = max(spark.sparkContext.defaultParallelism, count // periods // _ROWS_PER_STATE_PARTITION)
+    return {
+        "bounds": [first + (last + 1 - first) * number // periods for number in range(periods + 1)],
+        "state_partitions": min(useful, settings.shuffle_partitions(spark)),
+    }

@@ -1,6 +1,7 @@
 """A destination: the folder under which all tables of one environment are kept."""
 
 from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,7 +77,8 @@ class Warehouse:
         return store.read(table)
 
     def relation(self, name: str) -> str:
-        view = f"raw_{name}"
+        """A view of the table as it is now, named so that destinations do not take each other's."""
+        view = f"raw_{name}_{crc32(self.path.encode()):08x}"
         self.read(name).createOrReplaceTempView(view)
         return view
 

@@ -21,9 +21,10 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_definition(result: DataFrame, query: Query, folder: str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, query: Query, folder: str) -> None:
     """The result has the columns, types and rows of the query's SQL definition over the folder."""
-    assert_same_rows(result.toArrow(), duckdb_over(folder).sql(sql_definition(query)).to_arrow_table())
+    rows = result.toArrow() if isinstance(result, DataFrame) else result
+    assert_same_rows(rows, duckdb_over(folder).sql(sql_definition(query)).to_arrow_table())
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

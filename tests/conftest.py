@@ -12,7 +12,6 @@ from spokeflow.session import build_session
 from spokeflow.sinks.scratch import temporary_scratch
 from spokeflow.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.frames import session_settings
 
 # These make a few rows take the plans that are meant for many.
 LARGE_SCALE_PLANS = {
@@ -25,9 +24,12 @@ LARGE_SCALE_PLANS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """The time zone is deliberately far from UTC, and not by whole hours: no result may depend on it."""
+    """The time zone is deliberately far from UTC, and not by whole hours: no result may depend on it.
+
+    A failed task is tried a second time, as it would be on a cluster.
+    """
     session = build_session(
-        "local[4, 2]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -48,7 +50,7 @@ def scratch(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def large_scale_plans(spark: SparkSession) -> Iterator[None]:
-    with session_settings(spark, LARGE_SCALE_PLANS):
+    with settings.overridden(spark, LARGE_SCALE_PLANS):
         yield
 
 

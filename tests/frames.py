@@ -1,7 +1,7 @@
 """Building small frames, and reading results back as plain values."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -69,21 +69,6 @@ def plan_of(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
     return capsys.readouterr().out
 
 
-@contextmanager
-def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping_after_writing(table: Table, times: int = 1_000) -> Iterator[None]:
     """Let writes to a table put their files in place and then stop the job, as a crash would."""

@@ -13,7 +13,7 @@ from spokeflow.sources.landing import LandingZone
 from spokeflow.streaming import live_tables
 from spokeflow.warehouse import STATION_STATUS, Warehouse
 from tests.documents import INFORMATION, discovery_doc, station_doc, status_doc, weather_doc
-from tests.frames import bag, frame, rows_of, session_settings
+from tests.frames import bag, frame, rows_of
 
 
 @pytest.fixture
@@ -29,7 +29,7 @@ def run(spark, warehouse, tmp_path, capsys):
         assert main(line.split(), spark) == status
         return capsys.readouterr().out
 
-    with session_settings(spark, {settings.DESTINATION: warehouse.path, settings.LANDING: zone.folder}):
+    with settings.overridden(spark, {settings.DESTINATION: warehouse.path, settings.LANDING: zone.folder}):
         yield run
 
 

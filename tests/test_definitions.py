@@ -1,30 +1,74 @@
 """Every query that has an SQL definition returns exactly what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 import pytest
 
+from spokeflow import settings
 from spokeflow.named_queries import named_queries, sql_definition
+from spokeflow.session import submit
+from spokeflow.sinks.scratch import temporary_scratch
 from tests.comparison import assert_matches_definition
+from tests.conftest import LARGE_SCALE_PLANS
 from tests.frames import write_source
 
 QUERIES = named_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_ordinary_tables(spark, medium, name):
-    assert_matches_definition(QUERIES[name](spark, medium), QUERIES[name], medium)
+def run_selected_queries(spark, request, source):
+    """The outcome of each query that the class was asked to test.
+
+    On tables this small a query spends its time being planned, so several are run at once.
+    """
+
+    def rows(name):
+        with temporary_scratch(spark):
+            return QUERIES[name](spark, source).toArrow()
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: submit(pool, spark, partial(rows, name)) for name in names}
+
+
+class TestOrdinaryTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, request, medium):
+        return run_selected_queries(spark, request, medium)
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_result(self, outcomes, medium, name):
+        assert_matches_definition(outcomes[name].result(), QUERIES[name], medium)
+
+
+class TestAwkwardTablesWithLargeScalePlans:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, request, awkward):
+        with settings.overridden(spark, LARGE_SCALE_PLANS):
+            return run_selected_queries(spark, request, awkward)
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_result(self, outcomes, awkward, name):
+        assert_matches_definition(outcomes[name].result(), QUERIES[name], awkward)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_with_large_scale_plans(spark, awkward, large_scale_plans, name):
-    assert_matches_definition(QUERIES[name](spark, awkward), QUERIES[name], awkward)
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def empty(cls, spark, tmp_path_factory):
+        return write_source(tmp_path_factory.mktemp("empty"))
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, request, empty):
+        return run_selected_queries(spark, request, empty)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, tmp_path, name):
-    empty = write_source(tmp_path)
-    result = QUERIES[name](spark, empty)
-    if name in DEFINED:
-        assert_matches_definition(result, QUERIES[name], empty)
-    else:
-        assert result.dropna().isEmpty()
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, outcomes, empty, name):
+        if name in DEFINED:
+            assert_matches_definition(outcomes[name].result(), QUERIES[name], empty)
+        else:
+            assert outcomes[name].result().drop_null().num_rows == 0

@@ -14,7 +14,7 @@ from spokeflow.models import marts, queries, star
 from spokeflow.models.readings import reading_changes
 from spokeflow.models.variation import snapshot_variation
 from spokeflow.sources.catalog import DatabaseCatalog, read_table, read_tables
-from tests.frames import arrow_table, forecast_row, frame, plan_of, rows_of, session_settings, status_row
+from tests.frames import arrow_table, forecast_row, frame, plan_of, rows_of, status_row
 
 
 def test_a_staging_view_shows_rows_that_reach_the_raw_table_later(spark, small, tmp_path):
@@ -75,7 +75,7 @@ def test_the_mart_reads_three_status_columns_and_only_shuffles_the_forecasts(spa
 
 
 def test_readings_are_deduplicated_and_linked_in_one_shuffle_and_one_sort(spark, small, capsys):
-    with session_settings(spark, {settings.HOT_KEY_ROWS: "1000000"}):
+    with settings.overridden(spark, {settings.HOT_KEY_ROWS: "1000000"}):
         plan = plan_of(reading_changes(read_table(spark, small, "station_status")), capsys)
     assert (plan.count(") Exchange"), plan.count(") Sort")) == (1, 1)
 

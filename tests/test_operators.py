@@ -16,7 +16,7 @@ from spokeflow.operators.joins import join_intervals, lookup
 from spokeflow.operators.proximity import linked_groups, nearest_within
 from spokeflow.operators.rows import count_copies, expand_copies
 from spokeflow.operators.timeline import Timeline
-from tests.frames import frame, plan_of, rows_of, session_settings
+from tests.frames import frame, plan_of, rows_of
 
 EVENTS = "key int, at timestamp, value int"
 MANY_TASKS = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -114,7 +114,7 @@ def test_a_key_with_half_of_all_rows_is_spread_over_many_tasks(spark, hot_time):
     data = spark.range(400_000, numPartitions=8).selectExpr(
         "if(id % 2 = 0, 0, id % 999) AS key", f"timestamp_seconds(if(id % 2 = 0, {hot_time}, id)) AS at", "1 AS value"
     )
-    with session_settings(spark, MANY_TASKS | {settings.BROADCAST_THRESHOLD: "-1"}):
+    with settings.overridden(spark, MANY_TASKS | {settings.BROADCAST_THRESHOLD: "-1"}):
         linked = Timeline.measure(data, "key", "at").with_previous(data, ["at"], ties=["value"])
         assert largest_share(linked.where("previous is not null")) < 0.2
         assert largest_share(lookup(data, spark.range(999).toDF("key"), "key", "inner")) < 0.25
@@ -123,7 +123,7 @@ def test_a_key_with_half_of_all_rows_is_spread_over_many_tasks(spark, hot_time):
 def test_a_lookup_is_only_broadcast_if_its_measured_size_allows(spark, capsys):
     rows = spark.range(10).toDF("key")
     narrow, wide = (rows.withColumn("text", F.repeat(F.col("key").cast("string"), n)) for n in (1, 1_000))
-    with session_settings(spark, {settings.BROADCAST_THRESHOLD: "2k"}):
+    with settings.overridden(spark, {settings.BROADCAST_THRESHOLD: "2k"}):
         assert "BroadcastHashJoin" in plan_of(lookup(rows, narrow, "key"), capsys)
         assert "Broadcast" not in plan_of(lookup(rows, wide, "key"), capsys)
 

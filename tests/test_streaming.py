@@ -1,11 +1,13 @@
 """Streams lose and repeat nothing, wherever they are stopped and however their rows are batched."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spokeflow import settings
 from spokeflow.functions.clock import utc
 from spokeflow.history.jobs import REJECTED_STATIONS
 from spokeflow.ingestion.ledger import REJECTED_DOCUMENTS
@@ -95,6 +97,15 @@ def test_an_open_hour_is_updated_in_place_and_late_rows_are_counted(deliver):
     assert tables.notes[LATE_ROWS] == 1
 
 
+def test_many_shuffle_partitions_give_neither_as_many_state_files_nor_scattered_days(spark, awkward, warehouse):
+    with settings.overridden(spark, {settings.SHUFFLE_PARTITIONS: "200"}):
+        result = STREAMS["stream_hourly_availability"](spark, awkward, warehouse.path, deliveries=1)
+        assert settings.shuffle_partitions(spark) == 200
+    store = live_tables.HOURLY_AVAILABILITY.store_in(warehouse)
+    assert len(list(Path(store.path).rglob("*.delta"))) == spark.sparkContext.defaultParallelism
+    assert len(result.inputFiles()) == len(store.snapshot().days(live_models.HOURLY_AVAILABILITY))
+
+
 def test_a_delayed_reading_takes_its_place_before_a_newer_one(deliver):
     first, newer = status_row(1, "2026-10-01", 1), status_row(1, "2026-11-01T10:00", 9)
     deliver(live_tables.STATION_VARIATION, "station_status", first, newer)
