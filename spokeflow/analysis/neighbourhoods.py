@@ -37,7 +37,7 @@ def walkable_groups(stations: DataFrame, walk_m: float = 400) -> DataFrame:
     """Each station with the group of all stations that a chain of short walks leads to."""
     members = linked_groups(station_positions(stations), "station_id", walk_m)
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("station_id", "group_id", "group_size")
+    return lookup(members, sizes, "group_id", "inner").select("station_id", "group_id", "group_size")
 
 
 def availability_by_group(status: DataFrame, stations: DataFrame, walk_m: float = 400) -> DataFrame:

@@ -4,8 +4,8 @@ import logging
 from dataclasses import replace
 from datetime import date
 
+from spokeflow.maintenance.steps import days_in_steps
 from spokeflow.maintenance.verification import VerificationError, rows_per_day
-from spokeflow.session import run_together
 from spokeflow.sinks.store import Store
 from spokeflow.sinks.table import Table
 from spokeflow.warehouse import BY_STATION
@@ -19,17 +19,15 @@ def compact(store: Store, table: Table, cluster_by: tuple[str, ...] = BY_STATION
     The latest day still takes appends and is left alone. The new files only take the place of the old
     ones if every day has as many rows as before.
     """
-    with store.change() as change:
-        days = [day for day in change.days(table)[:-1] if not change.is_compact(table, day)]
-        if not days:
-            return days
-        scattered = change.read(table, days)
-        expected, _ = run_together(
-            store.spark,
-            lambda: rows_per_day(scattered, table),
-            lambda: change.replace_days(replace(table, cluster_by=cluster_by), scattered, days),
-        )
-        if rows_per_day(change.read(table, days), table) != expected:
-            raise VerificationError(f"compacting {table.name} changed the number of rows")
+    snapshot = store.snapshot()
+    days = [day for day in snapshot.days(table)[:-1] if not snapshot.is_compact(table, day)]
+    if not days:
+        return days
+    expected = rows_per_day(snapshot.read(table, days), table)
+    for step in days_in_steps(store.spark, expected):
+        with store.change() as change:
+            change.replace_days(replace(table, cluster_by=cluster_by), change.read(table, step), step)
+            if rows_per_day(change.read(table, step), table) != {day: expected[day] for day in step}:
+                raise VerificationError(f"the rows of {table.name} changed in number while it was compacted")
     logger.info("%d days of %s compacted", len(days), table.name)
     return days

@@ -8,6 +8,7 @@ A node's neighbours are only ever aggregated to their minimum and never gathered
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.operators.joins import lookup
 from spokeflow.sinks.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Re-attach each node's larger neighbours to its smallest one."""
     lowest = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(lowest, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    return lookup(edges, lowest, "parent").select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

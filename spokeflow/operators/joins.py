@@ -1,8 +1,8 @@
 """Joins of a large table with a smaller one whose size is measured, never assumed.
 
 Spark's estimates do not survive aggregates and generators, so the smaller side is measured first. It is
-broadcast if it fits the session's threshold. Beyond that, the join is shuffled on the key and a salt, so
-that a hot key does not land in one task.
+broadcast if it fits the session's threshold. Beyond that, the join is shuffled, and the hot keys of the
+large side are salted so that none lands in one task.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from spokeflow import settings
 from spokeflow.functions.aggregates import total
+from spokeflow.operators.hot_keys import HotKeys
 from spokeflow.sinks.scratch import materialize
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
@@ -23,11 +24,13 @@ _WORD_BYTES = 8
 # Up to this many intervals per key, testing each of them against a row is cheaper than slicing time.
 _FEW_INTERVALS = 64
 _INTERVALS_PER_SLICE = 4
+# Salts are hashed to tasks, so it takes several for each to come out even.
+_SALTS_PER_TASK = 4
 
 
-def lookup(rows: DataFrame, side: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, side: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join with a side that is much smaller, such as one row per station or per hour."""
-    return _join(rows, side, _measure(side), [key], how)
+    return _join(rows, side, _measure(side), [key] if isinstance(key, str) else key, how)
 
 
 def fits_broadcast(side: DataFrame) -> bool:
@@ -92,16 +95,19 @@ def _slice_of(column: str) -> Column:
 def _join(
     rows: DataFrame, side: DataFrame, side_bytes: int, key: Sequence[str], how: str, *conditions: Column
 ) -> DataFrame:
-    spark = rows.sparkSession
     other = {name: f"_other_{name}" for name in key}
     side = side.withColumnsRenamed(other)
     condition = reduce(and_, [*(F.col(name) == F.col(other[name]) for name in key), *conditions])
-    if side_bytes <= settings.broadcast_bytes(spark):
+    if side_bytes <= settings.broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(side), condition, how).drop(*other.values())
+
+    hot_keys = HotKeys.measure(rows, *key)
+    salts = max(hot_keys.tasks * _SALTS_PER_TASK, 1)
     # Hashing the input partition too spreads copies of a row, and gives the same salt when a task is repeated.
-    salts = settings.join_salts(spark)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts)))
-    replicated = side.withColumn("_other_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(hot_keys.include(*key), salt).otherwise(0))
+    is_hot = hot_keys.include(*(F.col(other[name]).try_cast(rows.schema[name].dataType) for name in key))
+    replicated = side.withColumn("_other_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     joined = salted.join(replicated.hint("merge"), condition & (F.col("_salt") == F.col("_other_salt")), how)
     return joined.drop(*other.values(), "_salt", "_other_salt")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spokeflow import settings
 from spokeflow.functions.geo import earth_centred_m, great_circle_m
 from spokeflow.operators.components import connected_components
+from spokeflow.operators.joins import lookup
 from spokeflow.operators.rows import keep_first, union_all
 from spokeflow.sinks.scratch import materialize
 
@@ -65,7 +66,7 @@ def linked_groups(points: DataFrame, id_column: str, radius_m: float) -> DataFra
     side = 2 * (radius_m + _SLACK_M)
     placed = _in_cells(_with_coordinates(points), side / 4)
     patches = placed.groupBy(*_CELL).agg(F.min(id_column).alias("patch"), *_box())
-    members = materialize(placed.join(patches.select(*_CELL, "patch"), list(_CELL)).select(*points.columns, "patch"))
+    members = materialize(lookup(placed, patches.select(*_CELL, "patch"), _CELL).select(*points.columns, "patch"))
 
     sites = members.select("patch", "lat", "lon").distinct()
     visits = _cells_within_reach(_with_coordinates(sites.withColumnRenamed("patch", "own_patch")), side)
@@ -79,7 +80,7 @@ def linked_groups(points: DataFrame, id_column: str, radius_m: float) -> DataFra
         sites=sites,
     )
     groups = connected_components(links.select("own_patch", "patch")).toDF("patch", "group_id")
-    labelled = members.join(groups, "patch", "left")
+    labelled = lookup(members, groups, "patch")
     return labelled.select(*points.columns, F.coalesce("group_id", "patch").alias("group_id"))
 
 

@@ -15,13 +15,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow import settings
+from spokeflow.operators.hot_keys import HotKeys
 from spokeflow.operators.rows import count_copies, expand_copies, keep_first
 
-# A key that is not among the 2,000 largest holds less than 0.05% of the rows, and takes the plain window.
-_MOST_HOT_KEYS = 2_000
 _MOST_SLICES = 10_000
-_FEWEST_ROWS_PER_TASK = 10_000
 
 _Step = Callable[[DataFrame], DataFrame]
 
@@ -31,10 +28,7 @@ class Timeline:
     """How rows are grouped (`key`) and ordered (`at`, never null), and where hot histories are cut.
 
     Attributes:
-        hot_hashes: The hot keys, by their hash, which treats every key type and the null key alike.
         cuts: The times, in microseconds, at which one slice of the hot keys ends and the next begins.
-        tasks: Over how many tasks the slices are spread. Left to itself, adaptive execution would merge
-            them again, because the rows of one key compress to very few bytes.
         flooded: A single instant holds more than a slice. No cut can divide it, so there rows are folded
             before the shuffle.
         winner_by: If set, of a key's rows at one instant only the first in this order takes part.
@@ -42,9 +36,8 @@ class Timeline:
 
     key: str
     at: str
-    hot_hashes: tuple[int, ...] = ()
+    hot_keys: HotKeys
     cuts: tuple[float, ...] = ()
-    tasks: int = 1
     flooded: bool = False
     winner_by: tuple[Column | str, ...] = ()
 
@@ -55,19 +48,15 @@ class Timeline:
         The plan holds for any frame with these columns, so measure the raw table and not a costly
         derivative of it.
         """
-        spark = rows.sparkSession
-        sizes = rows.groupBy(F.xxhash64(key).alias("key_hash")).agg(F.count("*").alias("size"))
-        hot = sizes.where(F.col("size") > settings.hot_key_rows(spark)).orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
-        if not hot:
-            return cls(key, at)
-        hashes, hot_rows = tuple(row.key_hash for row in hot), sum(row.size for row in hot)
-        slices = min(_MOST_SLICES, isqrt(hot_rows) // 4 + 4)
-        tasks = min(slices, settings.shuffle_partitions(spark), hot_rows // _FEWEST_ROWS_PER_TASK + 1)
+        hot_keys = HotKeys.measure(rows, key)
+        if not hot_keys.rows:
+            return cls(key, at, hot_keys)
+        slices = min(_MOST_SLICES, isqrt(hot_keys.rows) // 4 + 4)
         shares = F.expr(f"array({', '.join(f'{step / slices}D' for step in range(1, slices))})")
         quantiles = F.percentile_approx(F.unix_micros(at), shares, accuracy=4 * slices)
-        cuts = rows.where(F.xxhash64(key).isin(*hashes)).agg(quantiles).first()[0]
+        cuts = rows.where(hot_keys.include(key)).agg(quantiles).first()[0]
         distinct_cuts = tuple(sorted({float(cut) for cut in cuts}))
-        return cls(key, at, hashes, distinct_cuts, tasks, flooded=len(distinct_cuts) < len(cuts))
+        return cls(key, at, hot_keys, distinct_cuts, flooded=len(distinct_cuts) < len(cuts))
 
     def keeping_first_by(self, *order: Column | str) -> Self:
         """This timeline, but reducing each instant of a key to one row, within the window's own shuffle."""
@@ -153,19 +142,28 @@ class Timeline:
 
         With `fold_copies`, `sliced` receives each distinct row once, with its number of `copies`.
         """
-        if not self.hot_hashes:
+        if not self.hot_keys.rows:
             return plain(self._winners(rows, [self.key]))
-        is_hot = F.xxhash64(self.key).isin(*self.hot_hashes)
+        is_hot = self.hot_keys.include(self.key)
         hot = rows.where(is_hot)
         if self.flooded and self.winner_by:
             hot = keep_first(hot, [self.key, self.at], self.winner_by)
         if fold_copies:
             hot = count_copies(hot)
-        slicer = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol="_micros", outputCol="_slice")
-        in_slices = slicer.transform(hot.withColumn("_micros", F.unix_micros(self.at))).drop("_micros")
-        from_hot = sliced(self._winners(in_slices.repartition(self.tasks, *self._slice_key), self._slice_key))
+        from_hot = sliced(self._winners(self._spread_over_slices(hot), self._slice_key))
         return plain(self._winners(rows.where(~is_hot), [self.key])).unionByName(from_hot.drop("_slice"))
 
+    def _spread_over_slices(self, rows: DataFrame) -> DataFrame:
+        """Number the slices and spread them over a fixed number of tasks.
+
+        Adaptive execution would merge them again, because the rows of one key compress to very few bytes.
+        The number is made an integer since a window would shuffle a floating-point key once more.
+        """
+        slicer = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol="_micros", outputCol="_slice")
+        bucketed = slicer.transform(rows.withColumn("_micros", F.unix_micros(self.at))).drop("_micros")
+        numbered = bucketed.withColumn("_slice", F.col("_slice").cast("int"))
+        return numbered.repartition(self.hot_keys.tasks, *self._slice_key)
+
     def _winners(self, rows: DataFrame, group: list[str]) -> DataFrame:
         if not self.winner_by:
             return rows

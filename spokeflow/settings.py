@@ -11,9 +11,8 @@ LANDING = "spark.spokeflow.landing"
 
 # The others choose plans and never change a result.
 HOT_KEY_ROWS = "spark.spokeflow.hotKeyRows"
-JOIN_SALTS = "spark.spokeflow.joinSalts"
 CROWDED_CELL_POINTS = "spark.spokeflow.crowdedCellPoints"
-DELIVERY_ROWS = "spark.spokeflow.deliveryRows"
+STEP_ROWS = "spark.spokeflow.stepRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -21,23 +20,18 @@ _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """A key with more rows than this has its timeline split over several tasks."""
+    """A key with more rows than this is split over several tasks in windows and shuffled joins."""
     return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
-def join_salts(spark: SparkSession) -> int:
-    """Into how many parts a lookup that is too large to broadcast splits each key."""
-    return int(spark.conf.get(JOIN_SALTS, "32"))
-
-
 def crowded_cell_points(spark: SparkSession) -> int:
     """A map cell with more points than this is subdivided before any distance is measured in it."""
     return int(spark.conf.get(CROWDED_CELL_POINTS, "128"))
 
 
-def delivery_rows(spark: SparkSession) -> int:
-    """About how many rows of an archive a replay hands to a streaming job at a time."""
-    return int(spark.conf.get(DELIVERY_ROWS, "500000000"))
+def step_rows(spark: SparkSession) -> int:
+    """About how many rows a replay, backfill or compaction handles before it publishes its progress."""
+    return int(spark.conf.get(STEP_ROWS, "500000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -58,7 +58,7 @@ def _plan(archived: dict[str, DataFrame], fewest_deliveries: int) -> dict[str, A
     arrivals = union_all(rows.select(F.unix_micros(_ARRIVAL[kind]).alias("at")) for kind, rows in archived.items())
     first, last, count = arrivals.agg(F.zeroifnull(F.min("at")), F.zeroifnull(F.max("at")), F.count("*")).first()
     spark = arrivals.sparkSession
-    periods = max(fewest_deliveries, ceil(count / settings.delivery_rows(spark)))
+    periods = max(fewest_deliveries, ceil(count / settings.step_rows(spark)))
     useful = max(spark.sparkContext.defaultParallelism, count // periods // _ROWS_PER_STATE_PARTITION)
     return {
         "bounds": [first + (last + 1 - first) * number // periods for number in range(periods + 1)],

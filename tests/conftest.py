@@ -17,7 +17,6 @@ from tests.awkward_tables import write_awkward_tables
 LARGE_SCALE_PLANS = {
     settings.BROADCAST_THRESHOLD: "-1",
     settings.HOT_KEY_ROWS: "20",
-    settings.JOIN_SALTS: "3",
     settings.CROWDED_CELL_POINTS: "16",
 }
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -70,13 +71,16 @@ def plan_of(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
 
 
 @contextmanager
-def stopping_after_writing(table: Table, times: int = 1_000) -> Iterator[None]:
-    """Let writes to a table put their files in place and then stop the job, as a crash would."""
-    write, stops = Table.write, iter(range(times))
+def stopping_after_writing(table: Table, after: int = 0) -> Iterator[None]:
+    """Stop the job, as a crash would, when a write to the table has put its files in place.
+
+    The first `after` writes go through.
+    """
+    write, numbers = Table.write, count()
 
     def write_and_stop(self: Table, rows: DataFrame, path: str) -> StructType:
         schema = write(self, rows, path)
-        if self.name == table.name and next(stops, None) is not None:
+        if self.name == table.name and next(numbers) >= after:
             raise Stopped(table.name)
         return schema
 

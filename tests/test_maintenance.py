@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 
+from spokeflow import settings
 from spokeflow.ingestion.children import BIKE_TYPES, bike_types
 from spokeflow.maintenance import compaction, duplicates, queries
 from spokeflow.maintenance.replication import backfill
@@ -72,6 +73,17 @@ def test_compaction_leaves_fewer_files_with_the_same_rows_and_spares_the_latest_
     assert compaction.compact(store, STATION_STATUS) == DAYS[:1]
 
 
+def test_a_stopped_compaction_or_backfill_keeps_its_finished_steps(warehouse):
+    store, target = warehouse.stations, warehouse.store("target")
+    source = append(store, ROWS).read(STATION_STATUS).drop("ingested_day")
+    for job in (lambda: compaction.compact(store, STATION_STATUS), lambda: backfill(target, STATION_STATUS, source)):
+        with settings.overridden(warehouse.spark, {settings.STEP_ROWS: "3"}):
+            with pytest.raises(Stopped), stopping_after_writing(STATION_STATUS, after=1):
+                job()
+            assert min(job()) == DAYS[1]
+    assert bag(store.read(STATION_STATUS)) == bag(target.read(STATION_STATUS))
+
+
 def test_a_compaction_that_loses_rows_is_not_published(warehouse):
     before = append(warehouse.stations, ROWS)
     miscounting = mock.patch.object(compaction, "rows_per_day", side_effect=[{DAYS[0]: 2}, {DAYS[0]: 1}])

@@ -120,6 +120,19 @@ def test_a_key_with_half_of_all_rows_is_spread_over_many_tasks(spark, hot_time):
         assert largest_share(lookup(data, spark.range(999).toDF("key"), "key", "inner")) < 0.25
 
 
+def test_adaptive_execution_does_not_merge_the_slices_of_a_hot_key(spark):
+    data = spark.range(100_000).selectExpr("hash(id < 0) AS key", "timestamp_seconds(id) AS at")
+    linked = Timeline.measure(data, "key", "at").with_previous(data, ["at"])
+    assert largest_share(linked.where("previous is not null")) < 0.5
+
+
+def test_a_lookup_keeps_every_row_and_every_match(spark, either_plan, rows):
+    side = [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (2**40, "e")]
+    result = lookup(frame(spark, EVENTS, rows), frame(spark, "key bigint, name string", side), "key")
+    names = {1: "ab", 2: "c"}
+    assert Counter(rows_of(result)) == Counter((*row, name) for row in rows for name in names.get(row[0], [None]))
+
+
 def test_a_lookup_is_only_broadcast_if_its_measured_size_allows(spark, capsys):
     rows = spark.range(10).toDF("key")
     narrow, wide = (rows.withColumn("text", F.repeat(F.col("key").cast("string"), n)) for n in (1, 1_000))
