@@ -123,8 +123,9 @@ def compact(warehouse: Warehouse) -> None:
 
 
 def expire(warehouse: Warehouse, run_day: date | None = None, retention_days: int = RETENTION_DAYS) -> None:
-    """Take the days that are past the retention period out of the raw status."""
-    print(f"{len(expire_status(warehouse.stations, run_day, retention_days))} days expired")
+    """Take the days that are past the retention period out of the raw status, as of today by default."""
+    expired = expire_status(warehouse.stations, run_day or datetime.now(UTC).date(), retention_days)
+    print(f"{len(expired)} days expired")
 
 
 def unused(warehouse: Warehouse) -> None:

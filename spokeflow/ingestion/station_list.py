@@ -32,8 +32,13 @@ def refresh_list(store: Store, documents: DataFrame) -> None:
 
 
 def update_list(change: Change, inspected: DataFrame) -> None:
-    """Replace the stations of each source for which these documents include a newer list."""
+    """Replace the stations of each source for which these documents include a newer list.
+
+    An adopted list does not say whose stations are whose. It gives way as a whole to the first lists loaded.
+    """
     offered = _candidates(inspected)
+    if change.has(STATION_INFORMATION) and offered.isEmpty():
+        return
     latest = _latest_per_source(change.read_like(LIST_DOCUMENTS, offered).unionByName(offered))
     winners = inspected.join(latest, "doc_id", "left_semi")
     stations = information_rows(winners)

@@ -15,7 +15,7 @@ from spokeflow.maintenance import duplicates
 from spokeflow.maintenance.compaction import compact
 from spokeflow.maintenance.replication import backfill
 from spokeflow.maintenance.retention import RETENTION_DAYS, expire_status
-from spokeflow.maintenance.variation_table import VARIATION, refresh_variation
+from spokeflow.maintenance.variation_table import LATEST_CHANGES, VARIATION, refresh_variation
 from spokeflow.maintenance.weather_backfill import fill_missing_weather
 from spokeflow.models.marts import WEATHER_USAGE_MART, weather_usage
 from spokeflow.operators.rows import report_rows
@@ -115,7 +115,8 @@ def incremental_variation_refresh(
         if not change.has(VARIATION):
             refresh_variation(change, status.where(~is_new))
     with store.change() as change:
-        return refresh_variation(change, status.where(is_new))
+        change.replace(LATEST_CHANGES, refresh_variation(change, status.where(is_new)))
+    return change.read(LATEST_CHANGES)
 
 
 def backfill_missing_weather(

@@ -22,6 +22,7 @@ from spokeflow.sinks.table import Table
 
 VARIATION = Table("reading_variation", day_of="ingested_at")
 LATEST_READINGS = Table("latest_readings")
+LATEST_CHANGES = Table("latest_changes")
 
 _KEY = ["station_id", "ingested_at"]
 _VALUES = ["loaded_at", "num_bikes_available", "bikes_snapshot_precedent", "variation"]
@@ -32,7 +33,8 @@ _PRECEDENCE = ["loaded_at", "num_bikes_available"]
 def refresh_variation(change: Change, status: DataFrame) -> DataFrame:
     """Work new status rows into the table, rewriting only the days that change.
 
-    Returns the inserted readings, and the stored ones whose variation had to be corrected.
+    Returns the inserted readings, and the stored ones whose variation had to be corrected. They can be
+    read until the change ends.
     """
     offered = counted(status).select(*_KEY, *_PRECEDENCE)
     if not change.has(VARIATION):

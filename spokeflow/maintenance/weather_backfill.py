@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import on_days
 from spokeflow.models.marts import WEATHER_USAGE_MART, weather_usage
-from spokeflow.sinks.scratch import materialize
 from spokeflow.sinks.store import Store
+from spokeflow.sinks.table import Table
+
+LATEST_RETRIES = Table("latest_weather_retries")
 
 
 def fill_missing_weather(store: Store, weather: DataFrame) -> DataFrame:
@@ -16,7 +18,8 @@ def fill_missing_weather(store: Store, weather: DataFrame) -> DataFrame:
     """
     has_forecast = F.col("forecast_at").isNotNull()
     with store.change() as change:
-        retried = materialize(weather_usage(change.read(WEATHER_USAGE_MART).where(~has_forecast), weather))
+        change.replace(LATEST_RETRIES, weather_usage(change.read(WEATHER_USAGE_MART).where(~has_forecast), weather))
+        retried = change.read(LATEST_RETRIES)
         if days := WEATHER_USAGE_MART.days_in(retried.where(has_forecast)):
             complete = change.read_like(WEATHER_USAGE_MART, retried, days).where(has_forecast)
             rows = complete.unionByName(retried.where(on_days("ingested_at", days)))

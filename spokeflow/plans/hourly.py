@@ -17,7 +17,6 @@ from spokeflow.plans.lease import exclusive_run
 from spokeflow.plans.refresh import refresh_models, refreshed_models
 from spokeflow.quality.data_tests import Models, SuiteResult, run_tests
 from spokeflow.session import run_together
-from spokeflow.sinks.scratch import temporary_scratch
 from spokeflow.sources.landing import LandingZone
 from spokeflow.warehouse import Warehouse
 
@@ -28,11 +27,11 @@ _Result = TypeVar("_Result")
 
 @dataclass(frozen=True)
 class RunPolicy:
-    """How often and when a failed step is tried again, and after how long a run counts as dead."""
+    """How often and when a failed step is tried again, and how long a silent run keeps its claim."""
 
     retries: int = 2
     retry_delay: timedelta = timedelta(minutes=5)
-    abandoned_after: timedelta = timedelta(hours=6)
+    claim_term: timedelta = timedelta(minutes=10)
 
 
 DEFAULT_POLICY = RunPolicy()
@@ -67,7 +66,7 @@ def run_hourly(
             return refreshed_models(warehouse, refresh_models(warehouse, hours))
         return build_all(warehouse.models, model_graph(warehouse, hours)).built
 
-    with exclusive_run(warehouse.runs, policy.abandoned_after) as record, temporary_scratch(warehouse.spark):
+    with exclusive_run(warehouse.runs, policy.claim_term) as record:
         record |= {"run_time": run_time.isoformat(), "outcome": "failed", "steps": {}}
         step = partial(_run_step, policy, record["steps"])
         run_together(

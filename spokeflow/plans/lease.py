@@ -1,42 +1,70 @@
 """Making sure that only one run at a time works on a destination."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from threading import Event, Thread
 from typing import Any
 from uuid import uuid4
 
 from spokeflow.functions.clock import utc
 from spokeflow.sinks.store import ConcurrentChangeError, Store
 
+logger = logging.getLogger(__name__)
+
 ACTIVE_RUN = "active_run"
+HELD_UNTIL = "held_until"
 LAST_RUN = "last_run"
 
+_RENEWALS_PER_TERM = 3
+
 
 class RunInProgressError(RuntimeError):
     """Another run holds the destination."""
 
 
 @contextmanager
-def exclusive_run(store: Store, abandoned_after: timedelta) -> Iterator[dict[str, Any]]:
+def exclusive_run(store: Store, term: timedelta) -> Iterator[dict[str, Any]]:
     """Hold the destination for the block. Whatever is put in the yielded dict is kept as the run's record.
 
-    A run that is killed cannot let go, so one that started more than `abandoned_after` ago is taken over.
-    Should it be alive after all, the stores still refuse the second of two overlapping changes.
+    A run that is killed cannot let go, so its claim only lasts for `term` and is renewed while it lives.
+    Should a run outlive its claim, the stores still refuse the second of two overlapping changes.
     """
-    claim = {"id": uuid4().hex, "started_at": datetime.now(UTC).isoformat()}
-    try:
+    run_id, finished = uuid4().hex, Event()
+
+    def new_term() -> dict[str, str]:
+        return {ACTIVE_RUN: run_id, HELD_UNTIL: (datetime.now(UTC) + term).isoformat()}
+
+    def note_if_held(notes: dict[str, Any]) -> None:
         with store.change() as change:
-            holder = change.notes.get(ACTIVE_RUN)
-            if holder and datetime.now(UTC) - utc(holder["started_at"]) < abandoned_after:
-                raise RunInProgressError(f"a run has been active on {store.path} since {holder['started_at']}")
-            change.notes[ACTIVE_RUN] = claim
-    except ConcurrentChangeError as error:
-        raise RunInProgressError(f"another run has just claimed {store.path}") from error
-    record = dict(claim)
+            if change.notes[ACTIVE_RUN] == run_id:
+                change.notes |= notes
+
+    def keep_renewing() -> None:
+        while not finished.wait(term.total_seconds() / _RENEWALS_PER_TERM):
+            try:
+                note_if_held(new_term())
+            except Exception:
+                logger.exception("could not renew the claim on %s", store.path)
+
+    _claim(store, new_term())
+    record = {"id": run_id, "started_at": datetime.now(UTC).isoformat()}
+    renewer = Thread(target=keep_renewing, daemon=True)
+    renewer.start()
     try:
         yield record
     finally:
+        finished.set()
+        renewer.join()
+        note_if_held({ACTIVE_RUN: None, LAST_RUN: record})
+
+
+def _claim(store: Store, claim: dict[str, str]) -> None:
+    try:
         with store.change() as change:
-            if change.notes.get(ACTIVE_RUN) == claim:
-                change.notes |= {ACTIVE_RUN: None, LAST_RUN: record}
+            if change.notes.get(ACTIVE_RUN) and utc(change.notes[HELD_UNTIL]) > datetime.now(UTC):
+                raise RunInProgressError(f"another run holds {store.path} until at least {change.notes[HELD_UNTIL]}")
+            change.notes |= claim
+    except ConcurrentChangeError as error:
+        raise RunInProgressError(f"another run has just claimed {store.path}") from error

@@ -46,6 +46,7 @@ class SuiteResult:
         return not any(outcome.fails_run for outcome in self.outcomes)
 
     def report(self, spark: SparkSession) -> DataFrame:
+        """One row per test."""
         rows = [
             (test.model, test.column, test.kind, str(test.severity), outcome.failures, outcome.status)
             for test, outcome in zip(self.tests, self.outcomes, strict=True)
@@ -79,6 +80,7 @@ def relationships(model: str, column: str, parent: str, parent_column: str) -> D
 
 
 def primary_key(model: str, column: str) -> list[DataTest]:
+    """The two tests that make a column a key."""
     return [not_null(model, column), unique(model, column)]
 
 

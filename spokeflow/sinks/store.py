@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from spokeflow.operators.rows import no_rows
 from spokeflow.sinks.files import Folder
+from spokeflow.sinks.scratch import temporary_scratch
 from spokeflow.sinks.table import Table
 
 _LISTING_FILE = "listing.json"
@@ -162,11 +163,15 @@ class Store:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Publish everything done in the block when it ends, and nothing if it raises."""
+        """Publish everything done in the block when it ends, and nothing if it raises.
+
+        Intermediate results that were materialized in the block are removed at its end.
+        """
         number = self._latest_number()
         before = self._listing(number)
         change = Change(self.spark, self._folder, before)
-        yield change
+        with temporary_scratch(self.spark):
+            yield change
         after = change.listing()
         if after != before and not self._folder.create_once(_listing_folder(number + 1), _LISTING_FILE, after):
             raise ConcurrentChangeError(f"another job changed {self.path} in the meantime")
@@ -192,11 +197,12 @@ class Store:
 
         Jobs never delete what earlier runs wrote; this is the list for the storage's own clean-up.
         """
-        tables = json.loads(self._listing(self._latest_number()))["tables"]
-        unused = []
-        for table, entry in tables.items():
-            for write in (f"{table}/{name}" for name in self._folder.names_in(table)):
-                unused += sorted(set(_day_folders(self._folder, write) or [write]) - set(entry["folders"]))
+        snapshot, unused = self.snapshot(), []
+        for table in self._folder.names_in(""):
+            in_use = set(snapshot.folders(Table(table)))
+            writes = (name for name in self._folder.names_in(table) if name.startswith("write="))
+            for write in (f"{table}/{name}" for name in writes):
+                unused += sorted(set(_day_folders(self._folder, write) or [write]) - in_use)
         return [f"{self.path}/{name}" for name in unused]
 
     def _latest_number(self) -> int:

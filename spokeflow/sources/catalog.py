@@ -10,6 +10,8 @@ from spokeflow.sources.schemas import SCHEMAS
 
 
 class Catalog(Protocol):
+    """Anything that can hand out the source tables by name."""
+
     spark: SparkSession
 
     def read(self, name: str) -> DataFrame:

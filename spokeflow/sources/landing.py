@@ -43,13 +43,14 @@ class LandingZone:
         run_together(archive.spark, *(partial(zone.land, kind, archive.read(kind)) for kind in kinds))
         return zone
 
-    def land(self, kind: str, rows: DataFrame, delivery: str | None = None) -> None:
-        """Make rows appear in the zone all at once. A named `delivery` that is there already is left alone."""
-        zone, draft = Folder(self.spark, self.folder), f"_draft-{uuid4().hex}"
-        name = f"{kind}/{delivery or uuid4().hex}"
-        if not zone.exists(name):
-            rows.write.save(f"{self._path(kind)}/{draft}", _format(kind), **_WRITE_OPTIONS)
-            zone.rename(f"{kind}/{draft}", name)
+    def land(self, kind: str, rows: DataFrame, delivery: str | None = None) -> bool:
+        """Make rows appear in the zone all at once; false if a `delivery` of that name is there already."""
+        folder, draft = Folder(self.spark, self._path(kind)), f"_draft-{uuid4().hex}"
+        if delivery and folder.exists(delivery):
+            return False
+        rows.write.save(f"{folder.path}/{draft}", _format(kind), **_WRITE_OPTIONS)
+        folder.rename(draft, delivery or uuid4().hex)
+        return True
 
     def read(self, kind: str) -> DataFrame:
         """What has landed of a kind."""

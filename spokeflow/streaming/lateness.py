@@ -20,10 +20,12 @@ _WATERMARK_DELAY = f"{LATE_AFTER_HOURS + 1} hours"
 
 
 def is_late() -> Column:
+    """Whether a row was stored more than a day after its run."""
     return elapsed("ingested_at", "loaded_at") > LATE_AFTER_HOURS * HOUR
 
 
 def punctual(status: DataFrame) -> DataFrame:
+    """The rows that are not late."""
     return status.where(~is_late())
 
 

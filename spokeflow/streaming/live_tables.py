@@ -31,6 +31,7 @@ class LiveTable:
         return warehouse.store(f"live_{self.name}")
 
     def job(self, zone: LandingZone, catalog: Catalog) -> StreamJob:
+        """The job, reading its streams from the zone and its static tables from the catalog."""
         return self.define(*map(zone.stream, self.streams), *map(catalog.read, self.static))
 
 

@@ -1,7 +1,7 @@
 """Feeding archived tables through a streaming job, to build its table from the history so far."""
 
 from functools import partial
-from itertools import pairwise
+from itertools import compress, pairwise
 from math import ceil
 from typing import Any
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spokeflow import settings
 from spokeflow.operators.rows import union_all
 from spokeflow.session import run_together
+from spokeflow.sinks.files import Folder
 from spokeflow.sinks.store import Store
 from spokeflow.sources.catalog import Catalog
 from spokeflow.sources.landing import LandingZone
@@ -24,7 +25,8 @@ _ARRIVAL = {
     "weather": "ingested_at",
 }
 
-_PLAN = "replay"
+_PLAN = "replay_plan"
+_PERIODS_DONE = "replay_periods_done"
 _ROWS_PER_STATE_PARTITION = 1_000_000
 
 
@@ -32,22 +34,28 @@ def replay(archive: Catalog, store: Store, table: LiveTable, fewest_deliveries:
     """Deliver the archive in order of arrival, one period at a time, and let the job drain each.
 
     An archive's files need not be in that order, and taken as one batch they would all be in the job's
-    state at once. The periods are recorded first and each is landed once, so a replay that was stopped
+    state at once. The periods and the progress through them are recorded, so a replay that was stopped
     carries on where it was, and repeating a finished one changes nothing.
     """
     archived = {kind: archive.read(kind).drop(*table.ignores) for kind in table.streams}
     with store.change() as change:
         if _PLAN not in change.notes:
-            change.notes[_PLAN] = _plan(archived, fewest_deliveries)
-    plan, zone = change.notes[_PLAN], LandingZone(store.spark, f"{store.path}/_deliveries")
+            change.notes |= {_PLAN: _plan(archived, fewest_deliveries), _PERIODS_DONE: 0}
+    plan, done = change.notes[_PLAN], change.notes[_PERIODS_DONE]
+    zone = LandingZone(store.spark, f"{store.path}/_deliveries")
 
-    def deliver(kind: str, start: int, stop: int) -> None:
+    def deliver(kind: str, name: str, start: int, stop: int) -> bool:
         first, last = (F.timestamp_micros(F.lit(micros)) for micros in (start, stop - 1))
-        zone.land(kind, archived[kind].where(F.col(_ARRIVAL[kind]).between(first, last)), f"from_{start}_to_{stop}")
+        return zone.land(kind, archived[kind].where(F.col(_ARRIVAL[kind]).between(first, last)), name)
 
-    for period in pairwise(plan["bounds"]):
-        run_together(store.spark, *(partial(deliver, kind, *period) for kind in archived))
+    for number, period in enumerate(pairwise(plan["bounds"][done:]), start=done + 1):
+        name = f"period-{number}"
+        is_own = run_together(store.spark, *(partial(deliver, kind, name, *period) for kind in archived))
         table.job(zone, archive).drain(store, plan["state_partitions"])
+        with store.change() as change:
+            change.notes[_PERIODS_DONE] = number
+        for kind in compress(archived, is_own):
+            Folder(store.spark, zone.folder).remove(f"{kind}/{name}")
 
 
 def _plan(archived: dict[str, DataFrame], fewest_deliveries: int) -> dict[str, Any]:

@@ -73,6 +73,7 @@ class Warehouse:
         return [folder for name in names for folder in self.store(name).unused_folders()]
 
     def read(self, name: str) -> DataFrame:
+        """A raw table, or the station history, as it is now."""
         store, table = self._source(name)
         return store.read(table)
 

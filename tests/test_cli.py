@@ -80,7 +80,7 @@ def test_a_query_takes_parameters_and_only_stores_where_it_is_told_to(spark, run
 def test_other_outcomes_have_their_own_exit_status(run, warehouse):
     run("test", status=1)
     run("stream nothing", status=2)
-    with exclusive_run(warehouse.runs, DEFAULT_POLICY.abandoned_after):
+    with exclusive_run(warehouse.runs, DEFAULT_POLICY.claim_term):
         run("run", status=4)
 
 

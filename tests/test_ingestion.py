@@ -109,6 +109,12 @@ def test_an_attempt_loads_when_its_late_document_arrives_but_does_not_undo_a_new
     assert stored.read(FAILED_ATTEMPTS).isEmpty()
 
 
+def test_an_adopted_list_stays_until_a_source_delivers_one(spark, warehouse):
+    warehouse.stations.replace(STATION_INFORMATION, frame(spark, "station_information", [{"station_id": 9}]))
+    assert ingest(warehouse, attempt(1, {1: 0, 2: 0})[1:])["known_stations"] == 1
+    assert ingest(warehouse, attempt(1, {1: 0, 2: 0}))["known_stations"] == 2
+
+
 def test_a_failed_refresh_leaves_the_list_and_its_child_table_as_they_were(spark, warehouse):
     first, second = (frame(spark, "station_docs", attempt(n, {n: 0}, hour=n)[1:]) for n in (1, 2))
     refresh_list(warehouse.stations, first)

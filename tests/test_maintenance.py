@@ -36,7 +36,8 @@ def rewritten_days(before, store, table):
 
 def refresh(store, rows):
     with store.change() as change:
-        return refresh_variation(change, frame(store.spark, "station_status", rows))
+        changes = refresh_variation(change, frame(store.spark, "station_status", rows))
+        return rows_of(changes, "action", "variation", "old_variation")
 
 
 def test_repair_keeps_the_first_arrival_and_quarantines_the_rest(warehouse):
@@ -113,11 +114,10 @@ def test_a_late_reading_corrects_the_one_after_it_and_no_other_day(warehouse):
     store, late = warehouse.models, [status_row(1, "2026-11-01T09:00", 10)]
     refresh(store, ROWS)
     before = store.snapshot()
-    changes = rows_of(refresh(store, late), "action", "variation", "old_variation")
-    assert changes == [("insert", 9, None), ("update", -8, 1)]
+    assert refresh(store, late) == [("insert", 9, None), ("update", -8, 1)]
     assert rewritten_days(before, store, VARIATION) == DAYS[:2]
     corrected = store.snapshot()
-    assert refresh(store, late).isEmpty()
+    assert refresh(store, late) == []
     assert rewritten_days(corrected, store, VARIATION) == []
 
 

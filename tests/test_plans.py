@@ -1,5 +1,6 @@
 """The model build and the hourly run, when things go wrong."""
 
+import time
 from datetime import timedelta
 from unittest import mock
 
@@ -9,7 +10,7 @@ from spokeflow.functions.clock import utc
 from spokeflow.plans import hourly
 from spokeflow.plans.build import BuildError, Model, build_all, model_graph
 from spokeflow.plans.hourly import RunPolicy, run_hourly
-from spokeflow.plans.lease import ACTIVE_RUN, LAST_RUN, RunInProgressError, exclusive_run
+from spokeflow.plans.lease import ACTIVE_RUN, HELD_UNTIL, LAST_RUN, RunInProgressError, exclusive_run
 from spokeflow.plans.queries import hourly_run
 from spokeflow.sinks.table import Table
 from spokeflow.sources.landing import LandingZone
@@ -73,14 +74,19 @@ def test_a_step_that_keeps_failing_ends_the_run_but_not_the_other_ingestion(ware
     }
 
 
-def test_only_one_run_is_active_until_it_counts_as_abandoned(warehouse, tmp_path, steps):
-    with exclusive_run(warehouse.runs, timedelta(hours=1)):
+def test_a_living_run_keeps_others_out_beyond_its_first_term(warehouse, tmp_path, steps):
+    with exclusive_run(warehouse.runs, term=timedelta(seconds=3)):
+        time.sleep(3.5)
         with pytest.raises(RunInProgressError):
             run(warehouse, tmp_path)
-        assert not steps.method_calls
-        with exclusive_run(warehouse.runs, abandoned_after=timedelta(0)) as successor:
-            successor["outcome"] = "took over"
-    assert warehouse.runs.snapshot().notes[LAST_RUN]["outcome"] == "took over"
+    assert not steps.method_calls
+
+
+def test_the_claim_of_a_killed_run_lapses(warehouse, tmp_path, steps):
+    with warehouse.runs.change() as change:
+        change.notes |= {ACTIVE_RUN: "killed", HELD_UNTIL: "2020-01-01T00:00"}
+    run(warehouse, tmp_path)
+    assert warehouse.runs.snapshot().notes[LAST_RUN]["outcome"] == "passed"
 
 
 def test_a_run_that_is_stopped_restarted_and_repeated_leaves_the_tables_of_one_run(spark, awkward, warehouse):
