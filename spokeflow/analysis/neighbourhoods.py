@@ -9,6 +9,7 @@ from spokeflow.models.readings import hourly_levels, readings
 from spokeflow.operators.joins import lookup
 from spokeflow.operators.proximity import linked_groups, nearest_within
 from spokeflow.operators.rows import keep_first
+from spokeflow.sinks.scratch import materialize
 
 
 def station_positions(stations: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def station_positions(stations: DataFrame) -> DataFrame:
 def nearest_stocked(status: DataFrame, stations: DataFrame, radius_m: float = 1_000) -> DataFrame:
     """For each reading of an empty station, the closest station that had bikes in the same run, if any."""
     positions = station_positions(stations)
-    placed = lookup(readings(status), positions, "station_id", "inner")
+    placed = lookup(materialize(readings(status)), positions, "station_id", "inner")
     empty = placed.where("num_bikes_available = 0").drop("num_bikes_available")
     stocked = placed.where("num_bikes_available > 0").withColumnRenamed("station_id", "target_id")
     found = nearest_within(empty, stocked, radius_m=radius_m, same=["ingested_at"], sites=positions)

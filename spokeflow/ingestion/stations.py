@@ -49,7 +49,8 @@ def ingest_stations(
         elif not (news := _attempts_with_news(change, discovery_docs, station_docs)).isEmpty():
             theirs = (documents.join(news, "attempt_id", "left_semi") for documents in (discovery_docs, station_docs))
             _load_attempts(change, *theirs, run_time)
-    report = as_report(station_totals(change.read(STATION_INFORMATION), change.read(STATION_STATUS)))
+    latest_day = change.read(STATION_STATUS, change.days(STATION_STATUS)[-1:])
+    report = as_report(station_totals(change.read(STATION_INFORMATION), change.read(STATION_STATUS), latest_day))
     logger.info("stations ingested: %s", report)
     return report
 

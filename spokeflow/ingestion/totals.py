@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from spokeflow.operators.rows import side_by_side
 
 
-def station_totals(stations: DataFrame, status: DataFrame) -> DataFrame:
-    """One row: the size of the list and of the history, and the bikes counted in the latest run."""
-    latest_rows = status.where(F.col("ingested_at") == status.agg(F.max("ingested_at")).scalar())
+def station_totals(stations: DataFrame, status: DataFrame, recent: DataFrame | None = None) -> DataFrame:
+    """One row: the size of the list and of the history, and the bikes counted in the latest run.
+
+    If `recent` is a part of the status that holds that run, the rest is only counted, from its footers.
+    """
+    recent = status if recent is None else recent
+    latest_run = recent.where(F.col("ingested_at") == recent.agg(F.max("ingested_at")).scalar())
     return side_by_side(
         stations.agg(F.count("*").alias("known_stations")),
-        status.agg(F.count("*").alias("status_rows"), F.max("ingested_at").alias("last_run")),
-        latest_rows.agg(F.sum("num_bikes_available").alias("bikes_last_run")),
+        status.agg(F.count("*").alias("status_rows")),
+        latest_run.agg(F.max("ingested_at").alias("last_run"), F.sum("num_bikes_available").alias("bikes_last_run")),
     )
 
 

@@ -53,8 +53,10 @@ NEXT_HOUR_CHANGE = LinearModel(
     features={
         "usual_change": "usual_change",
         "excess_over_usual": "previous - usual_previous",
-        "wet": "wet",
-        "usual_change_if_wet": "usual_change * wet",
+        "usual_change_if_wet": "if(rain > 0, usual_change, 0)",
+        "rain": "rain",
+        "more_rain": "more_rain",
+        "warming": "warming",
     },
     estimator=lambda: LinearRegression(solver="normal", regParam=1e-6),
 )
@@ -69,6 +71,7 @@ EMPTY_IN_THREE_HOURS = LinearModel(
         "usual_stock_now": "log1p(greatest(usual_previous, 0))",
         "usual_stock_then": "log1p(greatest(usual_previous + usual_change, 0))",
         "usually_empty": "usually_empty",
+        "more_rain": "more_rain",
     },
     estimator=lambda: LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4),
 )
@@ -76,16 +79,16 @@ EMPTY_IN_THREE_HOURS = LinearModel(
 
 def cases(status: DataFrame, weather: DataFrame, hours_ahead: int) -> DataFrame:
     """Each hourly level with the `previous` one `hours_ahead` before, and what else was known back then."""
-    by_hour = Window.partitionBy("station_id").orderBy(clock.hour_number("snapshot_hour"))
-    previous = F.first("level").over(by_hour.rangeBetween(-hours_ahead, -hours_ahead))
-    paired = hourly_levels(status).withColumn("previous", previous).where("previous is not null")
-    known = weather.where(F.col("ingested_at") < clock.shifted("time", (1 - hours_ahead) * clock.HOUR))
-    is_wet = F.max_by("precipitation", "ingested_at") > 0
-    rain = known.groupBy(F.col("time").alias("snapshot_hour")).agg(is_wet.cast("int").alias("wet"))
-    local = clock.local_clock("snapshot_hour")
-    return lookup(paired, rain, "snapshot_hour").withColumns(
-        {"wet": F.zeroifnull("wet"), "is_weekend": clock.is_weekend(local), "hour_of_day": clock.hour_of_day(local)}
+    by_hour = Window.partitionBy("station_id").orderBy("snapshot_hour")
+    then = clock.shifted("snapshot_hour", -hours_ahead * clock.HOUR)
+    candidates = (
+        F.when(F.lag("snapshot_hour", back).over(by_hour) == then, F.lag("level", back).over(by_hour))
+        for back in range(1, hours_ahead + 1)
     )
+    paired = hourly_levels(status).withColumn("previous", F.coalesce(*candidates)).where("previous is not null")
+    local = clock.local_clock("snapshot_hour")
+    calendar = {"is_weekend": clock.is_weekend(local), "hour_of_day": clock.hour_of_day(local)}
+    return lookup(paired, _outlook(weather, hours_ahead), "snapshot_hour").fillna(0.0).withColumns(calendar)
 
 
 def train(change: Change, model: LinearModel, training: DataFrame) -> None:
@@ -145,6 +148,22 @@ def backtest_empty_stations(store: Store, status: DataFrame, weather: DataFrame,
     return predictions
 
 
+def _outlook(weather: DataFrame, hours_ahead: int) -> DataFrame:
+    """Per hour, its `rain` and how the weather would change by then, as forecast when the prediction is made."""
+    known = weather.where(F.col("ingested_at") < clock.shifted("time", (1 - hours_ahead) * clock.HOUR))
+    newest = known.groupBy(F.col("time").alias("snapshot_hour")).agg(
+        F.max_by("precipitation", "ingested_at").alias("rain"),
+        F.max_by("temperature_2m", "ingested_at").alias("temperature"),
+    )
+    earlier = newest.select(
+        clock.shifted("snapshot_hour", hours_ahead * clock.HOUR).alias("snapshot_hour"),
+        F.struct("rain", "temperature").alias("earlier"),
+    )
+    return newest.join(earlier, "snapshot_hour", "left").selectExpr(
+        "snapshot_hour", "rain", "rain - earlier.rain AS more_rain", "temperature - earlier.temperature AS warming"
+    )
+
+
 def _train_and_score(
     change: Change, model: LinearModel, status: DataFrame, weather: DataFrame, split: datetime
 ) -> tuple[DataFrame, DataFrame]:

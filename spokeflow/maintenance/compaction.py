@@ -6,7 +6,7 @@ from datetime import date
 
 from spokeflow.maintenance.steps import days_in_steps
 from spokeflow.maintenance.verification import VerificationError, rows_per_day
-from spokeflow.sinks.store import Store
+from spokeflow.sinks.store import ConcurrentChangeError, Store
 from spokeflow.sinks.table import Table
 from spokeflow.warehouse import BY_STATION
 
@@ -23,11 +23,15 @@ def compact(store: Store, table: Table, cluster_by: tuple[str, ...] = BY_STATION
     days = [day for day in snapshot.days(table)[:-1] if not snapshot.is_compact(table, day)]
     if not days:
         return days
-    expected = rows_per_day(snapshot.read(table, days), table)
+    scattered = snapshot.read(table, days)
+    expected = rows_per_day(scattered, table)
     for step in days_in_steps(store.spark, expected):
         with store.change() as change:
-            change.replace_days(replace(table, cluster_by=cluster_by), change.read(table, step), step)
+            if change.folders(table, step) != snapshot.folders(table, step):
+                raise ConcurrentChangeError(f"days of {table.name} changed while they waited to be compacted")
+            rows = scattered.where(scattered[table.day_column].isin(step))
+            change.replace_days(replace(table, cluster_by=cluster_by), rows, step)
             if rows_per_day(change.read(table, step), table) != {day: expected[day] for day in step}:
-                raise VerificationError(f"the rows of {table.name} changed in number while it was compacted")
+                raise VerificationError(f"compacting {table.name} changed the number of rows")
     logger.info("%d days of %s compacted", len(days), table.name)
     return days

@@ -37,18 +37,23 @@ def nearest_within(
     """For each seeker, the closest target within the radius that agrees with it in the `same` columns.
 
     Seekers are distinct rows with `lat` and `lon`. Targets have `target_id` (the lowest wins a tie),
-    `lat` and `lon`. `sites` has the position of every possible target once; if they are nowhere crowded,
+    `lat` and `lon`. `sites` has the position of every possible target once; where they are not crowded,
     no subset of them is, and the search is one join. The result has the seeker's columns, `distance_m`,
     and the target's other columns. Seekers that find nothing are left out.
     """
     side = 2 * (radius_m + _SLACK_M)
     visits = _cells_within_reach(_with_coordinates(seekers), side)
+    placed = _in_cells(_with_coordinates(targets), side)
     sites_per_cell = _in_cells(_with_coordinates(sites), side).groupBy(*_CELL).count()
-    if sites_per_cell.where(F.col("count") > settings.crowded_cell_points(sites.sparkSession)).isEmpty():
-        pairs = _pair_up(visits, _in_cells(_with_coordinates(targets), side), same)
+    crowded = sites_per_cell.where(F.col("count") > settings.crowded_cell_points(sites.sparkSession))
+    if crowded.isEmpty():
+        pairs = _pair_up(visits, placed, same)
     else:
-        one_per_position = materialize(keep_first(targets, [*same, "lat", "lon"], ["target_id"]))
-        pairs = _pair_up_by_splitting(visits, _with_coordinates(one_per_position), seekers.columns, same, side)
+        crowd, others = (lookup(placed, crowded, _CELL, how) for how in ("left_semi", "left_anti"))
+        one_per_position = materialize(keep_first(crowd.drop(*_CELL), [*same, "lat", "lon"], ["target_id"]))
+        crowd_visits = lookup(visits, crowded, _CELL, "left_semi")
+        split = _pair_up_by_splitting(crowd_visits, one_per_position, seekers.columns, same, side)
+        pairs = _pair_up(visits, others, same).unionByName(split)
     chord = _length([F.col(axis) - F.col(f"target.{axis}") for axis in _AXES])
     distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("target.lat"), F.col("target.lon"))
     details = [f"target.{name}" for name in targets.columns if name not in ("lat", "lon", *same)]
@@ -70,7 +75,7 @@ def linked_groups(points: DataFrame, id_column: str, radius_m: float) -> DataFra
 
     sites = members.select("patch", "lat", "lon").distinct()
     visits = _cells_within_reach(_with_coordinates(sites.withColumnRenamed("patch", "own_patch")), side)
-    nearby = visits.join(patches.withColumns({name: F.shiftright(name, 2) for name in _CELL}), list(_CELL))
+    nearby = lookup(visits, patches.withColumns({name: F.shiftright(name, 2) for name in _CELL}), _CELL, "inner")
     seekers = nearby.where((F.col("own_patch") < F.col("patch")) & (_distance_to_box() <= side / 2))
     links = nearest_within(
         seekers.select("own_patch", "patch", "lat", "lon"),
@@ -87,7 +92,12 @@ def linked_groups(points: DataFrame, id_column: str, radius_m: float) -> DataFra
 def _pair_up(visits: DataFrame, placed: DataFrame, same: Sequence[str]) -> DataFrame:
     """Each visit with every target in the visited cell, as the struct `target`."""
     key = [*same, *_CELL]
-    return visits.join(placed.select(*key, F.struct(*placed.drop(*key).columns).alias("target")), key)
+    return _visit(visits, placed.select(*key, F.struct(*placed.drop(*key).columns).alias("target")), key)
+
+
+def _visit(visits: DataFrame, by_cell: DataFrame, key: list[str]) -> DataFrame:
+    """Never a broadcast join: the planner does not know that there are eight visits for every seeker."""
+    return visits.join(by_cell.hint("merge"), key)
 
 
 def _pair_up_by_splitting(
@@ -105,7 +115,7 @@ def _pair_up_by_splitting(
         placed = _in_cells(targets, side)
         is_crowded = (F.count("*") > few_points) & F.lit(side > _SLACK_M)
         cells = materialize(placed.groupBy(*key).agg(is_crowded.alias("crowded"), *_box()))
-        boxes = visits.join(cells, key).withColumn("promising", _distance_to_box() <= assured)
+        boxes = _visit(visits, cells, key).withColumn("promising", _distance_to_box() <= assured)
         promising = materialize(boxes.where("promising").select(*visits.columns, "crowded"))
         sparse = placed.join(cells.where("crowded"), key, "left_anti")
         pairs.append(_pair_up(promising.where("not crowded").drop("crowded"), sparse, same))

@@ -15,6 +15,7 @@ from spokeflow.maintenance.variation_table import VARIATION, refresh_variation
 from spokeflow.maintenance.verification import VerificationError
 from spokeflow.maintenance.weather_backfill import fill_missing_weather
 from spokeflow.models.marts import WEATHER_USAGE_MART, weather_usage
+from spokeflow.sinks.store import ConcurrentChangeError
 from spokeflow.sources.catalog import read_table
 from spokeflow.warehouse import STATION_STATUS
 from tests.frames import Stopped, bag, forecast_row, frame, rows_of, status_row, stopping_after_writing
@@ -93,6 +94,17 @@ def test_a_compaction_that_loses_rows_is_not_published(warehouse):
     assert rewritten_days(before, warehouse.stations, STATION_STATUS) == []
 
 
+def test_a_row_that_arrives_during_a_compaction_is_not_lost(warehouse):
+    def append_meanwhile(spark, rows_per_day):
+        append(warehouse.stations, ROWS[:1])
+        return [sorted(rows_per_day)]
+
+    append(warehouse.stations, ROWS)
+    with pytest.raises(ConcurrentChangeError), mock.patch.object(compaction, "days_in_steps", append_meanwhile):
+        compaction.compact(warehouse.stations, STATION_STATUS)
+    assert warehouse.read("station_status").count() == len(ROWS) + 1
+
+
 def test_a_backfill_adds_missing_copies_and_days_once_even_after_a_stop(spark, warehouse):
     target, source = warehouse.stations, frame(spark, "station_status", [*ROWS, ROWS[2], ROWS[2]])
     before = append(target, ROWS[:4])
