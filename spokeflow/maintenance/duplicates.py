@@ -13,7 +13,7 @@ from spokeflow.operators.joins import fits_broadcast
 from spokeflow.operators.rows import count_copies, keep_first, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Store
+from spokeflow.sinks.store import Change, Store
 from spokeflow.sinks.table import Table
 from spokeflow.sources.schemas import STATUS_VALUES
 from spokeflow.warehouse import STATION_STATUS
@@ -26,14 +26,14 @@ KEY = ["station_id", "ingested_at"]
 
 def repair_history(store: Store) -> list[date]:
     """Rewrite the stored days that have repeated keys or unidentified rows, and return those days."""
-    keys = count_copies(store.read(STATION_STATUS).select(*KEY))
-    days = STATION_STATUS.days_in(keys.where("copies > 1 or station_id is null"))
-    if days:
-        store_repaired(store, store.read(STATION_STATUS, days).drop(STATION_STATUS.day_column), days)
+    with store.change() as change:
+        keys = count_copies(change.read(STATION_STATUS).select(*KEY))
+        if days := STATION_STATUS.days_in(keys.where("copies > 1 or station_id is null")):
+            store_repaired(change, change.read(STATION_STATUS, days).drop(STATION_STATUS.day_column), days)
     return days
 
 
-def store_repaired(store: Store, status: DataFrame, days: Collection[date] = ()) -> None:
+def store_repaired(change: Change, status: DataFrame, days: Collection[date] = ()) -> None:
     """Store status, in place of the given days, with one row per station and run; quarantine the others.
 
     The row that arrived first is kept. Nothing is published unless the written rows prove unique.
@@ -55,17 +55,16 @@ def store_repaired(store: Store, status: DataFrame, days: Collection[date] = ())
     )
     removed = balance.groupBy(*status.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
 
-    with store.change() as change:
-        run_together(
-            store.spark,
-            lambda: change.replace_days(layout, cleaned, days),
-            lambda: change.append(REMOVED_ROWS, removed),
-        )
-        written = change.read_written(STATION_STATUS)
-        if not _repeated_keys(written).isEmpty():
-            raise VerificationError("the repaired history still has a station twice in a run")
-        if change.has(BIKE_TYPES):
-            change.replace_days(BIKE_TYPES, bike_types(written), days)
+    run_together(
+        change.spark,
+        lambda: change.replace_days(layout, cleaned, days),
+        lambda: change.append(REMOVED_ROWS, removed),
+    )
+    written = change.read_written(STATION_STATUS)
+    if not _repeated_keys(written).isEmpty():
+        raise VerificationError("the repaired history still has a station twice in a run")
+    if change.has(BIKE_TYPES):
+        change.replace_days(BIKE_TYPES, bike_types(written), days)
 
 
 def _repeated_keys(status: DataFrame) -> DataFrame:

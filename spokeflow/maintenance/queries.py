@@ -36,7 +36,8 @@ def repair_double_loads(spark: SparkSession, source: Source, destination: str |
     if store.snapshot().has(STATION_STATUS):
         duplicates.repair_history(store)
     else:
-        duplicates.store_repaired(store, read_table(spark, source, "station_status"))
+        with store.change() as change:
+            duplicates.store_repaired(change, read_table(spark, source, "station_status"))
     status = store.read(STATION_STATUS).select(*duplicates.KEY, *STATUS_VALUES, "loaded_at")
     no_removals = status.select(*duplicates.KEY, F.lit(0).alias("copies"))
     quarantined = store.snapshot().read_like(duplicates.REMOVED_ROWS, no_removals)

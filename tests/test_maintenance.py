@@ -54,6 +54,17 @@ def test_repair_keeps_the_first_arrival_and_quarantines_the_rest(warehouse):
     assert duplicates.repair_history(store) == []
 
 
+def test_a_row_that_arrives_during_a_repair_is_not_lost(warehouse):
+    def append_meanwhile(repeated):
+        append(warehouse.stations, [status_row(3, "2026-11-01T08:00", 1)])
+        return True
+
+    append(warehouse.stations, ROWS[:1] * 2)
+    with pytest.raises(ConcurrentChangeError), mock.patch.object(duplicates, "fits_broadcast", append_meanwhile):
+        duplicates.repair_history(warehouse.stations)
+    assert rows_of(warehouse.read("station_status"), "station_id") == [(1,), (1,), (3,)]
+
+
 def test_expiry_keeps_the_boundary_day_whole_and_removes_older_files(warehouse):
     store = warehouse.stations
     before = append(store, ROWS)
