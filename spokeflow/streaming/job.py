@@ -13,6 +13,10 @@ from spokeflow.sinks.store import Change, Store
 
 LAST_BATCH = "last_batch"
 
+# Spark's default keeps all state on the heap, so RocksDB is used unless the session names a provider.
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # A query copies the session's settings as it starts, so jobs take turns in lending it theirs.
 _starting = Lock()
 
@@ -48,6 +52,7 @@ class StreamJob:
 
         # Updates never wait for the watermark, so a batch without input would have nothing to deliver.
         own_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        own_settings[_STATE_PROVIDER] = store.spark.conf.get(_STATE_PROVIDER, _ROCKSDB)
         if self.stateful and state_partitions:
             own_settings[settings.SHUFFLE_PARTITIONS] = str(state_partitions)
         with _starting, settings.overridden(store.spark, own_settings):

@@ -97,12 +97,12 @@ def test_an_open_hour_is_updated_in_place_and_late_rows_are_counted(deliver):
     assert tables.notes[LATE_ROWS] == 1
 
 
-def test_many_shuffle_partitions_give_neither_as_many_state_files_nor_scattered_days(spark, awkward, warehouse):
+def test_many_shuffle_partitions_give_neither_as_many_state_stores_nor_scattered_days(spark, awkward, warehouse):
     with settings.overridden(spark, {settings.SHUFFLE_PARTITIONS: "200"}):
         result = STREAMS["stream_hourly_availability"](spark, awkward, warehouse.path, deliveries=1)
         assert settings.shuffle_partitions(spark) == 200
     store = live_tables.HOURLY_AVAILABILITY.store_in(warehouse)
-    assert len(list(Path(store.path).rglob("*.delta"))) == spark.sparkContext.defaultParallelism
+    assert len(list(Path(store.path).glob("_checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
     assert len(result.inputFiles()) == len(store.snapshot().days(live_models.HOURLY_AVAILABILITY))
 
 
