@@ -20,11 +20,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     oriented = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = materialize(oriented.where("node != parent").distinct())
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    while not is_forest_of_stars(edges):
+        edges = materialize(star_round(edges))
     return edges
 
 
+def star_round(edges: DataFrame) -> DataFrame:
+    """One pass over edges from a `node` to a lower `parent`. It keeps the components and shortens their chains."""
+    return _small_star(_large_star(edges))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Re-attach each node's larger neighbours to its smallest one."""
     lowest = _lowest_parents(edges).withColumnRenamed("node", "parent")
@@ -42,7 +47,7 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
+def is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has exactly one, and no child."""
     roles = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "id"))
     unsettled = roles.groupBy("id").agg(((F.max("is_child") == 1) & (F.count("*") > 1)).alias("unsettled"))
