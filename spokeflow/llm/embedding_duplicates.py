@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow import settings
+from spokeflow.llm.components import duplicate_components
 from spokeflow.llm.grid_order import Grid, IntervalJoin, link_distance, unit_vectors
 from spokeflow.llm.groups import SALTS, join_summaries, salts_of
 from spokeflow.llm.texts import bounds_of
-from spokeflow.operators.components import connected_components
+from spokeflow.operators.rows import no_rows
 from spokeflow.sinks.scratch import materialize
 
 _PARTS_PER_INTERVAL = 16
@@ -57,8 +58,9 @@ def embedding_components(
     folded = rows.dropna().groupBy("digest", "vector")
     originals = materialize(folded.agg(F.min("id").alias("node"), F.count("*").alias("copies"), salts_of("id")))
 
-    found = [embeddings.sparkSession.createDataFrame([], _FOUND)]
-    for (length,) in originals.select(F.size("vector")).distinct().collect():
+    found = [no_rows(embeddings.sparkSession, _FOUND)]
+    lengths = dict(originals.groupBy(F.size("vector")).count().collect())
+    for length in lengths:
         vectors = originals.where(F.size("vector") == length).select(F.col("node").alias("id"), "copies", "vector")
         grid = _principal_grid(vectors, length, grid_axes, min_cosine)
         blocks, count = _blocks(vectors, grid, block_vectors)
@@ -66,7 +68,7 @@ def embedding_components(
     found = materialize(reduce(DataFrame.union, found))
 
     counts = found.groupBy(F.col("id").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(found.select("id", "root"))
+    components = duplicate_components(found.select("id", "root"), sum(lengths.values()))
     summaries = originals.join(counts, "node", "left").join(components, "node", "left")
     n_links = F.zeroifnull("n_links") + F.col("copies") - 1
     summaries = summaries.select("digest", SALTS, n_links.alias("n_links"), F.coalesce("parent", "node").alias("root"))

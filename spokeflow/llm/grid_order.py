@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from spokeflow.llm.components import united
+
 _LEAF_VECTORS = 512
 # Rounding may not prune a link, so distances are given this much slack.
 _SLACK = 1e-6
@@ -96,12 +98,8 @@ class IntervalJoin:
         linked = (cosines >= self._min_cosine) & ((rows[:, None] < columns) | (left != right))
         self.links[rows] += linked @ self._copies[columns]
         self.links[columns] += self._copies[rows] @ linked
-        while (apart := linked & (self.roots[rows][:, None] != self.roots[columns])).any():
-            at_row, at_column = np.nonzero(apart)
-            ends = self.roots[rows[at_row]], self.roots[columns[at_column]]
-            np.minimum.at(self.roots, np.maximum(*ends), np.minimum(*ends))
-            while not np.array_equal(jumped := self.roots[self.roots], self.roots):
-                self.roots = jumped
+        at_row, at_column = np.nonzero(linked & (self.roots[rows][:, None] != self.roots[columns]))
+        self.roots = united(self.roots, rows[at_row], columns[at_column])
 
 
 def _size(interval: slice) -> int:
