@@ -12,8 +12,8 @@ import numpy as np
 _DISPLACED = -1
 _INJECTED_BINS = 8
 _DISSOLVED_BINS = 12
-# How far an item may move from its place in the order of decreasing length, as a share of that length.
-_DISORDER = 0.2
+# By what share of its length an item may be overrated when items are ordered by decreasing length.
+_FOUNDER_DISORDER, _CHILD_DISORDER = 0.2, 2.0
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Island:
     def founders(self, count: int) -> list[np.ndarray]:
         """Best-fit decreasing, so that no result is worse than it, and perturbed versions of it."""
         unplaced = np.full(len(self.lengths), _DISPLACED, np.int32)
-        return [self._best_fit(unplaced, _DISORDER * founder / count) for founder in range(count)]
+        return [self._best_fit(unplaced, _FOUNDER_DISORDER * founder / count) for founder in range(count)]
 
     def evolve(self, population: list[np.ndarray], size: int, generations: int) -> list[np.ndarray]:
         """The `size` fittest packings, best first, after breeding a child per generation or reaching the optimum."""
@@ -40,7 +40,7 @@ class Island:
             scored = {cost: scored[cost] for cost in costs}
             receiver, donor = self.random.integers(len(costs), size=2).min(), self.random.integers(len(costs))
             child = self._mutated(self._crossed(scored[costs[receiver]], scored[costs[donor]]))
-            child = self._best_fit(child, _DISORDER * self.random.random())
+            child = self._best_fit(child, _CHILD_DISORDER * self.random.random() ** 2)
             scored.setdefault(self.cost(child), child)
         return [scored[cost] for cost in sorted(scored)[:size]]
 
