@@ -32,7 +32,7 @@ _CLEANED = f"struct<n_chunks: long, repeated_spans: {_SPANS}, removed_spans: {_S
 
 @dataclass(frozen=True)
 class Chunking:
-    """A shared passage of `passage_words` or more is always found, and one of fewer than `run_words` never is.
+    """A shared passage of `passage_words` or more is always found, and fewer than `run_words` in a row never are.
 
     A chunk has at most `window_words` words, and about half as many on average. The words of a passage before its
     first cut and after its last one stay behind.
@@ -74,7 +74,7 @@ class Chunks:
         starts = word_starts[cuts]
         ends = np.minimum(np.append(word_starts, len(texts.data))[words_before[1:]], texts.bounds[1:][owners[cuts]])
         # The hash that made the cut is part of the digest; otherwise chunks of a word or two would match by chance.
-        digests = (span_hashes(texts.data, starts, ends) ^ hashes[cuts]).view(np.int64)
+        digests = _numbered_repeats(span_hashes(texts.data, starts, ends) ^ hashes[cuts], owners[cuts])
         return cls(digests, starts, ends, words_before, np.searchsorted(cuts, word_bounds))
 
     def runs(self, row: int, digests: np.ndarray, least_words: int) -> np.ndarray:
@@ -141,6 +141,14 @@ def _window_minima(hashes: np.ndarray, owners: np.ndarray, width: int) -> np.nda
     return least[owners[:windows] == owners[width - 1 :]].astype(np.uint32)
 
 
+def _numbered_repeats(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Tell equal chunks in a row apart, so that a word said a hundred times does not match it said ten times."""
+    positions = np.arange(len(digests))
+    is_repeat = np.zeros(len(digests), bool)
+    is_repeat[1:] = (digests[1:] == digests[:-1]) & (owners[1:] == owners[:-1])
+    return digests.view(np.int64) ^ (positions - np.maximum.accumulate(positions * ~is_repeat))
+
+
 def _cleaned(texts: Texts, owned: pa.Array, foreign: pa.Array, chunking: Chunking) -> list[tuple]:
     chunks = Chunks.of(texts, chunking.window_words)
     rows = []

@@ -19,7 +19,7 @@ def cleaned(spark, rows):
 def holders_of_shared_words(texts, words):
     holders = {}
     for key, text in texts.items():
-        split = text.split(" ")
+        split = text.split()
         for at in range(len(split) - words + 1):
             holders.setdefault(hash(tuple(split[at : at + words])), set()).add(key)
     return set().union(*(keys for keys in holders.values() if len(keys) > 1))
@@ -56,7 +56,12 @@ def test_the_report_agrees_with_a_search_of_all_word_windows(spark, medium):
     report = queries.passage_dedup(spark, medium).collect()
     flagged = {row.doc_id for row in report if row.has_repeat}
     assert len(report) == len(texts)
-    assert set() < holders_of_shared_words(texts, 51) <= flagged <= holders_of_shared_words(texts, 20)
+    assert set() < holders_of_shared_words(texts, 51) <= flagged <= holders_of_shared_words(texts, Chunking().run_words)
+
+
+def test_a_long_stutter_is_only_a_repeat_of_another_long_one(spark):
+    result = cleaned(spark, [(1, "the " * 20), (2, "the " * 500), (3, "and " * 60), (4, "and " * 500)])
+    assert [len(row.removed_spans) for row in result] == [0, 0, 0, 1]
 
 
 def test_odd_rows(spark):
