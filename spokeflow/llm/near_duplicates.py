@@ -5,15 +5,15 @@
 3. Each member of a bucket is verified against the bucket's most central member. For a group of near copies, however
    large, that is a few comparisons per document, and it usually connects them all.
 4. A bucket whose members still lie in several classes is cut into tiles of bounded size. A tile compares signatures
-   across classes, and the pairs that come close are verified.
+   across classes, and the documents that come close to another are verified together.
 
-No bucket is capped and none is expanded into all its pairs. Every link is verified on the whole texts.
+No bucket is capped, and no candidate pair ever becomes a row. Every link is verified on the whole texts.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -24,10 +24,10 @@ from xxhash import xxh3_128_digest
 
 from spokeflow import settings
 from spokeflow.llm.columns import private_name, text_or_empty
+from spokeflow.llm.components import duplicate_components
 from spokeflow.llm.groups import SALTS, join_summaries, salts_of
-from spokeflow.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from spokeflow.llm.probminhash import Bag, probability_jaccard, signatures, similarity_bounds, weighted_shingles
 from spokeflow.llm.texts import Texts, map_texts, text_blocks
-from spokeflow.operators.components import connected_components
 from spokeflow.sinks.scratch import materialize
 
 # A pair at the threshold has an estimate this many standard deviations too low about once in 100,000 times.
@@ -35,6 +35,11 @@ _ESTIMATE_MARGIN = 4.5
 _ROUNDING = 1e-9
 # A block of documents is measured in shingles, and a short document counts as this many.
 _LEAST_LOAD = 2048
+# A job compares the documents that are its rows with those that are its columns.
+_JOB = ("job", "id", "class_id", "is_row", "is_column")
+_DOCUMENTS_PER_FILE = 200_000
+# Each round of arrivals has a fixed cost, which larger blocks of text share.
+_SKETCH_BLOCK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -79,16 +84,20 @@ def near_duplicate_classes(
         F.xxhash64(text).alias("version"),
         F.lower(text_or_empty(text)).alias("text"),
     ).where(F.col("id").isNotNull())
-    sketches = materialize(_one_per_key(_sketches(texts, similarity), "id", "version"))
+    sketches = materialize(_sketches(texts, similarity))
+    rows, keys = sketches.agg(F.count("*"), F.count_distinct("id")).first()
+    if keys < rows:
+        sketches = materialize(_one_per_key(sketches, "id", "version"))
     originals = sketches.groupBy("digest", "signature", "load").agg(F.min("id").alias("id"))
 
-    members = materialize(_bucket_members(originals, similarity))
+    # Few documents collide, and a file for each shuffle partition would cost more than their rows.
+    files = max(keys // _DOCUMENTS_PER_FILE, documents.sparkSession.sparkContext.defaultParallelism)
+    members = materialize(_bucket_members(originals, similarity).coalesce(files))
     colliding = texts.join(members.select("id").distinct(), "id", "left_semi")
-    suspects = materialize(_one_per_key(colliding, "id", "version").drop("version"))
-    classes = connected_components(_verified(_pairs_with_pivots(members, similarity), suspects, similarity))
-    close = materialize(_close_pairs(_tiles(members, classes, sketches, similarity), similarity))
-    if not close.isEmpty():
-        classes = connected_components(classes.union(_verified(close, suspects, similarity)))
+    suspects = materialize(_one_per_key(colliding, "id", "version").drop("version").coalesce(files))
+    classes = duplicate_components(_verified(_pivot_jobs(members, similarity), suspects, similarity), keys)
+    close = _close_members(_tiles(members.drop("standing"), classes, sketches, similarity), similarity)
+    classes = duplicate_components(classes.union(_verified(close, suspects, similarity)), keys)
 
     copies = sketches.groupBy("digest").agg(F.min("id").alias("node"), salts_of("id")).join(classes, "node", "left")
     classified = join_summaries(sketches.select("id", "digest"), copies, "digest", "id")
@@ -128,14 +137,15 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             rows.append((digest, signature.tobytes() if len(keys) else None, max(len(keys), _LEAST_LOAD)))
         return rows
 
-    sketched = map_texts(sketch, "struct<digest: binary, signature: binary, load: long>", "text")
+    fields = "struct<digest: binary, signature: binary, load: long>"
+    sketched = map_texts(sketch, fields, "text", block_bytes=_SKETCH_BLOCK_BYTES)
     return texts.select("id", "version", sketched.alias("sketch")).select("id", "version", "sketch.*")
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of buckets with more than one, each with its bucket's `pivot`.
+    """The members of buckets with more than one, each with its `standing`.
 
-    The pivot is the member whose buckets are largest in sum: among variants of one text, the one nearest to it.
+    A member stands higher the larger its buckets are in sum: among variants of one text, the one nearest to it does.
     """
     band_bytes = 2 * similarity.band_places
     bands = (F.substring("signature", band * band_bytes + 1, band_bytes) for band in range(similarity.bands))
@@ -147,16 +157,16 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     standing = F.struct(
         F.sum("size").over(own).alias("centrality"), "id", (F.max("size").over(own) * F.col("load")).alias("load")
     )
-    members = materialize(join_summaries(entries, sizes, "bucket", "id").withColumn("standing", standing))
-    pivots = members.groupBy("bucket").agg(F.max("standing").alias("pivot"), salts_of("id"))
-    return join_summaries(members.select("bucket", "band", "id", "load"), pivots, "bucket", "id")
+    return join_summaries(entries, sizes, "bucket", "id").withColumn("standing", standing).drop("size")
 
 
-def _pairs_with_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member with each of its pivots. The pairs of a pivot with many members are spread over many jobs."""
-    share = F.pmod(F.xxhash64("id"), similarity.blocks_for(F.col("pivot.load")))
-    pairs = members.select(F.xxhash64("pivot.id", share).alias("job"), "id", F.col("pivot.id").alias("partner"))
-    return pairs.where("id != partner")
+def _pivot_jobs(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Jobs in which members face the highest-standing one of their bucket. A busy pivot has many jobs."""
+    pivots = members.groupBy("bucket").agg(F.max("standing").alias("pivot"), salts_of("id"))
+    job = F.xxhash64("pivot.id", F.pmod(F.xxhash64("id"), similarity.blocks_for(F.col("pivot.load"))))
+    others = join_summaries(members, pivots, "bucket", "id").where(F.col("id") != F.col("pivot.id"))
+    sides = others.select(job.alias("job"), F.posexplode(F.array("pivot.id", "id")).alias("side", "id")).distinct()
+    return sides.selectExpr("job", "id", "id AS class_id", "side = 0 AS is_row", "side = 1 AS is_column")
 
 
 def _tiles(members: DataFrame, classes: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,7 +175,7 @@ def _tiles(members: DataFrame, classes: DataFrame, sketches: DataFrame, similari
     Members of the bucket's largest class have blocks of their own. These meet only the blocks of the strays, so a
     few strays in a huge group cost one comparison per stray and member.
     """
-    labelled = members.drop("pivot").join(classes.withColumnRenamed("node", "id"), "id", "left")
+    labelled = members.join(classes.withColumnRenamed("node", "id"), "id", "left")
     labelled = labelled.withColumn("class_id", F.coalesce("parent", "id")).drop("parent")
     by_class = labelled.groupBy("bucket", "class_id").agg(F.sum("load").alias("load"), salts_of("id"))
     layouts = by_class.groupBy("bucket").agg(
@@ -182,70 +192,71 @@ def _tiles(members: DataFrame, classes: DataFrame, sketches: DataFrame, similari
     placed = mixed.join(sketches.select("id", "signature"), "id").withColumn("block", block)
     return placed.withColumn("facing", F.explode(facing)).select(
         F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing")).alias("job"),
+        "id",
+        "class_id",
         (F.col("block") <= F.col("facing")).alias("is_row"),
         (F.col("block") >= F.col("facing")).alias("is_column"),
-        *("band", "id", "class_id", "signature"),
+        "band",
+        "signature",
     )
 
 
-def _close_pairs(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of different classes whose signatures are close, each from the first band that it shares."""
+def _close_members(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Reduce each tile to the members with a close signature in another class. A pair counts in its first band only."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values(), strict=True))
-        for job, tile in groupby(entries, itemgetter(0)):
-            _, is_row, is_column, (band, *_), ids, classes, packed = zip(*tile, strict=True)
-            ids, classes = np.array(ids), np.array(classes)
+        for _, tile in groupby(entries, itemgetter(0)):
+            *described, (band, *_), packed = zip(*tile, strict=True)
+            _, ids, classes, is_row, is_column = described = list(map(np.array, described))
             values = np.frombuffer(b"".join(packed), "<u2").reshape(len(ids), similarity.bands, -1)
-            columns = np.flatnonzero(is_column)
-            pairs = []
+            is_close = np.zeros(len(ids), bool)
             for row in np.flatnonzero(is_row):
-                # A block that faces itself would meet each pair from both ends.
-                differs = np.greater if is_column[row] else np.not_equal
-                others = columns[differs(classes[columns], classes[row])]
+                others = np.flatnonzero(is_column & (classes != classes[row]))
                 agrees = values[others] == values[row]
                 close = agrees.sum(axis=(1, 2)) >= similarity.least_agreement
                 partners = others[close][agrees[close].all(axis=2).argmax(axis=1) == band]
-                pairs += [(job, ids[row], partner) for partner in ids[partners]]
-            if pairs:
-                yield pa.record_batch(list(np.array(pairs, np.int64).T), ["job", "id", "partner"])
+                is_close[partners] = True
+                is_close[row] |= len(partners) > 0
+            if is_close.any():
+                yield pa.record_batch([column[is_close] for column in described], list(_JOB))
 
-    return _by_job(tiles).mapInArrow(compare, "job long, id long, partner long")
+    return _by_job(tiles).mapInArrow(compare, tiles.select(*_JOB).schema)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough of the truly similar pairs to connect them all. A job gets each of its texts once, not once per pair."""
-    partner_alone = F.struct(F.col("partner").alias("id"), F.lit(None).cast("long").alias("partner"))
-    ends = pairs.select("job", F.inline(F.array(F.struct("id", "partner"), partner_alone)))
-    needed = ends.groupBy("job", "id").agg(F.collect_set("partner").alias("partners"))
+def _verified(jobs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links between classes to connect every row of a job with each column that is truly similar to it."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for rows, block in text_blocks(batch["text"]):
                 bags = weighted_shingles(block, similarity.shingle_words)
-                described = batch[rows].select(["job", "id", "partners"]).to_pydict().values()
+                described = batch[rows].select(_JOB).to_pydict().values()
                 yield from zip(*described, (bags[row] for row in range(len(bags))), strict=True)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, job in groupby(shingled(batches), itemgetter(0)):
-            _, ids, partners, bags = zip(*job, strict=True)
-            if links := list(_spanning_links(dict(zip(ids, bags)), dict(zip(ids, partners)), similarity.threshold)):
-                yield pa.record_batch(list(np.array(links, np.int64).T), ["id", "partner"])
-
-    return _by_job(needed.join(texts, "id")).mapInArrow(verify, "id long, partner long")
-
-
-def _spanning_links(bags: dict, partners: dict, threshold: float) -> Iterator[tuple[int, int]]:
-    """Verify each pair unless earlier links connect it already."""
-    connected = {document: {document} for document in bags}
-    for document, others in partners.items():
-        for other in others:
-            if other in connected[document] or probability_jaccard(bags[document], bags[other]) < threshold - _ROUNDING:
-                continue
-            smaller, larger = sorted((connected[document], connected[other]), key=len)
+            _, _, classes, is_row, is_column, bags = zip(*job, strict=True)
+            sides = (list(compress(zip(classes, bags), side)) for side in (is_row, is_column))
+            if links := list(_spanning_links(*sides, similarity.threshold)):
+                yield pa.record_batch(list(np.array(links, np.int64).T), ["one", "other"])
+
+    return _by_job(jobs.join(texts, "id")).mapInArrow(verify, "one long, other long")
+
+
+def _spanning_links(
+    rows: list[tuple[int, Bag]], columns: list[tuple[int, Bag]], threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Verify each pair that its bound allows, unless earlier links connect the two classes already."""
+    connected = {class_id: {class_id} for class_id, _ in rows + columns}
+    bounds = similarity_bounds([bag for _, bag in rows], [bag for _, bag in columns])
+    for row, column in np.argwhere(bounds >= threshold).tolist():
+        (one, one_bag), (other, other_bag) = rows[row], columns[column]
+        if other not in connected[one] and probability_jaccard(one_bag, other_bag) >= threshold - _ROUNDING:
+            smaller, larger = sorted((connected[one], connected[other]), key=len)
             larger |= smaller
             connected.update(dict.fromkeys(smaller, larger))
-            yield document, other
+            yield one, other
 
 
 def _by_job(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ Distributions" (2018); without repeated shingles it is the ordinary Jaccard inde
 variant in Ertl, "ProbMinHash" (2020).
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
 from spokeflow.llm.texts import Texts, bounds_of, owners_of
@@ -16,6 +18,9 @@ _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 # Turns 31 random bits into a number that stays below 1 in single precision.
 _UNIFORM_STEP = np.nextafter(np.float32(2**-31), np.float32(0))
+_SHINGLES_PER_PRODUCT = 4096
+# More than single precision can lose in sums of that many terms.
+_PRODUCT_ERROR = 1e-3
 
 
 def weighted_shingles(texts: Texts, width: int) -> Bags:
@@ -67,3 +72,30 @@ def probability_jaccard(left: Bag, right: Bag) -> float:
     x_beyond = left[1].sum() - np.cumsum(x)
     y_so_far = right[1].sum() - y.sum() + np.cumsum(y)
     return float(np.sum(1 / (x_beyond / x + y_so_far / y)))
+
+
+def similarity_bounds(rows: Sequence[Bag], columns: Sequence[Bag]) -> np.ndarray:
+    """An upper bound on the similarity of every row with every column, which is exact if no shingle repeats.
+
+    Merging shingles never lowers the similarity. With all shared ones merged, and holding the shares a and b of the
+    two bags' weights, it is 1 / (1 / a + 1 / b - 1). Both shares come from matrix products over the shared shingles.
+    """
+    shared = np.intersect1d(*(np.concatenate([keys for keys, _ in side]) for side in (rows, columns)))
+    a, b = np.zeros((2, len(rows), len(columns)))
+    for x, y in zip(_weight_matrices(rows, shared), _weight_matrices(columns, shared), strict=True):
+        a += x @ np.sign(y).T
+        b += np.sign(x) @ y.T
+    return np.divide(a * b, a + b - a * b, out=np.zeros_like(a), where=a > 0) + _PRODUCT_ERROR
+
+
+def _weight_matrices(bags: Sequence[Bag], shingles: np.ndarray) -> Iterator[np.ndarray]:
+    """The share that each of the sorted shingles has of each bag, a few thousand shingles at a time."""
+    keys = np.concatenate([keys for keys, _ in bags])
+    shares = np.concatenate([counts / counts.sum() for _, counts in bags])
+    owners, places = owners_of(bounds_of([len(keys) for keys, _ in bags])), np.searchsorted(shingles, keys)
+    is_listed = np.searchsorted(shingles, keys, "right") > places
+    for first in range(0, len(shingles), _SHINGLES_PER_PRODUCT):
+        matrix = np.zeros((len(bags), min(_SHINGLES_PER_PRODUCT, len(shingles) - first)), np.float32)
+        inside = is_listed & (places >= first) & (places < first + _SHINGLES_PER_PRODUCT)
+        matrix[owners[inside], places[inside] - first] = shares[inside]
+        yield matrix

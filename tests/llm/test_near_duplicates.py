@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm import queries
 from spokeflow.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from spokeflow.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from spokeflow.llm.probminhash import probability_jaccard, signatures, similarity_bounds, weighted_shingles
 from spokeflow.llm.recipe import read_table
 from spokeflow.llm.texts import Texts
 from tests.llm.corpus import documents, edited, jumbles, prose, smallest_reachable
@@ -34,14 +34,16 @@ def plain_classes(rows):
     return smallest_reachable(bags, links)
 
 
-def test_the_similarity_follows_its_definition_and_signatures_estimate_it():
+def test_the_similarity_follows_its_definition_and_is_estimated_and_bounded():
     texts = [f"a {text}" for text in jumbles(1, ["a ", "a ", "a ", "b ", "c "], 20, longest=60)]
     bags = weighted_shingles(Texts.of(texts), 2)
-    rows = signatures(bags, 4096)
+    rows, each = signatures(bags, 4096), [bags[number] for number in range(len(bags))]
+    bounds = similarity_bounds(each, each)
     for one, other in combinations(range(len(texts)), 2):
         expected = plain_similarity(plain_shingles(texts[one], 2), plain_shingles(texts[other], 2))
         assert probability_jaccard(bags[one], bags[other]) == pytest.approx(expected)
         assert np.mean(rows[one] == rows[other]) == pytest.approx(expected, abs=0.04)
+        assert bounds[one, other] >= expected
 
 
 def test_a_signature_does_not_depend_on_the_other_texts_of_its_block():
