@@ -14,9 +14,10 @@ from spokeflow.sources.schemas import STATUS_VALUES
 _NEVER = 2**63 - 1
 
 
-def outside_capacity() -> Column:
+def outside_capacity(capacity: Column | None = None) -> Column:
     """Whether `num_bikes_available` is negative or, where the `capacity` is known, above it."""
-    return (F.col("num_bikes_available") < 0) | (F.col("num_bikes_available") > F.col("capacity"))
+    bikes = F.col("num_bikes_available")
+    return (bikes < 0) | (bikes > (F.col("capacity") if capacity is None else capacity))
 
 
 def capacity_violations(stations: DataFrame, status: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def double_loaded_runs(status: DataFrame) -> DataFrame:
     )
 
 
-def frozen_counts(status: DataFrame, hours: int = 24, fewest_readings: int = 12) -> DataFrame:
+def frozen_counts(status: DataFrame, hours: int = 24) -> DataFrame:
     """Periods in which a station kept reporting the very same counts, as a stuck terminal does.
 
     Such a station looks healthy to every completeness monitor. `moved_at` is null while it is still frozen.
@@ -109,8 +110,7 @@ def frozen_counts(status: DataFrame, hours: int = 24, fewest_readings: int = 12)
     complete = status.dropna(subset=["station_id", *counts])
     rows = complete.select("station_id", "ingested_at", F.struct(*counts).alias("counts"))
     spells = station_timeline(status).keeping_first_by("counts").spells(rows, "counts")
-    is_long = (elapsed("started_at", "last_at") >= hours * HOUR) & (F.col("length") >= fewest_readings)
-    return spells.where(is_long).select(
+    return spells.where(elapsed("started_at", "last_at") >= hours * HOUR).select(
         "station_id",
         F.col("started_at").alias("frozen_from"),
         F.col("last_at").alias("frozen_until"),

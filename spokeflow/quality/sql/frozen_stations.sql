@@ -1,4 +1,4 @@
--- Unbroken sequences of readings with the same counts, at least twelve of them over at least a day.
+-- Unbroken sequences of readings with the same counts over at least a day.
 WITH readings AS (
     SELECT station_id, ingested_at, num_bikes_available, num_docks_available
     FROM station_status
@@ -19,4 +19,4 @@ SELECT station_id, min(ingested_at) AS frozen_from, max(ingested_at) AS frozen_u
        count(*) AS readings
 FROM numbered
 GROUP BY station_id, num_bikes_available, num_docks_available, spell
-HAVING count(*) >= 12 AND epoch_us(frozen_until) - epoch_us(frozen_from) >= 86400000000
+HAVING epoch_us(frozen_until) - epoch_us(frozen_from) >= 86400000000
