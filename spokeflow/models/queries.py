@@ -74,6 +74,5 @@ def fct_station_snapshot(
 ) -> DataFrame:
     """Rebuild the fact table, stored by day and clustered by station."""
     status, versions = read_tables(spark, source, "station_status", "station_versions")
-    dimensions = star.station_dimension(versions), star.hour_dimension(spark, hours)
-    facts = star.snapshot_facts(snapshot_variation(status), *dimensions)
+    facts = star.snapshot_facts(status, star.station_dimension(versions), hours)
     return Warehouse(spark, destination).models.replace(star.FCT_STATION_SNAPSHOT, facts)

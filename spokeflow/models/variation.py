@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.clock import utc_hour
+from spokeflow.functions.clock import DAY, utc_hour
 from spokeflow.operators.timeline import Timeline
 
+VARIATION_VIEW = "station_variation"
+
 
 def station_timeline(status: DataFrame) -> Timeline:
     """The plan for windows over each station's status rows."""
     return Timeline.measure(status, "station_id", "ingested_at")
 
 
-def snapshot_variation(status: DataFrame) -> DataFrame:
+def snapshot_variation(status: DataFrame, timeline: Timeline | None = None) -> DataFrame:
     """Every status row with the count of the station's row before it, and the difference.
 
     Rows of one station and run are ordered by their counts, so the result does not depend on the order
@@ -22,7 +24,7 @@ def snapshot_variation(status: DataFrame) -> DataFrame:
     rows = status.select("station_id", "ingested_at", *counts)
     before = F.col("previous.num_bikes_available")
     return (
-        station_timeline(status)
+        (timeline or station_timeline(status))
         .with_previous(rows, ["num_bikes_available"], ties=counts)
         .select(
             "station_id",
@@ -33,3 +35,31 @@ def snapshot_variation(status: DataFrame) -> DataFrame:
             (F.col("num_bikes_available") - before).alias("variation"),
         )
     )
+
+
+def variation_select(staged_status: str) -> str:
+    """`snapshot_variation` as the text of a view over a staging view.
+
+    A view cannot measure the rows it will meet, so every station's history is cut into days. Only the first and
+    last row of each day meet in a window over the whole station.
+    """
+    columns = "station_id, snapshot_hour, ingested_at, num_bikes_available, num_docks_available"
+    order = "ingested_at, num_bikes_available, num_docks_available"
+    return f"""
+        WITH in_day AS (
+            SELECT {columns}, lag(num_bikes_available) OVER own_day AS previous,
+                   lag(ingested_at) OVER own_day IS NULL AS is_first, lead(ingested_at) OVER own_day IS NULL AS is_last
+            FROM {staged_status}
+            WINDOW own_day AS (PARTITION BY station_id, unix_micros(ingested_at) DIV {DAY} ORDER BY {order})
+        ), edges AS (
+            SELECT {columns}, is_first,
+                   lag(num_bikes_available) OVER (PARTITION BY station_id ORDER BY {order}, is_first DESC) AS previous
+            FROM in_day
+            WHERE is_first OR is_last
+        )
+        SELECT {columns}, previous AS bikes_snapshot_precedent, num_bikes_available - previous AS variation
+        FROM (
+            SELECT {columns}, previous FROM in_day WHERE NOT is_first
+            UNION ALL
+            SELECT {columns}, previous FROM edges WHERE is_first
+        )"""

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokeflow import settings
@@ -14,12 +14,13 @@ _MOST_HOT_KEYS = 2_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a frame, their total number of `rows`, and over how many `tasks` to spread those.
+    """The hot values of a frame's `key`, their total number of `rows`, and over how many `tasks` to spread the frame.
 
     Keys are remembered by their hash, which treats every key type and the null key alike. Another key with
     the same hash is merely spread without need.
     """
 
+    key: tuple[str, ...]
     hashes: tuple[int, ...]
     rows: int
     tasks: int
@@ -27,13 +28,21 @@ class HotKeys:
     @classmethod
     def measure(cls, rows: DataFrame, *key: str) -> Self:
         """Count the rows of each key, which reads only the key's columns and shuffles only the counts."""
-        spark = rows.sparkSession
-        threshold = max(settings.hot_key_rows(spark), 1)
-        sizes = rows.groupBy(F.xxhash64(*key)).count()
-        hot = dict(sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
-        hot_rows = sum(hot.values())
-        return cls(tuple(hot), hot_rows, min(2 * hot_rows // threshold, settings.shuffle_partitions(spark)))
-
-    def include(self, *key: Column | str) -> Column:
-        """Whether a key is hot. Its columns must have the types that were measured."""
-        return F.xxhash64(*key).isin(list(self.hashes))
+        return cls.among(rows.select(F.xxhash64(*key).alias("hash"), F.lit(1).alias("rows")), key)[0]
+
+    @classmethod
+    def among(cls, counts: DataFrame, key: tuple[str, ...], *figures: Column) -> tuple[Self, list[Row]]:
+        """From partial counts of `rows` per `hash`: the hot keys, and each one's `rows` and further aggregates."""
+        spark = counts.sparkSession
+        fewest = max(settings.hot_key_rows(spark), 1)
+        sizes = counts.rollup("hash").agg(F.sum("rows").alias("rows"), *figures)
+        largest = sizes.where(F.col("rows") > fewest).orderBy(F.desc("rows")).take(_MOST_HOT_KEYS + 1)
+        all_rows = largest[0].rows if largest else 0
+        threshold = settings.hot_key_rows(spark, all_rows)
+        hot = [size for size in largest if size.hash is not None and size.rows > threshold]
+        tasks = min(2 * all_rows // fewest, settings.shuffle_partitions(spark))
+        return cls(key, tuple(size.hash for size in hot), sum(size.rows for size in hot), tasks), hot
+
+    def include(self, *values: Column) -> Column:
+        """Whether a row's key is hot, or the given values are. They must have the types that were measured."""
+        return F.xxhash64(*(values or self.key)).isin(list(self.hashes))

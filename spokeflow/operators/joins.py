@@ -6,7 +6,9 @@ large side are salted so that none lands in one task.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
+from math import inf
 from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
@@ -28,9 +30,17 @@ _INTERVALS_PER_SLICE = 4
 _SALTS_PER_TASK = 4
 
 
-def lookup(rows: DataFrame, side: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, side: DataFrame, key: str | Sequence[str], how: str = "left", *, nulls_match: bool = False
+) -> DataFrame:
     """Equi-join with a side that is much smaller, such as one row per station or per hour."""
-    return _join(rows, side, _measure(side), [key] if isinstance(key, str) else key, how)
+    key = [key] if isinstance(key, str) else key
+    return _join(rows, side, _measure(side), key, how, nulls_match=nulls_match)
+
+
+def salted_join(rows: DataFrame, side: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join two large frames, of which only `rows` may have hot keys."""
+    return _join(rows, side, inf, key, how)
 
 
 def fits_broadcast(side: DataFrame) -> bool:
@@ -40,38 +50,50 @@ def fits_broadcast(side: DataFrame) -> bool:
 
 def matching(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keys`, which should list each just once; null matches null."""
-    return _filter_by_key(rows, keys, key, "left_semi")
+    return lookup(rows, keys.select(*key), key, "left_semi", nulls_match=True)
 
 
 def not_matching(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `keys`, which should list each just once; null matches null."""
-    return _filter_by_key(rows, keys, key, "left_anti")
+    return lookup(rows, keys.select(*key), key, "left_anti", nulls_match=True)
 
 
 def join_intervals(
-    rows: DataFrame, intervals: DataFrame, *, key: str, at: str, start: str, end: str, how: str
+    rows: DataFrame,
+    intervals: DataFrame,
+    *,
+    key: str,
+    at: str,
+    start: str,
+    end: str,
+    how: str,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join each row with every interval of its key for which `start <= at < end`; a null end is open.
 
     Testing every interval of a key against every row of it is quadratic for a key that has many of both.
     Such a key's time is cut into equal slices, the more the more intervals it has. An interval is listed
     under each slice it touches, and a row is only tested against those of its own slice.
+    If the `hot_keys` of `rows` are known, passing them spares a shuffled join from computing the rows to find out.
     """
     contains = (F.col(start) <= F.col(at)) & (F.col(end).isNull() | (F.col(at) < F.col(end)))
     per_key = intervals.groupBy(key).agg(F.count("*").alias("n"), F.sum(_row_bytes(intervals)).alias("size"))
     most, size = per_key.agg(F.zeroifnull(F.max("n")), total("size")).first()
     if most <= _FEW_INTERVALS:
-        return _join(rows, intervals, size, [key], how, contains)
+        return _join(rows, intervals, size, [key], how, contains, hot_keys=hot_keys)
 
     grids = materialize(_slice_grids(intervals, key, start, end))
     grid_size, grid_columns = _measure(grids), grids.drop(key).columns
 
-    def with_slice(frame: DataFrame, slices: Column) -> DataFrame:
-        return _join(frame, grids, grid_size, [key], "left").withColumn("_slice", slices).drop(*grid_columns)
+    def with_slice(frame: DataFrame, slices: Column, hot: HotKeys | None) -> DataFrame:
+        gridded = _join(frame, grids, grid_size, [key], "left", hot_keys=hot)
+        return gridded.withColumn("_slice", slices).drop(*grid_columns)
 
-    listed = materialize(with_slice(intervals, F.explode(F.sequence(_slice_of(start), _slice_of(end)))))
-    joined = _join(with_slice(rows, _slice_of(at)), listed, _measure(listed), [key, "_slice"], how, contains)
-    return joined.drop("_slice")
+    listed = materialize(with_slice(intervals, F.explode(F.sequence(_slice_of(start), _slice_of(end))), None))
+    sliced = with_slice(rows, _slice_of(at), hot_keys)
+    # Every salt needs a copy of its key's intervals, and those copies must not outnumber the rows.
+    hot_keys = hot_keys and replace(hot_keys, tasks=min(hot_keys.tasks, hot_keys.rows // (most * _SALTS_PER_TASK)))
+    return _join(sliced, listed, _measure(listed), [key, "_slice"], how, contains, hot_keys=hot_keys).drop("_slice")
 
 
 def _slice_grids(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -93,31 +115,35 @@ def _slice_of(column: str) -> Column:
 
 
 def _join(
-    rows: DataFrame, side: DataFrame, side_bytes: int, key: Sequence[str], how: str, *conditions: Column
+    rows: DataFrame,
+    side: DataFrame,
+    side_bytes: float,
+    key: Sequence[str],
+    how: str,
+    *conditions: Column,
+    hot_keys: HotKeys | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     other = {name: f"_other_{name}" for name in key}
     side = side.withColumnsRenamed(other)
-    condition = reduce(and_, [*(F.col(name) == F.col(other[name]) for name in key), *conditions])
+    pairs = [(F.col(name), F.col(other[name])) for name in key]
+    condition = reduce(and_, [*(own.eqNullSafe(its) if nulls_match else own == its for own, its in pairs), *conditions])
     if side_bytes <= settings.broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(side), condition, how).drop(*other.values())
 
-    hot_keys = HotKeys.measure(rows, *key)
+    hot_keys = hot_keys or HotKeys.measure(rows, *key)
+    if not hot_keys.rows:
+        return rows.join(side.hint("merge"), condition, how).drop(*other.values())
     salts = max(hot_keys.tasks * _SALTS_PER_TASK, 1)
     # Hashing the input partition too spreads copies of a row, and gives the same salt when a task is repeated.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(hot_keys.include(*key), salt).otherwise(0))
-    is_hot = hot_keys.include(*(F.col(other[name]).try_cast(rows.schema[name].dataType) for name in key))
+    salted = rows.withColumn("_salt", F.when(hot_keys.include(), salt).otherwise(0))
+    is_hot = hot_keys.include(*(F.col(other[name]).try_cast(rows.schema[name].dataType) for name in hot_keys.key))
     replicated = side.withColumn("_other_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     joined = salted.join(replicated.hint("merge"), condition & (F.col("_salt") == F.col("_other_salt")), how)
     return joined.drop(*other.values(), "_salt", "_other_salt")
 
 
-def _filter_by_key(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    others = keys.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key))
-    return rows.join(others, same, how)
-
-
 def _measure(side: DataFrame) -> int:
     return side.agg(total(_row_bytes(side))).first()[0]
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spokeflow import settings
 from spokeflow.functions.geo import earth_centred_m, great_circle_m
 from spokeflow.operators.components import connected_components
-from spokeflow.operators.joins import lookup
+from spokeflow.operators.joins import lookup, salted_join
 from spokeflow.operators.rows import keep_first, union_all
 from spokeflow.sinks.scratch import materialize
 
@@ -97,7 +97,7 @@ def _pair_up(visits: DataFrame, placed: DataFrame, same: Sequence[str]) -> DataF
 
 def _visit(visits: DataFrame, by_cell: DataFrame, key: list[str]) -> DataFrame:
     """Never a broadcast join: the planner does not know that there are eight visits for every seeker."""
-    return visits.join(by_cell.hint("merge"), key)
+    return salted_join(visits, by_cell, key)
 
 
 def _pair_up_by_splitting(

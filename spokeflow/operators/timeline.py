@@ -1,9 +1,9 @@
 """Window operators over each key's rows in time order, safe when one key holds much of the data.
 
 A plain window sends all rows of a key to one task. `Timeline.measure` finds the keys for which that is
-too much and cuts their history into slices of about equal size. Ordinary keys take the plain window. Hot
-keys are processed slice by slice, and only the one or two rows at the edges of each slice meet in a
-second window. Either way a row is shuffled once, and the result is the same.
+too much and cuts their history into slices of about equal size. An ordinary key is a single slice. Only
+the one or two rows at the edges of a hot key's slices meet in a second window. Measuring takes one scan and
+the windows another, a row is shuffled once, and the result is that of the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,16 +11,23 @@ from dataclasses import dataclass, replace
 from math import inf, isqrt
 from typing import Self
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow import settings
 from spokeflow.operators.hot_keys import HotKeys
-from spokeflow.operators.rows import count_copies, expand_copies, keep_first
+from spokeflow.operators.rows import count_copies, expand_copies, keep_first, with_columns_once
 
 _MOST_SLICES = 10_000
+_QUANTILES = 256
+# Times are sampled so that the smallest key that can be hot contributes about this many.
+_SAMPLED_TIMES = 600
+_UNSLICED = -1
 
-_Step = Callable[[DataFrame], DataFrame]
+_Plain = Callable[[DataFrame], DataFrame]
+_Sliced = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -48,13 +55,21 @@ class Timeline:
         The plan holds for any frame with these columns, so measure the raw table and not a costly
         derivative of it.
         """
-        hot_keys = HotKeys.measure(rows, key)
+        stride = max(settings.hot_key_rows(rows.sparkSession) // _SAMPLED_TIMES, 1)
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        # A sampled row is a group of its own, and all other rows of its key are one more.
+        is_sampled = F.pmod(F.hash("_row"), F.lit(stride)) == 0
+        sampled = [F.when(is_sampled, F.col("_row")), F.when(is_sampled, F.unix_micros(at)).alias("micros")]
+        counts = numbered.groupBy(F.xxhash64(key).alias("hash"), *sampled).agg(F.count("*").alias("rows"))
+        shares = F.expr(f"array({', '.join(f'{step / _QUANTILES}D' for step in range(_QUANTILES + 1))})")
+        times = F.percentile_approx("micros", shares, accuracy=4 * _QUANTILES).alias("times")
+        hot_keys, figures = HotKeys.among(counts, (key,), times)
         if not hot_keys.rows:
             return cls(key, at, hot_keys)
         slices = min(_MOST_SLICES, isqrt(hot_keys.rows) // 4 + 4)
-        shares = F.expr(f"array({', '.join(f'{step / slices}D' for step in range(1, slices))})")
-        quantiles = F.percentile_approx(F.unix_micros(at), shares, accuracy=4 * slices)
-        cuts = rows.where(hot_keys.include(key)).agg(quantiles).first()[0]
+        points = sorted((time, hot.rows) for hot in figures for time in hot.times or [0])
+        reached = np.cumsum([weight for _, weight in points], dtype=float)
+        cuts = np.interp(np.arange(1, slices) / slices, reached / reached[-1], [time for time, _ in points]).round()
         distinct_cuts = tuple(sorted({float(cut) for cut in cuts}))
         return cls(key, at, hot_keys, distinct_cuts, flooded=len(distinct_cuts) < len(cuts))
 
@@ -74,8 +89,8 @@ class Timeline:
         def plain(part: DataFrame) -> DataFrame:
             return part.withColumn("previous", F.lag(value).over(Window.partitionBy(self.key).orderBy(*order)))
 
-        def sliced(part: DataFrame) -> DataFrame:
-            lagged = self._lag_across_slices(part, "previous", value, order)
+        def sliced(part: DataFrame, hot: DataFrame) -> DataFrame:
+            lagged = self._lag_across_slices(part, hot, "previous", value, order)
             if not fold_copies:
                 return lagged
             previous = F.when(F.col("is_repeat"), value).otherwise(F.col("previous"))
@@ -89,7 +104,7 @@ class Timeline:
         return self._by_key_size(
             rows,
             lambda part: part.withColumn(name, F.lead(self.at).over(window)),
-            lambda part: self._lag_across_slices(part, name, F.col(self.at), [F.desc(self.at)]),
+            lambda part, hot: self._lag_across_slices(part, hot, name, F.col(self.at), [F.desc(self.at)]),
         )
 
     def with_earlier_max(self, rows: DataFrame, column: str, name: str, ties: Sequence[str]) -> DataFrame:
@@ -102,9 +117,9 @@ class Timeline:
         def plain(part: DataFrame) -> DataFrame:
             return part.withColumn(name, earlier_max(column, [self.key], [self.at, *ties]))
 
-        def sliced(part: DataFrame) -> DataFrame:
+        def sliced(part: DataFrame, hot: DataFrame) -> DataFrame:
             group = self._slice_key
-            peaks = part.groupBy(*group).agg(F.max(column).alias("_peak"))
+            peaks = hot.groupBy(*group).agg(F.max(column).alias("_peak"))
             carried = peaks.select(*group, earlier_max("_peak", [self.key], ["_slice"]).alias(name))
             reached = F.greatest(name, earlier_max(column, group, [self.at, *ties]))
             copies = expand_copies(part.join(carried, group).withColumn(name, reached))
@@ -125,11 +140,12 @@ class Timeline:
         def plain(part: DataFrame) -> DataFrame:
             return self._spells_within(part, state, [self.key]).select(*columns)
 
-        def sliced(part: DataFrame) -> DataFrame:
-            pieces = self._spells_within(part, state, self._slice_key)
+        def sliced(part: DataFrame, hot: DataFrame) -> DataFrame:
             at_edge = F.col("_opens_group") | F.col("ended_at").isNull()
-            joined = self._join_spells(pieces.where(at_edge), state)
-            return pieces.where(~at_edge).select(*columns).unionByName(joined.select(*columns))
+            is_whole = ~at_edge | ~self.hot_keys.include()
+            joined = self._join_spells(self._spells_within(hot, state, self._slice_key).where(at_edge), state)
+            whole = self._spells_within(part, state, self._slice_key).where(is_whole)
+            return whole.select(*columns).unionByName(joined.select(*columns))
 
         return self._by_key_size(rows, plain, sliced)
 
@@ -137,32 +153,36 @@ class Timeline:
     def _slice_key(self) -> list[str]:
         return ["_slice", self.key]
 
-    def _by_key_size(self, rows: DataFrame, plain: _Step, sliced: _Step, fold_copies: bool = False) -> DataFrame:
-        """Apply `plain` to the ordinary keys, and `sliced` to the hot ones with `_slice` added.
+    def _by_key_size(self, rows: DataFrame, plain: _Plain, sliced: _Sliced, fold_copies: bool = False) -> DataFrame:
+        """Apply `plain` if no key is hot. Otherwise `sliced` receives the rows with `_slice`, and the hot ones again.
 
-        With `fold_copies`, `sliced` receives each distinct row once, with its number of `copies`.
+        Only rows that must be folded before the shuffle are read apart from the others. With `fold_copies`, `sliced`
+        then receives each distinct row of the hot keys once, with its number of `copies`.
         """
         if not self.hot_keys.rows:
             return plain(self._winners(rows, [self.key]))
-        is_hot = self.hot_keys.include(self.key)
-        hot = rows.where(is_hot)
-        if self.flooded and self.winner_by:
+        fold_instants = self.flooded and self.winner_by
+        if not fold_copies and not fold_instants:
+            return sliced(*self._slices(rows)).drop("_slice")
+        hot = rows.where(self.hot_keys.include())
+        if fold_instants:
             hot = keep_first(hot, [self.key, self.at], self.winner_by)
-        if fold_copies:
-            hot = count_copies(hot)
-        from_hot = sliced(self._winners(self._spread_over_slices(hot), self._slice_key))
-        return plain(self._winners(rows.where(~is_hot), [self.key])).unionByName(from_hot.drop("_slice"))
+        from_hot = sliced(*self._slices(count_copies(hot) if fold_copies else hot)).drop("_slice")
+        return plain(self._winners(rows.where(~self.hot_keys.include()), [self.key])).unionByName(from_hot)
 
-    def _spread_over_slices(self, rows: DataFrame) -> DataFrame:
-        """Number the slices and spread them over a fixed number of tasks.
+    def _slices(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All rows, and those of the hot keys, from one shuffle by slice over a fixed number of tasks.
 
-        Adaptive execution would merge them again, because the rows of one key compress to very few bytes.
-        The number is made an integer since a window would shuffle a floating-point key once more.
+        Adaptive execution would merge the slices again, because the rows of one key compress to very few bytes.
+        Their number is made an integer since a window would shuffle a floating-point key once more.
         """
         slicer = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol="_micros", outputCol="_slice")
         bucketed = slicer.transform(rows.withColumn("_micros", F.unix_micros(self.at))).drop("_micros")
-        numbered = bucketed.withColumn("_slice", F.col("_slice").cast("int"))
-        return numbered.repartition(self.hot_keys.tasks, *self._slice_key)
+        number = F.when(self.hot_keys.include(), F.col("_slice").cast("int")).otherwise(_UNSLICED)
+        spread = bucketed.withColumn("_slice", number).repartition(self.hot_keys.tasks, *self._slice_key)
+        # A plain filter would be pushed below the shuffle, and the rows would be scanned a second time.
+        hot = with_columns_once(spread, _is_hot=F.col("_slice") != _UNSLICED).where("_is_hot").drop("_is_hot")
+        return self._winners(spread, self._slice_key), self._winners(hot, self._slice_key)
 
     def _winners(self, rows: DataFrame, group: list[str]) -> DataFrame:
         if not self.winner_by:
@@ -170,15 +190,18 @@ class Timeline:
         before = F.lag(self.at).over(Window.partitionBy(*group).orderBy(self.at, *self.winner_by))
         return rows.withColumn("_lost", before.eqNullSafe(F.col(self.at))).where("not _lost").drop("_lost")
 
-    def _lag_across_slices(self, rows: DataFrame, name: str, value: Column, order: Sequence[Column | str]) -> DataFrame:
-        """Lag a non-null value within each slice, then give each slice's first row what precedes it."""
+    def _lag_across_slices(
+        self, rows: DataFrame, hot: DataFrame, name: str, value: Column, order: Sequence[Column | str]
+    ) -> DataFrame:
+        """Lag a non-null value within each slice, then give the first row of a hot key's slice what precedes it."""
         in_slice = Window.partitionBy(*self._slice_key).orderBy(*order)
-        lagged = rows.withColumns(
-            {name: F.lag(value).over(in_slice), "_is_last": F.lead(self.at).over(in_slice).isNull()}
-        ).withColumn("_is_first", F.col(name).isNull())
+        lagged = rows.withColumn(name, F.lag(value).over(in_slice))
+        neighbours = {"_is_first": F.lag(self.at), "_is_last": F.lead(self.at)}
+        marks = {mark: neighbour.over(in_slice).isNull() for mark, neighbour in neighbours.items()}
+        edges = hot.withColumns(marks).where("_is_first or _is_last")
         across = Window.partitionBy(self.key).orderBy(*order, F.desc("_is_first"))
-        firsts = lagged.where("_is_first or _is_last").withColumn(name, F.lag(value).over(across)).where("_is_first")
-        return lagged.where("not _is_first").unionByName(firsts).drop("_is_first", "_is_last")
+        firsts = edges.withColumn(name, F.lag(value).over(across)).where("_is_first").drop(*marks)
+        return lagged.where(F.isnotnull(name) | (F.col("_slice") == _UNSLICED)).unionByName(firsts)
 
     def _spells_within(self, rows: DataFrame, state: str, group: list[str]) -> DataFrame:
         """The spells of each group on its own; `_opens_group` marks the first."""

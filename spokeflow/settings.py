@@ -8,20 +8,35 @@ from pyspark.sql import SparkSession
 
 DESTINATION = "spark.spokeflow.destination"
 LANDING = "spark.spokeflow.landing"
+DATABASE = "spark.spokeflow.database"
 
 # The others choose plans and never change a result.
 HOT_KEY_ROWS = "spark.spokeflow.hotKeyRows"
 CROWDED_CELL_POINTS = "spark.spokeflow.crowdedCellPoints"
 STEP_ROWS = "spark.spokeflow.stepRows"
+BATCH_BYTES = "spark.spokeflow.batchBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """A key with more rows than this is split over several tasks in windows and shuffled joins."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
+def database(spark: SparkSession) -> str:
+    """The database in which the models are published."""
+    return spark.conf.get(DATABASE, "spokeflow")
+
+
+def hot_key_rows(spark: SparkSession, all_rows: int = 0) -> int:
+    """A key with more rows than this is split over several tasks in windows and shuffled joins.
+
+    Unless it is set, that is half of what a task gets of `all_rows` on average, and at least 20,000.
+    """
+    return int(spark.conf.get(HOT_KEY_ROWS, None) or max(all_rows // (2 * shuffle_partitions(spark)), 20_000))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """About how many bytes of landed files a stream takes into one batch. A larger file is a batch of its own."""
+    return _bytes(spark.conf.get(BATCH_BYTES, "4g"))
 
 
 def crowded_cell_points(spark: SparkSession) -> int:
@@ -41,8 +56,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative when broadcasting is switched off."""
-    setting = spark.conf.get(BROADCAST_THRESHOLD).strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return _bytes(spark.conf.get(BROADCAST_THRESHOLD))
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 

@@ -1,7 +1,7 @@
 """Building small frames, and reading results back as plain values."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -64,6 +64,18 @@ def forecast_row(hour: str, captured: str, temperature: float | None) -> dict:
     return {"time": utc(hour), "ingested_at": utc(captured), "temperature_2m": temperature}
 
 
+def counting_scans(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times over they have been read so far."""
+    size, seen = rows.count(), rows.sparkSession.sparkContext.accumulator(0)
+
+    def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count_rows, rows.schema), lambda: seen.value / size
+
+
 def plan_of(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
     capsys.readouterr()
     result.explain("formatted")

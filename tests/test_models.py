@@ -1,7 +1,8 @@
 """The models, their views, and what their plans read."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +10,12 @@ import pytest
 
 from spokeflow import settings
 from spokeflow.analysis.queries import station_day_lookup, usage_last_week
-from spokeflow.functions.clock import utc
+from spokeflow.functions.clock import EPOCH, utc
 from spokeflow.models import marts, queries, star
 from spokeflow.models.readings import reading_changes
-from spokeflow.models.variation import snapshot_variation
+from spokeflow.models.variation import station_timeline
 from spokeflow.sources.catalog import DatabaseCatalog, read_table, read_tables
-from tests.frames import arrow_table, forecast_row, frame, plan_of, rows_of, status_row
+from tests.frames import arrow_table, counting_scans, forecast_row, frame, plan_of, rows_of, status_row
 
 
 def test_a_staging_view_shows_rows_that_reach_the_raw_table_later(spark, small, tmp_path):
@@ -48,9 +49,8 @@ def test_a_version_is_valid_from_its_start_until_just_before_its_end(spark):
     ]
     times = ["2026-06-30T23:59", "2026-11-01T23:59:59.999999", "2026-11-02", "2027-01-01"]
     facts = star.snapshot_facts(
-        snapshot_variation(frame(spark, "station_status", [status_row(1, at, n * n) for n, at in enumerate(times)])),
+        frame(spark, "station_status", [status_row(1, at, n * n) for n, at in enumerate(times)]),
         star.station_dimension(frame(spark, "station_versions", versions)),
-        star.hour_dimension(spark),
     )
     assert rows_of(facts, "variation", "station_scd_id", "temps_id") == [
         (None, "first", None),
@@ -60,6 +60,20 @@ def test_a_version_is_valid_from_its_start_until_just_before_its_end(spark):
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_the_facts_scan_the_status_twice_although_a_hub_is_split(spark, warehouse, broadcast_bytes):
+    station, stamp = "if(id % 3 = 0, 0, id % 500) AS station_id", "timestamp_seconds(id * 10)"
+    counts = ("int(id % 7) AS num_bikes_available", "0 AS num_docks_available")
+    status, scans = counting_scans(spark.range(90_000).selectExpr(station, f"{stamp} AS ingested_at", *counts))
+    hours = [EPOCH + timedelta(hours=number) for number in range(100)]
+    versions = [{"station_id": 0, "valid_from": start, "valid_to": end} for start, end in pairwise(hours)]
+    with settings.overridden(spark, {settings.BROADCAST_THRESHOLD: broadcast_bytes}):
+        facts = star.snapshot_facts(status, star.station_dimension(frame(spark, "station_versions", versions)))
+        assert warehouse.models.replace(star.FCT_STATION_SNAPSHOT, facts).count() == 90_000
+    assert scans() == 2
+    assert len(station_timeline(status).cuts) > 10
+
+
 def test_the_repeated_autumn_hour_is_two_runs_on_the_dashboard_and_one_row_each_in_the_hour_dimension(spark):
     status = frame(spark, "station_status", [status_row(1, f"2026-10-25T0{hour}:30", 1) for hour in (0, 1)])
     summary = marts.run_summary(status, frame(spark, "weather", []))

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from spokeflow import settings
 from spokeflow.functions.clock import utc
+from spokeflow.history.versions import apply_loads
+from spokeflow.models.star import station_dimension
 from spokeflow.operators.components import connected_components
-from spokeflow.operators.joins import join_intervals, lookup
+from spokeflow.operators.joins import join_intervals, lookup, matching, not_matching, salted_join
 from spokeflow.operators.proximity import linked_groups, nearest_within
 from spokeflow.operators.rows import count_copies, expand_copies
 from spokeflow.operators.timeline import Timeline
@@ -120,6 +122,28 @@ def test_a_key_with_half_of_all_rows_is_spread_over_many_tasks(spark, hot_time):
         assert largest_share(lookup(data, spark.range(999).toDF("key"), "key", "inner")) < 0.25
 
 
+def test_no_join_gathers_a_station_with_half_of_all_rows(spark):
+    attributes = "'' AS station_code", "'' AS name", "0D AS lat", "0D AS lon", "int(id) AS capacity", "'' AS scd_id"
+    bounds = "timestamp_seconds(id) AS valid_from", "timestamp(NULL) AS valid_to"
+    rows = spark.range(200_000, numPartitions=8).selectExpr("id % 2 * (id % 999) AS station_id", *attributes, *bounds)
+    keys = spark.range(999).toDF("station_id")
+    loads = frame(spark, "station_loads", [{"station_id": 0, "captured_at": minute(0)}])
+    with settings.overridden(spark, MANY_TASKS | {settings.BROADCAST_THRESHOLD: "-1"}):
+        for joined in (
+            matching(rows, keys, ["station_id"]),
+            not_matching(rows, keys.where("station_id = 1"), ["station_id"]),
+            salted_join(rows, keys, ["station_id"]),
+            station_dimension(rows).where("valid_from_effective <= valid_from"),
+            apply_loads(rows, loads).where("ended_here or station_id > 0"),
+        ):
+            assert largest_share(joined) < 0.25
+
+
+def test_a_long_history_does_not_make_ordinary_keys_hot(spark):
+    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, 0, 1 + id % 16) AS key", "timestamp_seconds(id) AS at")
+    assert Timeline.measure(rows, "key", "at").hot_keys.rows == 200_000
+
+
 def test_adaptive_execution_does_not_merge_the_slices_of_a_hot_key(spark):
     data = spark.range(100_000).selectExpr("hash(id < 0) AS key", "timestamp_seconds(id) AS at")
     linked = Timeline.measure(data, "key", "at").with_previous(data, ["at"])
