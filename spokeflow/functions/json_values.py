@@ -1,31 +1,53 @@
 """Reading JSON whose publishers do not keep to one type per field.
 
-Leaves are parsed as VARIANT, which remembers how a value was written. The `as_*` functions accept the
-spellings that feeds are known to use and give null for anything else; none of them raises.
+Asked for a string, Spark's parser returns any value as text, but it drops the quotes of real strings, so that `7`
+and `"7"` look alike. A document is therefore *marked* first: every string value gets a leading apostrophe. The text
+of each part then tells its JSON type, at any depth. The `as_*` functions take such a text, accept the spellings that
+feeds are known to use, and give null for anything else; none of them raises.
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of document"
+# By default the parser refuses strings of more than 20 million characters, and numbers of more than 1,000.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
+# It is drawn anew in every process, so no document can contain it.
+_END_MARK = uuid4().hex
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _END_MARK}
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_NAME_OR_STRING = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
+_UP_TO_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_CONTENT}"\s*+:)*+")'
 _UP_TO_NEXT_DIGITS = rf'\G((?:[^"\d]++|"{_STRING_CONTENT}")*+)\d{{1,18}}+(?!\d)'
+# How the parser writes back a number that is too large for a double.
+_OVERFLOW = r'"(?<![^:,\[]")(-?)Infinity"(?!:)'
+
+
+def marked(json: Column | str) -> Column:
+    """JSON with an apostrophe before the content of every string value."""
+    return F.regexp_replace(json, f'{_UP_TO_NEXT_STRING_VALUE}({_STRING_CONTENT}")', "$1'$2")
+
+
+def as_json(value: Column) -> Column:
+    """A part of a marked document as plain JSON again."""
+    finite = F.when(value.contains("Infinity"), F.regexp_replace(value, _OVERFLOW, r"$1\1e999")).otherwise(value)
+    unmarked = F.regexp_replace(finite, f"""{_UP_TO_NEXT_STRING_VALUE}'({_STRING_CONTENT}")""", "$1$2")
+    quoted = F.regexp_replace(F.to_json(F.array(as_text(value))), r"\A.|.\z", "")
+    return F.when(value.startswith("'"), quoted).when(value.contains("'"), unmarked).otherwise(finite)
 
 
 def parse(text: Column | str, schema: StructType | str) -> Column:
     """Parse standard JSON with a declared schema; parts of another shape become null."""
-    return F.from_json(text, schema, _STRICT)
+    return F.from_json(text, schema, _STRICT | ANY_LENGTH)
 
 
-def parse_fields(text: Column | str, *names: str) -> Column:
-    """The named fields of a JSON object, each as a VARIANT."""
-    return parse(text, StructType([StructField(name, VariantType()) for name in names]))
+def parse_fields(value: Column, *names: str) -> Column:
+    """The named fields of a JSON object, each as text. A repeated name counts by its last value."""
+    return parse(F.when(value.startswith("{"), value), StructType([StructField(name, StringType()) for name in names]))
 
 
 def is_json(text: Column | str) -> Column:
@@ -39,80 +61,79 @@ def is_json(text: Column | str) -> Column:
 
 
 def parse_document(text: Column | str, fields: str) -> Column:
-    """The declared `fields` of a JSON object, or null if the text is anything more or less, in one pass."""
-    elements = parse(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>")
-    return _with_value(elements, lambda pair: F.when((F.array_size(pair) == 2) & F.get(pair, 1).isNull(), pair[0]))
+    """The declared `fields` of a JSON object, marked, or null if the text is anything more or less."""
+    wrapped = F.concat(F.lit("["), marked(text), F.lit(f',{{"end_mark": "{_END_MARK}"}}]'))
+    elements = parse(wrapped, f"array<struct<{fields}, end_mark: string>>")
+    return with_value(elements, lambda pair: F.when(F.get(pair, 1)["end_mark"] == _END_MARK, pair[0]))
 
 
 def outline(text: Column | str) -> Column:
-    """JSON with its names and types kept but its values blanked: `{"a": 12.5, "b": "x"}` is `{"a": 0.0, "b": ""}`.
+    """JSON with its names and types kept but its values blanked: `{"a": 12.5, "b": "'x"}` is `{"a": 0.0, "b": "'"}`.
 
     Records have few distinct outlines, so their structure can be examined after they have been counted.
     """
-    return F.regexp_replace(F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3"), _UP_TO_NEXT_DIGITS, r"$1\0")
+    blanked = F.regexp_replace(text, f"""{_UP_TO_NEXT_STRING_VALUE}('?){_STRING_CONTENT}(")""", "$1$2$3")
+    return F.regexp_replace(blanked, _UP_TO_NEXT_DIGITS, r"$1\0")
 
 
-def outline_fields(text: Column) -> Column:
-    """Every field of an object's outline as a struct of its `name`, its JSON `type` and its own outline, `text`.
+def object_fields(value: Column) -> Column:
+    """Every field of an object as a struct of its `key` and its `value`; null for anything but an object.
 
-    A repeated name counts by its last value. Text that is not an object gives null.
+    A repeated name counts by its last value.
     """
-    fields = F.transform(F.map_entries(parse(text, "map<string, string>")), _typed_field)
-    return _with_value(fields, _last_of_each_name)
+    fields = F.map_entries(parse(F.when(value.startswith("{"), value), "map<string, string>"))
+    return with_value(fields, _last_of_each_name)
+
+
+def json_type(value: Column) -> Column:
+    """One of null, string, boolean, array, object, integer (written without fraction or exponent) and float."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("'"), "string")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.rlike(r"\A-?[0-9]+\z"), "integer")
+        .otherwise("float")
+    )
 
 
 def as_integer(value: Column, data_type: str = "int") -> Column:
     """A JSON integer or quoted digits, if it fits `data_type`."""
-    spark_type, text = F.schema_of_variant(value), value.try_cast("string")
-    is_integer = (spark_type == "BIGINT") | ((spark_type == "STRING") & text.rlike(r"\A[0-9]+\z"))
-    return F.when(is_integer, text.try_cast(data_type))
+    return F.when(value.rlike(r"\A[-']?[0-9]+\z"), F.ltrim(value, F.lit("'")).try_cast(data_type))
 
 
 def as_flag(value: Column) -> Column:
     """A flag written as true or false, or as 1 or 0."""
-    text = F.when(F.schema_of_variant(value).isin("BOOLEAN", "BIGINT"), value.try_cast("string"))
-    return text.try_cast("boolean")
+    return F.when(value.isin("true", "1"), True).when(value.isin("false", "0"), False)
 
 
 def as_number(value: Column) -> Column:
     """Any JSON number, as a double."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+    return F.btrim(value, F.lit('"')).try_cast("double")
 
 
 def as_text(value: Column) -> Column:
     """A JSON string with its escapes decoded, or the text of another scalar."""
-    return F.when(~F.schema_of_variant(value).rlike("^(ARRAY|OBJECT)"), value.try_cast("string"))
+    is_scalar = ~value.startswith("[") & ~value.startswith("{")
+    return F.when(value.startswith("'"), F.substr(value, F.lit(2))).when(is_scalar, value)
 
 
 def as_list(value: Column) -> Column:
-    """The elements of a JSON array, each as a VARIANT."""
-    return value.try_cast("array<variant>")
+    """The elements of a JSON array, each as text."""
+    return parse(F.when(value.startswith("["), value), "array<string>")
 
 
 def member(value: Column, name: str) -> Column:
-    """One field of a JSON object, as a VARIANT."""
-    return F.try_element_at(value.try_cast("map<string, variant>"), F.lit(name))
+    """One field of a JSON object, as text."""
+    return parse_fields(value, name)[name]
 
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """Passing a value through a lambda evaluates it once, however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _typed_field(entry: Column) -> Column:
-    text = entry["value"]
-    json_type = (
-        F.when(text.isNull(), "null")
-        .when(text == "", "string")
-        .when(text.isin("true", "false"), "boolean")
-        .when(text.startswith("["), "array")
-        .when(text.startswith("{"), "object")
-        .when(text.rlike(r"^-?\d+$"), "integer")
-        .otherwise("float")
-    )
-    return F.struct(entry["key"].alias("name"), json_type.alias("type"), text.alias("text"))
-
-
 def _last_of_each_name(fields: Column) -> Column:
-    backwards = F.reverse(fields["name"])
-    return F.filter(fields, lambda field, i: F.array_position(backwards, field["name"]) == F.size(fields) - i)
+    backwards = F.reverse(fields["key"])
+    return F.filter(fields, lambda field, i: F.array_position(backwards, field["key"]) == F.size(fields) - i)

@@ -1,9 +1,9 @@
 """Discovery documents, in which a source lists the addresses of its feeds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.json_values import as_text, is_json, parse, parse_fields
+from spokeflow.functions.json_values import as_list, as_text, member, parse, parse_document, parse_fields, with_value
 from spokeflow.operators.rows import keep_first, with_columns_once
 from spokeflow.sources.documents import inspect, usable
 
@@ -14,14 +14,17 @@ def inspect_discovery(documents: DataFrame) -> DataFrame:
     Sources list their feeds either directly under `data` or once per language. A direct list wins unless
     it is empty; otherwise the language written first does.
     """
-    direct = parse("body", "data struct<feeds: array<string>>")["data"]["feeds"]
-    first_entry = F.get(F.map_entries(parse("body", "data map<string, string>")["data"]), 0)
-    translated = parse(first_entry["value"], "feeds array<string>")["feeds"]
-    content = F.when(
-        F.array_size(direct) > 0, F.struct(F.lit(None).cast("string").alias("language"), direct.alias("feeds"))
-    ).otherwise(F.struct(first_entry["key"].alias("language"), translated.alias("feeds")))
-    validated = F.when(is_json("body"), content)
-    return inspect(documents, "attempt_id", validated, lambda parsed: F.array_size(parsed["feeds"]))
+
+    def feeds_in(data: Column) -> Column:
+        direct = as_list(member(data, "feeds"))
+        first_entry = F.get(F.map_entries(parse(F.when(data.startswith("{"), data), "map<string, string>")), 0)
+        translated = as_list(member(first_entry["value"], "feeds"))
+        return F.when(
+            F.array_size(direct) > 0, F.struct(F.lit(None).cast("string").alias("language"), direct.alias("feeds"))
+        ).otherwise(F.struct(first_entry["key"].alias("language"), translated.alias("feeds")))
+
+    content = with_value(parse_document("body", "data: string")["data"], feeds_in)
+    return inspect(documents, "attempt_id", content, lambda parsed: F.array_size(parsed["feeds"]))
 
 
 def feed_urls(inspected: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def feed_urls(inspected: DataFrame) -> DataFrame:
     entries = usable(inspected).select(
         "attempt_id", "source_id", "content.language", F.posexplode("content.feeds").alias("position", "text")
     )
-    parsed = with_columns_once(entries, entry=parse_fields("text", "name", "url"))
+    parsed = with_columns_once(entries, entry=parse_fields(F.col("text"), "name", "url"))
     named = parsed.withColumns({"feed_name": as_text(F.col("entry.name")), "url": as_text(F.col("entry.url"))})
     complete = named.dropna(subset=["feed_name", "url"])
     latest = keep_first(complete, ["attempt_id", "feed_name"], [F.desc("position")])

@@ -1,5 +1,7 @@
 """Declared schemas of the source tables. Declaring them spares every read a pass to infer them."""
 
+from pyspark.sql.types import StructType
+
 _STATION = (
     "station_id bigint, station_code string, name string, lat double, lon double, capacity int, "
     "rental_methods array<string>"
@@ -27,3 +29,8 @@ SCHEMAS = {
 STATION_ATTRIBUTES = ("station_code", "name", "lat", "lon", "capacity", "rental_methods")
 STATUS_VALUES = ("num_bikes_available", "num_docks_available", "is_installed", "is_renting")
 WEATHER_MEASURES = ("temperature_2m", "windspeed_10m", "precipitation")
+
+
+def declared_columns(name: str) -> list[str]:
+    """The columns of a source table; none for any other table."""
+    return StructType.fromDDL(SCHEMAS[name]).names if name in SCHEMAS else []

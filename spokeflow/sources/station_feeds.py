@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow import settings
 from spokeflow.functions.json_values import (
     as_flag,
     as_integer,
+    as_json,
     as_list,
     as_number,
     as_text,
-    member,
     parse_document,
     parse_fields,
 )
@@ -20,6 +21,9 @@ from spokeflow.sources.schemas import STATION_ATTRIBUTES, STATUS_VALUES
 INFORMATION_FEED = "station_information"
 STATUS_FEED = "station_status"
 
+_RECORDS_PER_CHUNK = 1_000
+_BIKE_KINDS = ("mechanical", "ebike")
+
 
 def of_feed(documents: DataFrame, feed: str) -> DataFrame:
     """The documents of one of the two feeds."""
@@ -36,16 +40,28 @@ def inspect_stations(documents: DataFrame) -> DataFrame:
 
 
 def station_records(inspected: DataFrame) -> DataFrame:
-    """One row per record of each usable document, with its `record_index` and its text in `record`."""
+    """One row per record of each usable document, with its `record_index`, its marked `record` and its `raw_record`.
+
+    The records of a very long document are spread over many tasks. `inspected` is read twice, so it should be stored.
+    """
+    spark = inspected.sparkSession
     envelope = ["doc_id", "attempt_id", "source_id", "feed", "scheduled_at", "fetched_at"]
-    return usable(inspected).select(*envelope, F.posexplode("content").alias("record_index", "record"))
+    is_long = F.col("records") > settings.hot_key_rows(spark)
+    long, others = (
+        usable(inspected).where(which).select(*envelope, F.posexplode("content").alias("record_index", "record"))
+        for which in (is_long, ~is_long)
+    )
+    chunk = F.floor(F.col("record_index") / _RECORDS_PER_CHUNK)
+    records = others.unionByName(long.repartition(settings.shuffle_partitions(spark), "doc_id", chunk))
+    return records.withColumn("raw_record", as_json(F.col("record")))
 
 
 def status_rows(inspected: DataFrame) -> DataFrame:
     """Typed status rows. All rows of a document are stamped with the moment it was fetched."""
-    fields = parse_fields("record", "station_id", *STATUS_VALUES, "num_bikes_available_types")
+    fields = parse_fields(F.col("record"), "station_id", *STATUS_VALUES, "num_bikes_available_types")
     records = with_columns_once(station_records(of_feed(inspected, STATUS_FEED)), field=fields)
     field = F.col("field")
+    bike_types = F.transform(as_list(field["num_bikes_available_types"]), lambda own: parse_fields(own, *_BIKE_KINDS))
     return records.select(
         "doc_id",
         "record_index",
@@ -57,14 +73,15 @@ def status_rows(inspected: DataFrame) -> DataFrame:
         as_integer(field["num_docks_available"]).alias("num_docks_available"),
         as_flag(field["is_installed"]).alias("is_installed"),
         as_flag(field["is_renting"]).alias("is_renting"),
-        F.transform(as_list(field["num_bikes_available_types"]), _bike_type).alias("num_bikes_available_types"),
+        F.transform(bike_types, _bike_type).alias("num_bikes_available_types"),
         F.col("fetched_at").alias("ingested_at"),
+        "raw_record",
     )
 
 
 def information_rows(inspected: DataFrame) -> DataFrame:
     """Typed rows of the station list. Text is kept exactly as the source wrote it."""
-    fields = parse_fields("record", "station_id", *STATION_ATTRIBUTES)
+    fields = parse_fields(F.col("record"), "station_id", *STATION_ATTRIBUTES)
     records = with_columns_once(station_records(of_feed(inspected, INFORMATION_FEED)), field=fields)
     field = F.col("field")
     return records.select(
@@ -77,8 +94,11 @@ def information_rows(inspected: DataFrame) -> DataFrame:
         as_number(field["lon"]).alias("lon"),
         as_integer(field["capacity"]).alias("capacity"),
         F.transform(as_list(field["rental_methods"]), as_text).alias("rental_methods"),
+        "doc_id",
+        "record_index",
+        "raw_record",
     )
 
 
 def _bike_type(element: Column) -> Column:
-    return F.struct(*(as_integer(member(element, kind)).alias(kind) for kind in ("mechanical", "ebike")))
+    return F.struct(*(as_integer(element[kind]).alias(kind) for kind in _BIKE_KINDS))

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.json_values import as_number, parse_document
+from spokeflow.functions.json_values import as_number, as_text, parse_document
 from spokeflow.sources.documents import inspect, usable
 from spokeflow.sources.schemas import WEATHER_MEASURES
 
 _ARRAYS = ("time", *WEATHER_MEASURES)
-_BODY = f"hourly: struct<time: array<string>, {', '.join(f'{name}: array<variant>' for name in WEATHER_MEASURES)}>"
+_BODY = f"hourly: struct<{', '.join(f'{name}: array<string>' for name in _ARRAYS)}>"
 
 # The provider writes UTC times to the minute and without an offset, as in 2027-01-03T14:00.
 _TIME_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d\z"
@@ -34,7 +34,7 @@ def forecast_rows(inspected: DataFrame) -> DataFrame:
             "doc_id",
             "hour_index",
             "scheduled_at",
-            _utc_time(hour["time"]).alias("time"),
+            _utc_time(as_text(hour["time"])).alias("time"),
             *(as_number(hour[name]).alias(name) for name in WEATHER_MEASURES),
             F.col("fetched_at").alias("ingested_at"),
         )

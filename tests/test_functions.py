@@ -18,8 +18,8 @@ def evaluate(spark, texts, expression):
     return dict(rows_of(frame(spark, "text string", [(text,) for text in texts]).select("text", expression)))
 
 
-def as_variant():
-    return json_values.parse_fields(F.format_string('{"value": %s}', "text"), "value")["value"]
+def as_value():
+    return json_values.parse_document(F.format_string('{"value": %s}', "text"), "value: string")["value"]
 
 
 def test_the_calendar_agrees_with_pythons_around_both_clock_changes_and_the_epoch(spark):
@@ -67,6 +67,7 @@ def test_only_exactly_one_standard_json_value_is_a_document(spark):
     other_shapes = ["null", "[]", "7", '"text"', '[{"a": 1}]']
     invalid = [None, "", '{"a": 1', '{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 1}', '{"a": 1} x', '{"a": 1,}']
     invalid += ["{'a': 1}", '{"a": 1, "b": NaN}', '{"a": 1, "b": [01]}', "<html></html>"]
+    invalid += ['{"a": 1},null] junk', '{"a": 1},"end of document"] junk', '{"a": 1},{"end_mark": ""}]']
     texts = valid + other_shapes + invalid
     assert evaluate(spark, texts, json_values.is_json("text")) == {text: text not in invalid for text in texts}
     parsed = evaluate(spark, texts, json_values.parse_document("text", "a: int")["a"])
@@ -76,17 +77,25 @@ def test_only_exactly_one_standard_json_value_is_a_document(spark):
 def test_integers_are_json_integers_or_quoted_digits(spark):
     accepted = {"7": 7, "-1": -1, '"007"': 7}
     refused = ['"n/a"', '""', '" 7"', '"7\\n"', "7.0", "1e2", "true", "null", "[7]", "2147483648"]
-    result = evaluate(spark, [*accepted, *refused], json_values.as_integer(as_variant()))
+    result = evaluate(spark, [*accepted, *refused], json_values.as_integer(as_value()))
     assert result == accepted | dict.fromkeys(refused)
 
 
 def test_flags_are_booleans_or_one_and_zero(spark):
     accepted = {"true": True, "false": False, "1": True, "0": False}
     refused = ["2", '"true"', '"1"', "1.0", "null"]
-    result = evaluate(spark, [*accepted, *refused], json_values.as_flag(as_variant()))
+    result = evaluate(spark, [*accepted, *refused], json_values.as_flag(as_value()))
     assert result == accepted | dict.fromkeys(refused)
 
 
+def test_a_value_keeps_its_type_and_can_be_written_back(spark):
+    types = {"7": "integer", "1" * 2_000: "integer", "1e999": "float", "-1e999": "float", "7.0": "float"}
+    types |= dict.fromkeys(['"7"', '"Infinity"', '"{}"', '"\'a\\n"', '""'], "string")
+    types |= {"true": "boolean", '["\'",[1e999]]': "array", '{"Infinity":"a:\\"b","\'":-1e999}': "object"}
+    assert evaluate(spark, types, json_values.json_type(as_value())) == types
+    assert evaluate(spark, types, json_values.as_json(as_value())) == {text: text for text in types}
+
+
 def test_an_outline_keeps_names_and_types_however_long_or_misleading_the_values(spark):
     record = {"id2": 123, 'a "1": 5': '4, "x": "', "at": -1.5e-7, "long": "\\" * 200_000, "in": {"x9": [True, None, 8]}}
     blank = {"id2": 0, 'a "1": 5': "", "at": -0.0, "long": "", "in": {"x9": [True, None, 0]}}
