@@ -23,6 +23,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._resolve(name)))
 
+    def bytes_in(self, name: str) -> int:
+        """The size of all files under a subfolder."""
+        return self._file_system.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._resolve(name))
         try:

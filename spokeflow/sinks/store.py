@@ -12,11 +12,13 @@ nothing, and days that a job does not rewrite keep their files.
 """
 
 import json
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from hashlib import sha1
 from threading import Lock
-from typing import Any
+from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,9 @@ _LISTING_FILE = "listing.json"
 _EMPTY_LISTING = json.dumps({"tables": {}, "notes": {}})
 _CLUSTERED_WRITE, _PLAIN_WRITE = "write=clustered-", "write=plain-"
 
+# The full paths of the folders that this process has written. It never deletes any other.
+_written_in_this_run: set[str] = set()
+
 
 class MissingTableError(LookupError):
     """A table was read before any job had written it."""
@@ -40,11 +45,20 @@ class ConcurrentChangeError(RuntimeError):
     """Another job published a change first. Nothing of this one is visible; it can be run again."""
 
 
+class Leftover(NamedTuple):
+    """A data folder that its table no longer uses."""
+
+    table: str
+    path: str
+    bytes: int
+
+
 class Snapshot:
     """The tables and notes of a store as one listing has them."""
 
     def __init__(self, spark: SparkSession, folder: Folder, listing: str):
         self.spark = spark
+        self.path = folder.path
         self._folder = folder
         content = json.loads(listing)
         self._tables: dict[str, dict] = content["tables"]
@@ -53,6 +67,19 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def requiring(self, *tables: Table) -> Self:
+        """This snapshot, provided it has all these tables."""
+        if missing := [table.name for table in tables if not self.has(table)]:
+            raise MissingTableError(f"{self.path} has no table {missing[0]}")
+        return self
+
+    def tables(self) -> dict[str, Table]:
+        """All tables by name, each with the timestamp by whose day it is stored."""
+        return {name: Table(name, entry.get("day_of")) for name, entry in self._tables.items()}
+
+    def schema(self, table: Table) -> StructType:
+        return StructType.fromJson(self._tables[table.name]["schema"]) if self.has(table) else StructType()
+
     def folders(self, table: Table, days: Collection[date] | None = None) -> list[str]:
         """The folders that hold the table, or only the given days of it, relative to the store."""
         folders = self._tables[table.name]["folders"] if self.has(table) else []
@@ -62,6 +89,20 @@ class Snapshot:
         """The days that have rows, known without reading any."""
         return sorted({_day_of(name) for name in self.folders(table)})
 
+    def day_stamps(self, table: Table) -> dict[str, str]:
+        """For each day, in ISO form, a text that changes whenever its rows do: written folders are never altered."""
+        by_day = defaultdict(list)
+        for name in self.folders(table):
+            by_day[_day_of(name).isoformat()].append(name)
+        return {day: sha1(str(names).encode()).hexdigest() for day, names in by_day.items()}
+
+    def location(self, table: Table) -> str | None:
+        """The one folder that holds the table and nothing else, if there is such a folder."""
+        folders = self.folders(table)
+        write = _write_of(folders[0]) if folders else None
+        is_whole = write and sorted(folders) == (_day_folders(self._folder, write) or [write])
+        return f"{self.path}/{write}" if is_whole else None
+
     def is_compact(self, table: Table, day: date) -> bool:
         """Whether the whole day was written at once, and clustered."""
         folders = self.folders(table, [day])
@@ -69,24 +110,19 @@ class Snapshot:
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table. With `days`, the files of other days are not even listed."""
-        if not self.has(table):
-            raise MissingTableError(f"{self._folder.path} has no table {table.name}")
-        return self._read_folders(table, self.folders(table, days))
+        return self.requiring(table)._read_folders(table, self.folders(table, days))
 
     def read_like(self, table: Table, like: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """The columns of `like` from the table, which counts as empty until it is first written."""
         return self.read(table, days).select(*like.columns) if self.has(table) else no_rows(self.spark, like.schema)
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = self._schema(table)
+        schema = self.schema(table)
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self._folder.path}/{table.name}")
         return reader.parquet(*(f"{self._folder.path}/{name}" for name in folders)).select(*schema.names)
 
-    def _schema(self, table: Table) -> StructType:
-        return StructType.fromJson(self._tables[table.name]["schema"]) if self.has(table) else StructType()
-
 
 class Change(Snapshot):
     """A store as it will be once published. Its writes may run in several threads."""
@@ -99,7 +135,7 @@ class Change(Snapshot):
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         schema, added = self._write(table, rows)
-        self._tables[table.name] = {"schema": schema.jsonValue(), "folders": added}
+        self._tables[table.name] = {"schema": schema.jsonValue(), "day_of": table.day_of, "folders": added}
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. New columns widen the table, and rows that lack a column read it as null."""
@@ -110,7 +146,8 @@ class Change(Snapshot):
         schema, added = self._write(table, rows)
         with self._lock:
             self._tables[table.name] = {
-                "schema": _widen(self._schema(table), schema).jsonValue(),
+                "schema": _widen(self.schema(table), schema).jsonValue(),
+                "day_of": table.day_of,
                 "folders": self._folders_except(table, days) + added,
             }
 
@@ -146,13 +183,18 @@ class Change(Snapshot):
 
 
 class Store:
-    """A group of tables that change together, with notes in which jobs record their progress."""
+    """A group of tables that change together, with notes in which jobs record their progress.
+
+    `on_publish` is told of every table whose folders a published change has altered.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, on_publish: Callable[[Snapshot, list[Table]], None] | None = None
+    ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._written: set[str] = set()
+        self._on_publish = on_publish
 
     def snapshot(self) -> Snapshot:
         """What is published now. Later changes do not affect it."""
@@ -161,6 +203,11 @@ class Store:
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         return self.snapshot().read(table, days)
 
+    def read_all_files(self, table: Table) -> DataFrame:
+        """The rows of every file that is left of the table, whether in use or not."""
+        reader = self.spark.read.schema(self.snapshot().schema(table)).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.path}/{table.name}")
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Publish everything done in the block when it ends, and nothing if it raises.
@@ -175,7 +222,11 @@ class Store:
         after = change.listing()
         if after != before and not self._folder.create_once(_listing_folder(number + 1), _LISTING_FILE, after):
             raise ConcurrentChangeError(f"another job changed {self.path} in the meantime")
-        self._written |= change.written
+        _written_in_this_run.update(f"{self.path}/{name}" for name in change.written)
+        if self._on_publish:
+            old = Snapshot(self.spark, self._folder, before)
+            altered = [table for table in change.tables().values() if change.folders(table) != old.folders(table)]
+            self._on_publish(change, altered)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in full and return the stored rows, with the columns they came with."""
@@ -183,27 +234,30 @@ class Store:
             change.replace(table, rows)
         return change.read_like(table, rows)
 
-    def remove_own_leftovers(self, table: Table) -> None:
-        """Delete the table's folders that this very object wrote and that are no longer published."""
-        own = {name for name in self._written if name.startswith(f"{table.name}/")}
-        published = own.intersection(self.snapshot().folders(table))
-        writes_in_use = set(map(_write_of, published))
-        for name in own - published:
-            self._folder.remove(name if _write_of(name) in writes_in_use else _write_of(name))
-            self._written.remove(name)
-
-    def unused_folders(self) -> list[str]:
-        """Full paths of the data folders that no table uses. Meaningful while no job is writing.
-
-        Jobs never delete what earlier runs wrote; this is the list for the storage's own clean-up.
-        """
+    def leftovers(self) -> list[Leftover]:
+        """The data folders that no table uses. Meaningful while no job is writing."""
         snapshot, unused = self.snapshot(), []
-        for table in self._folder.names_in(""):
+        for table in (name for name in self._folder.names_in("") if not name.startswith("_")):
             in_use = set(snapshot.folders(Table(table)))
             writes = (name for name in self._folder.names_in(table) if name.startswith("write="))
             for write in (f"{table}/{name}" for name in writes):
                 unused += sorted(set(_day_folders(self._folder, write) or [write]) - in_use)
-        return [f"{self.path}/{name}" for name in unused]
+        return list(map(self.describe, unused))
+
+    def describe(self, folder: str) -> Leftover:
+        return Leftover(folder.split("/")[0], f"{self.path}/{folder}", self._folder.bytes_in(folder))
+
+    def remove_own(self, leftovers: Iterable[Leftover]) -> list[Leftover]:
+        """Delete, and return, those that this process wrote. The others are for the storage's own clean-up."""
+        own = [leftover for leftover in leftovers if leftover.path in _written_in_this_run]
+        names = [leftover.path.removeprefix(f"{self.path}/") for leftover in own]
+        for name in names:
+            self._folder.remove(name)
+            _written_in_this_run.discard(f"{self.path}/{name}")
+        for write in set(map(_write_of, names)):
+            if not _day_folders(self._folder, write):
+                self._folder.remove(write)
+        return own
 
     def _latest_number(self) -> int:
         """Listings are numbered without gaps, so a galloping search finds the last in a few probes."""
@@ -219,6 +273,11 @@ class Store:
         return self._folder.read_text(f"{_listing_folder(number)}/{_LISTING_FILE}") if number else _EMPTY_LISTING
 
 
+def changed_days(then: dict[str, str], now: dict[str, str]) -> set[date]:
+    """The days that have come, gone or changed between two results of `day_stamps`."""
+    return {date.fromisoformat(day) for day, _ in then.items() ^ now.items()}
+
+
 def _listing_folder(number: int) -> str:
     return f"_listings/{number:08d}"
 

@@ -1,5 +1,6 @@
 """Stored tables change all at once, and only where they are told to."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -94,14 +95,16 @@ def test_upsert_rewrites_only_the_days_in_which_a_row_gives_way(spark, store):
     assert set(before.folders(DAILY)) & set(change.folders(DAILY)) == set(before.folders(DAILY, [SECOND]))
 
 
-def test_files_of_earlier_runs_are_listed_as_unused_but_never_removed(spark, store):
-    [earlier_file] = local_files(store.replace(DAILY, sightings(spark, (1, "2026-11-01", "a"))))
-    next_run = Store(spark, store.path)
-    [own_file] = local_files(next_run.replace(DAILY, sightings(spark, (1, "2026-11-01", "b"))))
+def test_files_of_earlier_runs_are_listed_as_unused_but_never_removed(spark, store, tmp_path):
+    store.replace(DAILY, sightings(spark, (1, "2026-11-01", "a")))
+    next_run = Store(spark, shutil.copytree(store.path, tmp_path / "written by another run"))
+    [earlier_folder] = next_run.snapshot().folders(DAILY)
+    next_run.replace(DAILY, sightings(spark, (1, "2026-11-01", "b")))
+    [own_folder] = next_run.snapshot().folders(DAILY)
     next_run.replace(DAILY, sightings(spark, (1, "2026-11-01", "c")))
-    next_run.remove_own_leftovers(DAILY)
-    assert earlier_file.exists() and not own_file.exists()
-    assert next_run.unused_folders() == [str(earlier_file.parent)]
+    next_run.remove_own(next_run.leftovers())
+    assert Path(next_run.path, earlier_folder).exists() and not Path(next_run.path, own_folder).exists()
+    assert [leftover.path for leftover in next_run.leftovers()] == [f"{next_run.path}/{earlier_folder}"]
 
 
 def test_clustered_files_are_sorted(spark, store):
