@@ -1,119 +1,37 @@
 """Following the station feeds as their publishers add fields and change types."""
 
-import json
-import re
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.json_values import member, outline, outline_fields, parse_fields
+from spokeflow.functions.json_values import json_type, object_fields, outline
+from spokeflow.ingestion import records
 from spokeflow.ingestion.ledger import load_once
-from spokeflow.operators.rows import with_columns_once
+from spokeflow.sinks.scratch import materialize
 from spokeflow.sinks.store import Change
 from spokeflow.sinks.table import Table
 from spokeflow.sources.station_feeds import inspect_stations, station_records
 
 FEED_RECORDS = Table("feed_records", day_of="fetched_at", arrives_in_order=True)
 
-# A feed that uses data as field names must not be able to widen the table without end.
-MOST_FIELD_COLUMNS = 400
-
-# The note that maps each leaf, written as a JSON list of its path followed by its type, to its column.
-_FIELD_COLUMNS = "field_columns"
-_FLATTENED_LEVELS = 3
-
-# JSON type: how Spark describes a VARIANT of that type, and the type of the column it is stored in.
-_STORAGE = {
-    "integer": ("^BIGINT", "bigint"),
-    "float": ("^(DECIMAL|DOUBLE)", "double"),
-    "boolean": ("^BOOLEAN", "boolean"),
-    "string": ("^STRING", "string"),
-    "array": ("^ARRAY", "string"),
-    "object": ("^OBJECT", "string"),
-}
-
 
 def field_inventory(station_docs: DataFrame) -> DataFrame:
     """Which top-level fields each feed delivers, in which JSON types, from how many sources and since when."""
-    records = station_records(inspect_stations(station_docs))
-    outlines = records.groupBy("feed", "source_id", outline("record").alias("outline")).agg(
+    delivered = station_records(materialize(inspect_stations(station_docs).drop("body")))
+    outlines = delivered.groupBy("feed", "source_id", outline("record").alias("outline")).agg(
         F.count("*").alias("records"), F.min("fetched_at").alias("first_seen")
     )
-    fields = outlines.select("*", F.inline(outline_fields(F.col("outline"))))
-    return fields.groupBy("feed", F.col("name").alias("field_name"), F.col("type").alias("json_type")).agg(
+    fields = outlines.select("*", F.inline(object_fields(F.col("outline"))))
+    return fields.groupBy("feed", F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type")).agg(
         F.sum("records").alias("records"),
         F.count_distinct("source_id").alias("sources"),
         F.min("first_seen").alias("first_seen"),
     )
 
 
-def append_records(change: Change, station_docs: DataFrame, most_columns: int = MOST_FIELD_COLUMNS) -> None:
-    """Append the records of new documents to a table that gains a column for each new field.
-
-    - A field of a nested object becomes `parent__child`; lists, and objects nested deeper than three
-      levels, are kept as JSON text.
-    - A column keeps the type it was created with. Values of another type go to a sibling such as
-      `capacity__as_string`, so no stored file is ever rewritten.
-    - If a load brings more fields than `most_columns` leaves room for, the commonest get the columns,
-      and its records are also kept whole in `raw_record`.
-    """
+def append_records(change: Change, station_docs: DataFrame) -> None:
+    """Append the records of new documents, of both feeds, to one table that declares none of their fields."""
 
     def load(inspected: DataFrame) -> None:
-        records = station_records(inspected)
-        columns = change.notes.setdefault(_FIELD_COLUMNS, {})
-        room = max(most_columns - len(columns), 0)
-        unknown = _count_leaves(records).where(~F.col("leaf").isin(list(columns)))
-        commonest = unknown.orderBy(F.desc("records"), "leaf").take(room + 1)
-        reserved = {*records.columns, "raw_record", "write", FEED_RECORDS.day_column}
-        for row in commonest[:room]:
-            columns[row.leaf] = _column_name(row.leaf, reserved.union(columns.values()))
-        raw_record = F.when(F.lit(len(commonest) > room), F.col("record"))
-        change.append(FEED_RECORDS, _with_leaves(records.withColumn("raw_record", raw_record), columns).drop("record"))
+        records.append_records(change, FEED_RECORDS, station_records(inspected).drop("record"))
 
     load_once(change, station_docs, "station_docs", inspect_stations, load)
-
-
-def _count_leaves(records: DataFrame) -> DataFrame:
-    """Each `leaf` that has a value somewhere, with the number of `records` that have it."""
-    outlines = records.groupBy(outline("record").alias("text")).agg(F.count("*").alias("records"))
-    fields = outlines.withColumns({"path": F.array().cast("array<string>"), "type": F.lit("object")})
-    children = F.explode_outer(F.when(F.col("type") == "object", outline_fields(F.col("text"))))
-    for _ in range(_FLATTENED_LEVELS):
-        fields = fields.withColumn("child", children).select(
-            "records",
-            F.array_compact(F.array_append("path", F.col("child.name"))).alias("path"),
-            F.coalesce("child.type", "type").alias("type"),
-            F.coalesce("child.text", "text").alias("text"),
-        )
-    is_empty = (F.col("type") == "null") | ((F.col("type") == "object") & (F.size("path") < _FLATTENED_LEVELS))
-    overflows = (F.col("type") == "integer") & F.col("text").try_cast("bigint").isNull()
-    leaf = F.to_json(F.array_append("path", F.when(overflows, "float").otherwise(F.col("type"))))
-    return fields.where(~is_empty).groupBy(leaf.alias("leaf")).agg(F.sum("records").alias("records"))
-
-
-def _column_name(leaf: str, taken: set[str]) -> str:
-    *path, json_type = json.loads(leaf)
-    plain = "__".join(re.sub(r"[^a-z0-9]+", "_", part.lower()).strip("_") or "field" for part in path)
-    if plain not in taken:
-        return plain
-    typed = (f"{plain}__as_{json_type}" + (f"_{number}" if number > 1 else "") for number in count(1))
-    return next(name for name in typed if name not in taken)
-
-
-def _with_leaves(records: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add the column of each leaf. Fields are parsed under numbered names, as theirs may differ only in case."""
-    if not columns:
-        return records
-    names = sorted({json.loads(leaf)[0] for leaf in columns})
-    numbered = ", ".join(f"field{number}: variant" for number in range(len(names)))
-
-    def value_of(leaf: str) -> Column:
-        first, *rest, json_type = json.loads(leaf)
-        value = reduce(member, rest, F.col(f"_fields.field{names.index(first)}"))
-        description, column_type = _STORAGE[json_type]
-        return F.when(F.schema_of_variant(value).rlike(description), value.try_cast(column_type))
-
-    parsed = with_columns_once(records, _fields=parse_fields("record", *names).cast(f"struct<{numbered}>"))
-    return parsed.withColumns({name: value_of(leaf) for leaf, name in columns.items()}).drop("_fields")

@@ -7,18 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import instant, utc
-from spokeflow.ingestion import audit, children, drift, reliability, slots, station_list, totals
-from spokeflow.ingestion.stations import ingest_stations, load_status_documents
+from spokeflow.ingestion import audit, drift, intake, records, reliability, slots, station_list, totals
+from spokeflow.ingestion.stations import load_status_documents
 from spokeflow.ingestion.weather import ingest_weather
 from spokeflow.operators.rows import side_by_side, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import temporary_scratch
-from spokeflow.sinks.store import Change, Store
+from spokeflow.sinks.store import Change, Snapshot, Store
 from spokeflow.sources.catalog import Source, as_catalog, read_table, read_tables
 from spokeflow.sources.discovery import feed_urls, inspect_discovery
 from spokeflow.sources.landing import LandingZone
-from spokeflow.sources.schemas import STATUS_VALUES, WEATHER_MEASURES
-from spokeflow.warehouse import STATION_INFORMATION, STATION_STATUS, WEATHER, Warehouse
+from spokeflow.sources.schemas import STATION_ATTRIBUTES, STATUS_VALUES, WEATHER_MEASURES
+from spokeflow.warehouse import BIKE_TYPES, RENTAL_METHODS, STATION_INFORMATION, STATION_STATUS, WEATHER, Warehouse
 
 RUN_TIME = utc("2027-01-04T06:00")
 FIRST_LOAD_UNTIL = utc("2027-01-03T12:00")
@@ -28,11 +28,24 @@ def ingest_station_feeds(
     spark: SparkSession, source: Source, destination: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Land and ingest the station documents; return the status rows that are then stored."""
-    store = Warehouse(spark, destination).stations
-    with temporary_scratch(spark):
-        zone = LandingZone.from_archive(as_catalog(spark, source), "discovery_docs", "station_docs")
-        ingest_stations(store, zone.read("discovery_docs"), zone.read("station_docs"), run_time)
-    return store.read(STATION_STATUS).select("source_id", "attempt_id", "station_id", *STATUS_VALUES, "ingested_at")
+    status = _ingested_stations(spark, source, destination, run_time).read(STATION_STATUS)
+    return status.select("source_id", "attempt_id", "station_id", *STATUS_VALUES, "ingested_at")
+
+
+def ingest_every_field(
+    spark: SparkSession, source: Source, destination: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Land and ingest the station documents; return the stored values of the fields that no schema declares."""
+    stored = _ingested_stations(spark, source, destination, run_time)
+    return union_all(records.stored_field_values(stored, table) for table in (STATION_STATUS, STATION_INFORMATION))
+
+
+def unnest_every_list(
+    spark: SparkSession, source: Source, destination: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Land and ingest the station documents; return the values in the child tables of all their lists."""
+    stored = _ingested_stations(spark, source, destination, run_time)
+    return union_all(records.stored_element_values(stored, table) for table in (STATION_STATUS, STATION_INFORMATION))
 
 
 def ingest_weather_feed(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
@@ -40,7 +53,7 @@ def ingest_weather_feed(spark: SparkSession, source: Source, destination: str |
     store = Warehouse(spark, destination).weather
     with temporary_scratch(spark):
         zone = LandingZone.from_archive(as_catalog(spark, source), "weather_docs")
-        ingest_weather(store, zone.read("weather_docs"))
+        intake.ingest_weather(store, zone)
     return store.read(WEATHER).select("doc_id", "hour_index", "time", *WEATHER_MEASURES, "ingested_at")
 
 
@@ -48,7 +61,7 @@ def refresh_station_list(spark: SparkSession, source: Source, destination: str |
     """Replace the station list from each source's latest usable document."""
     store = Warehouse(spark, destination).stations
     station_list.refresh_list(store, read_table(spark, source, "station_docs"))
-    return store.read(STATION_INFORMATION)
+    return store.read(STATION_INFORMATION).select("source_id", "fetched_at", "station_id", *STATION_ATTRIBUTES)
 
 
 def resume_interrupted_ingestion(
@@ -111,15 +124,19 @@ def append_with_new_fields(
 
 def bike_type_child_rows(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Rebuild the child table of bike types from the status history."""
-    rows = children.bike_types(read_table(spark, source, "station_status"))
-    return Warehouse(spark, destination).stations.replace(children.BIKE_TYPES, rows)
+    key = ["station_id", "ingested_at"]
+    status = read_table(spark, source, "station_status").select(*key, "num_bikes_available_types")
+    with Warehouse(spark, destination).stations.change() as change:
+        records.rebuild_children(change, STATION_STATUS, status, change.days(BIKE_TYPES))
+    counts = (F.col(kind).cast("int") for kind in ("mechanical", "ebike"))
+    return change.read(BIKE_TYPES).select(*key, "list_index", *counts)
 
 
 def rental_method_child_rows(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Store the station list together with its child table of rental methods; return the latter."""
     with Warehouse(spark, destination).stations.change() as change:
-        station_list.store_station_list(change, read_table(spark, source, "station_information"))
-    return change.read(children.RENTAL_METHODS)
+        records.replace_records(change, STATION_INFORMATION, read_table(spark, source, "station_information"))
+    return change.read(RENTAL_METHODS).select("station_id", "list_index", F.col("value").alias("rental_method"))
 
 
 def reload_scheduled_slots(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
@@ -134,6 +151,14 @@ def merge_status_by_slot(spark: SparkSession, source: Source, destination: str |
     return store.read(slots.MERGED_STATUS).select("station_id", "scheduled_at", *slots.READING)
 
 
+def _ingested_stations(spark: SparkSession, source: Source, destination: str | None, run_time: datetime) -> Snapshot:
+    store = Warehouse(spark, destination).stations
+    with temporary_scratch(spark):
+        zone = LandingZone.from_archive(as_catalog(spark, source), "discovery_docs", "station_docs")
+        intake.ingest_stations(store, zone, run_time)
+    return store.snapshot()
+
+
 def _load_both_feeds(warehouse: Warehouse, source: Source, selection: Column) -> None:
     station_docs, weather_docs = read_tables(warehouse.spark, source, "station_docs", "weather_docs")
 

@@ -44,7 +44,7 @@ def replace_slots(change: Change, station_docs: DataFrame) -> None:
 def merge_readings(change: Change, station_docs: DataFrame) -> None:
     """Upsert each record on station and planned hour, so a station missing from a retry keeps its row."""
     key, origin = ["station_id", "scheduled_at"], ["doc_id", "record_index"]
-    parsed = status_rows(inspect_stations(of_feed(station_docs, STATUS_FEED)))
+    parsed = status_rows(materialize(inspect_stations(of_feed(station_docs, STATUS_FEED)).drop("body")))
     records = materialize(parsed.select(*key, *READING, *origin))
     identified, unidentified = records.where("station_id is not null"), records.where("station_id is null")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.ingestion.children import RENTAL_METHODS, rental_methods
+from spokeflow.ingestion.records import replace_records
 from spokeflow.operators.rows import keep_first, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
@@ -17,12 +17,6 @@ from spokeflow.warehouse import STATION_INFORMATION
 LIST_DOCUMENTS = Table("station_information_documents")
 
 
-def store_station_list(change: Change, stations: DataFrame) -> None:
-    """Replace the list and its child table, which readers therefore never see out of step."""
-    change.replace(STATION_INFORMATION, stations)
-    change.replace(RENTAL_METHODS, rental_methods(change.read(STATION_INFORMATION)))
-
-
 def refresh_list(store: Store, documents: DataFrame) -> None:
     """Replace the whole list from these documents; sources without a usable one disappear."""
     inspected = materialize(usable(inspect_stations(of_feed(documents, INFORMATION_FEED))).drop("body"))
@@ -60,5 +54,5 @@ def _store(change: Change, latest: DataFrame, stations: DataFrame) -> None:
     run_together(
         change.spark,
         lambda: change.replace(LIST_DOCUMENTS, latest),
-        lambda: store_station_list(change, stations),
+        lambda: replace_records(change, STATION_INFORMATION, stations),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import instant
 from spokeflow.ingestion import ledger
-from spokeflow.ingestion.children import BIKE_TYPES, bike_types
+from spokeflow.ingestion.records import append_records
 from spokeflow.ingestion.station_list import update_list
 from spokeflow.ingestion.totals import as_report, station_totals
 from spokeflow.operators.rows import union_all
@@ -38,19 +38,29 @@ _ADDRESS = ["attempt_id", "feed", "url"]
 def ingest_stations(
     store: Store, discovery_docs: DataFrame, station_docs: DataFrame, run_time: datetime
 ) -> dict[str, Any]:
-    """Load the attempts that have new documents, and return the control totals.
+    """Load the attempts that have new documents in a change of their own, and return the control totals."""
+    with store.change() as change:
+        load_attempts(change, discovery_docs, station_docs, run_time)
+    return control_totals(change)
+
+
+def load_attempts(change: Change, discovery_docs: DataFrame, station_docs: DataFrame, run_time: datetime) -> None:
+    """Load the attempts that have new documents.
 
     Their status is appended, with `run_time` as its `loaded_at`, and their sources' lists are renewed. An
     attempt that fails is recorded with its reason, and is judged again if another of its documents arrives.
     """
-    with store.change() as change:
-        if not change.has(FAILED_ATTEMPTS):
-            _load_attempts(change, discovery_docs, station_docs, run_time)
-        elif not (news := _attempts_with_news(change, discovery_docs, station_docs)).isEmpty():
-            theirs = (documents.join(news, "attempt_id", "left_semi") for documents in (discovery_docs, station_docs))
-            _load_attempts(change, *theirs, run_time)
-    latest_day = change.read(STATION_STATUS, change.days(STATION_STATUS)[-1:])
-    report = as_report(station_totals(change.read(STATION_INFORMATION), change.read(STATION_STATUS), latest_day))
+    if not change.has(FAILED_ATTEMPTS):
+        _judge_and_load(change, discovery_docs, station_docs, run_time)
+    elif not (news := _attempts_with_news(change, discovery_docs, station_docs)).isEmpty():
+        theirs = (documents.join(news, "attempt_id", "left_semi") for documents in (discovery_docs, station_docs))
+        _judge_and_load(change, *theirs, run_time)
+
+
+def control_totals(snapshot: Snapshot) -> dict[str, Any]:
+    """Log and return the size of the list and the history, and the bikes of the latest run."""
+    latest_day = snapshot.read(STATION_STATUS, snapshot.days(STATION_STATUS)[-1:])
+    report = as_report(station_totals(snapshot.read(STATION_INFORMATION), snapshot.read(STATION_STATUS), latest_day))
     logger.info("stations ingested: %s", report)
     return report
 
@@ -67,9 +77,8 @@ def load_status_documents(change: Change, station_docs: DataFrame, run_time: dat
 
 
 def append_status(change: Change, inspected: DataFrame, run_time: datetime) -> None:
-    """Append the records of status documents to the raw history and its child table."""
-    change.append(STATION_STATUS, status_rows(inspected).withColumn("loaded_at", instant(run_time)))
-    change.append(BIKE_TYPES, bike_types(change.read_written(STATION_STATUS)))
+    """Append the records of status documents to the raw history and its child tables."""
+    append_records(change, STATION_STATUS, status_rows(inspected).withColumn("loaded_at", instant(run_time)))
 
 
 def inspect_attempts(discovery_docs: DataFrame, station_docs: DataFrame) -> list[DataFrame]:
@@ -115,10 +124,11 @@ def loading_documents(attempts: DataFrame, feeds: DataFrame) -> DataFrame:
     return usable(feeds).join(sound, _ADDRESS, "left_semi")
 
 
-def _load_attempts(change: Change, discovery_docs: DataFrame, station_docs: DataFrame, run_time: datetime) -> None:
+def _judge_and_load(change: Change, discovery_docs: DataFrame, station_docs: DataFrame, run_time: datetime) -> None:
     discovery, feeds = inspect_attempts(discovery_docs, station_docs)
     attempts = materialize(judge_attempts(discovery, feeds))
-    loading = ledger.not_in_ledger(change, loading_documents(attempts, feeds), "station_docs", as_loaded=True)
+    sound = loading_documents(attempts, feeds)
+    loading = materialize(ledger.not_in_ledger(change, sound, "station_docs", as_loaded=True))
     entries = _ledger_entries(change, discovery, feeds, loading)
     failed = attempts.where("reason is not null").select("attempt_id", "source_id", "scheduled_at", "reason")
     run_together(

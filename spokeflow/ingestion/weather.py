@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from spokeflow.ingestion.ledger import load_once
 from spokeflow.ingestion.totals import as_report, weather_totals
-from spokeflow.sinks.store import Store
+from spokeflow.sinks.store import Change, Snapshot, Store
 from spokeflow.sources.weather_feed import forecast_rows, inspect_weather
 from spokeflow.warehouse import WEATHER
 
@@ -15,15 +15,23 @@ logger = logging.getLogger(__name__)
 
 
 def ingest_weather(store: Store, weather_docs: DataFrame) -> dict[str, Any]:
-    """Append the forecasts of new documents, quarantine the unusable ones, and return the control totals."""
+    """Load the new documents in a change of their own, and return the control totals."""
     with store.change() as change:
-        load_once(
-            change,
-            weather_docs,
-            "weather_docs",
-            inspect_weather,
-            lambda inspected: change.append(WEATHER, forecast_rows(inspected)),
-        )
-    report = as_report(weather_totals(change.read(WEATHER)))
+        load_weather_documents(change, weather_docs)
+    return control_totals(change)
+
+
+def load_weather_documents(change: Change, weather_docs: DataFrame) -> None:
+    """Append the forecasts of the documents not seen before, and quarantine the unusable ones."""
+
+    def load(inspected: DataFrame) -> None:
+        change.append(WEATHER, forecast_rows(inspected))
+
+    load_once(change, weather_docs, "weather_docs", inspect_weather, load)
+
+
+def control_totals(snapshot: Snapshot) -> dict[str, Any]:
+    """Log and return the number of stored forecasts and the hours they cover."""
+    report = as_report(weather_totals(snapshot.read(WEATHER)))
     logger.info("weather ingested: %s", report)
     return report

@@ -6,35 +6,41 @@ string, a damaged response cannot damage the file, and many responses share a fi
 Rows that are already typed land as Parquet.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import Self
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokeflow import settings
+from spokeflow.functions.json_values import ANY_LENGTH
+from spokeflow.operators.rows import no_rows
 from spokeflow.session import run_together
 from spokeflow.sinks.files import Folder
 from spokeflow.sinks.scratch import scratch_folder
 from spokeflow.sources.catalog import Catalog
-from spokeflow.sources.schemas import SCHEMAS
+from spokeflow.sources.schemas import SCHEMAS, declared_columns
+
+# What a line has besides its document. `torn_line` is the text of a line that is no whole document.
+LINE_COLUMNS = ("torn_line", "file", "landed_at")
 
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_READ_OPTIONS = {"timeZone": "UTC", "mode": "FAILFAST", "recursiveFileLookup": "true"}
+_READ_OPTIONS = {"timeZone": "UTC", "recursiveFileLookup": "true", "columnNameOfCorruptRecord": "torn_line"}
+_MAY_BE_NULL = ("http_status", "body")
 
 
 @dataclass(frozen=True)
 class LandingZone:
-    """Files at any depth under `<folder>/<kind>/`, where a kind is a source table such as `station_docs`.
-
-    With `since`, batch reads skip the files that landed earlier, so that a run's cost does not grow with
-    the age of the zone. Loads are safe to repeat, so it should lie generously before the last good run.
-    """
+    """Files at any depth under `<folder>/<kind>/`, where a kind is a source table such as `station_docs`."""
 
     spark: SparkSession
     folder: str
-    since: datetime | None = None
 
     @classmethod
     def from_archive(cls, archive: Catalog, *kinds: str) -> Self:
@@ -45,21 +51,53 @@ class LandingZone:
 
     def land(self, kind: str, rows: DataFrame, delivery: str | None = None) -> bool:
         """Make rows appear in the zone all at once; false if a `delivery` of that name is there already."""
-        folder, draft = Folder(self.spark, self._path(kind)), f"_draft-{uuid4().hex}"
-        if delivery and folder.exists(delivery):
+        if delivery and Folder(self.spark, self._path(kind)).exists(delivery):
             return False
-        rows.write.save(f"{folder.path}/{draft}", _format(kind), **_WRITE_OPTIONS)
-        folder.rename(draft, delivery or uuid4().hex)
+        self.release(kind, self.prepare(kind, rows), delivery)
         return True
 
-    def read(self, kind: str) -> DataFrame:
-        """What has landed of a kind."""
-        recent = {"modifiedAfter": f"{self.since.astimezone(UTC):%Y-%m-%dT%H:%M:%S}"} if self.since else {}
-        return self.spark.read.load(self._path(kind), _format(kind), SCHEMAS[kind], **_READ_OPTIONS, **recent)
+    def prepare(self, kind: str, rows: DataFrame) -> str:
+        """Write rows where no reader sees them yet, and return the name by which to `release` them."""
+        draft = uuid4().hex
+        rows.write.save(f"{self._path(kind)}/_draft-{draft}", _format(kind), **_WRITE_OPTIONS)
+        return draft
+
+    def release(self, kind: str, draft: str, delivery: str | None = None) -> None:
+        """Let readers see a prepared delivery, unless they do already."""
+        folder = Folder(self.spark, self._path(kind))
+        if folder.exists(f"_draft-{draft}"):
+            folder.rename(f"_draft-{draft}", delivery or draft)
+
+    def files(self, kind: str) -> DataFrame:
+        """Each `file` of a kind, with its `landed_at` and its `bytes`. None is opened."""
+        listed = self.spark.read.load(self._path(kind), "binaryFile", recursiveFileLookup=True)
+        return listed.select(*_origin(), F.col("length").alias("bytes"))
+
+    def lines(self, kind: str, files: Sequence[str]) -> DataFrame:
+        """Every line of these files of documents."""
+        if not files:
+            return no_rows(self.spark, f"{_schema(kind)}, file string, landed_at timestamp")
+        return self._load(self.spark.read, kind, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files])
 
-    def stream(self, kind: str) -> DataFrame:
-        """A kind as a stream of newly landed files."""
-        return self.spark.readStream.load(self._path(kind), _format(kind), SCHEMAS[kind], **_READ_OPTIONS)
+    def read(self, kind: str) -> DataFrame:
+        """All whole rows or documents that have landed of a kind."""
+        landed = self._load(self.spark.read, kind, self._path(kind))
+        return whole_documents(landed) if _format(kind) == "json" else landed
+
+    def stream(self, kind: str, bounded: bool = True) -> DataFrame:
+        """The rows, or the lines of documents, in newly landed files. If `bounded`, a backlog takes several batches."""
+        limit = {"maxBytesPerTrigger": settings.batch_bytes(self.spark)} if bounded else {}
+        # By default Spark would skip a file that is a week older than the newest one.
+        return self._load(self.spark.readStream.options(maxFileAge="36500d", **limit), kind, self._path(kind))
+
+    def _load(self, reader, kind: str, path: str | list[str]) -> DataFrame:
+        rows = reader.load(path, _format(kind), _schema(kind), **_READ_OPTIONS, **ANY_LENGTH)
+        if _format(kind) != "json":
+            return rows
+        columns = declared_columns(kind)
+        is_incomplete = reduce(or_, (F.isnull(name) for name in columns if name not in _MAY_BE_NULL))
+        torn_line = F.coalesce("torn_line", F.when(is_incomplete, F.to_json(F.struct(*columns), _WRITE_OPTIONS)))
+        return rows.select(*columns, torn_line.alias("torn_line"), *_origin())
 
     def _path(self, kind: str) -> str:
         """The kind's folder, made if need be, because a job may start before anything has landed."""
@@ -67,5 +105,18 @@ class LandingZone:
         return f"{self.folder}/{kind}"
 
 
+def whole_documents(lines: DataFrame) -> DataFrame:
+    """The documents of the lines that are not torn."""
+    return lines.where(F.col("torn_line").isNull()).drop(*LINE_COLUMNS)
+
+
+def _origin() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("landed_at")]
+
+
 def _format(kind: str) -> str:
     return "json" if kind.endswith("_docs") else "parquet"
+
+
+def _schema(kind: str) -> str:
+    return f"{SCHEMAS[kind]}, torn_line string" if _format(kind) == "json" else SCHEMAS[kind]

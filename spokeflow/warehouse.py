@@ -5,12 +5,15 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.ingestion.records import append_records
 from spokeflow.session import run_together
 from spokeflow.sinks.files import Folder
+from spokeflow.sinks.names import Database
 from spokeflow.sinks.scratch import scratch_folder
-from spokeflow.sinks.store import MissingTableError, Store
+from spokeflow.sinks.store import Change, MissingTableError, Snapshot, Store
 from spokeflow.sinks.table import Table
 from spokeflow.sources.catalog import Catalog
+from spokeflow.sources.schemas import SCHEMAS
 
 BY_STATION = ("station_id",)
 
@@ -18,6 +21,14 @@ STATION_STATUS = Table("station_status", day_of="ingested_at", arrives_in_order=
 STATION_INFORMATION = Table("station_information")
 STATION_VERSIONS = Table("station_versions")
 WEATHER = Table("weather", day_of="ingested_at", arrives_in_order=True)
+BIKE_TYPES = Table("station_status__num_bikes_available_types", day_of="ingested_at")
+RENTAL_METHODS = Table("station_information__rental_methods")
+
+SOURCE_TABLES = ("station_status", "station_information", "station_versions", "weather")
+
+# The stores whose tables can have names, and the one whose notes say in which database.
+_NAMED_STORES = ("raw_stations", "raw_weather", "history", "models")
+_PUBLICATION = "publication"
 
 
 class Warehouse:
@@ -34,9 +45,14 @@ class Warehouse:
 
     def store(self, name: str) -> Store:
         if name not in self._stores:
-            self._stores[name] = Store(self.spark, f"{self.path}/{name}")
+            on_publish = self._move_names if name in _NAMED_STORES else None
+            self._stores[name] = Store(self.spark, f"{self.path}/{name}", on_publish)
         return self._stores[name]
 
+    def stores(self) -> list[Store]:
+        """All stores that have been written to."""
+        return [self.store(name) for name in Folder(self.spark, self.path).names_in("") if not name.startswith("_")]
+
     @property
     def stations(self) -> Store:
         """The raw station tables and the record of the documents they came from."""
@@ -67,34 +83,38 @@ class Warehouse:
         """Which scheduled run is active, and how the last one went."""
         return self.store("runs")
 
-    def unused_folders(self) -> list[str]:
-        """The data folders, in all stores of the destination, that no table uses any longer."""
-        names = Folder(self.spark, self.path).names_in("")
-        return [folder for name in names for folder in self.store(name).unused_folders()]
-
     def read(self, name: str) -> DataFrame:
         """A raw table, or the station history, as it is now."""
-        store, table = self._source(name)
+        store, table = self.home_of(name)
         return store.read(table)
 
     def relation(self, name: str) -> str:
-        """A view of the table as it is now, named so that destinations do not take each other's."""
-        view = f"raw_{name}_{crc32(self.path.encode()):08x}"
-        self.read(name).createOrReplaceTempView(view)
-        return view
+        """A view of the table in this session, which every later change made in the session moves to the new rows."""
+        self.read(name).createOrReplaceTempView(self._view_of(name))
+        return self._view_of(name)
+
+    def publish_in(self, database: str) -> Database:
+        """Choose the database whose names are to follow this destination's tables."""
+        names = Database(self.spark, database, self.path)
+        names.create()
+        with self.store(_PUBLICATION).change() as change:
+            change.notes["database"] = database
+        return names
 
     def adopt(self, archive: Catalog, *names: str) -> None:
-        """Start from source tables that were collected elsewhere. Tables already here are left alone."""
-        homes = [self._source(name) for name in names]
+        """Start from source tables collected elsewhere, and make their child tables. Those already here stay."""
+        homes = [self.home_of(name) for name in names]
 
         def fill(store: Store) -> None:
+            write = append_records if store is self.stations else Change.replace
             with store.change() as change:
                 for table in (table for home, table in homes if home is store and not change.has(table)):
-                    change.replace(table, archive.read(table.name))
+                    write(change, table, archive.read(table.name))
 
         run_together(self.spark, *(partial(fill, store) for store in dict(homes)))
 
-    def _source(self, name: str) -> tuple[Store, Table]:
+    def home_of(self, name: str) -> tuple[Store, Table]:
+        """Where a source table is kept."""
         homes = [
             (self.stations, STATION_STATUS),
             (self.stations, STATION_INFORMATION),
@@ -105,3 +125,15 @@ class Warehouse:
             if table.name == name:
                 return store, table
         raise MissingTableError(f"a destination does not keep the source table {name}")
+
+    def _view_of(self, name: str) -> str:
+        """Named so that destinations do not take each other's."""
+        return f"raw_{name}_{crc32(self.path.encode()):08x}"
+
+    def _move_names(self, snapshot: Snapshot, altered: list[Table]) -> None:
+        database = self.store(_PUBLICATION).snapshot().notes.get("database")
+        for table in altered:
+            if table.name in SCHEMAS and self.spark.catalog.tableExists(self._view_of(table.name)):
+                snapshot.read(table).createOrReplaceTempView(self._view_of(table.name))
+            if database and (names := Database(self.spark, database, self.path)).follows(table.name):
+                names.point(snapshot, table)

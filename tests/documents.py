@@ -1,7 +1,8 @@
 """Landed responses for tests. All addresses and bodies, the damaged ones too, are made up."""
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
+from pathlib import Path
 
 from spokeflow.functions.clock import utc
 
@@ -49,3 +50,18 @@ def weather_doc(doc_id: int, times: list, temperatures: list, **envelope) -> dic
     calm = [0] * len(times)
     hourly = {"time": times, "temperature_2m": temperatures, "windspeed_10m": calm, "precipitation": calm}
     return {"doc_id": doc_id, **response({"hourly": hourly}, **envelope)}
+
+
+def attempt(number: int, bikes: dict[int | None, object], **envelope) -> list[dict]:
+    """The three documents of a sound attempt."""
+    listed = [{"station_id": station, "rental_methods": ["KEY"]} for station in bikes]
+    information = station_doc(number, INFORMATION, listed, **envelope)
+    return [discovery_doc(number, **envelope), information, status_doc(number, bikes, **envelope)]
+
+
+def write_lines(file: Path, *documents: dict, torn: str = "") -> Path:
+    """Append documents to a file as a poller does, and then the beginning of a line that it never finished."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    with file.open("a") as lines:
+        lines.writelines([*(json.dumps(document, default=datetime.isoformat) + "\n" for document in documents), torn])
+    return file

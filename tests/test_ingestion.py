@@ -1,12 +1,11 @@
 """Every landed document ends up in the raw tables once, or in quarantine with a reason."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 import pytest
 
 from spokeflow.functions.clock import utc
 from spokeflow.ingestion import audit, drift, slots
-from spokeflow.ingestion.children import BIKE_TYPES, RENTAL_METHODS
 from spokeflow.ingestion.ledger import LEDGER, REJECTED_DOCUMENTS
 from spokeflow.ingestion.queries import append_with_new_fields
 from spokeflow.ingestion.station_list import refresh_list
@@ -14,11 +13,12 @@ from spokeflow.ingestion.stations import FAILED_ATTEMPTS, ingest_stations
 from spokeflow.ingestion.weather import ingest_weather
 from spokeflow.sources.catalog import read_table
 from spokeflow.sources.landing import LandingZone
-from spokeflow.warehouse import STATION_INFORMATION, STATION_STATUS, WEATHER
+from spokeflow.warehouse import BIKE_TYPES, RENTAL_METHODS, STATION_INFORMATION, STATION_STATUS, WEATHER
 from tests.documents import (
     FIRST_HOUR,
     INFORMATION,
     STATUS,
+    attempt,
     discovery_doc,
     listing,
     response,
@@ -31,13 +31,6 @@ from tests.frames import Stopped, bag, frame, rows_of, stopping_after_writing
 RUN_TIME = utc("2027-01-04T06:00")
 
 
-def attempt(number, bikes, **envelope):
-    """The three documents of a sound attempt."""
-    listed = [{"station_id": station, "rental_methods": ["KEY"]} for station in bikes]
-    information = station_doc(number, INFORMATION, listed, **envelope)
-    return [discovery_doc(number, **envelope), information, status_doc(number, bikes, **envelope)]
-
-
 def ingest(warehouse, documents):
     discovery = frame(warehouse.spark, "discovery_docs", [doc for doc in documents if "feed" not in doc])
     feeds = frame(warehouse.spark, "station_docs", [doc for doc in documents if "feed" in doc])
@@ -56,8 +49,6 @@ def test_documents_come_back_from_the_landing_zone_unchanged(spark, awkward, tmp
     for _ in range(2):
         zone.land("station_docs", documents, delivery="first")
     assert bag(zone.read("station_docs")) == bag(documents)
-    earlier, later = (LandingZone(spark, zone.folder, datetime.now(UTC) + timedelta(minutes=n)) for n in (-5, 5))
-    assert (earlier.read("station_docs").count(), later.read("station_docs").count()) == (documents.count(), 0)
 
 
 def test_sound_attempts_fill_the_raw_and_child_tables_and_a_rerun_changes_nothing(warehouse):
@@ -70,7 +61,7 @@ def test_sound_attempts_fill_the_raw_and_child_tables_and_a_rerun_changes_nothin
     assert report == {"known_stations": 1, "status_rows": 3, "last_run": last_run, "bikes_last_run": 3}
     stored = warehouse.stations.snapshot()
     assert rows_of(stored.read(BIKE_TYPES), "list_index", "mechanical", "ebike") == [(0, 1, None), (1, None, 2)]
-    assert rows_of(stored.read(RENTAL_METHODS)) == [(1, 0, "KEY")]
+    assert rows_of(stored.read(RENTAL_METHODS), "station_id", "list_index", "value") == [(1, 0, "KEY")]
     assert ingest(warehouse, documents) == report
     assert warehouse.stations.snapshot().folders(STATION_INFORMATION) == stored.folders(STATION_INFORMATION)
 
@@ -193,19 +184,34 @@ def test_new_nested_and_retyped_fields_widen_the_table_without_rewriting_it(ware
     before = load(warehouse.stations, drift.append_records, station_doc(1, INFORMATION, [{"id": 1, "capacity": 20}]))
     record = {"id": 2, "ID": True, "capacity": "n/a", "area": {"zone": {"km": 1.5, "deep": {"x": 1}}}, "tags": ["a"]}
     after = load(warehouse.stations, drift.append_records, station_doc(2, INFORMATION, [record | {"feed": "own"}]))
-    added = ["capacity__as_string", "id__as_boolean", "area__zone__km", "area__zone__deep", "tags", "feed__as_string"]
-    assert rows_of(after.read(drift.FEED_RECORDS), "id", "capacity", *added) == [
+    added = ["capacity__as_string", "id__as_boolean", "area__zone__km", "area__zone__deep__x", "tags"]
+    assert rows_of(after.read(drift.FEED_RECORDS), "id", "capacity", *added, "feed__as_string") == [
         (1, 20, None, None, None, None, None, None),
-        (2, None, "n/a", True, 1.5, '{"x":1}', '["a"]', "own"),
+        (2, None, "n/a", True, 1.5, 1, '["a"]', "own"),
     ]
     assert set(before.folders(drift.FEED_RECORDS)) < set(after.folders(drift.FEED_RECORDS))
 
 
-def test_fields_beyond_the_column_limit_are_kept_in_the_raw_record(warehouse):
-    document = station_doc(1, STATUS, [{"id": 1, "a": 5}, {"id": 2}])
-    stored = load(warehouse.stations, drift.append_records, document, most_columns=1).read(drift.FEED_RECORDS)
-    assert "a" not in stored.columns
-    assert rows_of(stored, "id", "raw_record") == [(1, '{"id":1,"a":5}'), (2, '{"id":2}')]
+def test_any_number_and_depth_of_fields_get_columns_and_no_value_is_rounded(warehouse):
+    wide = ",".join(f'"f{number}":{number}' for number in range(450))
+    deep = '"a":{"b":{"c":{"d":{"e":{"f":{"g":"deep"}}}}}},"twice":{"k":1,"k":2},"long":123456789012345678901234'
+    record = f'{{{wide},{deep},"station_id":7}}'
+    document = station_doc(1, STATUS, f'{{"data": {{"stations": [{record}]}}}}')
+    stored = load(warehouse.stations, drift.append_records, document).read(drift.FEED_RECORDS)
+    assert rows_of(stored, *(f"f{number}" for number in range(450))) == [tuple(range(450))]
+    assert rows_of(stored, "station_id", "a__b__c__d__e__f__g", "twice__k", "long", "raw_record") == [
+        (7, "deep", 2, "123456789012345678901234", record)
+    ]
+
+
+def test_json_inside_a_string_is_no_station_and_a_huge_number_is_a_float(spark, warehouse):
+    body = r'{"data": {"stations": ["{\"station_id\": 5}", {"station_id": 6, "far": 1e999}]}}'
+    documents = [*attempt(1, {})[:2], station_doc(1, STATUS, body)]
+    ingest(warehouse, documents)
+    assert rows_of(warehouse.read("station_status"), "station_id", "far") == [(None, None), (6, float("inf"))]
+    inventory = drift.field_inventory(frame(spark, "station_docs", documents[1:]))
+    found = rows_of(inventory, "field_name", "json_type", "records")
+    assert found == [("far", "float", 1), ("station_id", "integer", 1)]
 
 
 def test_the_growing_table_holds_every_top_level_scalar_and_list_that_the_feeds_delivered(spark, awkward):
