@@ -1,6 +1,7 @@
 """Jobs that keep the stored station history. Each publishes versions, quarantine and progress together."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +11,23 @@ from spokeflow.history import versions
 from spokeflow.operators.joins import matching, not_matching
 from spokeflow.operators.rows import no_rows, union_all
 from spokeflow.session import run_together
+from spokeflow.sinks.merge import stored_alongside
+from spokeflow.sinks.relay import relaying
 from spokeflow.sinks.scratch import materialize
 from spokeflow.sinks.store import Change, Snapshot, Store
 from spokeflow.sinks.table import Table
-from spokeflow.sources.schemas import SCHEMAS
+from spokeflow.sources.landing import LandingZone
+from spokeflow.sources.schemas import SCHEMAS, STATION_ATTRIBUTES
 from spokeflow.warehouse import STATION_VERSIONS
 
-REJECTED_STATIONS = Table("rejected_station_rows")
+APPLIED_LOADS = Table("station_loads", day_of="captured_at")
+REJECTED_STATIONS = Table("rejected_station_rows", day_of="captured_at")
 LATEST_CORRECTIONS = Table("latest_corrections")
 
 LAST_LOAD = "last_load_applied"
 
+_LOAD_ROW = ("station_id", *STATION_ATTRIBUTES, "captured_at")
+
 
 def stored_history(snapshot: Snapshot) -> DataFrame:
     """The stored versions; none before the first load."""
@@ -29,39 +36,63 @@ def stored_history(snapshot: Snapshot) -> DataFrame:
     return no_rows(snapshot.spark, SCHEMAS["station_versions"])
 
 
-def catch_up(store: Store, loads: DataFrame) -> None:
-    """Apply the loads captured after the last one applied. Offering a load again changes nothing.
+def catch_up(store: Store, loads: DataFrame, zone: LandingZone | None = None) -> None:
+    """Apply the rows of these loads that have not been applied, and pass them on to the streams of a `zone`.
 
-    A load that turns up after a newer one has been applied is a case for `repair`.
+    Offering a row again changes nothing. One that turns up after newer loads winds the history back to its time and
+    plays it forward again, so the result does not depend on how the loads are divided among calls.
     """
-    with store.change() as change:
-        if LAST_LOAD in change.notes:
-            loads = loads.where(F.col("captured_at") > instant(utc(change.notes[LAST_LOAD])))
+    with relaying(store, APPLIED_LOADS, zone) as change:
+        since, replayed = keep_new_loads(change, loads)
+        history = versions.undo_merges(stored_history(change), since)
         run_together(
             store.spark,
-            lambda: change.replace(STATION_VERSIONS, versions.apply_loads(stored_history(change), loads)),
-            lambda: change.append(REJECTED_STATIONS, versions.rejected_rows(loads)),
-            lambda: _record_last_load(change, loads),
+            lambda: change.replace(STATION_VERSIONS, versions.apply_loads(history, replayed)),
+            lambda: quarantine_again(change, since, replayed, STATION_ATTRIBUTES),
+            lambda: _record_last_load(change, replayed),
         )
 
 
-def take_snapshot(store: Store, stations: DataFrame, run_time: datetime) -> None:
-    """Merge the current station list into the history, as the load captured at `run_time`."""
-    catch_up(store, stations.withColumn("captured_at", instant(run_time)))
+def take_snapshot(store: Store, stations: DataFrame, run_time: datetime, zone: LandingZone | None = None) -> None:
+    """Merge the current station list into the history as the load of `run_time`, unless that run has just done so."""
+    last_load = store.snapshot().notes.get(LAST_LOAD)
+    if not last_load or utc(last_load) != run_time:
+        catch_up(store, stations.withColumns(dict.fromkeys(("captured_at", "loaded_at"), instant(run_time))), zone)
 
 
 def replay(store: Store, loads: DataFrame) -> None:
     """Replace the history with the one that the archived loads tell."""
     with store.change() as change:
         change.notes.pop(LAST_LOAD, None)
+        history = versions.versions_of(loads).withColumn("merged_here", F.lit(True))
         run_together(
             store.spark,
-            lambda: change.replace(STATION_VERSIONS, versions.versions_of(loads)),
+            lambda: change.replace(STATION_VERSIONS, history),
+            lambda: change.replace(APPLIED_LOADS, _distinct_rows(loads)),
             lambda: change.replace(REJECTED_STATIONS, versions.rejected_rows(loads)),
             lambda: _record_last_load(change, loads),
         )
 
 
+def keep_new_loads(change: Change, loads: DataFrame) -> tuple[datetime, DataFrame]:
+    """Store the rows not seen before. Return when the oldest was captured, and all stored rows from then on."""
+    offered = _distinct_rows(loads)
+    if change.has(APPLIED_LOADS):
+        offered = not_matching(offered, stored_alongside(change, APPLIED_LOADS, offered), _LOAD_ROW)
+    change.append(APPLIED_LOADS, offered)
+    since = first_capture(change.read_written(APPLIED_LOADS)) or datetime.max.replace(tzinfo=UTC)
+    days = [day for day in change.days(APPLIED_LOADS) if day >= since.date()]
+    return since, change.read(APPLIED_LOADS, days).where(F.col("captured_at") >= instant(since))
+
+
+def quarantine_again(change: Change, since: datetime, replayed: DataFrame, compared: Sequence[str]) -> None:
+    """Replace the quarantined rows from `since` on by those of the replayed loads. Earlier days are not touched."""
+    rejected = versions.rejected_rows(replayed, compared)
+    days = [day for day in change.days(REJECTED_STATIONS) if day >= since.date()]
+    earlier = change.read_like(REJECTED_STATIONS, rejected, days).where(F.col("captured_at") < instant(since))
+    change.replace_days(REJECTED_STATIONS, earlier.unionByName(rejected), days)
+
+
 def repair(store: Store, loads: DataFrame, late: DataFrame) -> DataFrame:
     """Work `late` rows into the history and return the corrections that this took.
 
@@ -89,6 +120,10 @@ def first_capture(loads: DataFrame) -> datetime | None:
     return None if micros is None else from_micros(micros)
 
 
+def _distinct_rows(loads: DataFrame) -> DataFrame:
+    return loads.groupBy(*_LOAD_ROW).agg(F.min("loaded_at").alias("loaded_at"))
+
+
 def _record_last_load(change: Change, loads: DataFrame) -> None:
     micros = loads.agg(F.max(F.unix_micros("captured_at"))).first()[0]
     if micros is not None:

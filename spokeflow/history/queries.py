@@ -20,7 +20,7 @@ def snapshot_station_history(
     warehouse = Warehouse(spark, destination)
     warehouse.adopt(as_catalog(spark, source), "station_versions")
     jobs.take_snapshot(warehouse.history, read_table(spark, source, "station_information"), run_time)
-    return warehouse.history.read(STATION_VERSIONS).drop("merged_here")
+    return warehouse.history.read(STATION_VERSIONS).drop(*versions.MERGE_MARKS)
 
 
 def catch_up_station_history(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def replay_station_history(spark: SparkSession, source: Source, destination: str
     """Rebuild the history from the archived loads alone."""
     store = Warehouse(spark, destination).history
     jobs.replay(store, read_table(spark, source, "station_loads"))
-    return store.read(STATION_VERSIONS).drop("rental_methods")
+    return store.read(STATION_VERSIONS).drop("rental_methods", *versions.MERGE_MARKS)
 
 
 def repair_history_late_loads(

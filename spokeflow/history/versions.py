@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import instant
 from spokeflow.functions.keys import version_key
-from spokeflow.operators.joins import matching
+from spokeflow.operators.joins import lookup, matching
 from spokeflow.operators.rows import keep_first, union_all
 from spokeflow.operators.timeline import Timeline
 from spokeflow.sinks.scratch import materialize
@@ -20,6 +20,7 @@ from spokeflow.sources.schemas import STATION_ATTRIBUTES
 
 TRACKED = ("name", "capacity")
 VERSION_KEY = ("station_id", "valid_from")
+MERGE_MARKS = ("merged_here", "ended_here")
 
 _LOAD_KEY = ("station_id", "captured_at")
 
@@ -58,7 +59,7 @@ def apply_loads(history: DataFrame, loads: DataFrame, compared: Sequence[str] =
     No loop over the loads is needed. They are first reduced to their own versions, and only a station's
     first such version can interact with what is stored: an open version that differs from it ends where
     it starts, and one that equals it lives on in its place and ends where it would have.
-    Added versions have `merged_here` set.
+    Added versions have `merged_here` set, and stored ones that this has ended `ended_here`.
     """
     incoming = materialize(versions_of(loads, compared))
     firsts = keep_first(incoming, ["station_id"], ["valid_from"]).select(
@@ -66,14 +67,14 @@ def apply_loads(history: DataFrame, loads: DataFrame, compared: Sequence[str] =
     )
     is_open = F.col("valid_to").isNull() & F.col("station_id").isNotNull()
     confirmed = F.struct(*TRACKED) == F.col("_values")
-    met = history.where(is_open).join(firsts, "station_id", "left")
+    met = lookup(history.where(is_open), firsts, "station_id")
     ends_at = F.when(confirmed, F.col("_first.valid_to")).otherwise(F.col("_first.valid_from"))
     redundant = met.where(confirmed).select("station_id", "_first.valid_from").distinct()
     added = incoming.join(redundant, list(VERSION_KEY), "left_anti")
     return union_all(
         [
             history.where(~is_open),
-            met.withColumn("valid_to", ends_at).select(*history.columns),
+            met.withColumns({"valid_to": ends_at, "ended_here": ends_at.isNotNull()}).drop("_values", "_first"),
             added.withColumn("merged_here", F.lit(True)),
         ]
     )
@@ -85,6 +86,14 @@ def rewind(history: DataFrame, moment: datetime) -> DataFrame:
     return earlier.withColumn("valid_to", F.when(F.col("valid_to") < instant(moment), F.col("valid_to")))
 
 
+def undo_merges(history: DataFrame, moment: datetime) -> DataFrame:
+    """Like `rewind`, but sparing the starts and ends that `apply_loads` did not make, such as adopted ones."""
+    added, ended = (F.col(mark).eqNullSafe(True) if mark in history.columns else F.lit(False) for mark in MERGE_MARKS)
+    earlier = history.where(~added | (F.col("valid_from") < instant(moment)))
+    stays_ended = ~(added | ended) | (F.col("valid_to") < instant(moment))
+    return earlier.withColumn("valid_to", F.when(stays_ended, F.col("valid_to")))
+
+
 def corrections(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one history into another."""
 

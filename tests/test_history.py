@@ -1,11 +1,15 @@
 """The station history comes out the same however its loads are applied."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import utc
 from spokeflow.history import jobs
+from spokeflow.sources.catalog import read_tables
 from spokeflow.warehouse import STATION_VERSIONS
-from tests.frames import Stopped, frame, rows_of, stopping_after_writing
+from tests.frames import Stopped, bag, frame, rows_of, stopping_after_writing
 
 
 def day(number):
@@ -53,6 +57,19 @@ def test_catching_up_resumes_after_a_stop_and_skips_what_it_has_applied(spark, w
     assert (stored(store), store.snapshot().notes[jobs.LAST_LOAD]) == (VERSIONS, day(4).isoformat())
 
 
+def test_late_loads_in_a_second_call_give_the_history_of_a_single_call(spark, awkward, warehouse):
+    archive, stored_before = read_tables(spark, awkward, "station_loads", "station_versions")
+    is_late = (F.col("loaded_at") > F.col("captured_at") + timedelta(days=1)) | F.isnull("capacity")
+    at_once, in_two_calls = warehouse.history, warehouse.store("in_two_calls")
+    for store, calls in ((at_once, [archive]), (in_two_calls, [archive.where(~is_late), archive.where(is_late)])):
+        store.replace(STATION_VERSIONS, stored_before)
+        for offered in calls:
+            jobs.catch_up(store, offered)
+    for table in (STATION_VERSIONS, jobs.REJECTED_STATIONS):
+        assert bag(in_two_calls.read(table).drop("ended_here")) == bag(at_once.read(table).drop("ended_here"))
+    assert in_two_calls.snapshot().notes == at_once.snapshot().notes
+
+
 def test_unidentified_and_conflicting_rows_are_quarantined_and_change_nothing(spark, warehouse):
     extra = [{"station_id": station, "capacity": 99, "captured_at": day(1)} for station in (None, 2)]
     jobs.catch_up(warehouse.history, loads(spark, 1, extra=extra))
