@@ -35,3 +35,12 @@ def compact(store: Store, table: Table, cluster_by: tuple[str, ...] = BY_STATION
                 raise VerificationError(f"compacting {table.name} changed the number of rows")
     logger.info("%d days of %s compacted", len(days), table.name)
     return days
+
+
+def compact_store(store: Store) -> dict[str, list[date]]:
+    """Compact every table of a store that is kept by day, clustered by station or forecast hour if it has either."""
+    snapshot, compacted = store.snapshot(), {}
+    for table in (table for table in snapshot.tables().values() if table.day_of):
+        order = next(name for name in (*BY_STATION, "time", table.day_of) if name in snapshot.schema(table).names)
+        compacted[table.name] = compact(store, table, (order,))
+    return compacted

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.ingestion.children import BIKE_TYPES, bike_types
+from spokeflow.ingestion.records import rebuild_children
 from spokeflow.maintenance.verification import VerificationError
-from spokeflow.operators.joins import fits_broadcast
+from spokeflow.operators.joins import fits_broadcast, matching, not_matching
 from spokeflow.operators.rows import count_copies, keep_first, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
@@ -40,16 +40,12 @@ def store_repaired(change: Change, status: DataFrame, days: Collection[date] = (
     """
     identified = status.where(F.col("station_id").isNotNull())
     repeated = materialize(_repeated_keys(identified))
-    layout = STATION_STATUS
-    if fits_broadcast(repeated):
-        repeated = F.broadcast(repeated)
-    else:
-        # Adaptive execution splits the hot keys of a shuffled join, but it scatters each day over all tasks.
-        layout = replace(STATION_STATUS, arrives_in_order=False)
-    rivals = materialize(count_copies(identified.join(repeated, KEY, "left_semi")))
+    # A shuffled join scatters each day over all tasks, so the rows then have to be gathered by day.
+    layout = replace(STATION_STATUS, arrives_in_order=fits_broadcast(repeated))
+    rivals = materialize(count_copies(matching(identified, repeated, KEY)))
     order = dict.fromkeys(["loaded_at", *STATUS_VALUES, *status.columns])
     winners = keep_first(rivals.drop("copies"), KEY, [F.asc_nulls_last(name) for name in order])
-    cleaned = identified.join(repeated, KEY, "left_anti").unionByName(winners)
+    cleaned = not_matching(identified, repeated, KEY).unionByName(winners)
     balance = union_all(
         [rivals, winners.withColumn("copies", F.lit(-1)), count_copies(status.where(F.col("station_id").isNull()))]
     )
@@ -63,8 +59,7 @@ def store_repaired(change: Change, status: DataFrame, days: Collection[date] = (
     written = change.read_written(STATION_STATUS)
     if not _repeated_keys(written).isEmpty():
         raise VerificationError("the repaired history still has a station twice in a run")
-    if change.has(BIKE_TYPES):
-        change.replace_days(BIKE_TYPES, bike_types(written), days)
+    rebuild_children(change, STATION_STATUS, written, days)
 
 
 def _repeated_keys(status: DataFrame) -> DataFrame:

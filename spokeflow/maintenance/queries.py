@@ -4,6 +4,7 @@ Maintenance works on stored tables. Where the destination does not have the tabl
 from the source as it stood at the given moment.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
@@ -11,19 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import hour_of_day, instant, utc
+from spokeflow.ingestion.records import append_records, replace_records, with_children
 from spokeflow.maintenance import duplicates
 from spokeflow.maintenance.compaction import compact
 from spokeflow.maintenance.replication import backfill
-from spokeflow.maintenance.retention import RETENTION_DAYS, expire_status
+from spokeflow.maintenance.retention import RETENTION_DAYS, expire_status, reclaim
 from spokeflow.maintenance.variation_table import LATEST_CHANGES, VARIATION, refresh_variation
 from spokeflow.maintenance.weather_backfill import fill_missing_weather
 from spokeflow.models.marts import WEATHER_USAGE_MART, weather_usage
 from spokeflow.operators.rows import report_rows
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
+from spokeflow.sinks.store import Store
+from spokeflow.sinks.table import Table
 from spokeflow.sources.catalog import Source, as_catalog, read_table, read_tables
 from spokeflow.sources.schemas import STATUS_VALUES
-from spokeflow.warehouse import STATION_STATUS, Warehouse
+from spokeflow.warehouse import SOURCE_TABLES, STATION_INFORMATION, STATION_STATUS, Warehouse
 
 TARGET_COPIED_AT = utc("2026-12-01T00:00")
 VARIATION_BUILT_AT = utc("2026-12-27T00:00")
@@ -65,6 +69,43 @@ def expire_raw_status(
     return counts.withColumn("expired", F.col("ingested_day").isin(expired))
 
 
+def reclaim_warehouse_storage(
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    run_day: date | None = None,
+    retention_days: int = RETENTION_DAYS,
+    remove: bool = True,
+) -> DataFrame:
+    """Free what is expired or replaced; return each raw table's rows before, after and on disk, and the bytes freed.
+
+    A new destination is first filled from the source, and has its station list refreshed once.
+    """
+    archive, filled = as_catalog(spark, source), Warehouse(spark, destination)
+    is_new = not filled.stations.snapshot().has(STATION_INFORMATION)
+    filled.adopt(archive, *SOURCE_TABLES)
+    if is_new:
+        with filled.stations.change() as change:
+            replace_records(change, STATION_INFORMATION, archive.read("station_information"))
+
+    warehouse = Warehouse(spark, filled.path)
+    homes = map(warehouse.home_of, SOURCE_TABLES)
+    tables = [(store, table) for store, parent in homes for table in with_children(store.snapshot(), parent)]
+
+    def counts(read: Callable[[Store, Table], DataFrame]) -> list[int]:
+        return run_together(spark, *(read(store, table).count for store, table in tables))
+
+    before = counts(Store.read)
+    removed = [leftover for leftover, gone in reclaim(warehouse, run_day, retention_days, remove).items() if gone]
+    names = [table.name for _, table in tables]
+    freed = [sum(leftover.bytes for leftover in removed if leftover.table == name) for name in names]
+    return report_rows(
+        spark,
+        list(zip(names, before, counts(Store.read), counts(Store.read_all_files), freed, strict=True)),
+        "table_name string, rows_before bigint, rows_after bigint, rows_on_disk bigint, bytes_freed bigint",
+    )
+
+
 def backfill_second_destination(
     spark: SparkSession, source: Source, destination: str | None = None, copied_at: datetime = TARGET_COPIED_AT
 ) -> DataFrame:
@@ -72,7 +113,7 @@ def backfill_second_destination(
     target, status = Warehouse(spark, destination).stations, read_table(spark, source, "station_status")
     with target.change() as change:
         if not change.has(STATION_STATUS):
-            change.replace(STATION_STATUS, status.where(F.col("loaded_at") < instant(copied_at)))
+            append_records(change, STATION_STATUS, status.where(F.col("loaded_at") < instant(copied_at)))
     added = backfill(target, STATION_STATUS, status)
     per_day = target.read(STATION_STATUS).groupBy("ingested_day")
     after = per_day.agg(F.count("*").alias("rows_after"), F.sum("num_bikes_available").alias("bikes_after"))

@@ -1,11 +1,11 @@
-"""Expiry of old raw status. It works on the list of days and reads no rows."""
+"""Expiry of old raw status, and the storage that it and replaced tables leave behind. No rows are read."""
 
 import logging
 from datetime import date, timedelta
 
-from spokeflow.ingestion.children import BIKE_TYPES
-from spokeflow.sinks.store import Store
-from spokeflow.warehouse import STATION_STATUS
+from spokeflow.ingestion.records import with_children
+from spokeflow.sinks.store import Leftover, Store
+from spokeflow.warehouse import STATION_STATUS, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -15,16 +15,46 @@ RETENTION_DAYS = 60
 def expire_status(store: Store, run_day: date | None = None, retention_days: int = RETENTION_DAYS) -> list[date]:
     """Take out, and return, the days more than `retention_days` before `run_day` (default: the latest day).
 
-    Files that this run wrote itself are deleted at once. Files of earlier runs leave the table and show
-    up in `Store.unused_folders`.
+    Their child rows go with them. Files that this run wrote itself are deleted at once. Files of earlier runs leave
+    the table and show up in `Store.leftovers`.
     """
-    tables = (STATION_STATUS, BIKE_TYPES)
+    expired = _unlist_expired(store, run_day, retention_days)
+    tables = {table.name for table in with_children(store.snapshot(), STATION_STATUS)}
+    leftovers = [leftover for leftover in store.leftovers() if leftover.table in tables]
+    remaining = len(leftovers) - len(store.remove_own(leftovers))
+    logger.info("%d days of raw status expired; %d folders of earlier runs are still on disk", len(expired), remaining)
+    return expired
+
+
+def reclaim(
+    warehouse: Warehouse, run_day: date | None = None, retention_days: int = RETENTION_DAYS, remove: bool = False
+) -> dict[Leftover, bool]:
+    """Every expired or replaced folder of the destination, and whether it was deleted. No job may be writing.
+
+    Without `remove`, nothing changes. With it, the expired days leave their tables first, so that a stop leaves
+    every table readable, and then the folders that this run wrote itself are deleted.
+    """
+    if not remove:
+        snapshot = warehouse.stations.snapshot()
+        days = _expired(snapshot.days(STATION_STATUS), run_day, retention_days)
+        due = [name for table in with_children(snapshot, STATION_STATUS) for name in snapshot.folders(table, days)]
+        unused = (leftover for store in warehouse.stores() for leftover in store.leftovers())
+        return dict.fromkeys([*map(warehouse.stations.describe, due), *unused], False)
+    _unlist_expired(warehouse.stations, run_day, retention_days)
+    found = {}
+    for store in warehouse.stores():
+        leftovers = store.leftovers()
+        found |= dict.fromkeys(leftovers, False) | dict.fromkeys(store.remove_own(leftovers), True)
+    return found
+
+
+def _expired(days: list[date], run_day: date | None, retention_days: int) -> list[date]:
+    return [day for day in days if day < (run_day or days[-1]) - timedelta(days=retention_days)]
+
+
+def _unlist_expired(store: Store, run_day: date | None, retention_days: int) -> list[date]:
     with store.change() as change:
-        days = change.days(STATION_STATUS)
-        expired = [day for day in days if day < (run_day or days[-1]) - timedelta(days=retention_days)]
-        for table in tables:
+        expired = _expired(change.days(STATION_STATUS), run_day, retention_days)
+        for table in with_children(change, STATION_STATUS):
             change.drop_days(table, expired)
-    for table in tables:
-        store.remove_own_leftovers(table)
-    logger.info("%d days of raw status expired", len(expired))
     return expired

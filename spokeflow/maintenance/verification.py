@@ -29,11 +29,20 @@ def rows_per_day(stored: DataFrame, table: Table) -> dict[date, int]:
 
 def fingerprints(rows: DataFrame, day_of: str) -> dict[date, Fingerprint]:
     """A fingerprint of each UTC day, from one scan and without shuffling any row."""
-    checksum = F.xxhash64(*(part for column in rows.schema for part in _hashed_parts(column)))
-    per_day = rows.groupBy(utc_date(day_of)).agg(F.count("*"), F.sum(checksum.cast("decimal(38, 0)")))
+    per_day = rows.groupBy(utc_date(day_of)).agg(F.count("*"), _checksum(rows))
     return {day: Fingerprint(count, int(total)) for day, count, total in per_day.collect()}
 
 
+def fingerprint(rows: DataFrame) -> Fingerprint:
+    """The fingerprint of all rows."""
+    count, total = rows.agg(F.count("*"), _checksum(rows)).first()
+    return Fingerprint(count, int(total or 0))
+
+
+def _checksum(rows: DataFrame) -> Column:
+    return F.sum(F.xxhash64(*(part for column in rows.schema for part in _hashed_parts(column))).cast("decimal(38, 0)"))
+
+
 def _hashed_parts(column: StructField) -> list[Column]:
     """Spark's hashes skip nulls, so (1, null) and (null, 1) would look alike without this."""
     value = F.col(column.name)

@@ -71,4 +71,5 @@ class TestEmptyTables:
         if name in DEFINED:
             assert_matches_definition(outcomes[name].result(), QUERIES[name], empty)
         else:
-            assert outcomes[name].result().drop_null().num_rows == 0
+            reports = outcomes[name].result().drop_null().to_pylist()
+            assert all(value == 0 for report in reports for column, value in report.items() if column != "table_name")

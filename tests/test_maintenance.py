@@ -1,5 +1,6 @@
 """Maintenance changes the days it has to, leaves the others alone, and can be stopped or repeated."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -7,18 +8,18 @@ from unittest import mock
 import pytest
 
 from spokeflow import settings
-from spokeflow.ingestion.children import BIKE_TYPES, bike_types
+from spokeflow.ingestion.records import append_records
 from spokeflow.maintenance import compaction, duplicates, queries
 from spokeflow.maintenance.replication import backfill
-from spokeflow.maintenance.retention import expire_status
+from spokeflow.maintenance.retention import expire_status, reclaim
 from spokeflow.maintenance.variation_table import VARIATION, refresh_variation
 from spokeflow.maintenance.verification import VerificationError
 from spokeflow.maintenance.weather_backfill import fill_missing_weather
 from spokeflow.models.marts import WEATHER_USAGE_MART, weather_usage
 from spokeflow.sinks.store import ConcurrentChangeError
 from spokeflow.sources.catalog import read_table
-from spokeflow.warehouse import STATION_STATUS
-from tests.frames import Stopped, bag, forecast_row, frame, rows_of, status_row, stopping_after_writing
+from spokeflow.warehouse import BIKE_TYPES, STATION_STATUS, Warehouse
+from tests.frames import Stopped, bag, forecast_row, frame, rows_of, status_row, stopping_after_writing, write_source
 
 DAYS = [date(2026, 11, day) for day in (1, 2, 3)]
 ROWS = [status_row(station, f"{day}T08:00", day.day * station) for day in DAYS for station in (1, 2)]
@@ -26,7 +27,7 @@ ROWS = [status_row(station, f"{day}T08:00", day.day * station) for day in DAYS f
 
 def append(store, rows):
     with store.change() as change:
-        change.append(STATION_STATUS, frame(store.spark, "station_status", rows))
+        append_records(change, STATION_STATUS, frame(store.spark, "station_status", rows))
     return change
 
 
@@ -45,7 +46,7 @@ def test_repair_keeps_the_first_arrival_and_quarantines_the_rest(warehouse):
     store, types = warehouse.stations, {"num_bikes_available_types": [{"ebike": 9}]}
     later_rival = status_row(1, "2026-11-02T08:00", 0, loaded="2026-11-02T09:00", **types)
     before = append(store, [*ROWS, ROWS[2], ROWS[2], later_rival, status_row(None, "2026-11-02T08:00", 7)])
-    store.replace(BIKE_TYPES, bike_types(store.read(STATION_STATUS)))
+    assert store.read(BIKE_TYPES).count() == 1
     assert duplicates.repair_history(store) == rewritten_days(before, store, STATION_STATUS) == [DAYS[1]]
     assert rows_of(store.read(STATION_STATUS, [DAYS[1]]), "station_id", "num_bikes_available") == [(1, 2), (2, 4)]
     removed = rows_of(store.read(duplicates.REMOVED_ROWS), "station_id", "num_bikes_available", "copies")
@@ -66,14 +67,46 @@ def test_a_row_that_arrives_during_a_repair_is_not_lost(warehouse):
 
 
 def test_expiry_keeps_the_boundary_day_whole_and_removes_older_files(warehouse):
-    store = warehouse.stations
-    before = append(store, ROWS)
+    before = append(warehouse.stations, ROWS)
+    store = Warehouse(warehouse.spark, warehouse.path).stations
     assert expire_status(store, date(2027, 1, 1)) == rewritten_days(before, store, STATION_STATUS) == DAYS[:1]
     assert [Path(store.path, folder).exists() for folder in before.folders(STATION_STATUS)] == [False, True, True]
     assert expire_status(store, date(2027, 1, 1)) == []
     assert expire_status(store, retention_days=0) == [DAYS[1]]
 
 
+def test_files_of_another_run_are_reported_and_kept_and_a_report_alone_changes_nothing(spark, warehouse, tmp_path):
+    append(warehouse.stations, ROWS)
+    inherited = Warehouse(spark, shutil.copytree(warehouse.path, tmp_path / "inherited"))
+    reported = reclaim(inherited, retention_days=1)
+    assert inherited.stations.snapshot().days(STATION_STATUS) == DAYS
+    assert reclaim(inherited, retention_days=1, remove=True) == reported
+    [(leftover, is_removed)] = reported.items()
+    assert leftover.path.endswith(str(DAYS[0])) and leftover.bytes > 0
+    assert Path(leftover.path).exists() and not is_removed
+    assert inherited.stations.snapshot().days(STATION_STATUS) == DAYS[1:]
+
+
+def test_reclaiming_frees_expired_rows_with_their_children_and_replaced_lists_once(spark, warehouse, tmp_path):
+    types = {"num_bikes_available_types": [{"ebike": 1}, None]}
+    source = write_source(
+        tmp_path / "source",
+        station_status=[status_row(1, at, 1, **types) for at in ("2026-11-01T23:59", "2026-11-02", "2027-01-01")],
+        station_information=[{"station_id": 1, "rental_methods": ["KEY", None, "KEY"]}],
+        weather=[forecast_row("2020-01-01", "2020-01-01", 1.0)],
+    )
+    first, second = (rows_of(queries.reclaim_warehouse_storage(spark, source, warehouse.path)) for _ in range(2))
+    assert [(*row[:-1], row[-1] > 0) for row in first] == [
+        ("station_information", 1, 1, 1, True),
+        ("station_information__rental_methods", 3, 3, 3, True),
+        ("station_status", 3, 2, 2, True),
+        ("station_status__num_bikes_available_types", 6, 4, 4, True),
+        ("station_versions", 0, 0, 0, False),
+        ("weather", 1, 1, 1, False),
+    ]
+    assert second == [(name, after, after, after, 0) for name, _, after, _, _ in first]
+
+
 def test_compaction_leaves_fewer_files_with_the_same_rows_and_spares_the_latest_day(warehouse):
     store = warehouse.stations
     for _ in range(3):
