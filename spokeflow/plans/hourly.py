@@ -9,8 +9,7 @@ from functools import partial
 from typing import TypeVar
 
 from spokeflow.history.jobs import take_snapshot
-from spokeflow.ingestion.stations import ingest_stations
-from spokeflow.ingestion.weather import ingest_weather
+from spokeflow.ingestion.intake import ingest_stations, ingest_weather
 from spokeflow.models.star import DEFAULT_HOURS, HourRange
 from spokeflow.plans.build import build_all, model_graph
 from spokeflow.plans.lease import exclusive_run
@@ -49,21 +48,23 @@ def run_hourly(
 
     Every step can be repeated without effect, so a retry, or a restart after a stop, simply starts over.
     A step that keeps raising ends the run. Failing tests do not raise: by then the tables are written.
-    With `incremental`, only the days of the models that new data affects are rebuilt and tested.
+    With `incremental`, only the days of the models that new data affects are rebuilt and read again by the
+    tests, whose verdict still covers all days.
     """
 
     def stations() -> None:
-        ingest_stations(warehouse.stations, zone.read("discovery_docs"), zone.read("station_docs"), run_time)
+        ingest_stations(warehouse.stations, zone, run_time)
 
     def weather() -> None:
-        ingest_weather(warehouse.weather, zone.read("weather_docs"))
+        ingest_weather(warehouse.weather, zone)
 
     def snapshot() -> None:
-        take_snapshot(warehouse.history, warehouse.read("station_information"), run_time)
+        take_snapshot(warehouse.history, warehouse.read("station_information"), run_time, zone)
 
     def models() -> Models:
         if incremental:
-            return refreshed_models(warehouse, refresh_models(warehouse, hours))
+            refresh_models(warehouse, hours)
+            return refreshed_models(warehouse)
         return build_all(warehouse.models, model_graph(warehouse, hours)).built
 
     with exclusive_run(warehouse.runs, policy.claim_term) as record:

@@ -11,7 +11,7 @@ Days that have expired from the raw status leave the models too. The first facts
 variation, which is the one difference from a full build.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from hashlib import sha1
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from spokeflow.functions import clock
 from spokeflow.models import marts, star
 from spokeflow.models.forecasts import FIRST_FORECASTS, merge_first_forecasts
-from spokeflow.models.variation import snapshot_variation
 from spokeflow.operators.rows import days_of, no_rows, union_all
+from spokeflow.quality.data_tests import DailyModel, Models
 from spokeflow.session import run_together
-from spokeflow.sinks.store import Change, Snapshot
+from spokeflow.sinks.store import Change, Snapshot, changed_days
 from spokeflow.sinks.table import Table
 from spokeflow.warehouse import STATION_STATUS, WEATHER, Warehouse
 
@@ -46,14 +46,14 @@ def refresh_models(warehouse: Warehouse, hours: star.HourRange = star.DEFAULT_HO
     The first refresh, and the first after any other job has written the models, rebuilds every day.
     """
     status, weather = warehouse.stations.snapshot(), warehouse.weather.snapshot()
-    now = {"status": _day_stamps(status, STATION_STATUS), "weather": _day_stamps(weather, WEATHER)}
+    now = {"status": status.day_stamps(STATION_STATUS), "weather": weather.day_stamps(WEATHER)}
     with warehouse.models.change() as change:
         then = change.notes.get(_LAST_REFRESH, {})
-        if then.get("models") != _stamp(change, _OWN_TABLES):
+        if then.get("models") != _stamp(change):
             then = {"status": {}, "weather": {}}
             change.drop(*_OWN_TABLES)
         stored_days = status.days(STATION_STATUS)
-        status_days, weather_days = (_differing_days(then[name], now[name]) for name in ("status", "weather"))
+        status_days, weather_days = (changed_days(then[name], now[name]) for name in ("status", "weather"))
         forecast_days, version_days, hour_days = run_together(
             change.spark,
             lambda: merge_first_forecasts(change, weather.read(WEATHER, weather_days)),
@@ -69,33 +69,33 @@ def refresh_models(warehouse: Warehouse, hours: star.HourRange = star.DEFAULT_HO
             STATION_AVAILABILITY.name: [day for day in stored_days if day in status_days],
             star.FCT_STATION_SNAPSHOT.name: [day for day in stored_days if day >= facts_from],
         }
-        _rebuild(change, status, days)
-        change.notes[_LAST_REFRESH] = now | {"models": _stamp(change, _OWN_TABLES)}
+        _rebuild(change, status, days, hours)
+        change.notes[_LAST_REFRESH] = now | {"models": _stamp(change)}
     return days
 
 
-def refreshed_models(warehouse: Warehouse, days: dict[str, list[date]]) -> dict[str, DataFrame]:
-    """What the data tests have to see after a refresh. Keys contain the run's time, so days stand alone."""
+def refreshed_models(warehouse: Warehouse) -> Models:
+    """The models as a refresh leaves them, for the data tests to judge day by day."""
     models = warehouse.models.snapshot()
     return {
-        "stg_station_status": warehouse.stations.read(STATION_STATUS, days[STATION_AVAILABILITY.name]),
+        "stg_station_status": DailyModel(warehouse.stations.snapshot(), STATION_STATUS),
         "stg_station_information": warehouse.read("station_information"),
         **{table.name: models.read(table) for table in (star.DIM_STATION, star.DIM_HOUR)},
-        **{table.name: models.read(table, days[table.name]) for table in DAILY_MODELS},
+        **{table.name: DailyModel(models, table) for table in DAILY_MODELS},
     }
 
 
-def _rebuild(change: Change, raw: Snapshot, days: dict[str, list[date]]) -> None:
+def _rebuild(change: Change, raw: Snapshot, days: dict[str, list[date]], hours: star.HourRange) -> None:
     """Rewrite the given days of each daily model, and drop the days that the raw status no longer has."""
-    forecasts, stations, hours = map(change.read, (FIRST_FORECASTS, star.DIM_STATION, star.DIM_HOUR))
+    forecasts, stations = change.read(FIRST_FORECASTS), change.read(star.DIM_STATION)
     fact_days = days[star.FCT_STATION_SNAPSHOT.name]
     for table in (*DAILY_MODELS, _CLOSING_COUNTS):
         change.drop_days(table, set(change.days(table)) - set(raw.days(STATION_STATUS)))
     opening = _closing_counts_before(change, min(fact_days, default=date.min))
 
     def facts(status: DataFrame) -> DataFrame:
-        variation = snapshot_variation(union_all([status, opening])).where(clock.on_days("ingested_at", fact_days))
-        return star.snapshot_facts(variation, stations, hours)
+        continued = star.snapshot_facts(union_all([status, opening]), stations, hours)
+        return continued.where(clock.on_days("ingested_at", fact_days))
 
     def rewrite(table: Table, define: Callable[[DataFrame], DataFrame]) -> Callable[[], None]:
         own_days = days.get(table.name, fact_days)
@@ -157,14 +157,6 @@ def _closing_counts_before(snapshot: Snapshot, day: date) -> DataFrame:
     return snapshot.read_like(_CLOSING_COUNTS, no_rows(snapshot.spark, _CLOSING_SCHEMA), earlier[-1:])
 
 
-def _stamp(snapshot: Snapshot, tables: Collection[Table], days: Collection[date] | None = None) -> str:
-    """Changes whenever the rows do, because written folders are never altered."""
-    return sha1(str([snapshot.folders(table, days) for table in tables]).encode()).hexdigest()
-
-
-def _day_stamps(snapshot: Snapshot, table: Table) -> dict[str, str]:
-    return {day.isoformat(): _stamp(snapshot, [table], [day]) for day in snapshot.days(table)}
-
-
-def _differing_days(then: dict[str, str], now: dict[str, str]) -> set[date]:
-    return {date.fromisoformat(day) for day, _ in then.items() ^ now.items()}
+def _stamp(snapshot: Snapshot) -> str:
+    """Changes whenever the models do, because written folders are never altered."""
+    return sha1(str([snapshot.folders(table) for table in _OWN_TABLES]).encode()).hexdigest()

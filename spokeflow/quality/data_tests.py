@@ -1,38 +1,68 @@
-"""The tests that every build of the models has to face."""
+"""The tests that every build of the models has to face.
 
+Every test is answered from how often each value of its column occurs. A model is read at most twice: once to count
+its unique key, and once to count all its other tested columns together.
+"""
+
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.aggregates import total
+from spokeflow.maintenance.verification import fingerprint
 from spokeflow.operators.rows import count_copies, report_rows
-from spokeflow.quality.checks import outside_capacity, several_open_versions
+from spokeflow.quality.checks import outside_capacity
 from spokeflow.quality.outcomes import Outcome, Severity, record
 from spokeflow.session import run_together
-from spokeflow.sinks.store import Store
-
-Models = Mapping[str, DataFrame]
+from spokeflow.sinks.store import Snapshot, Store
+from spokeflow.sinks.table import Table
 
 TESTS_PASSED = "data_tests_passed"
 
+_FAILURES_BY_DAY = "failures_by_day"
+
+
+@dataclass(frozen=True)
+class DailyModel:
+    """A stored model whose days can be tested one by one, because its keys contain their time."""
+
+    snapshot: Snapshot
+    table: Table
+
+
+Models = Mapping[str, DataFrame | DailyModel]
+
 
 @dataclass(frozen=True)
 class DataTest:
-    """An assertion about one column of one model; `count_failures` receives all models by name."""
+    """An assertion about one column of one model.
+
+    `failures` says how often one distinct value of `column`, and of the columns `beside` it, fails; the number of its
+    rows is in `copies`. It receives what `parent` says of the value: that is a frame of distinct values and one more
+    column, made from the other models.
+    """
 
     model: str
     column: str
     kind: str
-    count_failures: Callable[[Models], int]
+    failures: Callable[[Column], Column]
     severity: Severity = Severity.ERROR
+    beside: tuple[str, ...] = ()
+    parent: Callable[[Models], DataFrame] | None = None
 
     @property
     def name(self) -> str:
         return f"{self.model}.{self.column}:{self.kind}"
 
+    @property
+    def counted(self) -> tuple[str, ...]:
+        return self.column, *self.beside
+
 
 @dataclass(frozen=True)
 class SuiteResult:
@@ -57,26 +87,24 @@ class SuiteResult:
 
 def not_null(model: str, column: str) -> DataTest:
     """Fails once for each row without a value."""
-    return DataTest(model, column, "not_null", lambda models: models[model].where(F.isnull(column)).count())
+    return DataTest(model, column, "not_null", lambda _: F.when(F.isnull(column), F.col("copies")))
 
 
 def unique(model: str, column: str) -> DataTest:
     """Fails once for each value that occurs repeatedly."""
-
-    def count_failures(models: Models) -> int:
-        return _values(models[model], column).where("copies > 1").count()
-
-    return DataTest(model, column, "unique", count_failures)
+    return DataTest(model, column, "unique", lambda _: F.when(F.isnotnull(column) & (F.col("copies") > 1), 1))
 
 
 def relationships(model: str, column: str, parent: str, parent_column: str) -> DataTest:
-    """Fails once for each row whose value the parent lacks. Rows are counted per value before the join."""
+    """Fails once for each row whose value the parent lacks."""
 
-    def count_failures(models: Models) -> int:
-        known = models[parent].select(F.col(parent_column).alias(column)).distinct()
-        return _values(models[model], column).join(known, column, "left_anti").agg(total("copies")).first()[0]
+    def known_values(models: Models) -> DataFrame:
+        return models[parent].select(F.col(parent_column).alias(column), F.lit(True).alias("is_known")).distinct()
 
-    return DataTest(model, column, "relationships", count_failures)
+    def failures(is_known: Column) -> Column:
+        return F.when(F.isnotnull(column) & is_known.isNull(), F.col("copies"))
+
+    return DataTest(model, column, "relationships", failures, parent=known_values)
 
 
 def primary_key(model: str, column: str) -> list[DataTest]:
@@ -84,20 +112,19 @@ def primary_key(model: str, column: str) -> list[DataTest]:
     return [not_null(model, column), unique(model, column)]
 
 
-def _values(rows: DataFrame, column: str) -> DataFrame:
-    return count_copies(rows.select(column).where(F.isnotnull(column)))
+def _open_twice(_: Column) -> Column:
+    return F.when(F.isnull("valid_to") & (F.col("copies") > 1), 1)
 
 
-def _stations_open_twice(models: Models) -> int:
-    return several_open_versions(models["dim_station"]).count()
+def _listed_capacities(models: Models) -> DataFrame:
+    listed = count_copies(models["stg_station_information"].select("station_id", "capacity"))
+    return listed.groupBy("station_id").agg(F.sort_array(F.collect_list(F.struct("capacity", "copies"))).alias("own"))
 
 
-def _counts_outside_capacity(models: Models) -> int:
+def _pairs_outside_capacity(listed: Column) -> Column:
     """The number of offending pairs of a status row and a list row, multiplied out and not enumerated."""
-    counts = count_copies(models["stg_station_status"].select("station_id", "num_bikes_available"))
-    listed = count_copies(models["stg_station_information"].select("station_id", "capacity"))
-    pairs = counts.join(listed.withColumnRenamed("copies", "listings"), "station_id").where(outside_capacity())
-    return pairs.agg(total(F.col("copies") * F.col("listings"))).first()[0]
+    exceeded = F.filter(listed, lambda listing: outside_capacity(listing["capacity"]))
+    return F.col("copies") * F.aggregate(exceeded["copies"], F.lit(0).cast("bigint"), lambda rows, more: rows + more)
 
 
 DATA_TESTS = (
@@ -106,7 +133,7 @@ DATA_TESTS = (
     *primary_key("dim_hour", "datetime"),
     *primary_key("dim_station", "scd_id"),
     not_null("dim_station", "station_id"),
-    DataTest("dim_station", "station_id", "one_open_version", _stations_open_twice),
+    DataTest("dim_station", "station_id", "one_open_version", _open_twice, beside=("valid_to",)),
     *primary_key("fct_station_snapshot", "station_snapshot_id"),
     not_null("fct_station_snapshot", "station_scd_id"),
     not_null("fct_station_snapshot", "temps_id"),
@@ -114,29 +141,89 @@ DATA_TESTS = (
     relationships("fct_station_snapshot", "temps_id", "dim_hour", "datetime"),
     relationships("station_availability", "station_id", "stg_station_information", "station_id"),
     # Riders do leave bikes at full stations, so this is worth knowing but is no fault in the data.
-    DataTest("stg_station_status", "num_bikes_available", "within_capacity", _counts_outside_capacity, Severity.WARN),
+    DataTest(
+        "stg_station_status",
+        "num_bikes_available",
+        "within_capacity",
+        _pairs_outside_capacity,
+        Severity.WARN,
+        beside=("station_id",),
+        parent=_listed_capacities,
+    ),
 )
 
 
 def run_tests(store: Store, models: Models, tests: Sequence[DataTest] = DATA_TESTS) -> SuiteResult:
     """Run all tests, whatever each finds, and record their outcomes and the verdict on the run.
 
-    If a test cannot be run at all, that is recorded as an error too, and raised once the others are done.
+    The counts always cover the whole of each model. Those of a `DailyModel` are remembered per day, and a day is read
+    again only if it, or what it is compared with, has changed. If a test cannot be run at all, that is recorded as
+    an error too, and raised once the others are done.
     """
     errors: list[Exception] = []
+    outcomes = {test: Outcome(test.name, Severity.ERROR, failures=None) for test in tests}
 
-    def run(test: DataTest) -> Outcome:
+    def run(together: list[DataTest], remembered: dict) -> None:
         try:
-            return Outcome(test.name, test.severity, test.count_failures(models))
+            for test, failures in zip(together, _count_failures(together, models, remembered), strict=True):
+                outcomes[test] = Outcome(test.name, test.severity, failures)
         except Exception as error:
             errors.append(error)
-            return Outcome(test.name, Severity.ERROR, failures=None)
 
-    result = SuiteResult(tests, run_together(store.spark, *(partial(run, test) for test in tests)))
+    remembered = store.snapshot().notes.get(_FAILURES_BY_DAY, {})
+    run_together(store.spark, *(partial(run, together, remembered) for together in _passes(tests)))
+    result = SuiteResult(tests, [outcomes[test] for test in tests])
     with store.change() as change:
         for outcome in result.outcomes:
             record(change, outcome)
-        change.notes[TESTS_PASSED] = result.passed
+        change.notes |= {TESTS_PASSED: result.passed, _FAILURES_BY_DAY: remembered}
     if errors:
         raise ExceptionGroup("some data tests could not be run", errors)
     return result
+
+
+def _passes(tests: Sequence[DataTest]) -> list[list[DataTest]]:
+    """A unique key has as many values as rows, so it is kept away from the joins of the other columns."""
+    keys = {(test.model, test.column) for test in tests if test.kind == "unique"}
+    passes = defaultdict(list)
+    for test in tests:
+        passes[test.model, (test.model, test.column) in keys].append(test)
+    return list(passes.values())
+
+
+def _count_failures(tests: list[DataTest], models: Models, remembered: dict) -> list[int]:
+    model = models[tests[0].model]
+    parents = {test: test.parent(models) for test in tests if test.parent}
+    if isinstance(model, DailyModel):
+        name, compared_with = " ".join(test.name for test in tests), [*map(fingerprint, parents.values())]
+        stamps = {day: f"{stamp} {compared_with}" for day, stamp in model.snapshot.day_stamps(model.table).items()}
+        days = {day: entry for day, entry in remembered.get(name, {}).items() if entry["stamp"] == stamps.get(day)}
+        if stale := stamps.keys() - days.keys():
+            rows = model.snapshot.read(model.table, set(map(date.fromisoformat, stale)))
+            found = _failures_by(F.col(model.table.day_column).cast("string"), rows, tests, parents)
+            days |= {day: {"stamp": stamps[day], "failures": found[day]} for day in stale}
+        remembered[name], parts = days, [entry["failures"] for entry in days.values()]
+    else:
+        parts = _failures_by(F.lit(0), model, tests, parents).values()
+    return [sum(part[number] for part in parts) for number in range(len(tests))]
+
+
+def _failures_by(part: Column, rows: DataFrame, tests: list[DataTest], parents: dict[DataTest, DataFrame]) -> dict:
+    """For each part of the rows, the failures of each test, from one scan."""
+    sets = list(dict.fromkeys(test.counted for test in tests))
+    columns = list(dict.fromkeys(name for counted in sets for name in counted))
+    parted, copies = rows.withColumn("_part", part), F.count("*").alias("copies")
+    if len(sets) == 1:
+        counts = parted.groupBy("_part", *columns).agg(copies, F.lit(0).alias("_set"))
+    else:
+        grouped = parted.groupingSets([["_part", *counted] for counted in sets], "_part", *columns)
+        counts = grouped.agg(copies, F.grouping_id().alias("_set"))
+
+    sums = []
+    for number, test in enumerate(tests):
+        if test in parents:
+            key = parents[test].columns[0]
+            counts = counts.join(parents[test].toDF(key, f"_parent{number}"), key, "left")
+        own_set = sum(1 << place for place, name in enumerate(reversed(columns)) if name not in test.counted)
+        sums.append(total(F.when(F.col("_set") == own_set, test.failures(F.col(f"_parent{number}")))))
+    return {row[0]: list(row[1:]) for row in counts.groupBy("_part").agg(*sums).collect()}

@@ -1,13 +1,14 @@
 """What tests and checks record, and which of them fail a run."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.quality import data_tests, queries
 from spokeflow.quality.data_tests import DataTest, not_null, relationships, run_tests, unique
 from spokeflow.quality.outcomes import Severity, recorded_outcomes
-from tests.frames import frame
+from tests.frames import counting_scans, frame
 
-WARNING = DataTest("child", "id", "plausible", lambda models: 3, Severity.WARN)
+WARNING = DataTest("child", "id", "plausible", lambda _: F.when(F.col("id") == 1, F.col("copies")), Severity.WARN)
 
 
 @pytest.fixture
@@ -23,6 +24,16 @@ def test_generic_tests_count_rows_or_values_and_all_of_them_run(warehouse, model
     assert warehouse.quality.snapshot().notes[data_tests.TESTS_PASSED] is False
 
 
+def test_a_model_is_scanned_twice_however_many_tests_it_has(spark, warehouse, models):
+    rows = frame(spark, "id int, a int, b int", [(1, 1, None), (1, 7, 7), (None, None, 8), (None, 2, None)])
+    counted, scans = counting_scans(rows)
+    tests = [*(not_null("wide", name) for name in rows.columns), unique("wide", "id")]
+    tests += [relationships("wide", name, "parent", "id") for name in "ab"]
+    result = run_tests(warehouse.quality, models | {"wide": counted}, tests)
+    assert [outcome.failures for outcome in result.outcomes] == [2, 1, 2, 1, 1, 2]
+    assert scans() == 2
+
+
 def test_a_warning_does_not_fail_the_run(warehouse, models):
     assert run_tests(warehouse.quality, models, [relationships("parent", "id", "child", "id"), WARNING]).passed
 
