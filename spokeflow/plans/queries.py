@@ -6,19 +6,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow import settings
 from spokeflow.functions.clock import instant, utc
 from spokeflow.ingestion.queries import RUN_TIME
+from spokeflow.ingestion.records import append_records
 from spokeflow.maintenance.replication import backfill
 from spokeflow.models.marts import USAGE_BY_RUN
+from spokeflow.models.star import DEFAULT_HOURS, DIM_STATION, HourRange, join_valid_versions
 from spokeflow.operators.rows import union_all
 from spokeflow.plans.build import build_all, model_graph
 from spokeflow.plans.hourly import RunPolicy, run_hourly
+from spokeflow.plans.mending import mend_history, rebuild_star
+from spokeflow.plans.publish import publish_models, published_sizes
 from spokeflow.plans.refresh import DAILY_MODELS, refresh_models
 from spokeflow.quality.data_tests import run_tests
 from spokeflow.session import run_together
-from spokeflow.sinks.scratch import temporary_scratch
+from spokeflow.sinks.scratch import materialize, temporary_scratch
+from spokeflow.sinks.store import Store
 from spokeflow.sinks.table import Table
-from spokeflow.sources.catalog import Source, as_catalog
+from spokeflow.sources.catalog import Catalog, Source, as_catalog
 from spokeflow.sources.landing import LandingZone
 from spokeflow.warehouse import STATION_STATUS, WEATHER, Warehouse
 
@@ -46,13 +52,10 @@ def refresh_changed_model_days(
     A new destination is first given the raw tables and models as they stood at `built_at`.
     """
     archive, warehouse = as_catalog(spark, source), Warehouse(spark, destination)
-    raw = ((warehouse.stations, STATION_STATUS, "loaded_at"), (warehouse.weather, WEATHER, "ingested_at"))
     if not warehouse.stations.snapshot().has(STATION_STATUS):
-        for store, table, arrival in raw:
-            store.replace(table, archive.read(table.name).where(F.col(arrival) < instant(built_at)))
-        warehouse.adopt(archive, "station_versions")
+        _start_as_of(warehouse, archive, built_at)
         refresh_models(warehouse)
-    run_together(spark, *(partial(backfill, store, table, archive.read(table.name)) for store, table, _ in raw))
+    _catch_up(warehouse, archive)
     rebuilt = refresh_models(warehouse)
 
     def sizes(table: Table) -> DataFrame:
@@ -63,6 +66,47 @@ def refresh_changed_model_days(
     return union_all(map(sizes, DAILY_MODELS))
 
 
+def publish_models_by_name(
+    spark: SparkSession, source: Source, destination: str | None = None, built_at: datetime = MODELS_BUILT_AT
+) -> DataFrame:
+    """Publish the models, append to the raw tables and rebuild; return what a second session reads after each step.
+
+    The database is a setting. A new destination starts with the raw tables as they stood at `built_at`.
+    """
+    archive, warehouse = as_catalog(spark, source), Warehouse(spark, destination)
+    database, reader = settings.database(spark), spark.newSession()
+    reader.conf.set(settings.SHUFFLE_PARTITIONS, settings.shuffle_partitions(spark))
+    if not warehouse.stations.snapshot().has(STATION_STATUS):
+        _start_as_of(warehouse, archive, built_at)
+
+    def seen_after(stage: str) -> DataFrame:
+        return materialize(published_sizes(reader, database).select(F.lit(stage).alias("stage"), "*"), spark)
+
+    build_all(warehouse.models, model_graph(warehouse))
+    publish_models(warehouse, database)
+    published = seen_after("published")
+    _catch_up(warehouse, archive)
+    appended = seen_after("appended")
+    build_all(warehouse.models, model_graph(warehouse))
+    return union_all([published, appended, seen_after("rebuilt")])
+
+
+def repair_version_intervals(
+    spark: SparkSession, source: Source, destination: str | None = None, hours: HourRange = DEFAULT_HOURS
+) -> DataFrame:
+    """Mend the station history and rebuild the star on it; return the versions with their old ends and their facts."""
+    archive, warehouse = as_catalog(spark, source), Warehouse(spark, destination)
+    warehouse.adopt(archive, "station_versions")
+    mended, key = mend_history(warehouse.history), ["station_id", "valid_from"]
+    facts = rebuild_star(warehouse.models, archive.read("station_status"), warehouse.read("station_versions"), hours)
+    # Stored keys need not be unique, so the facts are counted by the interval that holds them.
+    stamps, stations = facts.select("station_id", "ingested_at"), warehouse.models.read(DIM_STATION)
+    counts = join_valid_versions(stamps, stations, "valid_from", how="inner").groupBy(*key).count()
+    return mended.join(counts, key, "left").select(
+        *key, "scd_id", "name", "capacity", "old_valid_to", "valid_to", F.zeroifnull("count").alias("facts")
+    )
+
+
 def hourly_run(
     spark: SparkSession, source: Source, destination: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -81,3 +125,20 @@ def hourly_run(
     return warehouse.models.read(USAGE_BY_RUN).select(
         "ingested_at", "nb_stations", "moyenne_velos_disponibles", "temperature", "precipitation"
     )
+
+
+def _appended_tables(warehouse: Warehouse) -> list[tuple[Store, Table, str]]:
+    """The raw tables that grow, each with the column that says when a row arrived."""
+    return [(warehouse.stations, STATION_STATUS, "loaded_at"), (warehouse.weather, WEATHER, "ingested_at")]
+
+
+def _start_as_of(warehouse: Warehouse, archive: Catalog, moment: datetime) -> None:
+    for store, table, arrival in _appended_tables(warehouse):
+        with store.change() as change:
+            append_records(change, table, archive.read(table.name).where(F.col(arrival) < instant(moment)))
+    warehouse.adopt(archive, "station_information", "station_versions")
+
+
+def _catch_up(warehouse: Warehouse, archive: Catalog) -> None:
+    tables = _appended_tables(warehouse)
+    run_together(archive.spark, *(partial(backfill, store, own, archive.read(own.name)) for store, own, _ in tables))
