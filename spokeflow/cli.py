@@ -19,13 +19,14 @@ from spokeflow.models.star import HourRange
 from spokeflow.named_queries import named_queries
 from spokeflow.plans.lease import RunInProgressError
 from spokeflow.session import build_session
+from spokeflow.sinks.names import NameTakenError
 from spokeflow.sinks.scratch import temporary_scratch
 from spokeflow.sinks.store import MissingTableError
 from spokeflow.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-EXIT_STATUS = {MissingTableError: 1, UsageError: 2, DataTestsFailed: 3, RunInProgressError: 4}
+EXIT_STATUS = {MissingTableError: 1, NameTakenError: 1, UsageError: 2, DataTestsFailed: 3, RunInProgressError: 4}
 
 _CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: utc, HourRange: HourRange.parse}
 _GIVEN_TO_COMMANDS = ("warehouse",)

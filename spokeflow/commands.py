@@ -5,19 +5,20 @@ from datetime import UTC, date, datetime, timedelta
 
 from spokeflow import settings
 from spokeflow.history.jobs import take_snapshot
-from spokeflow.ingestion import stations, weather
-from spokeflow.ingestion.children import BIKE_TYPES
-from spokeflow.maintenance import compaction, replication
+from spokeflow.ingestion import intake
+from spokeflow.ingestion.records import as_delivered
+from spokeflow.maintenance import compaction, replication, retention
 from spokeflow.maintenance.duplicates import repair_history
-from spokeflow.maintenance.retention import RETENTION_DAYS, expire_status
+from spokeflow.maintenance.retention import RETENTION_DAYS
 from spokeflow.models.star import DEFAULT_HOURS
 from spokeflow.plans.build import build_all, model_graph, published_models
 from spokeflow.plans.hourly import RunPolicy, run_hourly
+from spokeflow.plans.publish import publish_models
 from spokeflow.quality.data_tests import SuiteResult, run_tests
 from spokeflow.sources.catalog import Catalog, DatabaseCatalog, FolderCatalog
 from spokeflow.sources.landing import LandingZone
 from spokeflow.streaming import live_tables
-from spokeflow.warehouse import STATION_STATUS, WEATHER, Warehouse
+from spokeflow.warehouse import SOURCE_TABLES, Warehouse
 
 
 class UsageError(ValueError):
@@ -31,7 +32,6 @@ class DataTestsFailed(RuntimeError):
 def run(
     warehouse: Warehouse,
     landing: str | None = None,
-    landed_since: datetime | None = None,
     run_time: datetime | None = None,
     retries: int = 2,
     retry_delay_seconds: int = 300,
@@ -39,33 +39,31 @@ def run(
 ) -> None:
     """Do the hourly run: ingest both feeds, snapshot the stations, rebuild the models, and test them.
 
-    An incremental run only rebuilds and tests the days that new data affects.
+    An incremental run only rebuilds the days that new data affects. Its tests still give a verdict on all days.
     """
-    run_time, zone = run_time or datetime.now(UTC), _landing_zone(warehouse, landing, landed_since)
+    run_time, zone = run_time or datetime.now(UTC), _landing_zone(warehouse, landing)
     policy = RunPolicy(retries, timedelta(seconds=retry_delay_seconds))
-    _conclude(run_hourly(warehouse, zone, run_time, policy, DEFAULT_HOURS.including(run_time), incremental))
+    # The hour dimension grows a year at a time, because every change to it has old facts tested again.
+    hours = DEFAULT_HOURS.including(run_time, datetime(run_time.year, 12, 31, 23, tzinfo=UTC))
+    _conclude(run_hourly(warehouse, zone, run_time, policy, hours, incremental))
 
 
-def ingest_stations(
-    warehouse: Warehouse,
-    landing: str | None = None,
-    landed_since: datetime | None = None,
-    run_time: datetime | None = None,
-) -> None:
+def ingest_stations(warehouse: Warehouse, landing: str | None = None, run_time: datetime | None = None) -> None:
     """Load new station documents into the raw tables, and print the control totals."""
-    documents = map(_landing_zone(warehouse, landing, landed_since).read, ("discovery_docs", "station_docs"))
-    print(json.dumps(stations.ingest_stations(warehouse.stations, *documents, run_time or datetime.now(UTC))))
+    zone = _landing_zone(warehouse, landing)
+    print(json.dumps(intake.ingest_stations(warehouse.stations, zone, run_time or datetime.now(UTC))))
 
 
-def ingest_weather(warehouse: Warehouse, landing: str | None = None, landed_since: datetime | None = None) -> None:
+def ingest_weather(warehouse: Warehouse, landing: str | None = None) -> None:
     """Load new weather documents into the raw table, and print the control totals."""
-    documents = _landing_zone(warehouse, landing, landed_since).read("weather_docs")
-    print(json.dumps(weather.ingest_weather(warehouse.weather, documents)))
+    print(json.dumps(intake.ingest_weather(warehouse.weather, _landing_zone(warehouse, landing))))
 
 
-def snapshot(warehouse: Warehouse, run_time: datetime | None = None) -> None:
-    """Merge the current station list into the station history."""
-    take_snapshot(warehouse.history, warehouse.read("station_information"), run_time or datetime.now(UTC))
+def snapshot(warehouse: Warehouse, landing: str | None = None, run_time: datetime | None = None) -> None:
+    """Merge the current station list into the station history, and pass it on to the streams if there is a zone."""
+    folder = landing or warehouse.spark.conf.get(settings.LANDING, None)
+    zone = LandingZone(warehouse.spark, folder) if folder else None
+    take_snapshot(warehouse.history, warehouse.read("station_information"), run_time or datetime.now(UTC), zone)
 
 
 def build(warehouse: Warehouse, source: str | None = None, database: str | None = None) -> None:
@@ -81,6 +79,11 @@ def test(warehouse: Warehouse, source: str | None = None, database: str | None =
     _conclude(run_tests(warehouse.quality, models))
 
 
+def publish(warehouse: Warehouse, database: str | None = None) -> None:
+    """Register the models, as last built, in a database; their names follow the destination from then on."""
+    publish_models(warehouse, database or settings.database(warehouse.spark))
+
+
 def stream(warehouse: Warehouse, table: str, landing: str | None = None, every: str | None = None) -> None:
     """Bring a live table up to date or, with an interval such as '1 minute', keep it so."""
     if table not in live_tables.BY_NAME:
@@ -95,15 +98,15 @@ def stream(warehouse: Warehouse, table: str, landing: str | None = None, every:
 
 def adopt(warehouse: Warehouse, source: str) -> None:
     """Start the destination from a folder of raw tables that were collected elsewhere."""
-    archive = FolderCatalog(warehouse.spark, source)
-    warehouse.adopt(archive, "station_status", "station_information", "station_versions", "weather")
+    warehouse.adopt(FolderCatalog(warehouse.spark, source), *SOURCE_TABLES)
 
 
 def backfill(warehouse: Warehouse, origin: str) -> None:
     """Copy the status and weather history that this destination lacks from another one, and compare the two."""
     other = Warehouse(warehouse.spark, origin)
-    for store, table in ((warehouse.stations, STATION_STATUS), (warehouse.weather, WEATHER)):
-        added = replication.backfill(store, table, other.read(table.name).drop(table.day_column))
+    for name in ("station_status", "weather"):
+        (store, table), (theirs, _) = warehouse.home_of(name), other.home_of(name)
+        added = replication.backfill(store, table, as_delivered(theirs.snapshot(), table))
         print(f"{table.name}: {sum(added.values())} rows added on {len(added)} days")
 
 
@@ -113,25 +116,37 @@ def repair(warehouse: Warehouse) -> None:
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Rewrite the finished days of the raw tables into few, clustered files."""
-    for store, table, order in (
-        (warehouse.stations, STATION_STATUS, "station_id"),
-        (warehouse.stations, BIKE_TYPES, "station_id"),
-        (warehouse.weather, WEATHER, "time"),
-    ):
-        print(f"{table.name}: {len(compaction.compact(store, table, (order,)))} days compacted")
+    """Rewrite the finished days of the raw tables, their ledgers and the live tables into few, clustered files."""
+    for store in (store for store in warehouse.stores() if store is not warehouse.models):
+        for name, days in compaction.compact_store(store).items():
+            print(f"{store.path.removeprefix(f'{warehouse.path}/')}/{name}: {len(days)} days compacted")
 
 
 def expire(warehouse: Warehouse, run_day: date | None = None, retention_days: int = RETENTION_DAYS) -> None:
     """Take the days that are past the retention period out of the raw status, as of today by default."""
-    expired = expire_status(warehouse.stations, run_day or datetime.now(UTC).date(), retention_days)
+    expired = retention.expire_status(warehouse.stations, run_day or datetime.now(UTC).date(), retention_days)
     print(f"{len(expired)} days expired")
+    for leftover in warehouse.stations.leftovers():
+        print(f"still on disk: {leftover.path}")
+
+
+def reclaim(
+    warehouse: Warehouse, run_day: date | None = None, retention_days: int = RETENTION_DAYS, remove: bool = False
+) -> None:
+    """List every expired or replaced folder with its bytes or, with --remove, expire and delete what may be.
+
+    A process deletes only folders that it wrote itself. Those listed as kept are for the storage's own clean-up.
+    """
+    found = retention.reclaim(warehouse, run_day or datetime.now(UTC).date(), retention_days, remove)
+    for leftover, is_removed in found.items():
+        print(f"{'removed' if is_removed else 'kept':7} {leftover.bytes:>14} {leftover.path}")
 
 
 def unused(warehouse: Warehouse) -> None:
     """List the folders that no table uses any longer, for the storage's own clean-up."""
-    for folder in warehouse.unused_folders():
-        print(folder)
+    for store in warehouse.stores():
+        for leftover in store.leftovers():
+            print(leftover.path)
 
 
 def source_catalog(warehouse: Warehouse, source: str | None, database: str | None) -> Catalog:
@@ -143,11 +158,11 @@ def source_catalog(warehouse: Warehouse, source: str | None, database: str | Non
     return FolderCatalog(warehouse.spark, source) if source else warehouse
 
 
-def _landing_zone(warehouse: Warehouse, landing: str | None, since: datetime | None = None) -> LandingZone:
+def _landing_zone(warehouse: Warehouse, landing: str | None) -> LandingZone:
     folder = landing or warehouse.spark.conf.get(settings.LANDING, None)
     if not folder:
         raise UsageError(f"give --landing or set {settings.LANDING}")
-    return LandingZone(warehouse.spark, folder, since)
+    return LandingZone(warehouse.spark, folder)
 
 
 def _conclude(result: SuiteResult) -> None:
@@ -164,11 +179,13 @@ COMMANDS = (
     snapshot,
     build,
     test,
+    publish,
     stream,
     adopt,
     backfill,
     repair,
     compact,
     expire,
+    reclaim,
     unused,
 )

@@ -1,16 +1,19 @@
 """Live tables of things that an operator should look into."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
 from spokeflow.operators.joins import lookup, matching
+from spokeflow.operators.rows import days_of
 from spokeflow.quality.checks import outside_capacity
+from spokeflow.sinks.intervals import IntervalTable
 from spokeflow.sinks.merge import stored_alongside, upsert
 from spokeflow.sinks.scratch import materialize
-from spokeflow.sinks.store import Change
+from spokeflow.sinks.store import Change, Snapshot
 from spokeflow.sinks.table import Table
 from spokeflow.streaming.job import StreamJob
 from spokeflow.streaming.lateness import punctual
@@ -18,8 +21,12 @@ from spokeflow.streaming.lateness import punctual
 logger = logging.getLogger(__name__)
 
 CAPACITY_ALERTS = Table("capacity_alerts", day_of="snapshot_hour")
-REPORTING_PERIODS = Table("reporting_periods")
-SILENCES = Table("silences")
+# A period in which a station kept reporting is closed once the silence after it has ended.
+REPORTING_PERIODS = IntervalTable(
+    "reporting_periods",
+    "station_id bigint, first_seen timestamp, last_seen timestamp, resumed_at timestamp, fell_silent boolean",
+    end="resumed_at",
+)
 
 _ALERT_KEY = ["station_id", "snapshot_hour"]
 
@@ -51,7 +58,8 @@ def silent_stations(status: DataFrame, silent_after: int = 6 * clock.HOUR) -> St
     """The times when a station did not report for more than `silent_after`, including those still lasting.
 
     What is remembered is not the reports but the periods in which each station kept reporting. A delayed
-    report extends or joins such periods, and the silences are whatever lies between them.
+    report extends or joins such periods, and the silences are whatever lies between them. Silences that ended
+    before the day of a batch's oldest report are not touched.
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
@@ -60,15 +68,23 @@ def silent_stations(status: DataFrame, silent_after: int = 6 * clock.HOUR) -> St
         heard = batch.groupBy("station_id", stretch).agg(
             F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen")
         )
-        periods = heard.drop("stretch")
-        known = change.read_like(REPORTING_PERIODS, periods)
-        change.replace(REPORTING_PERIODS, _join_periods(known.unionByName(periods), silent_after))
-        change.replace(SILENCES, _silences(change.read(REPORTING_PERIODS), silent_after))
+        periods = materialize(heard.drop("stretch"), change.spark)
+
+        def with_new_reports(known: DataFrame) -> DataFrame:
+            joined = _join_periods(known.select(*periods.columns).unionByName(periods), silent_after)
+            return _with_silences(materialize(joined), silent_after)
+
+        REPORTING_PERIODS.update(change, min(days_of(periods, "first_seen"), default=date.max), with_new_reports)
 
     reports = punctual(status).where(F.col("station_id").isNotNull()).select("station_id", "ingested_at")
     return StreamJob(reports, apply)
 
 
+def silences(snapshot: Snapshot) -> DataFrame:
+    """The silences that `silent_stations` has stored; `resumed_at` is null while one lasts."""
+    return REPORTING_PERIODS.read(snapshot).where("fell_silent").select("station_id", "last_seen", "resumed_at")
+
+
 def _merge_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy(*_ALERT_KEY).agg(
         F.max("capacity").alias("capacity"),
@@ -90,8 +106,8 @@ def _join_periods(periods: DataFrame, silent_after: int) -> DataFrame:
     )
 
 
-def _silences(periods: DataFrame, silent_after: int) -> DataFrame:
+def _with_silences(periods: DataFrame, silent_after: int) -> DataFrame:
     resumed_at = F.lead("first_seen").over(Window.partitionBy("station_id").orderBy("first_seen"))
     latest_report = periods.agg(F.max("last_seen")).scalar()
-    gaps = periods.select("station_id", "last_seen", resumed_at.alias("resumed_at"))
-    return gaps.where(clock.elapsed("last_seen", F.coalesce("resumed_at", latest_report)) > silent_after)
+    silence = clock.elapsed("last_seen", F.coalesce("resumed_at", latest_report))
+    return periods.withColumn("resumed_at", resumed_at).withColumn("fell_silent", silence > silent_after)

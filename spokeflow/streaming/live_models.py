@@ -5,20 +5,24 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.clock import HOUR, elapsed
+from spokeflow.functions.clock import HOUR, elapsed, utc_hour
 from spokeflow.maintenance.variation_table import refresh_variation
 from spokeflow.models.forecasts import FIRST_FORECASTS, merge_first_forecasts, with_forecast
 from spokeflow.models.marts import SERVICE_STATE, availability_figures
 from spokeflow.operators.rows import keep_first, union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.merge import upsert
-from spokeflow.sinks.store import Change
+from spokeflow.sinks.scratch import materialize
+from spokeflow.sinks.store import Change, Snapshot, changed_days
 from spokeflow.sinks.table import Table
 from spokeflow.sources.schemas import STATUS_VALUES, WEATHER_MEASURES
 from spokeflow.streaming.job import StreamJob
 from spokeflow.streaming.lateness import LATE_AFTER_HOURS, is_late, punctual, report_late_rows, watermarked
+from spokeflow.streaming.raw_tables import RawTables
+from spokeflow.warehouse import STATION_STATUS, WEATHER
 
 HOURLY_AVAILABILITY = Table("hourly_availability", day_of="snapshot_hour")
+AVAILABILITY_WITH_WEATHER = Table("availability_with_weather", day_of="snapshot_hour")
 WEATHER_USAGE = Table("weather_usage", day_of="ingested_at", arrives_in_order=True)
 FORECAST_STATE = Table("forecast_state")
 STATION_STATE = Table("station_state")
@@ -46,6 +50,32 @@ def hourly_availability(status: DataFrame) -> StreamJob:
     return StreamJob(rows, apply, stateful=True)
 
 
+def availability_with_weather(raw: RawTables, station_lines: DataFrame, weather_lines: DataFrame) -> StreamJob:
+    """From landed documents, through the raw tables, to hourly availability with each hour's first forecast.
+
+    After a batch is loaded, the days whose raw status or first forecasts have changed are made again from the raw
+    tables. Nothing is therefore too late, and rows that a scheduled run has loaded count too.
+    """
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        lines = materialize(batch, change.spark)
+        run_together(
+            change.spark,
+            lambda: raw.load_status(lines.where("is_weather is null").select(*station_lines.columns)),
+            lambda: raw.load_weather(lines.where("is_weather").select(*weather_lines.columns)),
+        )
+        status, weather = raw.warehouse.stations.snapshot(), raw.warehouse.weather.snapshot()
+        forecast_days = merge_first_forecasts(change, weather.read(WEATHER, _days_with_news(change, weather, WEATHER)))
+        days = _days_with_news(change, status, STATION_STATUS).union(forecast_days)
+        hour = utc_hour("ingested_at").alias("snapshot_hour")
+        hours = status.read(STATION_STATUS, days).groupBy(*SERVICE_STATE, hour)
+        figures = hours.agg(F.count("*").alias("snapshots"), *availability_figures())
+        complete = with_forecast(figures, change.read(FIRST_FORECASTS), "snapshot_hour")
+        change.replace_days(AVAILABILITY_WITH_WEATHER, complete.drop("forecast_at", "windspeed_10m"), days)
+
+    return StreamJob(union_all([station_lines, weather_lines.withColumn("is_weather", F.lit(True))]), apply)
+
+
 def station_variation(status: DataFrame) -> StreamJob:
     """Each reading with its variation, corrected whenever an earlier reading arrives after it.
 
@@ -113,6 +143,13 @@ def station_state(status: DataFrame, stations: DataFrame) -> StreamJob:
     return StreamJob(identified.select("station_id", "ingested_at", *STATUS_VALUES), apply)
 
 
+def _days_with_news(change: Change, raw: Snapshot, table: Table) -> set[date]:
+    """The days of a raw table that have changed since the last published batch looked at it."""
+    note = f"days_seen_of_{table.name}"
+    then, change.notes[note] = change.notes.get(note, {}), raw.day_stamps(table)
+    return changed_days(then, change.notes[note])
+
+
 def _with_timely_forecast(snapshots: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Add the hour's forecast, unless it was captured too long after the snapshot to have been waited for."""
     in_time = elapsed("ingested_at", "forecast_at") <= LATE_AFTER_HOURS * HOUR

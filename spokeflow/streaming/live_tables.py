@@ -15,6 +15,7 @@ from spokeflow.warehouse import Warehouse
 class LiveTable:
     """`define` receives a stream for each kind in `streams`, followed by the `static` tables.
 
+    If the job `fills_raw_tables`, these come before the streams.
     `ignores` names costly columns that the job has no use for, and that a replay need not deliver.
     """
 
@@ -22,6 +23,7 @@ class LiveTable:
     streams: tuple[str, ...]
     static: tuple[str, ...] = ()
     ignores: tuple[str, ...] = ()
+    fills_raw_tables: bool = False
 
     @property
     def name(self) -> str:
@@ -30,14 +32,26 @@ class LiveTable:
     def store_in(self, warehouse: Warehouse) -> Store:
         return warehouse.store(f"live_{self.name}")
 
-    def job(self, zone: LandingZone, catalog: Catalog) -> StreamJob:
-        """The job, reading its streams from the zone and its static tables from the catalog."""
-        return self.define(*map(zone.stream, self.streams), *map(catalog.read, self.static))
+    def job(self, zone: LandingZone, warehouse: Warehouse) -> StreamJob:
+        """The deployed job, which takes bounded batches from the zone and passes new raw rows on to it."""
+        streams = map(zone.stream, self.streams)
+        return self.define(*self._raw(warehouse, zone), *streams, *map(warehouse.read, self.static))
+
+    def replay_job(self, zone: LandingZone, warehouse: Warehouse, archive: Catalog) -> StreamJob:
+        """The job for a replay. A delivery is bounded already, and is one batch because its files are in no order."""
+        streams = (zone.stream(kind, bounded=False) for kind in self.streams)
+        return self.define(*self._raw(warehouse, None), *streams, *map(archive.read, self.static))
+
+    def _raw(self, warehouse: Warehouse, relay_to: LandingZone | None) -> list[raw_tables.RawTables]:
+        return [raw_tables.RawTables(warehouse, relay_to)] if self.fills_raw_tables else []
 
 
 _STATUS, _LIST, _BIKE_TYPES = ("station_status",), ("station_information",), ("num_bikes_available_types",)
 
-RAW_STATUS = LiveTable(raw_tables.raw_status, ("station_docs",))
+RAW_STATUS = LiveTable(raw_tables.raw_status, ("station_docs",), fills_raw_tables=True)
+AVAILABILITY_WITH_WEATHER = LiveTable(
+    live_models.availability_with_weather, ("station_docs", "weather_docs"), fills_raw_tables=True
+)
 SLOT_STATUS = LiveTable(raw_tables.slot_status, ("station_docs",))
 DISTINCT_STATUS = LiveTable(raw_tables.distinct_status, _STATUS)
 STATION_HISTORY = LiveTable(raw_tables.station_history, ("station_loads",))
@@ -53,6 +67,7 @@ BY_NAME = {
     table.name: table
     for table in (
         RAW_STATUS,
+        AVAILABILITY_WITH_WEATHER,
         SLOT_STATUS,
         DISTINCT_STATUS,
         STATION_HISTORY,

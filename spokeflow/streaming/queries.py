@@ -14,7 +14,7 @@ from spokeflow.sources.catalog import Source, as_catalog
 from spokeflow.sources.schemas import STATUS_VALUES
 from spokeflow.streaming import alerts, live_models, live_tables, raw_tables
 from spokeflow.streaming.replay import replay
-from spokeflow.warehouse import STATION_STATUS, STATION_VERSIONS, Warehouse
+from spokeflow.warehouse import Warehouse
 
 DELIVERIES = 2
 
@@ -23,10 +23,20 @@ def stream_land_station_status(
     spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """The raw status rows that the streamed documents turn into."""
-    status = _replay(spark, source, destination, deliveries, live_tables.RAW_STATUS).read(STATION_STATUS)
+    warehouse = Warehouse(spark, destination)
+    _replay(spark, source, warehouse.path, deliveries, live_tables.RAW_STATUS)
+    status = warehouse.read("station_status")
     return status.select("doc_id", "record_index", "station_id", *STATUS_VALUES, "ingested_at")
 
 
+def stream_documents_to_marts(
+    spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """The hourly availability, with its weather, that the streamed documents of both feeds lead to."""
+    tables = _replay(spark, source, destination, deliveries, live_tables.AVAILABILITY_WITH_WEATHER)
+    return tables.read(live_models.AVAILABILITY_WITH_WEATHER).drop("snapshot_day")
+
+
 def stream_replace_slots(
     spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
@@ -47,7 +57,7 @@ def stream_station_history(
 ) -> DataFrame:
     """The station history that the streamed loads tell, although some of them are out of order."""
     tables = _replay(spark, source, destination, deliveries, live_tables.STATION_HISTORY)
-    return tables.read(STATION_VERSIONS).select(*VERSION_KEY, *TRACKED, "valid_to")
+    return raw_tables.VERSIONS.read(tables).select(*VERSION_KEY, *TRACKED, "valid_to")
 
 
 def stream_hourly_availability(
@@ -100,12 +110,12 @@ def stream_silent_stations(
     spark: SparkSession, source: Source, destination: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """When stations stopped reporting, and when they came back."""
-    return _replay(spark, source, destination, deliveries, live_tables.SILENT_STATIONS).read(alerts.SILENCES)
+    return alerts.silences(_replay(spark, source, destination, deliveries, live_tables.SILENT_STATIONS))
 
 
 def _replay(
     spark: SparkSession, source: Source, destination: str | None, deliveries: int, table: live_tables.LiveTable
 ) -> Snapshot:
-    store = table.store_in(Warehouse(spark, destination))
-    replay(as_catalog(spark, source), store, table, deliveries)
-    return store.snapshot()
+    warehouse = Warehouse(spark, destination)
+    replay(as_catalog(spark, source), warehouse, table, deliveries)
+    return table.store_in(warehouse).snapshot()

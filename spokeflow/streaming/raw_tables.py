@@ -1,43 +1,84 @@
 """Streaming counterparts of the batch loads. They share their logic, so both give the same tables."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.clock import instant
 from spokeflow.history import versions
-from spokeflow.history.jobs import REJECTED_STATIONS, first_capture, stored_history
+from spokeflow.history.jobs import keep_new_loads, quarantine_again
+from spokeflow.ingestion.intake import quarantine_torn_lines
 from spokeflow.ingestion.slots import replace_slots
 from spokeflow.ingestion.stations import load_status_documents
+from spokeflow.ingestion.weather import load_weather_documents
 from spokeflow.operators.rows import union_all
 from spokeflow.session import run_together
-from spokeflow.sinks.store import Change
+from spokeflow.sinks.intervals import IntervalTable
+from spokeflow.sinks.relay import relaying
+from spokeflow.sinks.scratch import materialize
+from spokeflow.sinks.store import Change, ConcurrentChangeError
 from spokeflow.sinks.table import Table
-from spokeflow.sources.schemas import STATUS_VALUES
+from spokeflow.sources.landing import LandingZone, whole_documents
+from spokeflow.sources.schemas import SCHEMAS, STATUS_VALUES
 from spokeflow.streaming.job import StreamJob
 from spokeflow.streaming.lateness import watermarked
-from spokeflow.warehouse import STATION_VERSIONS
+from spokeflow.warehouse import Warehouse
 
 DISTINCT_STATUS = Table("distinct_status", day_of="ingested_at")
-LATE_STATUS = Table("late_status")
-STATION_LOADS = Table("station_loads", day_of="captured_at", arrives_in_order=True)
+LATE_STATUS = Table("late_status", day_of="loaded_at")
+VERSIONS = IntervalTable("versions", SCHEMAS["station_versions"], end="valid_to")
 
 DISTINCT_COLUMNS = ["station_id", "ingested_at", *STATUS_VALUES]
 
+_TRIES = 5
 
-def raw_status(station_docs: DataFrame) -> StreamJob:
-    """Turn status documents into raw rows.
+_Load = Callable[[Change, DataFrame], None]
 
-    A document can be delivered again after any delay, so repeats are recognised by the stored ledger and
-    not by stream state, which would have to be kept for ever.
+
+@dataclass(frozen=True)
+class RawTables:
+    """The raw tables that the batch models read, as a stream fills them. New rows also land in `relay_to`.
+
+    They lie outside the stream's own store, and their ledgers make a repeated batch harmless. A document can be
+    delivered again after any delay, so stream state could not do that: it would have to be kept for ever.
     """
-    return StreamJob(station_docs, lambda change, batch: load_status_documents(change, batch, datetime.now(UTC)))
+
+    warehouse: Warehouse
+    relay_to: LandingZone | None = None
+
+    def load_status(self, lines: DataFrame) -> None:
+        self._load("station_status", lines, partial(load_status_documents, run_time=datetime.now(UTC)))
+
+    def load_weather(self, lines: DataFrame) -> None:
+        self._load("weather", lines, load_weather_documents)
+
+    def _load(self, name: str, lines: DataFrame, load: _Load) -> None:
+        """A scheduled run may publish to the same store first. The load is then done again on top of it."""
+        for tries_left in reversed(range(_TRIES)):
+            try:
+                with relaying(*self.warehouse.home_of(name), self.relay_to) as change:
+                    _load_lines(change, lines, load)
+                return
+            except ConcurrentChangeError:
+                if not tries_left:
+                    raise
+
+
+def raw_status(raw: RawTables, station_lines: DataFrame) -> StreamJob:
+    """Turn status documents into rows of the destination's raw status."""
+    return StreamJob(station_lines, lambda change, batch: raw.load_status(materialize(batch, change.spark)))
 
 
-def slot_status(station_docs: DataFrame) -> StreamJob:
+def slot_status(station_lines: DataFrame) -> StreamJob:
     """Let each status document replace its slot, unless a later one has filled it."""
-    return StreamJob(station_docs, replace_slots)
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        _load_lines(change, materialize(batch, change.spark), replace_slots)
+
+    return StreamJob(station_lines, apply)
 
 
 def distinct_status(status: DataFrame) -> StreamJob:
@@ -64,23 +105,25 @@ def distinct_status(status: DataFrame) -> StreamJob:
 def station_history(loads: DataFrame) -> StreamJob:
     """Keep the type-2 history current from full loads that may come in any order.
 
-    The loads are kept. Each batch winds the history back to its oldest load and replays from there, so
-    a punctual batch only touches itself and a late one only the days since it was captured.
+    The loads are kept. Each batch winds the history back to its oldest load and replays from there, so it rewrites
+    only the open versions and those that have ended since that day.
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.append(STATION_LOADS, batch)
-        since = first_capture(batch) or datetime.max.replace(tzinfo=UTC)
-        days = [day for day in change.days(STATION_LOADS) if day >= since.date()]
-        is_replayed = F.col("captured_at") >= instant(since)
-        replayed = change.read(STATION_LOADS, days).where(is_replayed)
-        rewound = versions.rewind(stored_history(change), since)
-        rejected = versions.rejected_rows(replayed, versions.TRACKED)
-        rejected_before = change.read_like(REJECTED_STATIONS, rejected).where(~is_replayed)
+        since, replayed = keep_new_loads(change, materialize(batch, change.spark))
+
+        def played_again(recent: DataFrame) -> DataFrame:
+            return versions.apply_loads(versions.rewind(recent, since), replayed, versions.TRACKED)
+
         run_together(
             change.spark,
-            lambda: change.replace(STATION_VERSIONS, versions.apply_loads(rewound, replayed, versions.TRACKED)),
-            lambda: change.replace(REJECTED_STATIONS, rejected_before.unionByName(rejected)),
+            lambda: VERSIONS.update(change, since.date(), played_again),
+            lambda: quarantine_again(change, since, replayed, versions.TRACKED),
         )
 
     return StreamJob(loads, apply)
+
+
+def _load_lines(change: Change, lines: DataFrame, load: _Load) -> None:
+    documents = whole_documents(lines)
+    run_together(change.spark, lambda: load(change, documents), lambda: quarantine_torn_lines(change, lines))

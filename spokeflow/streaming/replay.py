@@ -12,16 +12,17 @@ from spokeflow import settings
 from spokeflow.operators.rows import union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.files import Folder
-from spokeflow.sinks.store import Store
 from spokeflow.sources.catalog import Catalog
 from spokeflow.sources.landing import LandingZone
 from spokeflow.streaming.live_tables import LiveTable
+from spokeflow.warehouse import Warehouse
 
 # The column that tells when each kind of row arrived.
 _ARRIVAL = {
     "station_status": "loaded_at",
     "station_loads": "loaded_at",
     "station_docs": "fetched_at",
+    "weather_docs": "fetched_at",
     "weather": "ingested_at",
 }
 
@@ -30,13 +31,14 @@ _PERIODS_DONE = "replay_periods_done"
 _ROWS_PER_STATE_PARTITION = 1_000_000
 
 
-def replay(archive: Catalog, store: Store, table: LiveTable, fewest_deliveries: int) -> None:
+def replay(archive: Catalog, warehouse: Warehouse, table: LiveTable, fewest_deliveries: int) -> None:
     """Deliver the archive in order of arrival, one period at a time, and let the job drain each.
 
     An archive's files need not be in that order, and taken as one batch they would all be in the job's
     state at once. The periods and the progress through them are recorded, so a replay that was stopped
     carries on where it was, and repeating a finished one changes nothing.
     """
+    store = table.store_in(warehouse)
     archived = {kind: archive.read(kind).drop(*table.ignores) for kind in table.streams}
     with store.change() as change:
         if _PLAN not in change.notes:
@@ -51,7 +53,7 @@ def replay(archive: Catalog, store: Store, table: LiveTable, fewest_deliveries:
     for number, period in enumerate(pairwise(plan["bounds"][done:]), start=done + 1):
         name = f"period-{number}"
         is_own = run_together(store.spark, *(partial(deliver, kind, name, *period) for kind in archived))
-        table.job(zone, archive).drain(store, plan["state_partitions"])
+        table.replay_job(zone, warehouse, archive).drain(store, plan["state_partitions"])
         with store.change() as change:
             change.notes[_PERIODS_DONE] = number
         for kind in compress(archived, is_own):

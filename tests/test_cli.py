@@ -1,16 +1,19 @@
 """An operator's day on the command line."""
 
 import json
+import shutil
+from unittest import mock
 
 import pytest
 
 from spokeflow import settings
 from spokeflow.cli import main
+from spokeflow.functions.clock import utc
 from spokeflow.models.star import DIM_HOUR, FCT_STATION_SNAPSHOT
 from spokeflow.plans.hourly import DEFAULT_POLICY
 from spokeflow.plans.lease import exclusive_run
 from spokeflow.sources.landing import LandingZone
-from spokeflow.streaming import live_tables
+from spokeflow.streaming import live_models, live_tables, raw_tables
 from spokeflow.warehouse import STATION_STATUS, Warehouse
 from tests.documents import INFORMATION, discovery_doc, station_doc, status_doc, weather_doc
 from tests.frames import bag, frame, rows_of
@@ -41,6 +44,8 @@ def test_a_clean_hourly_run_succeeds_despite_a_warning(run, warehouse, mode):
         ("1_2027-01-03 10:00:00.000000",)
     ]
     assert "|2.5 " in run("query usage_by_run")
+    run("publish --database dashboards")
+    assert rows_of(warehouse.spark.table("dashboards.usage_by_run"), "nb_stations", "temperature") == [(1, 2.5)]
 
 
 def test_the_steps_and_the_upkeep_run_one_by_one(spark, run, warehouse, tmp_path):
@@ -52,14 +57,23 @@ def test_the_steps_and_the_upkeep_run_one_by_one(spark, run, warehouse, tmp_path
     assert "station_status: 1 rows added" in run(f"backfill {warehouse.path} --destination {copy.path}")
     assert bag(copy.read("weather")) == bag(warehouse.read("weather"))
     assert run("repair") == "0 days repaired\n"
-    assert run("compact").count("0 days compacted") == 3
-    assert run("expire --run-day 2027-03-05") == "1 days expired\n"
-    assert run("unused").endswith("ingested_day=2027-01-03\n")
-
-
-def test_a_stream_takes_in_what_has_landed(run, warehouse):
-    run("stream raw_status")
-    assert live_tables.RAW_STATUS.store_in(warehouse).read(STATION_STATUS).count() == 1
+    assert "raw_weather/document_ledger: 0 days compacted" in run("compact")
+    assert run("reclaim --run-day 2027-03-05").endswith("ingested_day=2027-01-03\n")
+    inherited = shutil.copytree(warehouse.path, tmp_path / "inherited")
+    assert run(f"expire --run-day 2027-03-05 --destination {inherited}").startswith("1 days expired\nstill on disk: ")
+    assert run(f"unused --destination {inherited}").endswith("ingested_day=2027-01-03\n")
+    assert run("reclaim --run-day 2027-03-05 --remove").startswith("removed")
+
+
+@pytest.mark.parametrize("load", ["ingest-stations --run-time 2027-01-03T11:00", "stream raw_status"])
+def test_landed_documents_reach_the_raw_status_and_from_there_the_live_tables(run, warehouse, load):
+    with mock.patch.object(raw_tables, "datetime", mock.Mock(now=lambda zone: utc("2027-01-03T11:00"))):
+        run(load)
+    run("stream hourly_availability")
+    assert warehouse.stations.read(STATION_STATUS).count() == 1
+    live = live_tables.HOURLY_AVAILABILITY.store_in(warehouse).read(live_models.HOURLY_AVAILABILITY)
+    assert rows_of(live, "station_id", "max_bikes_available") == [(1, 4)]
+    assert "live_hourly_availability/hourly_availability: 0 days compacted" in run("compact")
 
 
 def test_failing_data_tests_set_the_exit_status(run, awkward):

@@ -1,5 +1,6 @@
 """Streams lose and repeat nothing, wherever they are stopped and however their rows are batched."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from spokeflow import settings
 from spokeflow.functions.clock import utc
 from spokeflow.history.jobs import REJECTED_STATIONS
+from spokeflow.ingestion.intake import TORN_LINES
 from spokeflow.ingestion.ledger import REJECTED_DOCUMENTS
 from spokeflow.ingestion.slots import slot_summary
 from spokeflow.maintenance.variation_table import VARIATION
@@ -19,9 +21,9 @@ from spokeflow.sources.landing import LandingZone
 from spokeflow.streaming import alerts, live_models, live_tables, raw_tables
 from spokeflow.streaming.job import LAST_BATCH
 from spokeflow.streaming.lateness import LATE_ROWS
-from spokeflow.warehouse import STATION_INFORMATION, STATION_STATUS, STATION_VERSIONS
+from spokeflow.warehouse import STATION_INFORMATION, STATION_STATUS
 from tests.comparison import assert_matches_definition
-from tests.documents import STATUS, station_doc, status_doc
+from tests.documents import STATUS, station_doc, status_doc, weather_doc, write_lines
 from tests.frames import Stopped, forecast_row, frame, rows_of, status_row
 
 STREAMS = {name: query for name, query in named_queries().items() if name.startswith("stream_")}
@@ -149,17 +151,18 @@ def test_an_alert_is_raised_once_per_hour_however_many_batches_violate(spark, wa
 def test_a_delayed_report_cancels_a_silence(deliver):
     reports = [status_row(1, "2026-11-01T00:00", 1), status_row(1, "2026-11-01T12:00", 1)]
     tables, _ = deliver(live_tables.SILENT_STATIONS, "station_status", *reports, status_row(2, "2026-11-01T05:00", 1))
-    silences = rows_of(tables.read(alerts.SILENCES), "station_id", "resumed_at")
+    silences = rows_of(alerts.silences(tables), "station_id", "resumed_at")
     assert silences == [(1, utc("2026-11-01T12:00")), (2, None)]
     delayed = status_row(1, "2026-11-01T06:00", None, loaded="2026-11-01T13:00")
     tables, _ = deliver(live_tables.SILENT_STATIONS, "station_status", delayed)
-    assert rows_of(tables.read(alerts.SILENCES), "station_id") == [(2,)]
+    assert rows_of(alerts.silences(tables), "station_id") == [(2,)]
 
 
-def test_a_document_counts_once_however_late_it_comes_again(deliver):
+def test_a_document_counts_once_however_late_it_comes_again(deliver, warehouse):
     documents = [status_doc(1, {1: 4}), station_doc(2, STATUS, None)]
     deliver(live_tables.RAW_STATUS, "station_docs", *documents)
-    tables, _ = deliver(live_tables.RAW_STATUS, "station_docs", status_doc(3, {1: 5}, hour=5_000), *documents)
+    deliver(live_tables.RAW_STATUS, "station_docs", status_doc(3, {1: 5}, hour=5_000), *documents)
+    tables = warehouse.stations.snapshot()
     assert rows_of(tables.read(STATION_STATUS), "num_bikes_available") == [(4,), (5,)]
     assert rows_of(tables.read(REJECTED_DOCUMENTS), "attempt_id", "verdict") == [(2, "not_json")]
 
@@ -176,5 +179,39 @@ def test_a_conflicting_row_in_a_later_batch_withdraws_its_load(deliver):
 
     deliver(live_tables.STATION_HISTORY, "station_loads", listed(14, 10), listed(15, 20), listed(16, 10))
     tables, _ = deliver(live_tables.STATION_HISTORY, "station_loads", listed(15, 30))
-    assert rows_of(tables.read(STATION_VERSIONS), "capacity", "valid_to") == [(10, None)]
+    assert rows_of(raw_tables.VERSIONS.read(tables), "capacity", "valid_to") == [(10, None)]
     assert rows_of(tables.read(REJECTED_STATIONS), "capacity") == [(20,), (30,)]
+
+
+@pytest.mark.parametrize(
+    ("table", "kind", "intervals"),
+    [
+        (live_tables.SILENT_STATIONS, "station_status", alerts.REPORTING_PERIODS),
+        (live_tables.STATION_HISTORY, "station_loads", raw_tables.VERSIONS),
+    ],
+    ids=["silences", "versions"],
+)
+def test_a_batch_leaves_the_intervals_that_ended_before_its_day_untouched(deliver, table, kind, intervals):
+    rows = [status_row(1, f"2026-11-0{day}", 1, capacity=day, captured_at=utc(f"2026-11-0{day}")) for day in (1, 2, 3)]
+    before, _ = deliver(table, kind, *rows[:2])
+    after, _ = deliver(table, kind, rows[2])
+    assert after.folders(intervals.closed)[:-1] == before.folders(intervals.closed) != []
+    assert rows_of(intervals.read(after), intervals.end) == [(None,), (utc("2026-11-02"),), (utc("2026-11-03"),)]
+
+
+def test_a_backlog_of_documents_reaches_the_mart_in_bounded_batches(spark, deliver, warehouse, tmp_path):
+    table, mart = live_tables.AVAILABILITY_WITH_WEATHER, live_models.AVAILABILITY_WITH_WEATHER
+    folder = tmp_path / "landing" / "station_docs"
+    write_lines(folder / "first.json", status_doc(1, {1: 2}), torn='{"doc_id": 99, "bo')
+    write_lines(folder / "huge.json", station_doc(2, STATUS, [{"station_id": 1, "note": "x" * 25_000_000}], hour=24))
+    with settings.overridden(spark, {settings.BATCH_BYTES: "1"}):
+        before, query = deliver(table, "weather_docs", weather_doc(1, ["2027-01-03T10:00"], [8.0], minute=30))
+    assert len(query.recentProgress) >= 2
+    assert rows_of(before.read(mart), "max_bikes_available", "temperature_2m") == [(None, None), (2, 8.0)]
+    assert rows_of(warehouse.stations.read(TORN_LINES), "torn_line") == [('{"doc_id": 99, "bo',)]
+
+    os.utime(write_lines(folder / "old.json", status_doc(3, {1: 6}, minute=5)), (1e9, 1e9))
+    after, _ = deliver(table, "weather_docs", weather_doc(2, ["2027-01-03T10:00"], [3.0]))
+    assert rows_of(after.read(mart), "snapshots", "temperature_2m") == [(1, None), (2, 3.0)]
+    assert set(before.folders(mart)) & set(after.folders(mart)) == set(before.folders(mart, before.days(mart)[1:]))
+    assert (warehouse.read("station_status").count(), warehouse.read("weather").count()) == (3, 2)
