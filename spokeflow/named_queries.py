@@ -2,7 +2,8 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,5 @@ def sql_definition(query: Query) -> str | None:
 
     The jobs never run these. They are written for clarity, and the tests hold the jobs to them.
     """
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return file.read_text() if file.is_file() else None
