@@ -93,8 +93,9 @@ def near_duplicate_classes(
     # Few documents collide, and a file for each shuffle partition would cost more than their rows.
     files = max(keys // _DOCUMENTS_PER_FILE, documents.sparkSession.sparkContext.defaultParallelism)
     members = materialize(_bucket_members(originals, similarity).coalesce(files))
-    colliding = texts.join(members.select("id").distinct(), "id", "left_semi")
-    suspects = materialize(_one_per_key(colliding, "id", "version").drop("version").coalesce(files))
+    # These ids grow with the corpus, so they are never broadcast; a hash join spares the texts from being sorted.
+    colliding = texts.join(members.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
+    suspects = materialize(_one_per_key(colliding, "id", "version").drop("version"))
     classes = duplicate_components(_verified(_pivot_jobs(members, similarity), suspects, similarity), keys)
     close = _close_members(_tiles(members.drop("standing"), classes, sketches, similarity), similarity)
     classes = duplicate_components(classes.union(_verified(close, suspects, similarity)), keys)
