@@ -261,5 +261,8 @@ def _spanning_links(
 
 
 def _by_job(rows: DataFrame) -> DataFrame:
-    """Bring each job's rows together. The number of tasks is fixed, because few bytes can mean much work."""
-    return rows.repartition(settings.shuffle_partitions(rows.sparkSession), "job").sortWithinPartitions("job")
+    """Bring each job's rows together, in an order that makes a repeated task choose the same links.
+
+    The number of tasks is fixed, because few bytes can mean much work.
+    """
+    return rows.repartition(settings.shuffle_partitions(rows.sparkSession), "job").sortWithinPartitions("job", "id")
