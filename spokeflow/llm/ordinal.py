@@ -70,7 +70,7 @@ def _loss(point: np.ndarray, rows: SparseRows, levels: np.ndarray, penalty: floa
     by_edge = np.bincount(levels + 1, by_above, len(edges)) + np.bincount(levels, by_below, len(edges))
     by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.exp(steps[1:]))
     by_weight = penalty * weights - rows.weighted_sum(by_above + by_below, len(weights))
-    return loss + penalty * (weights @ weights) / 2, np.append(by_weight, by_step)
+    return loss + penalty * _inner(weights, weights) / 2, np.append(by_weight, by_step)
 
 
 def _minimum(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
@@ -80,12 +80,12 @@ def _minimum(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
     for _ in range(_ITERATIONS):
         move = -_inverse_hessian_times(gradient, history)
         new_value, new_gradient = function(point + move)
-        while not new_value <= value + 1e-4 * (gradient @ move) and np.abs(move).max() > _TOLERANCE:
+        while not new_value <= value + 1e-4 * _inner(gradient, move) and np.abs(move).max() > _TOLERANCE:
             move /= 2
             new_value, new_gradient = function(point + move)
         if not value - new_value > _TOLERANCE * abs(value):
             break
-        if move @ (new_gradient - gradient) > 0:
+        if _inner(move, new_gradient - gradient) > 0:
             history.append((move, new_gradient - gradient))
         point, value, gradient = point + move, new_value, new_gradient
     return point
@@ -93,13 +93,18 @@ def _minimum(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
 
 def _inverse_hessian_times(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
+        return gradient / max(np.sqrt(_inner(gradient, gradient)), 1)
     result, shares = gradient.copy(), []
     for move, change in reversed(history):
-        shares.append((move @ result) / (move @ change))
+        shares.append(_inner(move, result) / _inner(move, change))
         result -= shares[-1] * change
     move, change = history[-1]
-    result *= (move @ change) / (change @ change)
+    result *= _inner(move, change) / _inner(change, change)
     for move, change in history:
-        result += (shares.pop() - (change @ result) / (move @ change)) * move
+        result += (shares.pop() - _inner(change, result) / _inner(move, change)) * move
     return result
+
+
+def _inner(left: np.ndarray, right: np.ndarray) -> float:
+    """`left @ right` would wake a pool of threads for each of thousands of small products."""
+    return np.sum(left * right)
