@@ -1,7 +1,8 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import compress, pairwise
 from string import ascii_letters
 
 import numpy as np
@@ -10,13 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spokeflow.llm.columns import text_or_empty
 from spokeflow.llm.segments import SEGMENT_BLOCK_BYTES, SegmentCache
-from spokeflow.llm.texts import Texts, owners_of, text_blocks
+from spokeflow.llm.texts import Texts, bounds_of, owners_of, text_blocks
 
 ID_TYPE = np.dtype("<u4")
 _PIECE = "piece int, start long, length long, ids binary"
+_SEGMENTS_PER_CALL = 500
+
+_LETTER, _STOP, _SPACE, _VISIBLE = 1, 2, 4, 8
+# The first bytes of the white space characters beyond ASCII.
+_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_BYTE_KINDS = bytes(
+    _LETTER * (chr(byte) in ascii_letters)
+    + _STOP * (chr(byte) in ".,;:!?\n")
+    + _SPACE * (byte == 0x20)
+    + _VISIBLE * (byte > 0x20 and byte not in _WIDE_SPACE_LEADS)
+    for byte in range(256)
+)
 
 
 def token_pieces(
@@ -35,13 +49,10 @@ def token_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cuts_of, shared = _cutter(tokenizer), spark.sparkContext.broadcast(tokenizer)
-
-    def encode(segments: list[str]) -> Iterator[bytes]:
-        for segment in segments:
-            yield np.array(shared.value.encode(segment, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    cache, end = SegmentCache(spark, encode, pa.large_binary()), np.array([end_id], ID_TYPE).tobytes()
+    token_bytes = _token_bytes(tokenizer) if _splits_words(tokenizer) else None
+    shared, end = spark.sparkContext.broadcast((tokenizer, token_bytes)), np.array([end_id], ID_TYPE).tobytes()
+    cache = SegmentCache(spark, lambda segments: _encoded(segments, *shared.value), pa.large_binary())
+    cuts_of = (lambda texts: np.zeros(len(texts.data), bool)) if token_bytes is None else _word_cuts
 
     def cut(keys: pa.Array, texts: Texts) -> pa.RecordBatch:
         segments, bounds = cache.values(texts, cuts_of(texts))
@@ -72,29 +83,42 @@ def _pieces(ids: bytes, max_tokens: int) -> Iterator[tuple[int, int, int, bytes]
         yield piece, start, end - start, ids[start * ID_TYPE.itemsize : end * ID_TYPE.itemsize]
 
 
-def _cutter(tokenizer: Tokenizer) -> Callable[[Texts], np.ndarray]:
-    """Cut texts into words if this tokenizer is sure to cut there too; otherwise leave them whole."""
+def _encoded(segments: list[str], tokenizer: Tokenizer, token_bytes: np.ndarray | None) -> Iterator[bytes]:
+    """The ids of each segment. Words stay apart when joined, so they are encoded together and told apart by length."""
+    for first in range(0, len(segments), _SEGMENTS_PER_CALL):
+        group = segments[first : first + _SEGMENTS_PER_CALL]
+        are_words = [token_bytes is not None and segment[0] == " " and segment[1:2].isalpha() for segment in group]
+        if words := list(compress(group, are_words)):
+            ids = np.array(tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, ID_TYPE)
+            bounds = np.searchsorted(bounds_of(token_bytes[ids]), bounds_of([len(word.encode()) for word in words]))
+            joined, spans = ids.tobytes(), pairwise((bounds * ID_TYPE.itemsize).tolist())
+        for segment, is_word in zip(group, are_words, strict=True):
+            if is_word:
+                yield joined[slice(*next(spans))]
+            else:
+                yield np.array(tokenizer.encode(segment, add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+
+def _splits_words(tokenizer: Tokenizer) -> bool:
+    """Whether this is a plain byte-level model: sure to cut wherever `_word_cuts` does, and to spell every byte."""
     definition = json.loads(tokenizer.to_str())
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    splits_words = (
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    return (
         definition["normalizer"] is None
         and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+        and model["type"] == "BPE"
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and not any(_word_cuts(Texts.of([f"{token['content']}a"]))[1:].any() for token in added)
     )
-    return _word_cuts if splits_words else lambda texts: np.zeros(len(texts.data), bool)
 
 
-_LETTER, _STOP, _SPACE, _VISIBLE = 1, 2, 4, 8
-# The first bytes of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_BYTE_KINDS = bytes(
-    _LETTER * (chr(byte) in ascii_letters)
-    + _STOP * (chr(byte) in ".,;:!?\n")
-    + _SPACE * (byte == 0x20)
-    + _VISIBLE * (byte > 0x20 and byte not in _WIDE_SPACE_LEADS)
-    for byte in range(256)
-)
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. The vocabulary spells a byte as one character."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int32)
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
