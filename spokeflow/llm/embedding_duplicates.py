@@ -1,7 +1,7 @@
 """Grouping embeddings by cosine similarity with an exact epsilon grid order join.
 
 1. Identical vectors are folded into one, with their number.
-2. The rest are sorted by their grid cells on the leading principal axes, and cut into blocks of a fixed size.
+2. The rest are sorted by their grid cells on the leading principal axes, and cut into blocks of bounded size.
 3. Intervals of blocks are paired from the whole sequence downwards. A pair whose bounding boxes are further apart
    than a link can reach is dropped, and with it every pair of its parts.
 4. Each remaining pair of blocks is a task's group, which recurses in the same way. It returns counts and a spanning
@@ -11,6 +11,7 @@ The work saved depends on the data: vectors without dominant directions fall int
 then nearly all pairs of blocks are multiplied.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,6 +29,7 @@ from spokeflow.operators.rows import no_rows
 from spokeflow.sinks.scratch import materialize
 
 _PARTS_PER_INTERVAL = 16
+_PAIRS_PER_CORE = 4
 # Spark puts the partition number above this many bits of `monotonically_increasing_id`.
 _ROW_BITS = 33
 _FOUND = "id long, n_links long, root long"
@@ -38,14 +40,14 @@ def embedding_components(
     min_cosine: float = 0.9,
     *,
     grid_axes: int = 8,
-    block_vectors: int = 8192,
+    block_values: int = 1 << 21,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
     """Per row, its integer key, its `n_links` to other rows, and the smallest key that links lead to, `component_id`.
 
     Two rows are linked if their cosine in double precision is at least `min_cosine`, ties included. `grid_axes` and
-    `block_vectors` change the work but not the result; a task holds two blocks at a time.
+    `block_values`, the most components in a block, change the work but not the result. A task holds two blocks.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither does
     a row with a null key, whose component is null. Vectors of different lengths are not linked. Repeated rows are
@@ -60,10 +62,10 @@ def embedding_components(
 
     found = [no_rows(embeddings.sparkSession, _FOUND)]
     lengths = dict(originals.groupBy(F.size("vector")).count().collect())
-    for length in lengths:
+    for length, size in lengths.items():
         vectors = originals.where(F.size("vector") == length).select(F.col("node").alias("id"), "copies", "vector")
         grid = _principal_grid(vectors, length, grid_axes, min_cosine)
-        blocks, count = _blocks(vectors, grid, block_vectors)
+        blocks, count = _blocks(vectors, grid, min(block_values // length, _share_per_block(vectors, size)))
         found.append(_links(blocks, _near_blocks(blocks, count, grid), grid))
     found = materialize(reduce(DataFrame.union, found))
 
@@ -82,6 +84,12 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(vector, lambda value: value != 0)
 
 
+def _share_per_block(vectors: DataFrame, size: int) -> int:
+    """A block is copied once per partner, so blocks are as large as still leaves a few pairs of them for each core."""
+    pairs = _PAIRS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(size / math.sqrt(2 * pairs))
+
+
 def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(-1, length)
 

@@ -35,7 +35,7 @@ def test_clusters_chains_and_copies(spark, length, min_cosine, block_vectors):
     linked = all_links(vectors, min_cosine)
     components = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     rows = embeddings(spark, list(enumerate(vectors.tolist())))
-    result = embedding_components(rows, min_cosine, block_vectors=block_vectors).collect()
+    result = embedding_components(rows, min_cosine, block_values=block_vectors * length).collect()
     assert sorted(result) == [(key, linked[key].sum(), components[key]) for key in range(len(vectors))]
 
 
