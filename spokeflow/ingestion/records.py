@@ -32,11 +32,12 @@ _KINDS = {"int": "integer", "bigint": "integer", "double": "float", "boolean": "
 def append_records(change: Change, table: Table, rows: DataFrame, days: Collection[date] = ()) -> None:
     """Add rows, in place of the given days, with a column for each of their fields and with their children."""
     layout = Layout(change, table)
-    rows = rows.drop(*layout.columns().values())
-    complete = rows = materialize(rows) if RAW_RECORD in rows.columns else rows
-    _extend(layout, rows)
+    complete = rows = rows.drop(*layout.columns().values())
     if RAW_RECORD in rows.columns:
+        rows, _ = run_together(change.spark, partial(materialize, rows), partial(_extend, layout, rows))
         complete = fields.with_field_columns(rows, marked(RAW_RECORD), layout.columns())
+    else:
+        _extend(layout, rows)
     writes = [partial(change.replace_days, table, complete, days), *_child_writes(change, layout, rows, days)]
     run_together(change.spark, *writes)
 
