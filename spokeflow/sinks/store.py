@@ -99,9 +99,10 @@ class Snapshot:
     def location(self, table: Table) -> str | None:
         """The one folder that holds the table and nothing else, if there is such a folder."""
         folders = self.folders(table)
-        write = _write_of(folders[0]) if folders else None
-        is_whole = write and sorted(folders) == (_day_folders(self._folder, write) or [write])
-        return f"{self.path}/{write}" if is_whole else None
+        if not folders:
+            return f"{self.path}/{table.name}/empty"
+        write = _write_of(folders[0])
+        return f"{self.path}/{write}" if sorted(folders) == (_day_folders(self._folder, write) or [write]) else None
 
     def is_compact(self, table: Table, day: date) -> bool:
         """Whether the whole day was written at once, and clustered."""

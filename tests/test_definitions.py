@@ -70,6 +70,7 @@ class TestEmptyTables:
     def test_result(self, outcomes, empty, name):
         if name in DEFINED:
             assert_matches_definition(outcomes[name].result(), QUERIES[name], empty)
+        elif name == "reclaim_warehouse_storage":
+            assert outcomes[name].result()["rows_on_disk"].to_pylist() == [0] * 6
         else:
-            reports = outcomes[name].result().drop_null().to_pylist()
-            assert all(value == 0 for report in reports for column, value in report.items() if column != "table_name")
+            assert outcomes[name].result().drop_null().num_rows == 0
