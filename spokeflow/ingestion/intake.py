@@ -63,7 +63,7 @@ def quarantine_torn_lines(change: Change, lines: DataFrame) -> None:
 
 
 def _unread_lines(change: Change, zone: LandingZone, kind: str) -> DataFrame:
-    """Parse the new files once, and record them as read. Spark keeps a list of all files on the driver in any case."""
+    """Parse the new files once, and record them as read. Their names are no more than Spark's own listing holds."""
     landed = zone.files(kind)
     unread = landed.join(change.read_like(READ_FILES, landed), ["file", "bytes"], "left_anti")
     lines, _ = run_together(

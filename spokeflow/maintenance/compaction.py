@@ -4,16 +4,17 @@ import logging
 from dataclasses import replace
 from datetime import date
 
+from spokeflow import settings
 from spokeflow.maintenance.steps import days_in_steps
 from spokeflow.maintenance.verification import VerificationError, rows_per_day
-from spokeflow.sinks.store import ConcurrentChangeError, Store
+from spokeflow.sinks.store import ConcurrentChangeError, Snapshot, Store
 from spokeflow.sinks.table import Table
 from spokeflow.warehouse import BY_STATION
 
 logger = logging.getLogger(__name__)
 
 
-def compact(store: Store, table: Table, cluster_by: tuple[str, ...] = BY_STATION) -> list[date]:
+def compact(store: Store, table: Table) -> list[date]:
     """Rewrite each finished day into few, clustered files, unless it is in that state; return those days.
 
     The latest day still takes appends and is left alone. The new files only take the place of the old
@@ -21,26 +22,40 @@ def compact(store: Store, table: Table, cluster_by: tuple[str, ...] = BY_STATION
     """
     snapshot = store.snapshot()
     days = [day for day in snapshot.days(table)[:-1] if not snapshot.is_compact(table, day)]
+    _rewrite(store, snapshot, table, days)
+    return days
+
+
+def compact_store(store: Store) -> dict[str, list[date]]:
+    """Compact every table of a store that is kept by day."""
+    return {table.name: compact(store, table) for table in _daily_tables(store.snapshot())}
+
+
+def merge_crowded_days(store: Store) -> None:
+    """Compact the days that have too many folders, the latest too, so that a stream's listings stay short."""
+    snapshot, most = store.snapshot(), settings.day_folders(store.spark)
+    for table in _daily_tables(snapshot):
+        crowded = [day for day, folders in snapshot.folders_per_day(table).items() if folders > most]
+        _rewrite(store, snapshot, table, crowded)
+
+
+def _daily_tables(snapshot: Snapshot) -> list[Table]:
+    return [table for table in snapshot.tables().values() if table.day_of]
+
+
+def _rewrite(store: Store, snapshot: Snapshot, table: Table, days: list[date]) -> None:
+    """Days are clustered by station or by forecast hour, if the table has either."""
     if not days:
-        return days
+        return
     scattered = snapshot.read(table, days)
+    order = next(name for name in (*BY_STATION, "time", table.day_of) if name in scattered.columns)
     expected = rows_per_day(scattered, table)
     for step in days_in_steps(store.spark, expected):
         with store.change() as change:
             if change.folders(table, step) != snapshot.folders(table, step):
                 raise ConcurrentChangeError(f"days of {table.name} changed while they waited to be compacted")
             rows = scattered.where(scattered[table.day_column].isin(step))
-            change.replace_days(replace(table, cluster_by=cluster_by), rows, step)
+            change.replace_days(replace(table, cluster_by=(order,)), rows, step)
             if rows_per_day(change.read(table, step), table) != {day: expected[day] for day in step}:
                 raise VerificationError(f"compacting {table.name} changed the number of rows")
     logger.info("%d days of %s compacted", len(days), table.name)
-    return days
-
-
-def compact_store(store: Store) -> dict[str, list[date]]:
-    """Compact every table of a store that is kept by day, clustered by station or forecast hour if it has either."""
-    snapshot, compacted = store.snapshot(), {}
-    for table in (table for table in snapshot.tables().values() if table.day_of):
-        order = next(name for name in (*BY_STATION, "time", table.day_of) if name in snapshot.schema(table).names)
-        compacted[table.name] = compact(store, table, (order,))
-    return compacted

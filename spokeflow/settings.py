@@ -14,6 +14,7 @@ DATABASE = "spark.spokeflow.database"
 HOT_KEY_ROWS = "spark.spokeflow.hotKeyRows"
 CROWDED_CELL_POINTS = "spark.spokeflow.crowdedCellPoints"
 STEP_ROWS = "spark.spokeflow.stepRows"
+DAY_FOLDERS = "spark.spokeflow.dayFolders"
 BATCH_BYTES = "spark.spokeflow.batchBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -39,6 +40,11 @@ def batch_bytes(spark: SparkSession) -> int:
     return _bytes(spark.conf.get(BATCH_BYTES, "4g"))
 
 
+def day_folders(spark: SparkSession) -> int:
+    """A stream merges a day of its tables as soon as that has more folders than this."""
+    return int(spark.conf.get(DAY_FOLDERS, "256"))
+
+
 def crowded_cell_points(spark: SparkSession) -> int:
     """A map cell with more points than this is subdivided before any distance is measured in it."""
     return int(spark.conf.get(CROWDED_CELL_POINTS, "128"))

@@ -26,7 +26,7 @@ def relaying(store: Store, table: Table, zone: LandingZone | None) -> Iterator[C
     with store.change() as change:
         release()
         yield change
-        if zone and change.written.intersection(change.folders(table)):
+        if zone and zone.feeds_streams and change.written.intersection(change.folders(table)):
             rows = change.read_written(table).select(*declared_columns(table.name))
             change.notes[_LAST_DELIVERY] = zone.prepare(table.name, rows)
     release()

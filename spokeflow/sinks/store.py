@@ -12,7 +12,7 @@ nothing, and days that a job does not rewrite keep their files.
 """
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -89,6 +89,9 @@ class Snapshot:
         """The days that have rows, known without reading any."""
         return sorted({_day_of(name) for name in self.folders(table)})
 
+    def folders_per_day(self, table: Table) -> Counter[date]:
+        return Counter(map(_day_of, self.folders(table)))
+
     def day_stamps(self, table: Table) -> dict[str, str]:
         """For each day, in ISO form, a text that changes whenever its rows do: written folders are never altered."""
         by_day = defaultdict(list)

@@ -37,15 +37,19 @@ _MAY_BE_NULL = ("http_status", "body")
 
 @dataclass(frozen=True)
 class LandingZone:
-    """Files at any depth under `<folder>/<kind>/`, where a kind is a source table such as `station_docs`."""
+    """Files at any depth under `<folder>/<kind>/`, where a kind is a source table such as `station_docs`.
+
+    If it `feeds_streams`, jobs also land the typed rows that they have loaded.
+    """
 
     spark: SparkSession
     folder: str
+    feeds_streams: bool = True
 
     @classmethod
     def from_archive(cls, archive: Catalog, *kinds: str) -> Self:
         """Land archived tables again, in a new zone, to run them through an ingestion."""
-        zone = cls(archive.spark, scratch_folder(archive.spark, "landing"))
+        zone = cls(archive.spark, scratch_folder(archive.spark, "landing"), feeds_streams=False)
         run_together(archive.spark, *(partial(zone.land, kind, archive.read(kind)) for kind in kinds))
         return zone
 

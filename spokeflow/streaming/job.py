@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import settings
+from spokeflow.maintenance.compaction import merge_crowded_days
 from spokeflow.sinks.scratch import materialize
 from spokeflow.sinks.store import Change, Store
 
@@ -49,6 +50,7 @@ class StreamJob:
                 if number > change.notes.get(LAST_BATCH, -1):
                     self.apply(change, batch)
                     change.notes[LAST_BATCH] = number
+            merge_crowded_days(store)
 
         # Updates never wait for the watermark, so a batch without input would have nothing to deliver.
         own_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}

@@ -32,18 +32,15 @@ class LiveTable:
     def store_in(self, warehouse: Warehouse) -> Store:
         return warehouse.store(f"live_{self.name}")
 
-    def job(self, zone: LandingZone, warehouse: Warehouse) -> StreamJob:
-        """The deployed job, which takes bounded batches from the zone and passes new raw rows on to it."""
-        streams = map(zone.stream, self.streams)
-        return self.define(*self._raw(warehouse, zone), *streams, *map(warehouse.read, self.static))
+    def job(self, zone: LandingZone, warehouse: Warehouse, archive: Catalog | None = None) -> StreamJob:
+        """The job, reading its streams from the zone in bounded batches.
 
-    def replay_job(self, zone: LandingZone, warehouse: Warehouse, archive: Catalog) -> StreamJob:
-        """The job for a replay. A delivery is bounded already, and is one batch because its files are in no order."""
-        streams = (zone.stream(kind, bounded=False) for kind in self.streams)
-        return self.define(*self._raw(warehouse, None), *streams, *map(archive.read, self.static))
-
-    def _raw(self, warehouse: Warehouse, relay_to: LandingZone | None) -> list[raw_tables.RawTables]:
-        return [raw_tables.RawTables(warehouse, relay_to)] if self.fills_raw_tables else []
+        In the replay of an `archive` the static tables come from there, and each delivery is one batch: it is bounded
+        already, and its files are in no order.
+        """
+        raw = [raw_tables.RawTables(warehouse, zone)] if self.fills_raw_tables else []
+        streams = (zone.stream(kind, bounded=archive is None) for kind in self.streams)
+        return self.define(*raw, *streams, *map((archive or warehouse).read, self.static))
 
 
 _STATUS, _LIST, _BIKE_TYPES = ("station_status",), ("station_information",), ("num_bikes_available_types",)

@@ -14,6 +14,7 @@ from spokeflow.ingestion.intake import quarantine_torn_lines
 from spokeflow.ingestion.slots import replace_slots
 from spokeflow.ingestion.stations import load_status_documents
 from spokeflow.ingestion.weather import load_weather_documents
+from spokeflow.maintenance.compaction import merge_crowded_days
 from spokeflow.operators.rows import union_all
 from spokeflow.session import run_together
 from spokeflow.sinks.intervals import IntervalTable
@@ -47,7 +48,7 @@ class RawTables:
     """
 
     warehouse: Warehouse
-    relay_to: LandingZone | None = None
+    relay_to: LandingZone
 
     def load_status(self, lines: DataFrame) -> None:
         self._load("station_status", lines, partial(load_status_documents, run_time=datetime.now(UTC)))
@@ -57,10 +58,12 @@ class RawTables:
 
     def _load(self, name: str, lines: DataFrame, load: _Load) -> None:
         """A scheduled run may publish to the same store first. The load is then done again on top of it."""
+        store, table = self.warehouse.home_of(name)
         for tries_left in reversed(range(_TRIES)):
             try:
-                with relaying(*self.warehouse.home_of(name), self.relay_to) as change:
+                with relaying(store, table, self.relay_to) as change:
                     _load_lines(change, lines, load)
+                merge_crowded_days(store)
                 return
             except ConcurrentChangeError:
                 if not tries_left:

@@ -44,7 +44,7 @@ def replay(archive: Catalog, warehouse: Warehouse, table: LiveTable, fewest_deli
         if _PLAN not in change.notes:
             change.notes |= {_PLAN: _plan(archived, fewest_deliveries), _PERIODS_DONE: 0}
     plan, done = change.notes[_PLAN], change.notes[_PERIODS_DONE]
-    zone = LandingZone(store.spark, f"{store.path}/_deliveries")
+    zone = LandingZone(store.spark, f"{store.path}/_deliveries", feeds_streams=False)
 
     def deliver(kind: str, name: str, start: int, stop: int) -> bool:
         first, last = (F.timestamp_micros(F.lit(micros)) for micros in (start, stop - 1))
@@ -53,7 +53,7 @@ def replay(archive: Catalog, warehouse: Warehouse, table: LiveTable, fewest_deli
     for number, period in enumerate(pairwise(plan["bounds"][done:]), start=done + 1):
         name = f"period-{number}"
         is_own = run_together(store.spark, *(partial(deliver, kind, name, *period) for kind in archived))
-        table.replay_job(zone, warehouse, archive).drain(store, plan["state_partitions"])
+        table.job(zone, warehouse, archive).drain(store, plan["state_partitions"])
         with store.change() as change:
             change.notes[_PERIODS_DONE] = number
         for kind in compress(archived, is_own):

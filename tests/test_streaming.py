@@ -215,3 +215,11 @@ def test_a_backlog_of_documents_reaches_the_mart_in_bounded_batches(spark, deliv
     assert rows_of(after.read(mart), "snapshots", "temperature_2m") == [(1, None), (2, 3.0)]
     assert set(before.folders(mart)) & set(after.folders(mart)) == set(before.folders(mart, before.days(mart)[1:]))
     assert (warehouse.read("station_status").count(), warehouse.read("weather").count()) == (3, 2)
+
+
+def test_a_stream_merges_a_day_that_has_gathered_too_many_folders(spark, deliver):
+    with settings.overridden(spark, {settings.DAY_FOLDERS: "1"}):
+        for station in (1, 2):
+            tables, _ = deliver(live_tables.WEATHER_USAGE, "station_status", status_row(station, "2026-11-01", 1))
+    assert len(tables.folders(live_models.WEATHER_USAGE)) == 1
+    assert rows_of(tables.read(live_models.WEATHER_USAGE), "station_id") == [(1,), (2,)]
