@@ -75,9 +75,10 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per integer key, with `class_id`: the smallest key that a chain of near duplicates leads to.
 
-    Case and ASCII punctuation are ignored, and texts of any length are read whole. A text without words is a
-    duplicate only of the same text, and null is the empty text. Of rows that share a key, one stands for all, the
-    same one in every run. Rows with a null key are left out, other columns are ignored, and an empty table gives none.
+    Case and ASCII punctuation are ignored, texts of any length are read whole, and a similarity that ties with the
+    threshold links. A text without words is a duplicate only of the same text, and null is the empty text. Of rows that
+    share a key, one text stands for all, the same in every run. Rows with a null key are left out, other columns are
+    ignored, and an empty table gives none.
     """
     texts = documents.select(
         F.col(key).cast("long").alias("id"),

@@ -19,7 +19,7 @@ from spokeflow.llm.texts import Texts, bounds_of, map_texts
 
 _SPACE_MARK = "▁"
 # Any rule for case, width, composition or white space would change this text.
-_PROBE = " Unmerged  Ａﬁ é\t\n\U0001f9ff "
+_PROBE = " Unmerged  Ａﬁ e\u0301\t\n\U0001f9ff "
 
 
 def with_token_counts(documents: DataFrame, model_path: str, *, text: str = "text") -> DataFrame:

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "word",
     "ends with spaces  ",
     "  Tabs\tand\r\nline ends \n \n again",
-    "Ünïcödé ÉTÉ été   wide　space  x ▁marked",
+    "Ünïcödé ÉTÉ été \u00a0 wide\u3000space \u2003x ▁marked",
     "日本語のテキスト、空白なし。🙂🧿\x00 nul",
     "it's <|endoftext|> <s> </s> <unk> <0x41> they'll 12345.67",
 ]

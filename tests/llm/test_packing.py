@@ -35,7 +35,7 @@ def sequence_fills(rows, capacity):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_exactly_the_ids_of_the_library(spark, name):
-    parts = [*"  \n\t.,!'sa1é語  \u0085\x1c", "'ll", " the", "<|endoftext|>"]
+    parts = [*"  \n\t.,!'sa1é語\u00a0\u2003\u0085\x1c", "'ll", " the", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *jumbles(1, parts, 3000), " ".join(prose(1, 30_000))]
     by_document = defaultdict(list)
     for row in sorted(token_pieces(documents(spark, enumerate(texts)), tokenizer_file(name), 16, 0).collect()):

@@ -25,7 +25,7 @@ def test_hand_written_cases(spark):
         ((3, "share this page"), (1, 1, "")),
         ((3, "share this page"), (1, 1, "")),
         ((3, "same key, other text\nshare this page"), (2, 1, "same key, other text")),
-        ((4, " share this page\nonly here, twice\nonly here, twice"), (3, 0, None)),
+        ((4, "\u00a0share this page\nonly here, twice\nonly here, twice"), (3, 0, None)),
         ((5, "ééééééééé\n🙂🙂🙂🙂🙂🙂🙂🙂🙂🙂"), (2, 0, None)),
         ((6, "ééééééééé\n🙂🙂🙂🙂🙂🙂🙂🙂🙂🙂"), (2, 1, "ééééééééé")),
         ((7, None), (1, 0, "")),

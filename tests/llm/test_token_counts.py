@@ -23,7 +23,7 @@ def library_count(model_path):
 
 
 def test_odd_random_and_very_long_texts(spark, model_path, library_count):
-    parts = [*" ▁\n\r\t;{}()0123aeht.é語🙂", "    ", " the", "ing", "====", "́"]
+    parts = [*" ▁\n\r\t;{}()0123aeht.é語🙂", "    ", " the", "ing", "====", "\u0301"]
     texts = [*ODD_TEXTS, *jumbles(1, parts, 2000), " " * 1000, "ab" * 20_000, " ".join(prose(2, 5000) * 80)]
     counted = with_token_counts(documents(spark, enumerate(texts)), model_path)
     assert dict(counted.select("doc_id", "n_tokens").collect()) == dict(enumerate(map(library_count, texts)))
