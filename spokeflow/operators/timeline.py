@@ -24,7 +24,6 @@ _MOST_SLICES = 10_000
 _QUANTILES = 256
 # Times are sampled so that the smallest key that can be hot contributes about this many.
 _SAMPLED_TIMES = 600
-_UNSLICED = -1
 
 _Plain = Callable[[DataFrame], DataFrame]
 _Sliced = Callable[[DataFrame, DataFrame], DataFrame]
@@ -178,10 +177,12 @@ class Timeline:
         """
         slicer = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol="_micros", outputCol="_slice")
         bucketed = slicer.transform(rows.withColumn("_micros", F.unix_micros(self.at))).drop("_micros")
-        number = F.when(self.hot_keys.include(), F.col("_slice").cast("int")).otherwise(_UNSLICED)
+        # An ordinary key's slice has a negative number of its own: a sort is fast only if its first column varies.
+        unsliced = F.hash(self.key).bitwiseOR(-(2**31))
+        number = F.when(self.hot_keys.include(), F.col("_slice").cast("int")).otherwise(unsliced)
         spread = bucketed.withColumn("_slice", number).repartition(self.hot_keys.tasks, *self._slice_key)
         # A plain filter would be pushed below the shuffle, and the rows would be scanned a second time.
-        hot = with_columns_once(spread, _is_hot=F.col("_slice") != _UNSLICED).where("_is_hot").drop("_is_hot")
+        hot = with_columns_once(spread, _is_hot=F.col("_slice") >= 0).where("_is_hot").drop("_is_hot")
         return self._winners(spread, self._slice_key), self._winners(hot, self._slice_key)
 
     def _winners(self, rows: DataFrame, group: list[str]) -> DataFrame:
@@ -201,7 +202,7 @@ class Timeline:
         edges = hot.withColumns(marks).where("_is_first or _is_last")
         across = Window.partitionBy(self.key).orderBy(*order, F.desc("_is_first"))
         firsts = edges.withColumn(name, F.lag(value).over(across)).where("_is_first").drop(*marks)
-        return lagged.where(F.isnotnull(name) | (F.col("_slice") == _UNSLICED)).unionByName(firsts)
+        return lagged.where(F.isnotnull(name) | (F.col("_slice") < 0)).unionByName(firsts)
 
     def _spells_within(self, rows: DataFrame, state: str, group: list[str]) -> DataFrame:
         """The spells of each group on its own; `_opens_group` marks the first."""
