@@ -15,7 +15,7 @@ from spokeflow.llm.texts import Texts
 
 # Larger blocks than usual, because they repeat more of their words.
 SEGMENT_BLOCK_BYTES = 1 << 21
-_MOST_REMEMBERED = 400_000
+_MOST_REMEMBERED = 170_000
 _LONGEST_REMEMBERED = 48
 
 
@@ -28,7 +28,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class SegmentCache:
-    """Remembers what `compute` gives for a bounded number of short segments. No result depends on what it holds."""
+    """Remembers what `compute` gives for a bounded number of short segments. No result depends on what it holds.
+
+    Only a segment that occurs twice in a block is admitted, so the long tail of rare words cannot crowd it.
+    """
 
     def __init__(self, spark: SparkSession, compute: Callable[[list[str]], Iterable], value_type: pa.DataType):
         self._compute = compute
@@ -43,10 +46,11 @@ class SegmentCache:
         offsets = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(texts.data)]
         segments = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-        values = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
+        is_repeated = np.bincount(segments.indices.to_numpy()) > 1
+        values = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False).tolist(), is_repeated.tolist())
         return pa.array(values, self._value_type).take(segments.indices), np.searchsorted(offsets, texts.bounds)
 
-    def _look_up(self, segments: list[bytes]) -> list:
+    def _look_up(self, segments: list[bytes], is_repeated: list[bool]) -> list:
         known = self._known.value
         if len(known) > _MOST_REMEMBERED:
             known.clear()
@@ -54,6 +58,6 @@ class SegmentCache:
         missing = [index for index, value in enumerate(values) if value is None]
         for index, value in zip(missing, self._compute([segments[index].decode() for index in missing]), strict=True):
             values[index] = value
-            if len(segments[index]) <= _LONGEST_REMEMBERED:
+            if is_repeated[index] and len(segments[index]) <= _LONGEST_REMEMBERED:
                 known[segments[index]] = value
         return values
