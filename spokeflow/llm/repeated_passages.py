@@ -58,7 +58,7 @@ class Chunks:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts, window_words: int) -> "Chunks":
+    def of(cls, texts: Texts, chunking: Chunking) -> "Chunks":
         is_word = (texts.data >= _FIRST_IDEOGRAPH_LEAD) & (texts.data <= _LAST_IDEOGRAPH_LEAD)
         is_word[Words.of(texts, _VISIBLE).starts] = True
         word_starts = np.flatnonzero(is_word)
@@ -68,13 +68,14 @@ class Chunks:
 
         is_cut = np.zeros(len(hashes) + 1, bool)
         is_cut[word_bounds] = True
-        is_cut[_window_minima(hashes, owners, window_words)] = True
+        is_cut[_window_minima(hashes, owners, chunking.window_words)] = True
         words_before = np.flatnonzero(is_cut)
         cuts = words_before[:-1]
         starts = word_starts[cuts]
         ends = np.minimum(np.append(word_starts, len(texts.data))[words_before[1:]], texts.bounds[1:][owners[cuts]])
         # The hash that made the cut is part of the digest; otherwise chunks of a word or two would match by chance.
-        digests = _numbered_repeats(span_hashes(texts.data, starts, ends) ^ hashes[cuts], owners[cuts])
+        contents = span_hashes(texts.data, starts, ends) ^ hashes[cuts]
+        digests = _numbered_repeats(contents, owners[cuts], chunking.run_words)
         return cls(digests, starts, ends, words_before, np.searchsorted(cuts, word_bounds))
 
     def runs(self, row: int, digests: np.ndarray, least_words: int) -> np.ndarray:
@@ -100,7 +101,7 @@ def without_repeated_passages(
     """
 
     def distinct_digests(texts: Texts) -> pa.Array:
-        chunks = Chunks.of(texts, chunking.window_words)
+        chunks = Chunks.of(texts, chunking)
         bags = Bags.count(chunks.digests, chunks.bounds)
         return pa.ListArray.from_arrays(bags.bounds, bags.keys)
 
@@ -141,16 +142,19 @@ def _window_minima(hashes: np.ndarray, owners: np.ndarray, width: int) -> np.nda
     return least[owners[:windows] == owners[width - 1 :]].astype(np.uint32)
 
 
-def _numbered_repeats(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Tell equal chunks in a row apart, so that a word said a hundred times does not match it said ten times."""
+def _numbered_repeats(digests: np.ndarray, owners: np.ndarray, enough: int) -> np.ndarray:
+    """Tell equal chunks in a row apart, so that a word said a hundred times does not match it said ten times.
+
+    Beyond `enough` repeats to make a run, they all share one number.
+    """
     positions = np.arange(len(digests))
     is_repeat = np.zeros(len(digests), bool)
     is_repeat[1:] = (digests[1:] == digests[:-1]) & (owners[1:] == owners[:-1])
-    return digests.view(np.int64) ^ (positions - np.maximum.accumulate(positions * ~is_repeat))
+    return digests.view(np.int64) ^ np.minimum(positions - np.maximum.accumulate(positions * ~is_repeat), enough)
 
 
 def _cleaned(texts: Texts, owned: pa.Array, foreign: pa.Array, chunking: Chunking) -> list[tuple]:
-    chunks = Chunks.of(texts, chunking.window_words)
+    chunks = Chunks.of(texts, chunking)
     rows = []
     for row, (whole, n_chunks) in enumerate(zip(texts.strings(), np.diff(chunks.bounds).tolist(), strict=True)):
         repeated, removed = [], []

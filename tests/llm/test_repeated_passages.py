@@ -28,12 +28,12 @@ def holders_of_shared_words(texts, words):
 def test_chunks_tile_a_text_and_resist_an_insertion():
     words = prose(1, 2000)
     texts = Texts.of([" ".join(words), " ".join([*words[:700], "inserted", *words[700:]])])
-    chunks = Chunks.of(texts, 10)
+    chunks = Chunks.of(texts, Chunking())
     np.testing.assert_array_equal(np.append(chunks.starts, len(texts.data)), np.append(0, chunks.ends))
     assert np.diff(chunks.words_before).max() <= 10
     before, after = (set(part) for part in np.split(chunks.digests, [chunks.bounds[1]]))
     assert len(before) > 300 and 1 <= len(before - after) <= 4
-    assert set(Chunks.of(Texts.of([*ODD_TEXTS[1:], " ".join(words)]), 10).digests) >= before
+    assert set(Chunks.of(Texts.of([*ODD_TEXTS[1:], " ".join(words)]), Chunking()).digests) >= before
 
 
 def test_long_passages_are_always_found_and_short_ones_never(spark):
