@@ -9,10 +9,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from spokeflow.llm.texts import owners_of
+
 _REWEIGHTINGS = 2
 _ITERATIONS = 50
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-7
+# Every column counts as seen in this many further rows, spread over the levels as the real rows are.
+_PRIOR_ROWS = 2
 
 
 @dataclass(frozen=True)
@@ -34,23 +38,37 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def log_count_ratios(rows: SparseRows, levels: np.ndarray, width: int) -> np.ndarray:
+    """Per column, the most by which its share of a level's rows differs from that of the top level, as a logarithm.
+
+    This is the scaling of Wang and Manning, "Baselines and Bigrams" (2012). A row may list a column only once.
+    """
+    sizes = np.bincount(levels)
+    cells = levels[owners_of(rows.bounds)] * width + rows.columns
+    holders = np.bincount(cells, minlength=len(sizes) * width).reshape(len(sizes), width)
+    shares = holders / sizes[:, None] + _PRIOR_ROWS / len(levels)
+    return np.abs(np.log(shares[:-1] / shares[-1])).max(axis=0)
+
+
 def fit_cumulative_link(
-    rows: SparseRows, levels: np.ndarray, width: int, penalty: float
+    rows: SparseRows, levels: np.ndarray, width: int, penalty: float, relevance: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and the ascending thresholds for levels 0, 1, ..., each of which occurs.
 
     The ridge penalty is re-weighted a few times by the weights found so far. That approaches the lasso: the few
-    features that matter keep their weight, and the many that only fit noise lose it.
+    features that matter keep their weight, and the many that only fit noise lose it. A column's penalty is divided
+    by its `relevance`, so a rare but telling feature can earn a large weight from few examples.
     """
     used, columns = np.unique(rows.columns, return_inverse=True)
-    scales, weights = np.ones(len(used)), np.zeros(len(used))
+    relevance = np.ones(len(used)) if relevance is None else relevance[used] + _TOLERANCE
+    scales, weights = relevance, np.zeros(len(used))
     # The first threshold, and then the logarithm of each step to the next, which keeps them in order.
     steps = np.zeros(levels.max())
     for _ in range(_REWEIGHTINGS + 1):
         scaled = SparseRows(columns, rows.values * scales[columns], rows.bounds)
         best = _minimum(lambda point: _loss(point, scaled, levels, penalty), np.append(weights / scales, steps))
         weights, steps = best[: len(used)] * scales, best[len(used) :]
-        scales = np.sqrt(np.abs(weights)) + _TOLERANCE
+        scales = np.sqrt(np.abs(weights) * relevance) + _TOLERANCE
     return np.bincount(used, weights, width), _thresholds(steps)
 
 
@@ -73,8 +91,9 @@ def _loss(point: np.ndarray, rows: SparseRows, levels: np.ndarray, penalty: floa
     return loss + penalty * _inner(weights, weights) / 2, np.append(by_weight, by_step)
 
 
+@np.errstate(divide="ignore", over="ignore", invalid="ignore")
 def _minimum(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with backtracking."""
+    """Limited-memory BFGS with backtracking, which also shortens a step so long that its value is not finite."""
     value, gradient = function(point)
     history = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(_ITERATIONS):

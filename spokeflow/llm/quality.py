@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.columns import bind, with_fields
-from spokeflow.llm.ordinal import SparseRows, fit_cumulative_link
+from spokeflow.llm.ordinal import SparseRows, fit_cumulative_link, log_count_ratios
 from spokeflow.llm.texts import Texts, bounds_of, map_texts, owners_of
 from spokeflow.llm.words import Bags, Words, mix
 
@@ -64,7 +64,10 @@ def fit_quality_model(
         return QualityModel(np.zeros(_HASHED + _STATISTICS), (), tuple(grades.tolist()))
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     rows = SparseRows(columns.flatten().to_numpy(), values.flatten().to_numpy(), columns.offsets.to_numpy())
-    weights, thresholds = fit_cumulative_link(rows, levels, _HASHED + _STATISTICS, penalty)
+    relevance = log_count_ratios(rows, levels, _HASHED + _STATISTICS)
+    # Every text has every statistic, so their presence says nothing about what they are worth.
+    relevance[_HASHED:] = max(relevance.max(), 1)
+    weights, thresholds = fit_cumulative_link(rows, levels, _HASHED + _STATISTICS, penalty, relevance)
     return QualityModel(weights, tuple(thresholds.tolist()), tuple(grades.tolist()))
 
 

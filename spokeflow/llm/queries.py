@@ -55,7 +55,7 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its expected grade (0 junk, 1 toxic, 2 clean), its chance to be clean, and whether it stays."""
+    """Per document, its expected grade (0 toxic, 1 junk, 2 clean), its chance to be clean, and whether it stays."""
     graded = graded_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return graded.select("doc_id", "expected_grade", "tail_probability", is_selected().alias("kept"))
 

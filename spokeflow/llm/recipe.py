@@ -15,7 +15,7 @@ from spokeflow.llm.segments import tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,10 +24,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ratings(labels: DataFrame) -> DataFrame:
-    """The two flags as one ordered `grade`. Unknown quality gives none, and unknown toxicity counts as clean."""
-    well_formed = F.when(F.col("toxic") == 1, TOXIC).otherwise(CLEAN)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_formed)
-    return labels.select("doc_id", grade.alias("grade"))
+    """The two flags as one ordered `grade`: a toxic text does harm, and so ranks below one that is only useless.
+
+    Unknown toxicity counts as none. A text of unknown quality has no grade unless it is toxic.
+    """
+    harmless = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, CLEAN)
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, TOXIC).otherwise(harmless).alias("grade"))
 
 
 def graded_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:

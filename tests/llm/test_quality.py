@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeflow.llm import queries
-from spokeflow.llm.ordinal import SparseRows, fit_cumulative_link
+from spokeflow.llm.ordinal import SparseRows, fit_cumulative_link, log_count_ratios
 from spokeflow.llm.quality import fit_quality_model, is_selected, with_quality
 from spokeflow.llm.recipe import CLEAN, JUNK, TOXIC, ratings, read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -29,8 +29,19 @@ def test_held_out_documents_are_ordered_and_selected(spark, medium):
     held_out = with_quality(corpus, model, CLEAN).join(grades.where("doc_id % 3 = 0"), "doc_id")
     by_grade = held_out.groupBy("grade").agg(F.avg("expected_grade"), F.avg(is_selected().cast("int")))
     _, expected, selected = zip(*sorted(by_grade.collect()))
-    assert expected[JUNK] < 0.5 < expected[TOXIC] < expected[CLEAN]
-    assert selected[JUNK] == 0 and selected[TOXIC] < 0.7 and selected[CLEAN] > 0.97
+    assert expected[TOXIC] < 0.5 < expected[JUNK] < expected[CLEAN]
+    assert selected[JUNK] == 0 and selected[TOXIC] < 0.15 and selected[CLEAN] > 0.97
+
+
+def test_toxic_ranks_below_junk_whatever_the_quality(spark):
+    flags = [(1, 1), (0, 1), (None, 1), (0, 0), (0, None), (1, 0), (1, None), (None, 0), (None, None)]
+    labels = spark.createDataFrame([(0, *pair) for pair in flags], "doc_id long, quality int, toxic int")
+    assert [row.grade for row in ratings(labels).collect()] == [*[TOXIC] * 3, JUNK, JUNK, CLEAN, CLEAN, None, None]
+
+
+def test_a_column_is_relevant_if_the_levels_have_it_in_different_shares():
+    rows = SparseRows(np.array([0, 1, 0, 1, 2, 0, 2, 0]), np.ones(8), np.array([0, 2, 5, 7, 8]))
+    np.testing.assert_allclose(log_count_ratios(rows, np.array([0, 0, 1, 1]), 4), [0, np.log(3), 0, 0])
 
 
 def test_the_report_covers_every_document(spark, small):
