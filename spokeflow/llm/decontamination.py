@@ -4,24 +4,62 @@ Every window of consecutive words of the benchmark goes into one Aho-Corasick au
 the same way and scanned once, and the matches are mapped back to offsets in the original. No text is shuffled.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, pairwise
 
-import ahocorasick
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.llm.automaton import UNKNOWN, Automaton
 from spokeflow.llm.columns import private_name, text_or_empty, with_fields
-from spokeflow.llm.texts import Texts, bounds_of, map_texts
+from spokeflow.llm.texts import Texts, bounds_of, map_texts, owners_of
 from spokeflow.llm.words import Words
 from spokeflow.sinks.scratch import materialize
 
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FINDINGS = f"struct<n_words: long, spans: {_SPANS}, item_ids: array<string>>"
+# Each block has a fixed cost for the vocabulary and for the automaton's steps, which larger blocks share.
+_SCAN_BLOCK_BYTES = 1 << 21
+
+# From the name of a text column to its findings.
+Scanner = Callable[[str], Column]
+
+
+@dataclass(frozen=True)
+class WindowIndex:
+    """The windows of some items: an `automaton` over their `vocabulary`, and per state the `holders` of its window."""
+
+    vocabulary: pa.Array
+    automaton: Automaton
+    holders: pa.ListArray
+
+    @classmethod
+    def of(cls, items: Sequence[Row], window_words: int) -> "WindowIndex":
+        words = Words.of(Texts.of([item.text for item in items]))
+        numbered, owners = words.spellings().dictionary_encode(), owners_of(words.bounds)
+        widths = np.minimum(np.diff(words.bounds), window_words)[owners]
+        starts = np.flatnonzero(np.arange(len(owners)) + widths <= words.bounds[1:][owners])
+        automaton, windows = Automaton.of(numbered.indices.to_numpy(), starts, widths[starts])
+
+        ids = pa.array([item.id for item in items], pa.string())
+        by_window = pa.DictionaryArray.from_arrays(owners[starts][np.argsort(windows)].astype(np.int32), ids)
+        holders = pa.ListArray.from_arrays(bounds_of(np.bincount(windows, minlength=len(automaton.edges))), by_window)
+        return cls(numbered.dictionary, automaton, holders)
+
+    def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, the end and the window of every occurrence, by ascending end."""
+        symbols = pc.index_in(words.spellings(), self.vocabulary).fill_null(UNKNOWN)
+        ends, windows = self.automaton.matches(symbols.to_numpy())
+        return ends - self.automaton.depths[windows], ends, windows
+
+    def item_ids(self, windows: np.ndarray) -> list[str]:
+        """The distinct, sorted ids of the items that have any of these windows."""
+        ids = self.holders.take(np.unique(windows)).flatten().dictionary_decode()
+        return sorted(ids.unique().drop_null().to_pylist())
 
 
 def with_contamination(
@@ -31,7 +69,7 @@ def with_contamination(
     window_words: int = 10,
     item_key: str = "item_id",
     item_texts: Sequence[str] = ("text",),
-    automaton_bytes: int = 1 << 19,
+    automaton_bytes: int = 1 << 23,
     text: str = "text",
 ) -> DataFrame:
     """Add `n_words`, the `spans` that benchmark windows cover, their words `n_hit`, and the windows' `item_ids`.
@@ -40,7 +78,7 @@ def with_contamination(
     as its question and its answer; a shorter text is one window. A span gives its words and its code points in the
     original text, ends exclusive, and windows that overlap form one span. The ids are distinct, sorted strings.
 
-    The benchmark is measured before it is broadcast. An automaton takes about 400 bytes per byte of text, so a
+    The benchmark is measured before it is broadcast. An automaton takes about 30 bytes per byte of text, so a
     benchmark beyond `automaton_bytes` is matched in several passes, with the same result.
 
     Null and empty texts have no words, on either side, and texts of any length are read whole. An item with a null
@@ -49,10 +87,10 @@ def with_contamination(
     """
     items = benchmark.select(F.col(item_key).cast("string").alias("id"), F.explode(F.array(*item_texts)).alias("text"))
     items = items.select("id", text_or_empty("text").alias("text")).distinct()
-    broadcast = documents.sparkSession.sparkContext.broadcast
-    first, *others = [broadcast(_index(part, window_words)) for part in _parts(items, automaton_bytes)]
+    indexes = (WindowIndex.of(part, window_words) for part in _parts(items, automaton_bytes))
+    first, *others = [_scanner(documents.sparkSession, index) for index in indexes]
 
-    found = with_fields(documents, _findings(first, text))
+    found = with_fields(documents, first(text))
     if others:
         found = _with_further_passes(found, documents.select(F.col(text).alias("text")), others, text)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda words, span: words + span.end_word - span.first_word)
@@ -76,56 +114,31 @@ def _text_bytes(items: DataFrame) -> int:
     return items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 1))).first()[0]
 
 
-def _normalised(words: Words) -> tuple[str, np.ndarray]:
-    """All words with single spaces around them, one character per byte, and the offsets of those spaces."""
-    spaces = bounds_of(words.ends - words.starts + 1)
-    in_word = np.ones(spaces[-1] + 1, bool)
-    in_word[spaces] = False
-    spelled = np.full(len(in_word), ord(" "), np.uint8)
-    spelled[in_word] = words.folded[words.folded != 0]
-    return str(spelled, "latin-1"), spaces
-
-
-def _index(items: list[Row], window_words: int) -> tuple[ahocorasick.Automaton, np.ndarray, list[set[str]]]:
-    """An automaton that reports the number of each window it meets, and by that number its words and its items."""
-    words = Words.of(Texts.of([item.text for item in items]))
-    spelled, spaces = _normalised(words)
-    holders = defaultdict(set)
-    for item, (first, end) in zip(items, pairwise(words.bounds), strict=True):
-        width = min(window_words, end - first)
-        for start in range(first, end - width + 1) if width else ():
-            holders[spelled[spaces[start] : spaces[start + width] + 1]].add(item.id)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(holders):
-        automaton.add_word(window, number)
-    automaton.make_automaton()
-    widths = np.array([window.count(" ") - 1 for window in holders], np.int64)
-    return automaton, widths, [ids - {None} for ids in holders.values()]
+def _scanner(spark: SparkSession, index: WindowIndex) -> Scanner:
+    """Only the arrays are broadcast, because a broadcast object would need this package on the executors."""
+    shared = spark.sparkContext.broadcast((index.vocabulary, vars(index.automaton), index.holders))
 
+    def scan(texts: Texts) -> list[tuple]:
+        vocabulary, states, holders = shared.value
+        return _scan(texts, WindowIndex(vocabulary, Automaton(**states), holders))
 
-def _findings(index: Broadcast, text: str) -> Column:
-    return map_texts(lambda texts: _scan(texts, *index.value), _FINDINGS, text)
+    return lambda text: map_texts(scan, _FINDINGS, text, block_bytes=_SCAN_BLOCK_BYTES)
 
 
-def _scan(texts: Texts, automaton: ahocorasick.Automaton, widths: np.ndarray, holders: list[set[str]]) -> list[tuple]:
+def _scan(texts: Texts, index: WindowIndex) -> list[tuple]:
     words = Words.of(texts)
     findings = [(n_words, [], []) for n_words in np.diff(words.bounds).tolist()]
-    if not holders:
-        return findings
-    spelled, spaces = _normalised(words)
-    stops, windows = np.fromiter(chain.from_iterable(automaton.iter(spelled)), np.int64).reshape(-1, 2).T
-    ends = np.searchsorted(spaces, stops)
-    firsts, rows = ends - widths[windows], np.searchsorted(words.bounds, ends) - 1
+    firsts, ends, windows = index.matches(words)
+    rows = np.searchsorted(words.bounds, ends) - 1
     for row in np.unique(rows).tolist():
         own = np.arange(*np.searchsorted(rows, [row, row + 1]))
-        # The block is scanned as one string, so a match may have begun in the text before.
+        # The block is scanned as one sequence, so a match may have begun in the text before.
         own = own[firsts[own] >= words.bounds[row]]
         if len(own):
             first, end = _merged(firsts[own], ends[own])
             offsets = texts.code_point_offsets(row, np.stack([words.starts[first], words.ends[end - 1]]))
-            item_ids = set().union(*(holders[window] for window in np.unique(windows[own])))
-            spans = list(zip(first.tolist(), end.tolist(), *offsets.tolist(), strict=True))
-            findings[row] = (findings[row][0], spans, sorted(item_ids))
+            spans = np.vstack([first - words.bounds[row], end - words.bounds[row], offsets]).T.tolist()
+            findings[row] = (findings[row][0], list(map(tuple, spans)), index.item_ids(windows[own]))
     return findings
 
 
@@ -137,12 +150,12 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[np.append(True, breaks)], reach[np.append(breaks, True)]
 
 
-def _with_further_passes(found: DataFrame, texts: DataFrame, indexes: list[Broadcast], text: str) -> DataFrame:
+def _with_further_passes(found: DataFrame, texts: DataFrame, scanners: list[Scanner], text: str) -> DataFrame:
     """Scan for each further part in a job of its own, so that a worker holds one automaton, and add the hits."""
     digest, spans, item_ids = private_name(), private_name(), private_name()
     passes = (
-        with_fields(texts, _findings(index, "text")).select(F.sha2("text", 256).alias(digest), "spans", "item_ids")
-        for index in indexes
+        with_fields(texts, scanner("text")).select(F.sha2("text", 256).alias(digest), "spans", "item_ids")
+        for scanner in scanners
     )
     hits = (materialize(rows.select(digest, "item_ids", F.explode("spans").alias("span"))) for rows in passes)
     by_text = reduce(DataFrame.unionByName, hits).groupBy(digest)

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from spokeflow.llm.texts import Texts
+from spokeflow.llm.texts import Texts, bounds_of
 
 # Each byte as it counts in a word, or 0 if it separates words.
 _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -42,6 +43,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(self.folded, self.starts, self.ends)
 
+    def spellings(self) -> pa.Array:
+        """The folded bytes of each word."""
+        offsets, data = bounds_of(self.ends - self.starts), self.folded.tobytes().translate(None, b"\0")
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), [None, *map(pa.py_buffer, (offsets, data))])
+
 
 @dataclass(frozen=True)
 class Bags:

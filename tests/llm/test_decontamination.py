@@ -1,9 +1,11 @@
 """Benchmark passages in documents. The items are made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spokeflow.llm import queries
+from spokeflow.llm.automaton import UNKNOWN, Automaton
 from spokeflow.llm.decontamination import with_contamination
 from tests.llm.corpus import assert_matches_sql, documents, prose
 
@@ -46,6 +48,31 @@ def test_hand_written_cases_in_one_pass_or_several(spark, automaton_bytes):
         assert (row.n_words, row.n_hit, passages, row.item_ids) == cases[row.text]
 
 
+@pytest.mark.parametrize(("patterns", "longest", "size"), [(0, 1, 9), (5, 3, 0), (60, 7, 640), (20, 90, 1001)])
+def test_the_automaton_finds_every_occurrence_of_nested_patterns(patterns, longest, size):
+    draw = np.random.default_rng(size)
+    source = draw.integers(3, size=300)
+    starts, lengths = draw.integers(200, size=patterns), draw.integers(1, longest + 1, size=patterns)
+    text = np.concatenate([draw.integers(UNKNOWN, 3, size=400), *[source] * 3])[:size]
+    automaton, finals = Automaton.of(source, starts, lengths)
+    expected = {
+        (end, final)
+        for start, length, final in zip(starts, lengths, finals)
+        for end in range(length, size + 1)
+        if np.array_equal(text[end - length : end], source[start : start + length])
+    }
+    assert sorted(zip(*automaton.matches(text))) == sorted(expected)
+    np.testing.assert_array_equal(automaton.depths[finals], lengths)
+
+
+@pytest.mark.parametrize("automaton_bytes", [1000, 10])
+def test_spans_count_words_from_the_start_of_their_own_text(spark, automaton_bytes):
+    copies = documents(spark, enumerate(["so one two and three four"] * 3)).coalesce(1)
+    items = benchmark(spark, [(1, "one two", None), (2, "three four", None)])
+    found = with_contamination(copies, items, automaton_bytes=automaton_bytes)
+    assert found.select("n_hit", "spans").collect() == [(4, [(1, 3, 3, 10), (4, 6, 15, 25)])] * 3
+
+
 def test_a_passage_at_the_end_of_a_very_long_text(spark):
     item = prose(1, 12)
     text = " ".join(prose(2, 1000) * 300 + item[1:])
