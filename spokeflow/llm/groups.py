@@ -4,26 +4,76 @@ Summarising is safe, because aggregates combine before the shuffle. Joining the
 a whole group to one task. Each row therefore has one of 64 salts, the summary records which salts occur in its
 group, and the join is on key and salt. A summary is copied at most once per row, and no pass is spent on finding
 the hot keys first.
+
+Where nearly every group is a single row, aggregating saves nothing, and `with_summaries` shuffles half as much.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow import settings
+from spokeflow.llm.columns import private_name
+from spokeflow.operators.hot_keys import HotKeys
+from spokeflow.sinks.scratch import materialize
+
 SALTS = "_salts"
 _SALT_COUNT = 64
+_SAMPLED_SHARE = 1 / 128
+# A group is large if fewer than this many of its size make up an average task.
+_GROUPS_PER_TASK = 10
 
 
-def salts_of(member: str) -> Column:
+def salts_of(member: Column | str) -> Column:
     """The aggregate that a summary needs for `join_summaries`; `member` tells the rows of a group apart."""
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(member))).alias(SALTS)
 
 
-def join_summaries(rows: DataFrame, summaries: DataFrame, key: str, member: str, how: str = "inner") -> DataFrame:
+def join_summaries(
+    rows: DataFrame, summaries: DataFrame, key: str, member: Column | str, how: str = "inner"
+) -> DataFrame:
     """Join rows with one summary per `key`, which was aggregated from them with `salts_of(member)`."""
     every_salt = summaries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALT_COUNT - 1))))
     copies = every_salt.where(F.getbit(SALTS, "_salt") == 1).drop(SALTS)
     return rows.withColumn("_salt", _salt(member)).join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
-def _salt(member: str) -> Column:
+def with_summaries(rows: DataFrame, key: str, member: Column | str, **aggregates: Column) -> DataFrame:
+    """Add the aggregates of each row's group. The rows are read several times, and their key may not be null.
+
+    Small groups meet in a window, which takes one shuffle, and only the large ones are summarised and joined back.
+    """
+    large = F.broadcast(large_groups(rows, key))
+    in_large, in_small = (rows.join(large, key, how) for how in ("left_semi", "left_anti"))
+    summaries = in_large.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()), salts_of(member))
+    windowed = in_small.withColumns({name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()})
+    return windowed.unionByName(join_summaries(in_large, summaries, key, member))
+
+
+def large_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that hold over a tenth of a task's share of a sample, and so fewer than ten per shuffle partition.
+
+    They only choose a plan: whichever groups the sample finds, every row is summarised in full.
+    """
+    sizes = materialize(rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).count())
+    sampled = sizes.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    most = max(sampled / (_GROUPS_PER_TASK * settings.shuffle_partitions(rows.sparkSession)), 1)
+    return sizes.where(F.col("count") > most).select(key)
+
+
+def join_verdicts(
+    documents: DataFrame, verdicts: DataFrame, address: dict[str, Column], holder: Column, hot_keys: HotKeys
+) -> DataFrame:
+    """Add to each document the columns of its verdict, if it has one, and keep the rows of the `hot_keys` spread.
+
+    `address` gives a document's value for each column that identifies a verdict, and `holder` is a verdict's key.
+    """
+    if hot_keys.rows:
+        salt, salts = private_name(), max(hot_keys.tasks, 1)
+        address = address | {salt: F.when(hot_keys.include(), F.spark_partition_id() % salts).otherwise(0)}
+        last_salt = F.when(hot_keys.include(holder), salts - 1).otherwise(0)
+        verdicts = verdicts.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+    return documents.withColumns(address).join(verdicts, list(address), "left").drop(*address)
+
+
+def _salt(member: Column | str) -> Column:
     return F.pmod(F.xxhash64(member), F.lit(_SALT_COUNT)).cast("int")

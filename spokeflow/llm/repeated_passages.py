@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.columns import private_name, with_fields
-from spokeflow.llm.groups import join_summaries, salts_of
+from spokeflow.llm.groups import join_verdicts, with_summaries
 from spokeflow.llm.texts import Texts, map_texts, owners_of
 from spokeflow.llm.words import Bags, Words, mix, span_hashes
+from spokeflow.operators.hot_keys import HotKeys
 from spokeflow.sinks.scratch import materialize
 
 # Shifting a 32-bit gear hash by two bits a byte makes it forget a byte after sixteen more.
@@ -105,20 +106,26 @@ def without_repeated_passages(
         bags = Bags.count(chunks.digests, chunks.bounds)
         return pa.ListArray.from_arrays(bags.bounds, bags.keys)
 
+    holder, part, owned, foreign = (private_name() for _ in range(4))
+    hot_keys, address = HotKeys.measure(documents, key), {holder: F.col(key)}
+    if hot_keys.rows:
+        # The texts of a much repeated key get a verdict each, so that no verdict grows with their number.
+        address[part] = F.when(hot_keys.include(), F.xxhash64(text)).otherwise(0)
+
+    keyed = documents.where(F.col(key).isNotNull()).withColumns(address)
     digests = map_texts(distinct_digests, "array<long>", text).alias("digests")
-    stored = materialize(documents.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), digests))
-    chunks = stored.select("id", F.explode("digests").alias("digest"))
-    holders = chunks.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last"), salts_of("id"))
-    shared = join_summaries(chunks, holders.where("owner < last").drop("last"), "digest", "id")
-
-    holder, owned, foreign = private_name(), private_name(), private_name()
-    verdicts = shared.groupBy(F.col("id").alias(holder)).agg(
-        F.collect_set(F.when(F.col("id") == F.col("owner"), F.col("digest"))).alias(owned),
-        F.collect_set(F.when(F.col("id") != F.col("owner"), F.col("digest"))).alias(foreign),
+    stored = materialize(keyed.select(*address, F.spark_partition_id().alias("split"), digests))
+    chunks = stored.select(*address, "split", F.explode("digests").alias("digest"))
+    held = with_summaries(chunks, "digest", F.struct(holder, "split"), owner=F.min(holder), last=F.max(holder))
+
+    is_owner, shared = F.col(holder) == F.col("owner"), held.where("owner < last")
+    verdicts = shared.groupBy(*address).agg(
+        F.collect_set(F.when(is_owner, F.col("digest"))).alias(owned),
+        F.collect_set(F.when(~is_owner, F.col("digest"))).alias(foreign),
     )
-    marked = documents.join(verdicts, F.col(key) == F.col(holder), "left")
+    marked = join_verdicts(documents, verdicts, address, F.col(holder), hot_keys)
     cleaned = map_texts(lambda *block: _cleaned(*block, chunking), _CLEANED, text, owned, foreign)
-    return with_fields(marked, cleaned).drop(holder, owned, foreign)
+    return with_fields(marked, cleaned).drop(owned, foreign)
 
 
 def _gear_hashes(texts: Texts, offsets: np.ndarray, owners: np.ndarray) -> np.ndarray:
