@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.columns import bind, private_name, text_or_empty, with_fields
-from spokeflow.llm.groups import join_summaries, salts_of
+from spokeflow.llm.groups import join_summaries, join_verdicts, salts_of
+from spokeflow.operators.hot_keys import HotKeys
 from spokeflow.sinks.scratch import materialize
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -32,17 +33,18 @@ def without_repeated_lines(
     # The text's hash tells apart rows that share a key, whose positions mean different lines.
     row_key = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("version"))
     lines = materialize(_line_digests(documents.select(row_key.alias("row"), _lines(text).alias("lines")), min_chars))
+    member = F.struct("row", "split")
     holders = lines.groupBy("digest").agg(
-        F.count_distinct("row.id").alias("documents"), F.min("row.id").alias("keeper"), salts_of("row")
+        F.count_distinct("row.id").alias("documents"), F.min("row.id").alias("keeper"), salts_of(member)
     )
-    repeated = join_summaries(lines, holders.where(F.col("documents") >= min_documents), "digest", "row")
+    repeated = join_summaries(lines, holders.where(F.col("documents") >= min_documents), "digest", member)
 
     row, dropped = private_name(), private_name()
     surplus = repeated.where(F.col("row.id") != F.col("keeper"))
     drops = surplus.groupBy(F.col("row").alias(row)).agg(F.collect_set("position").alias(dropped))
     positions = F.coalesce(dropped, F.array())
-    marked = documents.join(drops, row_key == F.col(row), "left")
-    return with_fields(marked, bind(_lines(text), lambda own: _reassembled(own, positions))).drop(row, dropped)
+    marked = join_verdicts(documents, drops, {row: row_key}, F.col(row).id, HotKeys.measure(documents, key))
+    return with_fields(marked, bind(_lines(text), lambda own: _reassembled(own, positions))).drop(dropped)
 
 
 def _lines(text: str) -> Column:
@@ -50,14 +52,15 @@ def _lines(text: str) -> Column:
 
 
 def _line_digests(documents: DataFrame, min_chars: int) -> DataFrame:
+    """The `split` that a line was read in tells apart the copies of a repeated row."""
     exploded = documents.where(F.col("row.id").isNotNull()).select("row", F.posexplode_outer("lines"))
     line = F.btrim("col", F.lit(_WHITE_SPACE))
     # `lower` is much faster than `translate`, but would also fold letters outside ASCII.
     is_ascii = F.octet_length("col") == F.length("col")
     folded = F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, ascii_uppercase, ascii_lowercase))
     digest = F.unhex(F.substring(F.sha2(folded, 256), 1, 32))
-    long_enough = exploded.where(F.length(line) >= min_chars)
-    return long_enough.select("row", F.col("pos").alias("position"), digest.alias("digest"))
+    long_enough = exploded.where(F.length(line) >= min_chars).withColumn("split", F.spark_partition_id())
+    return long_enough.select("row", "split", F.col("pos").alias("position"), digest.alias("digest"))
 
 
 def _reassembled(lines: Column, dropped: Column) -> Column:
