@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.json_values import is_json
+from spokeflow.operators.joins import fits_broadcast
 from spokeflow.operators.rows import with_columns_once
 
 OK = "ok"
@@ -20,10 +21,8 @@ def inspect(
     `count_records` gives null when the content has the wrong shape. Repeated deliveries are folded before
     anything is parsed, and only a body that yields nothing is read a second time, to find out why.
     """
-    others = [F.first(name).alias(name) for name in documents.columns if name != id_column]
-    distinct = documents.groupBy(id_column).agg(*others, F.count("*").alias("deliveries"))
     succeeded = F.col("http_status").between(200, 299)
-    parsed = with_columns_once(distinct, content=F.when(succeeded, content))
+    parsed = with_columns_once(fold_deliveries(documents, id_column), content=F.when(succeeded, content))
     verdict = (
         F.when(F.col("records").isNotNull(), OK)
         .when(succeeded.isNull(), "no_response")
@@ -34,6 +33,26 @@ def inspect(
     return parsed.withColumn("records", count_records(F.col("content"))).withColumn("verdict", verdict)
 
 
+def fold_deliveries(documents: DataFrame, id_column: str) -> DataFrame:
+    """Each document once, with its number of `deliveries`.
+
+    The ids alone show which documents came more than once, and only those bodies are shuffled. If there are too many
+    such ids to broadcast, all bodies are.
+    """
+    others = [name for name in documents.columns if name != id_column]
+
+    def folded(rows: DataFrame) -> DataFrame:
+        firsts = (F.first(name).alias(name) for name in others)
+        return rows.groupBy(id_column).agg(*firsts, F.count("*").alias("deliveries"))
+
+    repeated = documents.groupBy(F.col(id_column).alias("_repeated")).count().where("count > 1").drop("count")
+    if not fits_broadcast(repeated):
+        return folded(documents)
+    is_repeated = F.col(id_column).eqNullSafe(F.col("_repeated"))
+    often, once = (documents.join(F.broadcast(repeated), is_repeated, how) for how in ("left_semi", "left_anti"))
+    return folded(often).unionByName(once.withColumn("deliveries", F.lit(1)))
+
+
 def usable(inspected: DataFrame) -> DataFrame:
     """The inspected documents that can be loaded."""
     return inspected.where(F.col("verdict") == OK)
