@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
 from spokeflow.functions.aggregates import total
-from spokeflow.models.forecasts import first_forecasts, with_forecast
+from spokeflow.models.forecasts import with_first_forecast
 from spokeflow.models.readings import hourly_levels
 from spokeflow.operators.rows import side_by_side
 from spokeflow.sinks.table import Table
@@ -70,7 +70,7 @@ def availability_series(status: DataFrame, weather: DataFrame, smoothing_hours:
         F.max(F.when(is_own, F.col("mean"))).alias("mean_bikes"),
         F.avg("mean").alias(f"mean_bikes_{smoothing_hours}h"),
     )
-    observed = with_forecast(series.where("stations is not null"), first_forecasts(weather), "snapshot_hour")
+    observed = with_first_forecast(series.where("stations is not null"), weather, "snapshot_hour")
     return observed.select(*series.columns, F.col("temperature_2m").alias("temperature"))
 
 

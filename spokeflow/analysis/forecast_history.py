@@ -59,7 +59,7 @@ def drift_by_lead(weather: DataFrame) -> DataFrame:
     hindsight = keep_first(weather.where(F.col("ingested_at") >= F.col("time")), ["time"], [F.desc("ingested_at")])
     finals = hindsight.select("time", *(F.col(name).alias(f"final_{name}") for name in WEATHER_MEASURES))
     ahead = weather.where(F.col("ingested_at") < F.col("time")).dropDuplicates(["time", "ingested_at"])
-    compared = lookup(ahead, finals, "time", "inner")
+    compared = lookup(ahead, materialize(finals), "time", "inner")
     lead_days = F.call_function("div", clock.elapsed("ingested_at", "time"), F.lit(clock.DAY)).cast("int")
     errors = (
         F.avg(F.abs(F.col(name) - F.col(f"final_{name}"))).alias(f"{name.split('_')[0]}_mae")

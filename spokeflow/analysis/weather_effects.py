@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
 from spokeflow.functions.aggregates import pearson
-from spokeflow.models.forecasts import first_forecasts, with_forecast
+from spokeflow.models.forecasts import with_first_forecast
 from spokeflow.models.readings import hourly_levels, levels_with_weather
 
 _MEASURES = ("temperature_2m", "precipitation")
@@ -51,7 +51,7 @@ def turnover_by_sky(status: DataFrame, weather: DataFrame) -> DataFrame:
     local = clock.local_clock("snapshot_hour")
     sky = F.when(F.isnull("precipitation"), "unknown").when(F.col("precipitation") > 0, "wet").otherwise("dry")
     return (
-        with_forecast(hourly, first_forecasts(weather), "snapshot_hour")
+        with_first_forecast(hourly, weather, "snapshot_hour")
         .groupBy(
             clock.is_weekend(local).alias("est_weekend"), clock.hour_of_day(local).alias("heure"), sky.alias("sky")
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.clock import utc_hour
 from spokeflow.operators.joins import lookup
 from spokeflow.operators.rows import days_of, keep_first
+from spokeflow.sinks.scratch import materialize
 from spokeflow.sinks.store import Change
 from spokeflow.sinks.table import Table
 from spokeflow.sources.schemas import WEATHER_MEASURES
@@ -42,3 +43,8 @@ def with_forecast(rows: DataFrame, forecasts: DataFrame, at: str = "ingested_at"
         F.col("time").alias("_hour"), F.col("ingested_at").alias("forecast_at"), *WEATHER_MEASURES
     )
     return lookup(rows.withColumn("_hour", utc_hour(at)), hourly, "_hour").drop("_hour")
+
+
+def with_first_forecast(rows: DataFrame, weather: DataFrame, at: str = "ingested_at") -> DataFrame:
+    """`with_forecast` for the first of all fetches. They are stored, so measuring and joining them take one scan."""
+    return with_forecast(rows, materialize(first_forecasts(weather)), at)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import utc_hour
-from spokeflow.models.forecasts import first_forecasts, with_forecast
+from spokeflow.models.forecasts import with_first_forecast
 from spokeflow.models.variation import station_timeline
 
 
@@ -48,5 +48,5 @@ def hourly_levels(status: DataFrame) -> DataFrame:
 
 def levels_with_weather(status: DataFrame, weather: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The levels of the hours whose first forecast has all the given measures, with those measures."""
-    joined = with_forecast(hourly_levels(status), first_forecasts(weather), "snapshot_hour")
+    joined = with_first_forecast(hourly_levels(status), weather, "snapshot_hour")
     return joined.dropna(subset=list(measures)).select("station_id", "snapshot_hour", "level", *measures)

@@ -82,10 +82,17 @@ def test_the_repeated_autumn_hour_is_two_runs_on_the_dashboard_and_one_row_each_
     assert rows_of(hours, "heure") == [(hour,) for hour in range(24)]
 
 
-def test_the_mart_reads_three_status_columns_and_only_shuffles_the_forecasts(spark, small, capsys):
+def test_the_mart_reads_three_status_columns_and_shuffles_none(spark, small, capsys):
     plan = plan_of(marts.weather_usage(*read_tables(spark, small, "station_status", "weather")), capsys)
     assert "struct<station_id:bigint,num_bikes_available:int,ingested_at:timestamp>" in plan
-    assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(time") == 1
+    assert "hashpartitioning(" not in plan
+
+
+def test_the_mart_scans_the_forecasts_once(spark, small, either_plan):
+    status, weather = read_tables(spark, small, "station_status", "weather")
+    weather, scans = counting_scans(weather)
+    assert marts.weather_usage(status, weather).where("forecast_at is not null").count() > 0
+    assert scans() == 1
 
 
 def test_readings_are_deduplicated_and_linked_in_one_shuffle_and_one_sort(spark, small, capsys):
