@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from spokeflow.ingestion.records import rebuild_children
 from spokeflow.maintenance.verification import VerificationError
-from spokeflow.operators.joins import fits_broadcast, matching, not_matching
+from spokeflow.operators.joins import fits_broadcast
 from spokeflow.operators.rows import count_copies, keep_first, union_all
+from spokeflow.operators.tallies import Members
 from spokeflow.session import run_together
 from spokeflow.sinks.scratch import materialize
 from spokeflow.sinks.store import Change, Store
@@ -21,14 +22,16 @@ from spokeflow.warehouse import STATION_STATUS
 # Each distinct removed row is kept once, with the number of its `copies` that were removed.
 REMOVED_ROWS = Table("station_status_removed")
 
-KEY = ["station_id", "ingested_at"]
+RUN = ["ingested_at"]
+KEY = ["station_id", *RUN]
 
 
 def repair_history(store: Store) -> list[date]:
     """Rewrite the stored days that have repeated keys or unidentified rows, and return those days."""
     with store.change() as change:
-        keys = count_copies(change.read(STATION_STATUS).select(*KEY))
-        if days := STATION_STATUS.days_in(keys.where("copies > 1 or station_id is null")):
+        keys = change.read(STATION_STATUS).select(*KEY)
+        faulty = union_all([Members.of(keys, "station_id").repeated(keys, RUN), keys.where("station_id is null")])
+        if days := STATION_STATUS.days_in(faulty):
             store_repaired(change, change.read(STATION_STATUS, days).drop(STATION_STATUS.day_column), days)
     return days
 
@@ -39,13 +42,15 @@ def store_repaired(change: Change, status: DataFrame, days: Collection[date] = (
     The row that arrived first is kept. Nothing is published unless the written rows prove unique.
     """
     identified = status.where(F.col("station_id").isNotNull())
-    repeated = materialize(_repeated_keys(identified))
+    stations = Members.of(identified, "station_id")
+    repeated = materialize(stations.repeated(identified.select(*KEY), RUN))
+    marked = stations.mark(identified, repeated, RUN, "_is_repeated")
     # A shuffled join scatters each day over all tasks, so the rows then have to be gathered by day.
-    layout = replace(STATION_STATUS, arrives_in_order=fits_broadcast(repeated))
-    rivals = materialize(count_copies(matching(identified, repeated, KEY)))
+    layout = replace(STATION_STATUS, arrives_in_order=fits_broadcast(stations.numbers) and fits_broadcast(repeated))
+    rivals = materialize(count_copies(marked.where("_is_repeated").drop("_is_repeated")))
     order = dict.fromkeys(["loaded_at", *STATUS_VALUES, *status.columns])
     winners = keep_first(rivals.drop("copies"), KEY, [F.asc_nulls_last(name) for name in order])
-    cleaned = not_matching(identified, repeated, KEY).unionByName(winners)
+    cleaned = marked.where("not _is_repeated").drop("_is_repeated").unionByName(winners)
     balance = union_all(
         [rivals, winners.withColumn("copies", F.lit(-1)), count_copies(status.where(F.col("station_id").isNull()))]
     )
@@ -57,10 +62,15 @@ def store_repaired(change: Change, status: DataFrame, days: Collection[date] = (
         lambda: change.append(REMOVED_ROWS, removed),
     )
     written = change.read_written(STATION_STATUS)
-    if not _repeated_keys(written).isEmpty():
+    if not stations.copies(written.select(*KEY), RUN).where("copies > 1").isEmpty():
         raise VerificationError("the repaired history still has a station twice in a run")
     rebuild_children(change, STATION_STATUS, written, days)
 
 
-def _repeated_keys(status: DataFrame) -> DataFrame:
-    return count_copies(status.select(*KEY)).where("copies > 1").drop("copies")
+def with_former_copies(status: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Add how many `copies` each key had before the repairs. Only the rows that had rivals are shuffled."""
+    stations = Members.of(quarantined, "station_id")
+    marked = stations.mark(status, materialize(stations.key_set(quarantined, RUN)), RUN, "_had_rivals")
+    removed = quarantined.groupBy(*KEY).agg((F.sum("copies") + 1).alias("copies"))
+    alone = marked.where("not _had_rivals").withColumn("copies", F.lit(1).cast("bigint"))
+    return alone.unionByName(marked.where("_had_rivals").join(removed.hint("merge"), KEY)).drop("_had_rivals")

@@ -44,9 +44,7 @@ def repair_double_loads(spark: SparkSession, source: Source, destination: str |
             duplicates.store_repaired(change, read_table(spark, source, "station_status"))
     status = store.read(STATION_STATUS).select(*duplicates.KEY, *STATUS_VALUES, "loaded_at")
     no_removals = status.select(*duplicates.KEY, F.lit(0).alias("copies"))
-    quarantined = store.snapshot().read_like(duplicates.REMOVED_ROWS, no_removals)
-    removed = quarantined.groupBy(*duplicates.KEY).agg(F.sum("copies").alias("copies"))
-    return status.join(removed, duplicates.KEY, "left").withColumn("copies", F.coalesce("copies", F.lit(0)) + 1)
+    return duplicates.with_former_copies(status, store.snapshot().read_like(duplicates.REMOVED_ROWS, no_removals))
 
 
 def expire_raw_status(

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -98,3 +99,33 @@ def stopping_after_writing(table: Table, after: int = 0) -> Iterator[None]:
 
     with mock.patch.object(Table, "write", write_and_stop):
         yield
+
+
+@contextmanager
+def counting_shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yield a function that tells how many rows the largest shuffle started in the block has written."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+        return {stage for job in jobs for stage in job.stageIds}
+
+    tag = uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        known = spark.sparkContext.statusTracker().getStageInfo
+        yield lambda: max(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages() if known(n))
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+
+
+def regular_status(spark: SparkSession, stations: int = 200, runs: int = 48) -> DataFrame:
+    """Every station in every hourly run from the start of November 2026, in two partitions in order of arrival."""
+    stamp = f"timestamp_seconds(1793491200 + id div {stations} * 3600)"
+    return spark.range(0, stations * runs, 1, 2).selectExpr(
+        f"id % {stations} * 1009 AS station_id",
+        *(f"int(id % 7) AS num_{count}_available" for count in ("bikes", "docks")),
+        *(f"true AS {flag}" for flag in ("is_installed", "is_renting")),
+        *(f"{stamp} AS {name}" for name in ("ingested_at", "loaded_at")),
+    )
