@@ -1,8 +1,8 @@
 """Joins of a large table with a smaller one whose size is measured, never assumed.
 
 Spark's estimates do not survive aggregates and generators, so the smaller side is measured first. It is
-broadcast if it fits the session's threshold. Beyond that, the join is shuffled, and the hot keys of the
-large side are salted so that none lands in one task.
+broadcast if it is small enough. Otherwise the join is shuffled, and the hot keys of the large side are
+salted so that none lands in one task.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from functools import reduce
 from math import inf
 from operator import add, and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -22,6 +22,8 @@ from spokeflow.sinks.scratch import materialize
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _WORD_BYTES = 8
+_USUAL_THRESHOLD = 10 * 1024**2
+_MEASURED_BROADCAST_BYTES = 96 * 1024**2
 
 # Up to this many intervals per key, testing each of them against a row is cheaper than slicing time.
 _FEW_INTERVALS = 64
@@ -44,8 +46,8 @@ def salted_join(rows: DataFrame, side: DataFrame, key: Sequence[str], how: str =
 
 
 def fits_broadcast(side: DataFrame) -> bool:
-    """Whether a frame's measured size is within the session's broadcast threshold."""
-    return _measure(side) <= settings.broadcast_bytes(side.sparkSession)
+    """Whether a frame's measured size lets the joins of this module broadcast it."""
+    return _measure(side) <= _broadcast_limit(side.sparkSession)
 
 
 def matching(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -128,7 +130,7 @@ def _join(
     side = side.withColumnsRenamed(other)
     pairs = [(F.col(name), F.col(other[name])) for name in key]
     condition = reduce(and_, [*(own.eqNullSafe(its) if nulls_match else own == its for own, its in pairs), *conditions])
-    if side_bytes <= settings.broadcast_bytes(rows.sparkSession):
+    if side_bytes <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(side), condition, how).drop(*other.values())
 
     hot_keys = hot_keys or HotKeys.measure(rows, *key)
@@ -144,6 +146,15 @@ def _join(
     return joined.drop(*other.values(), "_salt", "_other_salt")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """Spark's usual threshold is meant for the size of compressed files, so a size measured in memory may be larger.
+
+    A session that has lowered the threshold is short of memory, and is taken at its word.
+    """
+    threshold = settings.broadcast_bytes(spark)
+    return threshold if threshold < _USUAL_THRESHOLD else max(threshold, _MEASURED_BROADCAST_BYTES)
+
+
 def _measure(side: DataFrame) -> int:
     return side.agg(total(_row_bytes(side))).first()[0]
 

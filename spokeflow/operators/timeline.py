@@ -150,7 +150,8 @@ class Timeline:
 
     @property
     def _slice_key(self) -> list[str]:
-        return ["_slice", self.key]
+        """The key comes first, because a sort is fast only if its first column varies."""
+        return [self.key, "_slice"]
 
     def _by_key_size(self, rows: DataFrame, plain: _Plain, sliced: _Sliced, fold_copies: bool = False) -> DataFrame:
         """Apply `plain` if no key is hot. Otherwise `sliced` receives the rows with `_slice`, and the hot ones again.
@@ -177,9 +178,8 @@ class Timeline:
         """
         slicer = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol="_micros", outputCol="_slice")
         bucketed = slicer.transform(rows.withColumn("_micros", F.unix_micros(self.at))).drop("_micros")
-        # An ordinary key's slice has a negative number of its own: a sort is fast only if its first column varies.
-        unsliced = F.hash(self.key).bitwiseOR(-(2**31))
-        number = F.when(self.hot_keys.include(), F.col("_slice").cast("int")).otherwise(unsliced)
+        # All ordinary keys have the same negative number, which takes no room in a compressed shuffle.
+        number = F.when(self.hot_keys.include(), F.col("_slice").cast("int")).otherwise(-1)
         spread = bucketed.withColumn("_slice", number).repartition(self.hot_keys.tasks, *self._slice_key)
         # A plain filter would be pushed below the shuffle, and the rows would be scanned a second time.
         hot = with_columns_once(spread, _is_hot=F.col("_slice") >= 0).where("_is_hot").drop("_is_hot")
