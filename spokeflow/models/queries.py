@@ -75,4 +75,4 @@ def fct_station_snapshot(
     """Rebuild the fact table, stored by day and clustered by station."""
     status, versions = read_tables(spark, source, "station_status", "station_versions")
     facts = star.snapshot_facts(status, star.station_dimension(versions), hours)
-    return Warehouse(spark, destination).models.replace(star.FCT_STATION_SNAPSHOT, facts)
+    return Warehouse(spark, destination).models.replace(star.fact_table(hours), facts)

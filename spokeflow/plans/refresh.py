@@ -103,7 +103,7 @@ def _rebuild(change: Change, raw: Snapshot, days: dict[str, list[date]], hours:
 
     run_together(
         change.spark,
-        rewrite(star.FCT_STATION_SNAPSHOT, facts),
+        rewrite(star.fact_table(hours), facts),
         rewrite(marts.WEATHER_USAGE_MART, lambda status: marts.weather_usage(status, forecasts)),
         rewrite(USAGE_BY_RUN, lambda status: marts.run_summary(status, forecasts)),
         rewrite(STATION_AVAILABILITY, marts.hourly_availability),
