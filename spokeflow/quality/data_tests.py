@@ -13,18 +13,24 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow import settings
 from spokeflow.functions.aggregates import total
 from spokeflow.maintenance.verification import fingerprint
 from spokeflow.operators.rows import count_copies, report_rows
+from spokeflow.operators.tallies import Members
 from spokeflow.quality.checks import outside_capacity
 from spokeflow.quality.outcomes import Outcome, Severity, record
 from spokeflow.session import run_together
+from spokeflow.sinks.scratch import temporary_scratch
 from spokeflow.sinks.store import Snapshot, Store
 from spokeflow.sinks.table import Table
 
 TESTS_PASSED = "data_tests_passed"
 
 _FAILURES_BY_DAY = "failures_by_day"
+_SNAPSHOT_KEY = "station_snapshot_id"
+# These ask only whether a value is null and how often it occurs.
+_KEY_TESTS = {"not_null", "unique"}
 
 
 @dataclass(frozen=True)
@@ -171,7 +177,8 @@ def run_tests(store: Store, models: Models, tests: Sequence[DataTest] = DATA_TES
             errors.append(error)
 
     remembered = store.snapshot().notes.get(_FAILURES_BY_DAY, {})
-    run_together(store.spark, *(partial(run, together, remembered) for together in _passes(tests)))
+    with settings.tuned(store.spark), temporary_scratch(store.spark):
+        run_together(store.spark, *(partial(run, together, remembered) for together in _passes(tests)))
     result = SuiteResult(tests, [outcomes[test] for test in tests])
     with store.change() as change:
         for outcome in result.outcomes:
@@ -200,20 +207,24 @@ def _count_failures(tests: list[DataTest], models: Models, remembered: dict) ->
         days = {day: entry for day, entry in remembered.get(name, {}).items() if entry["stamp"] == stamps.get(day)}
         if stale := stamps.keys() - days.keys():
             rows = model.snapshot.read(model.table, set(map(date.fromisoformat, stale)))
-            found = _failures_by(F.col(model.table.day_column).cast("string"), rows, tests, parents)
+            found = _failures_by(F.col(model.table.day_column).cast("string"), rows, tests, parents, models)
             days |= {day: {"stamp": stamps[day], "failures": found[day]} for day in stale}
         remembered[name], parts = days, [entry["failures"] for entry in days.values()]
     else:
-        parts = _failures_by(F.lit(0), model, tests, parents).values()
+        parts = _failures_by(F.lit(0), model, tests, parents, models).values()
     return [sum(part[number] for part in parts) for number in range(len(tests))]
 
 
-def _failures_by(part: Column, rows: DataFrame, tests: list[DataTest], parents: dict[DataTest, DataFrame]) -> dict:
+def _failures_by(
+    part: Column, rows: DataFrame, tests: list[DataTest], parents: dict[DataTest, DataFrame], models: Models
+) -> dict:
     """For each part of the rows, the failures of each test, from one scan."""
     sets = list(dict.fromkeys(test.counted for test in tests))
     columns = list(dict.fromkeys(name for counted in sets for name in counted))
     parted, copies = rows.withColumn("_part", part), F.count("*").alias("copies")
-    if len(sets) == 1:
+    if sets == [(_SNAPSHOT_KEY,)] and "dim_station" in models and {test.kind for test in tests} <= _KEY_TESTS:
+        counts = _snapshot_key_copies(parted, models["dim_station"]).withColumn("_set", F.lit(0))
+    elif len(sets) == 1:
         counts = parted.groupBy("_part", *columns).agg(copies, F.lit(0).alias("_set"))
     else:
         grouped = parted.groupingSets([["_part", *counted] for counted in sets], "_part", *columns)
@@ -227,3 +238,14 @@ def _failures_by(part: Column, rows: DataFrame, tests: list[DataTest], parents:
         own_set = sum(1 << place for place, name in enumerate(reversed(columns)) if name not in test.counted)
         sums.append(total(F.when(F.col("_set") == own_set, test.failures(F.col(f"_parent{number}")))))
     return {row[0]: list(row[1:]) for row in counts.groupBy("_part").agg(*sums).collect()}
+
+
+def _snapshot_key_copies(parted: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per distinct stored key with its `copies`, showing only the part that follows the station.
+
+    The key's text is cut in two without loss, so the counts hold for any text. Known stations make them cheap.
+    """
+    known = Members.of(stations.select(F.col("station_id").cast("string").alias("_station")), "_station")
+    keys = parted.select("_part", _SNAPSHOT_KEY, F.substring_index(_SNAPSHOT_KEY, "_", 1).alias("_station"))
+    halves = keys.withColumn(_SNAPSHOT_KEY, F.substr(_SNAPSHOT_KEY, F.length("_station") + 1))
+    return known.copies(halves, ["_part", _SNAPSHOT_KEY])
