@@ -63,7 +63,8 @@ class LandingZone:
     def prepare(self, kind: str, rows: DataFrame) -> str:
         """Write rows where no reader sees them yet, and return the name by which to `release` them."""
         draft = uuid4().hex
-        rows.write.save(f"{self._path(kind)}/_draft-{draft}", _format(kind), **_WRITE_OPTIONS)
+        with settings.tuned(self.spark):
+            rows.write.save(f"{self._path(kind)}/_draft-{draft}", _format(kind), **_WRITE_OPTIONS)
         return draft
 
     def release(self, kind: str, draft: str, delivery: str | None = None) -> None:

@@ -17,6 +17,8 @@ LAST_BATCH = "last_batch"
 # Spark's default keeps all state on the heap, so RocksDB is used unless the session names a provider.
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Counting the entries of the state takes a lookup for every write, and only serves those who watch a running query.
+_UNWATCHED = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 # A query copies the session's settings as it starts, so jobs take turns in lending it theirs.
 _starting = Lock()
@@ -40,7 +42,14 @@ class StreamJob:
         with its effects, so one that had already got through is recognised. `state_partitions` only
         counts on the first start, and defaults to the session's shuffle partitions.
         """
+        return self._start(store, state_partitions, trigger, {})
 
+    def drain(self, store: Store, state_partitions: int | None = None) -> None:
+        """Process everything that has arrived, then stop."""
+        with settings.tuned(store.spark):
+            self._start(store, state_partitions, {"availableNow": True}, _UNWATCHED).awaitTermination()
+
+    def _start(self, store: Store, state_partitions: int | None, trigger: dict, more: dict[str, str]) -> StreamingQuery:
         def commit(batch: DataFrame, number: int) -> None:
             with store.change() as change:
                 if self.stateful:
@@ -53,7 +62,7 @@ class StreamJob:
             merge_crowded_days(store)
 
         # Updates never wait for the watermark, so a batch without input would have nothing to deliver.
-        own_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        own_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **more}
         own_settings[_STATE_PROVIDER] = store.spark.conf.get(_STATE_PROVIDER, _ROCKSDB)
         if self.stateful and state_partitions:
             own_settings[settings.SHUFFLE_PARTITIONS] = str(state_partitions)
@@ -65,7 +74,3 @@ class StreamJob:
                 .foreachBatch(commit)
                 .start()
             )
-
-    def drain(self, store: Store, state_partitions: int | None = None) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(store, state_partitions, availableNow=True).awaitTermination()

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.history import versions
@@ -35,6 +35,7 @@ VERSIONS = IntervalTable("versions", SCHEMAS["station_versions"], end="valid_to"
 DISTINCT_COLUMNS = ["station_id", "ingested_at", *STATUS_VALUES]
 
 _TRIES = 5
+_SHARES_PER_MINUTE = 256
 
 _Load = Callable[[Change, DataFrame], None]
 
@@ -88,11 +89,20 @@ def distinct_status(status: DataFrame) -> StreamJob:
     """Pass each punctual status row once, and set late rows aside. State covers about one day of rows.
 
     On a stream, `dropDuplicates` shuffles every copy of a row to the same task, whereas an aggregation
-    folds them first. A row is new if all its sightings bear the time of one and the same micro-batch.
+    folds them first. An entry of the state costs far more than a row in it, so each holds a share of one minute's
+    rows. A row is new if its only sighting bears the time of the present micro-batch.
     """
     on_time, late = watermarked(status)
-    sightings = on_time.withColumn("batch_time", F.current_timestamp()).groupBy(*DISTINCT_COLUMNS)
-    firsts = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+    share = F.pmod(F.hash("station_id"), F.lit(_SHARES_PER_MINUTE))
+    sighting = F.struct(F.struct(*DISTINCT_COLUMNS).alias("row"), F.current_timestamp().alias("batch_time"))
+    shares = on_time.withColumn("sighting", sighting).groupBy(F.window("ingested_at", "1 minute"), share)
+    sightings = shares.agg(F.sort_array(F.collect_set("sighting")).alias("seen"))
+
+    def is_new(own: Column, place: Column) -> Column:
+        before, after = (F.get("seen", place + step)["row"].eqNullSafe(own["row"]) for step in (-1, 1))
+        return (own["batch_time"] == F.current_timestamp()) & ~before & ~after
+
+    firsts = sightings.select(F.inline(F.filter("seen", is_new)["row"]))
 
     def apply(change: Change, batch: DataFrame) -> None:
         run_together(
