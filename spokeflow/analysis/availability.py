@@ -72,20 +72,28 @@ def time_weighted(status: DataFrame, longest_hold: int = 2 * clock.HOUR) -> Data
 def uptime(status: DataFrame) -> DataFrame:
     """Each station's hours per local day, by the worst service state it reported in them.
 
-    `uptime` is the share in service of the hours whose state is known.
+    `uptime` is the share in service of the hours whose state is known. The hours of a day, 25 at most, are the bits of
+    one number, so a task keeps a row per station and day and not one per hour.
     """
-    state = (
-        F.when(~F.bool_and("is_installed"), "not_installed")
-        .when(~F.bool_and("is_renting"), "not_renting")
-        .when(F.bool_or(F.col("is_installed") & F.col("is_renting")), "in_service")
-    )
+    hour = F.call_function("shiftleft", F.lit(1), F.pmod(clock.hour_number("ingested_at"), F.lit(25)).cast("int"))
+
+    def hours_with(condition: Column) -> Column:
+        return F.bit_or(F.when(condition, hour).otherwise(0))
+
+    installed, renting = F.col("is_installed"), F.col("is_renting")
+    not_installed = F.bit_count(hours_with(~installed))
+    out_of_service = F.bit_count(hours_with(~installed | ~renting))
+    known = F.bit_count(hours_with((installed & renting).isNotNull()))
+    spent = {
+        "reported": F.bit_count(F.bit_or(hour)),
+        "in_service": known - out_of_service,
+        "not_renting": out_of_service - not_installed,
+        "not_installed": not_installed,
+    }
     identified = status.where(F.col("station_id").isNotNull())
-    hours = identified.groupBy("station_id", clock.utc_hour("ingested_at").alias("hour")).agg(state.alias("state"))
-    spent = {name: F.count_if(F.col("state") == name) for name in ("in_service", "not_renting", "not_installed")}
-    return hours.groupBy("station_id", clock.local_date("hour").alias("local_date")).agg(
-        F.count("*").alias("hours_reported"),
-        *(count.alias(f"hours_{name}") for name, count in spent.items()),
-        F.try_divide(spent["in_service"], F.count("state")).alias("uptime"),
+    return identified.groupBy("station_id", clock.local_date(clock.utc_hour("ingested_at")).alias("local_date")).agg(
+        *(count.cast("bigint").alias(f"hours_{name}") for name, count in spent.items()),
+        F.try_divide(spent["in_service"], known).alias("uptime"),
     )
 
 
