@@ -8,7 +8,7 @@ is a table, so the model has the same size for any number of stations, and a new
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
@@ -88,25 +88,32 @@ def cases(status: DataFrame, weather: DataFrame, hours_ahead: int) -> DataFrame:
     paired = hourly_levels(status).withColumn("previous", F.coalesce(*candidates)).where("previous is not null")
     local = clock.local_clock("snapshot_hour")
     calendar = {"is_weekend": clock.is_weekend(local), "hour_of_day": clock.hour_of_day(local)}
-    return lookup(paired, _outlook(weather, hours_ahead), "snapshot_hour").fillna(0.0).withColumns(calendar)
+    outlook = materialize(_outlook(weather, hours_ahead))
+    forecast = lookup(paired, outlook, "snapshot_hour").fillna(0.0, outlook.drop("snapshot_hour").columns)
+    return forecast.withColumns(calendar)
 
 
-def train(change: Change, model: LinearModel, training: DataFrame) -> None:
-    """Fit the model and store it: the routine as a table, the coefficients as a note."""
-    routine = training.groupBy(*_ROUTINE_KEY).agg(
+def train(change: Change, model: LinearModel, training: DataFrame) -> DataFrame:
+    """Fit the model and store it: the routine as a table, the coefficients as a note. Return the cases as fitted.
+
+    Cases come gathered by station, so a window gives them their routine without another shuffle.
+    """
+    alike = Window.partitionBy(*_ROUTINE_KEY)
+    routine = {
         # The extra case in the divisor keeps a routine seen only once or twice from being taken in full.
-        (F.sum(F.col("level") - F.col("previous")) / (F.count("*") + 1)).alias("usual_change"),
-        F.avg("previous").alias("usual_previous"),
-        F.avg((F.col("level") < 1).cast("int")).alias("usually_empty"),
-    )
-    change.replace(ROUTINE, routine)
+        "usual_change": F.sum(F.col("level") - F.col("previous")).over(alike) / (F.count("*").over(alike) + 1),
+        "usual_previous": F.avg("previous").over(alike),
+        "usually_empty": F.avg((F.col("level") < 1).cast("int")).over(alike),
+    }
+    known = materialize(training.drop("snapshot_hour").withColumns(routine))
+    change.replace(ROUTINE, known.groupBy(*_ROUTINE_KEY).agg(*(F.first(name).alias(name) for name in routine)))
     weights = [0.0] * (len(model.features) + 1)
-    if not training.isEmpty():
+    if not known.isEmpty():
         features = array_to_vector(F.array(*map(_number, model.features.values()))).alias("features")
-        examples = _with_routine(change, training).select(features, _number(model.label).alias("label"))
-        fitted = model.estimator().fit(examples)
+        fitted = model.estimator().fit(known.select(features, _number(model.label).alias("label")))
         weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
     change.notes[COEFFICIENTS] = dict(zip([_INTERCEPT, *model.features], weights, strict=True))
+    return known
 
 
 def score(stored: Snapshot, model: LinearModel, unseen: DataFrame) -> DataFrame:
@@ -167,10 +174,11 @@ def _outlook(weather: DataFrame, hours_ahead: int) -> DataFrame:
 def _train_and_score(
     change: Change, model: LinearModel, status: DataFrame, weather: DataFrame, split: datetime
 ) -> tuple[DataFrame, DataFrame]:
-    known = materialize(cases(status, weather, model.hours_ahead))
     is_over = clock.shifted("snapshot_hour", clock.HOUR) <= clock.instant(split)
-    train(change, model, known.where(is_over))
-    return known.where(is_over), score(change, model, known.where(~is_over))
+    past = status.where(F.col("ingested_at") < clock.instant(split))
+    recent = status.where(F.col("ingested_at") >= clock.instant(split - timedelta(hours=model.hours_ahead + 1)))
+    training = train(change, model, cases(past, weather, model.hours_ahead).where(is_over))
+    return training, score(change, model, cases(recent, weather, model.hours_ahead).where(~is_over))
 
 
 def _with_routine(stored: Snapshot, rows: DataFrame) -> DataFrame:
