@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.clock import HOUR, elapsed, utc_hour
+from spokeflow.functions.clock import HOUR, elapsed, hour_number, shifted, utc_hour
 from spokeflow.maintenance.variation_table import refresh_variation
 from spokeflow.models.forecasts import FIRST_FORECASTS, merge_first_forecasts, with_forecast
 from spokeflow.models.marts import SERVICE_STATE, availability_figures
@@ -29,14 +29,32 @@ STATION_STATE = Table("station_state")
 
 _SNAPSHOT = ["station_id", "ingested_at", "num_bikes_available"]
 _FORECAST = ["forecast_at", "temperature_2m", "precipitation"]
+_HOURS_PER_WINDOW = 6
 
 
 def hourly_availability(status: DataFrame) -> StreamJob:
-    """The availability mart, from hourly windows in update mode, so that open hours are visible too."""
+    """The availability mart, from windows in update mode, so that open hours are visible too.
+
+    An entry of the state costs far more than a figure in it, so each holds several hours side by side. Only those
+    that the present micro-batch has added to are passed on.
+    """
     on_time, late = watermarked(status)
-    windows = on_time.groupBy(*SERVICE_STATE, F.window("ingested_at", "1 hour").alias("snapshot_hour"))
-    figures = windows.agg(F.count("*").alias("snapshots"), *availability_figures())
-    updates = figures.withColumn("snapshot_hour", F.col("snapshot_hour.start"))
+
+    def figures(place: int) -> Column:
+        own = F.col("place") == place
+        return F.struct(
+            shifted("window.start", place * HOUR).alias("snapshot_hour"),
+            F.count(F.when(own, 1)).alias("snapshots"),
+            *availability_figures(own),
+            F.max(F.when(own, F.col("batch_time"))).alias("batch_time"),
+        )
+
+    stamped = on_time.withColumn("batch_time", F.current_timestamp())
+    placed = stamped.withColumn("place", F.pmod(hour_number("ingested_at"), F.lit(_HOURS_PER_WINDOW)))
+    windows = placed.groupBy(*SERVICE_STATE, F.window("ingested_at", f"{_HOURS_PER_WINDOW} hours"))
+    hours = windows.agg(F.array(*map(figures, range(_HOURS_PER_WINDOW))).alias("hours"))
+    is_changed = F.col("batch_time") >= F.current_timestamp()
+    updates = hours.select(*SERVICE_STATE, F.inline("hours")).where(is_changed).drop("batch_time")
 
     def apply(change: Change, batch: DataFrame) -> None:
         changed = batch.where("is_late is null").drop("is_late")
