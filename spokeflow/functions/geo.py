@@ -1,5 +1,7 @@
 """Positions and distances on a spherical Earth."""
 
+from math import degrees, pi
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ def great_circle_m(lat: Column, lon: Column, other_lat: Column, other_lon: Colum
     return F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))) * (2 * EARTH_RADIUS_M)
 
 
+def may_be_within(lat: Column, lon: Column, other_lat: Column, other_lon: Column, metres: float) -> Column:
+    """A cheap test that all places pass which are no farther apart, also across a pole or the date line.
+
+    The other place is at least as far as its meridian, and up to a right angle, sin(x) is at least 2x/pi.
+    """
+    reach, turn = degrees(metres / EARTH_RADIUS_M), F.abs(other_lon - lon)
+    east = F.least(turn, 360 - turn, F.lit(90.0)) * F.cos(F.radians(lat))
+    return (F.abs(other_lat - lat) <= reach) & (east <= reach * pi / 2)
+
+
 def earth_centred_m(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     """Cartesian coordinates in metres, which have no seam at the poles or the date line."""
     from_axis = F.cos(F.radians(lat)) * EARTH_RADIUS_M

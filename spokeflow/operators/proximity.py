@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow import settings
-from spokeflow.functions.geo import earth_centred_m, great_circle_m
+from spokeflow.functions.geo import earth_centred_m, great_circle_m, may_be_within
 from spokeflow.operators.components import connected_components
 from spokeflow.operators.joins import lookup, salted_join
 from spokeflow.operators.rows import keep_first, union_all
@@ -54,10 +54,10 @@ def nearest_within(
         crowd_visits = lookup(visits, crowded, _CELL, "left_semi")
         split = _pair_up_by_splitting(crowd_visits, one_per_position, seekers.columns, same, side)
         pairs = _pair_up(visits, others, same).unionByName(split)
-    chord = _length([F.col(axis) - F.col(f"target.{axis}") for axis in _AXES])
-    distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("target.lat"), F.col("target.lon"))
+    ends = [F.col(name) for name in ("lat", "lon", "target.lat", "target.lon")]
     details = [f"target.{name}" for name in targets.columns if name not in ("lat", "lon", *same)]
-    measured = pairs.where(chord <= side / 2).select(*seekers.columns, distance.alias("distance_m"), *details)
+    near = pairs.where(may_be_within(*ends, side / 2))
+    measured = near.select(*seekers.columns, great_circle_m(*ends).alias("distance_m"), *details)
     return keep_first(measured.where(F.col("distance_m") <= radius_m), seekers.columns, ["distance_m", "target_id"])
 
 
@@ -90,8 +90,13 @@ def linked_groups(points: DataFrame, id_column: str, radius_m: float) -> DataFra
 
 
 def _pair_up(visits: DataFrame, placed: DataFrame, same: Sequence[str]) -> DataFrame:
-    """Each visit with every target in the visited cell, as the struct `target`."""
-    key = [*same, *_CELL]
+    """Each visit with every target in the visited cell, as the struct `target`.
+
+    Coordinates and cells would be the larger part of the shuffle, so only a hash of the cell travels. Cells that share
+    a hash merely give further pairs, which are judged by their distance like all others.
+    """
+    key = ["_cell", *same]
+    visits, placed = (rows.withColumn("_cell", F.hash(*_CELL)).drop(*_AXES, *_CELL) for rows in (visits, placed))
     return _visit(visits, placed.select(*key, F.struct(*placed.drop(*key).columns).alias("target")), key)
 
 
