@@ -8,6 +8,7 @@ from spokeflow.models.star import DEFAULT_HOURS, HourRange, join_valid_versions,
 from spokeflow.models.variation import station_timeline
 from spokeflow.operators.joins import lookup
 from spokeflow.operators.rows import count_copies
+from spokeflow.operators.tallies import Members
 from spokeflow.operators.timeline import Timeline
 from spokeflow.sources.schemas import STATUS_VALUES
 
@@ -71,9 +72,16 @@ def broken_intervals(versions: DataFrame) -> DataFrame:
 
 
 def duplicate_snapshots(status: DataFrame) -> DataFrame:
-    """Stations stored more than once in a run. One variant means plain copies; more mean a conflict."""
+    """Stations stored more than once in a run. One variant means plain copies; more mean a conflict.
+
+    The repeated keys are found first, so that only their rows are shuffled and compared.
+    """
+    stations = Members.of(status, "station_id")
+    repeated = materialize(stations.repeated(status.select("station_id", "ingested_at"), ["ingested_at"]))
+    rows = status.select("station_id", "ingested_at", *STATUS_VALUES, "loaded_at")
     return (
-        status.where(F.col("station_id").isNotNull())
+        stations.mark(rows, repeated, ["ingested_at"], "is_repeated")
+        .where("is_repeated")
         .groupBy("station_id", "ingested_at")
         .agg(
             F.count("*").alias("copies"),
