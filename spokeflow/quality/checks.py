@@ -10,6 +10,7 @@ from spokeflow.operators.joins import lookup
 from spokeflow.operators.rows import count_copies
 from spokeflow.operators.tallies import Members
 from spokeflow.operators.timeline import Timeline
+from spokeflow.sinks.scratch import materialize
 from spokeflow.sources.schemas import STATUS_VALUES
 
 _NEVER = 2**63 - 1
@@ -27,9 +28,7 @@ def capacity_violations(stations: DataFrame, status: DataFrame) -> DataFrame:
     Status is first screened against one figure per station, its smallest capacity, so that a station
     listed many times only multiplies rows that are in the result.
     """
-    smallest = stations.groupBy("station_id").agg(F.min("capacity").alias("capacity"))
-    counts = status.select("station_id", "ingested_at", "num_bikes_available")
-    suspects = lookup(counts, smallest, "station_id", "inner").where(outside_capacity()).drop("capacity")
+    suspects = _outside_smallest_capacity(status, stations)
     pairs = lookup(suspects, stations.select("station_id", "name", "capacity"), "station_id", "inner")
     return pairs.where(outside_capacity()).select(
         "station_id", "name", "ingested_at", "num_bikes_available", "capacity"
@@ -37,9 +36,12 @@ def capacity_violations(stations: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def capacity_violations_as_of(status: DataFrame, versions: DataFrame) -> DataFrame:
-    """Status rows whose count did not fit the capacity that their station had at the time."""
-    counts = status.select("station_id", "ingested_at", "num_bikes_available")
-    pairs = join_valid_versions(counts, station_dimension(versions), "scd_id", "capacity", how="inner")
+    """Status rows whose count did not fit the capacity that their station had at the time.
+
+    A count that fits the smallest capacity its station ever had needs no search for its version.
+    """
+    suspects = _outside_smallest_capacity(status, versions)
+    pairs = join_valid_versions(suspects, station_dimension(versions), "scd_id", "capacity", how="inner")
     problem = F.when(F.col("num_bikes_available") < 0, "negative").otherwise("over_capacity")
     return pairs.where(outside_capacity()).select(
         "station_id", "ingested_at", "scd_id", "num_bikes_available", "capacity", problem.alias("problem")
@@ -153,3 +155,9 @@ def missing_fact_keys(status: DataFrame, versions: DataFrame, hours: HourRange =
     return unversioned.unionByName(only_untimed.withColumn("no_version", F.lit(False))).select(
         "station_id", "ingested_at", F.isnull("station_id").alias("no_station_id"), "no_version", "no_hour"
     )
+
+
+def _outside_smallest_capacity(status: DataFrame, capacities: DataFrame) -> DataFrame:
+    smallest = capacities.groupBy("station_id").agg(F.min("capacity").alias("capacity"))
+    counts = status.select("station_id", "ingested_at", "num_bikes_available")
+    return lookup(counts, smallest, "station_id", "inner").where(outside_capacity()).drop("capacity")
