@@ -46,7 +46,7 @@ def store_repaired(change: Change, status: DataFrame, days: Collection[date] = (
     repeated = materialize(stations.repeated(identified.select(*KEY), RUN))
     marked = stations.mark(identified, repeated, RUN, "_is_repeated")
     # A shuffled join scatters each day over all tasks, so the rows then have to be gathered by day.
-    layout = replace(STATION_STATUS, arrives_in_order=fits_broadcast(stations.numbers) and fits_broadcast(repeated))
+    layout = replace(STATION_STATUS, arrives_in_order=stations.keeps_order() and fits_broadcast(repeated))
     rivals = materialize(count_copies(marked.where("_is_repeated").drop("_is_repeated")))
     order = dict.fromkeys(["loaded_at", *STATUS_VALUES, *status.columns])
     winners = keep_first(rivals.drop("copies"), KEY, [F.asc_nulls_last(name) for name in order])
