@@ -52,7 +52,7 @@ def rebuild_children(change: Change, table: Table, rows: DataFrame, days: Collec
     """Store the children of these rows in place of the given days of the child tables."""
     layout = Layout(change, table)
     _extend(layout, rows)
-    run_together(change.spark, *_child_writes(change, layout, rows, days))
+    run_together(change.spark, *_child_writes(change, layout, table.in_spans(rows), days))
 
 
 def with_children(snapshot: Snapshot, table: Table) -> list[Table]:

@@ -3,14 +3,19 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeflow import settings
-from spokeflow.functions.clock import utc_date
-from spokeflow.operators.rows import days_of
+from spokeflow.functions.clock import instant, midnight, utc_date
+from spokeflow.operators.rows import days_of, union_all
+
+# Each span opens every input file, so beyond this many it is cheaper to let Spark sort what a task has left over.
+_MOST_SPANS = 12
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,24 @@ class Table:
         """The partitions that these rows belong to."""
         return days_of(rows, self.day_of)
 
+    def in_spans(self, rows: DataFrame) -> DataFrame:
+        """The same rows, read as one scan per span of days, so that a task has an open file for each of its days.
+
+        A task that uses up its open files sorts all its remaining rows in memory, although the plan shows no sort.
+        This is for a history that comes straight from files, whose statistics let each scan skip the other spans.
+        """
+        width = settings.open_files(rows.sparkSession) - 1
+        if not self.arrives_in_order or width < 1:
+            return rows
+        time = F.col(self.day_of)
+        days = self.days_in(rows.where(time.isNotNull()))
+        spans = min(ceil(len(days) / width), _MOST_SPANS)
+        if spans < 2:
+            return rows
+        bounds = [instant(midnight(days[number * len(days) // spans])) for number in range(1, spans)]
+        between = ((time >= start) & (time < stop) for start, stop in pairwise(bounds))
+        return union_all(map(rows.where, [time.isNull() | (time < bounds[0]), *between, time >= bounds[-1]]))
+
     def write(self, rows: DataFrame, path: str) -> StructType:
         """Write the rows to a new folder in this layout, and return the schema they have there."""
         arranged = self._arrange_days(rows) if self.day_of else rows

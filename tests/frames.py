@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spokeflow import settings
 from spokeflow.functions.clock import utc
 from spokeflow.sinks.table import Table
 from spokeflow.sources.schemas import SCHEMAS
@@ -101,6 +103,29 @@ def stopping_after_writing(table: Table, after: int = 0) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def counting_spare_files() -> Iterator[dict[str, int]]:
+    """Yield, for each table written by day in the block, how many more files its busiest task could have opened.
+
+    Spark sorts a task's remaining rows as soon as it has none to spare.
+    """
+    write, spare = Table.write, {}
+
+    def count_and_write(self: Table, rows: DataFrame, path: str) -> StructType:
+        schema = write(self, rows, path)
+        if tasks := Counter(file.name.split("-")[1] for file in Path(path).glob("*_day=*/part-*.parquet")):
+            spare[self.name] = settings.open_files(rows.sparkSession) - max(tasks.values())
+        return schema
+
+    with mock.patch.object(Table, "write", count_and_write):
+        yield spare
+
+
+def scattered_days(days: int) -> list[str]:
+    """So many days from the start of 2026, ordered by their day of the month."""
+    return sorted((str(date(2026, 1, 1) + timedelta(number)) for number in range(days)), key=lambda day: day[-2:])
+
+
 @contextmanager
 def counting_shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
     """Yield a function that tells how many rows the largest shuffle started in the block has written."""

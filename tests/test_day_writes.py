@@ -1,7 +1,11 @@
 """Rows are dealt to the files of their days without being sorted in memory first."""
 
+import pytest
+
+from spokeflow import settings
 from spokeflow.ingestion.queries import bike_type_child_rows
-from tests.frames import status_row, write_source
+from spokeflow.warehouse import BIKE_TYPES, STATION_STATUS
+from tests.frames import bag, counting_spare_files, frame, scattered_days, status_row, write_source
 
 
 def test_child_rows_are_written_without_a_sort(spark, tmp_path):
@@ -12,3 +16,20 @@ def test_child_rows_are_written_without_a_sort(spark, tmp_path):
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
     assert (children.count(), len(children.inputFiles())) == (6, 2)
+
+
+def test_no_task_runs_out_of_open_files_on_a_long_history(spark, tmp_path):
+    listed = {"num_bikes_available_types": [{"mechanical": 1}, None]}
+    rows = [status_row(1, day, 3, **listed) for day in scattered_days(63)]
+    with counting_spare_files() as spare:
+        children = bike_type_child_rows(spark, write_source(tmp_path, station_status=rows * 2))
+    assert spare[BIKE_TYPES.name] > 0
+    assert (children.count(), len(children.inputFiles())) == (63 * 4, 63)
+
+
+@pytest.mark.parametrize("open_files", ["0", "2", "8"])
+def test_spans_hold_every_row_once(spark, open_files):
+    edges = [status_row(1, f"{day}T{time}", 3) for day in scattered_days(30) for time in ("00:00", "23:59:59.999999")]
+    status = frame(spark, "station_status", [*edges, *edges, {"station_id": 2}])
+    with settings.overridden(spark, {settings.OPEN_FILES: open_files}):
+        assert bag(STATION_STATUS.in_spans(status)) == bag(status)
