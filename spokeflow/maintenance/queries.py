@@ -111,7 +111,8 @@ def backfill_second_destination(
     target, status = Warehouse(spark, destination).stations, read_table(spark, source, "station_status")
     with target.change() as change:
         if not change.has(STATION_STATUS):
-            append_records(change, STATION_STATUS, status.where(F.col("loaded_at") < instant(copied_at)))
+            copied = status.where(F.col("loaded_at") < instant(copied_at))
+            append_records(change, STATION_STATUS, STATION_STATUS.in_spans(copied))
     added = backfill(target, STATION_STATUS, status)
     per_day = target.read(STATION_STATUS).groupBy("ingested_day")
     after = per_day.agg(F.count("*").alias("rows_after"), F.sum("num_bikes_available").alias("bikes_after"))
