@@ -135,7 +135,8 @@ def _appended_tables(warehouse: Warehouse) -> list[tuple[Store, Table, str]]:
 def _start_as_of(warehouse: Warehouse, archive: Catalog, moment: datetime) -> None:
     for store, table, arrival in _appended_tables(warehouse):
         with store.change() as change:
-            append_records(change, table, archive.read(table.name).where(F.col(arrival) < instant(moment)))
+            arrived = archive.read(table.name).where(F.col(arrival) < instant(moment))
+            append_records(change, table, table.in_spans(arrived))
     warehouse.adopt(archive, "station_information", "station_versions")
 
 

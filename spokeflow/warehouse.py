@@ -109,8 +109,7 @@ class Warehouse:
             write = append_records if store is self.stations else Change.replace
             with store.change() as change:
                 for table in (table for home, table in homes if home is store and not change.has(table)):
-                    rows = archive.read(table.name)
-                    write(change, table, table.in_spans(rows) if table is STATION_STATUS else rows)
+                    write(change, table, table.in_spans(archive.read(table.name)))
 
         run_together(self.spark, *(partial(fill, store) for store in dict(homes)))
 

@@ -5,7 +5,7 @@ from unittest import mock
 from spokeflow import settings
 from spokeflow.maintenance.queries import reclaim_warehouse_storage
 from spokeflow.sinks.table import Table
-from tests.frames import rows_of, status_row, write_source
+from tests.frames import counting_spare_files, forecast_row, rows_of, scattered_days, status_row, write_source
 
 
 def test_every_table_is_written_to_open_files_and_expired_days_leave_the_disk(spark, tmp_path):
@@ -20,3 +20,11 @@ def test_every_table_is_written_to_open_files_and_expired_days_leave_the_disk(sp
         report = reclaim_warehouse_storage(spark, write_source(tmp_path, station_status=rows * 2))
     assert len(open_files) >= 6 and all(0 < files < len(rows) for files in open_files)
     assert rows_of(report.where("table_name = 'station_status'"), "rows_before", "rows_on_disk") == [(112, 56)]
+
+
+def test_a_long_forecast_history_keeps_a_file_to_spare_and_stays_whole(spark, tmp_path):
+    forecasts = [forecast_row(day, day, 5.0) for day in scattered_days(63)]
+    with counting_spare_files() as spare:
+        report = reclaim_warehouse_storage(spark, write_source(tmp_path, weather=forecasts * 2))
+    assert spare["weather"] > 0
+    assert rows_of(report.where("table_name = 'weather'"), "rows_before", "rows_on_disk") == [(126, 126)]
